@@ -8,5 +8,5 @@ from pyspark.sql import functions as F
 
 
 def array_literal(values: Iterable, element_type: str) -> Column:
-    """A constant array of numbers or dates. It reaches the JVM in one call and is parsed once, during planning."""
+    """A constant array of numbers, texts or dates. It reaches the JVM in one call and is parsed during planning."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

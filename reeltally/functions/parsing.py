@@ -13,9 +13,20 @@ _UNIT_SECONDS = {"weeks": 604_800, "days": 86_400, "hours": 3_600, "minutes": 60
 def json_object(text: Column, data_type: str) -> Column:
     """The text read as a struct or map of `data_type`; null unless all of it is one JSON object."""
     # from_json ignores whatever follows the first value. Inside an array, anything left over is an error.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT_JSON)
-    complete = F.filter(F.array(pair), lambda values: (F.size(values) == 2) & F.get(values, 1).isNull())
-    return F.get(F.get(complete, 0), 0)
+    pair = F.concat(F.lit("["), text, F.lit(",null]"))
+    parsed = F.from_json(
+        F.concat(F.lit('{"pair":'), pair, F.lit("}")),
+        f"struct<pair:array<{data_type}>,flawed:string>",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
+    )
+    # It also reads on after a flaw, be that a value of another type or broken syntax. Only flawed texts are
+    # parsed a second time, without any fields, which tells the two apart.
+    well_formed = F.from_json(pair, "array<struct<>>", _STRICT_JSON).isNotNull()
+
+    def is_whole(read: Column) -> Column:
+        return (F.size(read.pair) == 2) & F.get(read.pair, 1).isNull() & (read.flawed.isNull() | well_formed)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0).pair, 0)
 
 
 def counter(text: Column, if_absent: int | None = None) -> Column:

@@ -40,3 +40,8 @@ def fold_accents(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """A title or description as the warehouse stores it. Null stays null."""
     return fold_accents(flatten_lines(mask_links(strip_emoji(text))))
+
+
+def clean_length(text: Column) -> Column:
+    """The code points that `clean_text` leaves, found without the steps that only swap characters."""
+    return F.length(mask_links(strip_emoji(text)))

@@ -22,17 +22,17 @@ def missing(columns: Iterable[str]) -> list[Check]:
     return [Check("missing", column, F.col(column).isNull()) for column in columns]
 
 
-def too_long(limits: Mapping[str, int], cleaners: Mapping[str, Callable[[Column], Column]] | None = None) -> list[Check]:
+def too_long(limits: Mapping[str, int], **stored_length: Callable[[Column], Column]) -> list[Check]:
     """Checks that texts are within their limits, in code points.
 
-    A column with a cleaner is measured as it will be stored. A cleaner must never lengthen a text, for only
-    texts that are too long as they stand are cleaned to find out.
+    A column that is shortened before it is stored can be given its own measure. Cheap tests come first, so that
+    only texts which are too long as they stand are measured with it.
     """
     checks = []
     for column, limit in limits.items():
-        failed = F.length(column) > limit
-        if cleaners and column in cleaners:
-            failed &= F.length(cleaners[column](F.col(column))) > limit
+        failed = F.expr(f"octet_length({column}) > {limit} AND length({column}) > {limit}")
+        if column in stored_length:
+            failed &= stored_length[column](F.col(column)) > limit
         checks.append(Check("too_long", column, failed))
     return checks
 
@@ -45,7 +45,7 @@ def first_violation(checks: Iterable[Check]) -> Column:
 def all_violations(checks: Iterable[Check]) -> Column:
     """An array with the `violation` and `column_name` of every failed check."""
     found = (
-        F.when(check.failed, F.struct(F.lit(check.violation).alias("violation"), F.lit(check.column).alias("column_name")))
-        for check in checks
+        F.when(failed, F.struct(F.lit(violation).alias("violation"), F.lit(column).alias("column_name")))
+        for violation, column, failed in checks
     )
     return F.array_compact(F.array(*found))

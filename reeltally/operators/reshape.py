@@ -69,9 +69,10 @@ def to_wide(long: DataFrame, ids: Sequence[str], attributes: Mapping[str, str])
     return long.where(F.col("attribute").isin(*attributes.values())).groupBy(*ids).agg(*means)
 
 
-def with_costly_column(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however often it is used.
+def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are evaluated once per row, however often they are used.
 
     Spark copies a projected expression into every filter on it. It leaves the output of a generator alone.
     """
-    return rows.withColumn(name, F.explode(F.array(expression)))
+    values = F.struct(*(expression.alias(name) for name, expression in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))

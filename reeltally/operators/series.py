@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import days_between
 from reeltally.operators.days import days_of, on_days
 from reeltally.schemas import DAY
-from reeltally.sources.scratch import materialize
+
+# Stored ids have at most 50 code points, so this many take no more than about 50 MB.
+MAX_BROADCAST_IDS = 250_000
 
 
 def in_day_order(*series: str, day: str = DAY) -> WindowSpec:
@@ -53,13 +55,17 @@ def latest_snapshots(snapshots: DataFrame, entity: str) -> DataFrame:
 def history_since(snapshots: DataFrame, entity: str, first_day: date, usual_gap: int = 7) -> DataFrame:
     """Enough history to compute the deltas of all snapshots from `first_day` on.
 
-    Nearly every entity has a predecessor within `usual_gap` days. Older history is only searched for the few
-    that have none; their list is written down so that Spark knows its size and need not shuffle that history.
+    Nearly every entity has a predecessor within `usual_gap` days. Older history is searched only for those that
+    have none and, as long as they are few enough to broadcast, without being shuffled.
     """
     horizon = F.date_sub(F.lit(first_day), usual_gap)
     recent = snapshots.where(F.col(DAY) >= horizon)
     lacking = recent.groupBy(entity).agg(F.min(DAY).alias(DAY)).where(F.col(DAY) >= first_day).select(entity)
-    older = snapshots.where(F.col(DAY) < horizon).join(materialize(lacking), entity, "left_semi")
+    lacking_count = lacking.count()
+    if lacking_count == 0:
+        return recent
+    wanted = F.broadcast(lacking) if lacking_count <= MAX_BROADCAST_IDS else lacking
+    older = snapshots.where(F.col(DAY) < horizon).join(wanted, entity, "left_semi")
     return recent.unionByName(latest_snapshots(older, entity))
 
 

@@ -92,7 +92,8 @@ def metric_matrix(evolution: DataFrame, metric: str, channel_ids: Sequence[str |
 def channel_growth_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All channels ranked by the subscribers that they gained over the last four weeks."""
     tables = Tables(spark, folder)
-    named = growth_ranking(tables.channel_evolution).join(channel_directory(tables.channel_details), "channel_id", "left")
+    ranked = growth_ranking(tables.channel_evolution)
+    named = ranked.join(channel_directory(tables.channel_details), "channel_id", "left")
     return named.select(
         "channel_id", "channel_name", "days_covered", "subscriber_gain", "view_gain", "growth", "gain_rank"
     )

@@ -8,7 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.words import cloud_words, is_number, normalize_text, pieces, singular, terms, without_possessive
+from reeltally.functions.words import (
+    cloud_words,
+    is_number,
+    normalize_text,
+    pieces,
+    singular,
+    terms,
+    without_possessive,
+)
 from reeltally.operators.days import days_of, on_days
 from reeltally.operators.picks import first_by, top_per_group
 from reeltally.operators.texts import text_fields, without_stop_words

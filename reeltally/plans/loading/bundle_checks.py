@@ -43,8 +43,10 @@ def profile(offers: Offers) -> DataFrame:
 
     def of_table(table: Table, lines: DataFrame) -> DataFrame:
         nulls = sum(F.isnull(name).cast("int") for name in table.columns)
+        # Descriptions are most of the bytes, and a digest tells them apart just as well.
+        cells = (F.sha2(name, 256).alias(name) if name == "descr" else name for name in table.columns)
         return (
-            lines.groupBy("snapshot_day", *table.columns)
+            lines.groupBy("snapshot_day", *cells)
             .count()
             .groupBy(F.lit(table.name).alias("table_name"), "snapshot_day")
             .agg(

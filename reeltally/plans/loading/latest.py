@@ -43,7 +43,10 @@ class LatestCounters:
             self._stored()
             .unionByName(offered.select(*VIDEO_LATEST.columns))
             .groupBy("video_id")
-            .agg(F.max(F.struct(DAY, *BY_ARRIVAL, *VIDEO_COUNTERS)).alias("winner"), F.max("was_stored").alias("was_stored"))
+            .agg(
+                F.max(F.struct(DAY, *BY_ARRIVAL, *VIDEO_COUNTERS)).alias("winner"),
+                F.bool_or("was_stored").alias("was_stored"),
+            )
         )
         self._write(merged.select("video_id", "winner.*", "was_stored"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.text import clean_text
+from reeltally.functions.text import clean_length, clean_text
 from reeltally.operators.constraints import first_violation, missing, too_long
 from reeltally.operators.picks import first_by
 from reeltally.schemas import VIDEO_STATICS, Table
@@ -21,8 +21,8 @@ def required_in_bundle(table: Table) -> list[str]:
 
 def invalid_because(table: Table) -> Column:
     """Why the table cannot take a line, or null if it can. Texts are measured as they will be once cleaned."""
-    cleaners = {"title": clean_text, "descr": clean_text}
-    return first_violation(missing(required_in_bundle(table)) + too_long(table.limits, cleaners))
+    limits = too_long(table.limits, title=clean_length, descr=clean_length)
+    return first_violation(missing(required_in_bundle(table)) + limits)
 
 
 def valid_lines(lines: DataFrame, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """The strict load: a bundle's facts go in whole or not at all, as in one database transaction."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from reeltally.sources.bundles import Offers, read_bundles
 from reeltally.sources.journal import Journal
 from reeltally.sources.quarantine import Quarantine
 from reeltally.sources.scratch import materialize
+from reeltally.sources.tables import read_table
 from reeltally.sources.warehouse import Warehouse
 
 # The grounds for refusing a bundle, gravest first.
@@ -32,26 +33,30 @@ def load_strictly(offers: Offers, warehouse: Warehouse, quarantine: Quarantine)
 
     A bundle is refused as `invalid` for one bad fact, as `repeated` for holding a key twice, and as a `conflict`
     for a key that is stored or was loaded from an earlier bundle. One offending line of each refused bundle goes
-    to the quarantine. If a load stops between the two tables, the next load of the same bundles completes it.
+    to the quarantine. If a load stops while it is writing, the next strict load first completes it.
     """
     spark = warehouse.spark
-    days = {table: days_of(offers[table]) for table in FACT_TABLES}
 
-    def append_accepted(entry: str) -> None:
-        accepted = spark.read.schema("bundle_file string").parquet(f"{entry}/accepted")
-        appends = (
-            partial(warehouse[table].append_unseen, offers[table].join(accepted, "bundle_file", "left_semi"), days[table])
-            for table in FACT_TABLES
-        )
-        run_together(spark, appends)
+    def for_both_tables(step: Callable, *arguments: object) -> list:
+        return run_together(spark, (partial(step, table, *arguments) for table in FACT_TABLES))
+
+    def claims(table: Table) -> DataFrame:
+        return _claims(offers[table], warehouse[table].read(days_of(offers[table])), table)
+
+    def write_down(table: Table, verdicts: DataFrame, entry: str) -> None:
+        quarantine.add_lines(table, _offending_lines(verdicts, offers[table], table))
+        accepted = offers[table].join(verdicts.where(F.isnull("offence")), "bundle_file", "left_semi")
+        accepted.select(*table.columns).write.parquet(f"{entry}/{table.name}")
+
+    def append(table: Table, entry: str) -> None:
+        accepted = read_table(spark, entry, table)
+        warehouse[table].append_unseen(accepted, days_of(accepted))
 
-    journal = Journal(spark, f"{warehouse.path}/_strict_loads", append_accepted)
-    journal.complete()
-    claims = stack(_claims(offers[table], warehouse[table].read(days[table]), table) for table in FACT_TABLES)
-    verdicts = _verdicts(materialize(claims))
-    run_together(spark, (partial(_report_offences, verdicts, offers[table], table, quarantine) for table in FACT_TABLES))
+    for_both_tables(lambda table: warehouse[table].recover())
+    journal = Journal(spark, f"{warehouse.path}/_strict_loads", partial(for_both_tables, append))
     with journal.change() as entry:
-        verdicts.where(F.isnull("offence")).select("bundle_file").write.parquet(f"{entry}/accepted")
+        verdicts = _verdicts(materialize(stack(for_both_tables(claims))))
+        for_both_tables(write_down, verdicts, entry)
 
     added = (F.when(F.isnull("offence"), F.col(name)).otherwise(0).alias(name) for name in _FACT_COUNTS.values())
     return verdicts.select("bundle_file", F.coalesce("offence.outcome", F.lit(LOADED)).alias("outcome"), *added)
@@ -128,11 +133,11 @@ def _offence(outcome: str, row_id: str = "row_id") -> Column:
     return F.struct(gravity, F.lit(outcome).alias("outcome"), "table_name", F.col(row_id).alias("row_id"))
 
 
-def _report_offences(verdicts: DataFrame, lines: DataFrame, table: Table, quarantine: Quarantine) -> None:
+def _offending_lines(verdicts: DataFrame, lines: DataFrame, table: Table) -> DataFrame:
     offences = verdicts.where(F.col("offence.table_name") == table.name).select(
         "bundle_file", "offence.row_id", F.concat(F.lit("bundle_refused:"), "offence.outcome").alias("reason")
     )
-    quarantine.add_lines(table, lines.join(offences, ["bundle_file", "row_id"]))
+    return lines.join(offences, ["bundle_file", "row_id"])
 
 
 def bulk_load_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from reeltally.functions.words import terms
 from reeltally.operators.texts import only_subject_terms
 from reeltally.plans.models.layout import in_fixed_layout
 from reeltally.schemas import VIDEO_STATICS, Table
-from reeltally.sources.scratch import cached
+from reeltally.sources.scratch import cached, materialize
 from reeltally.sources.tables import Tables, no_rows
 
 TOPIC_MIX = Table(
@@ -29,7 +29,7 @@ VOCABULARY_SIZE = 50_000
 TERMS_SHOWN = 8
 
 _UPDATES = 20
-_VIDEOS_PER_UPDATE = 4_000
+_VIDEOS_PER_UPDATE = 1_500
 
 
 def vocabulary(videos: DataFrame, stop_words: DataFrame, video_count: int, size: int) -> list[str]:
@@ -59,23 +59,26 @@ def topic_mix(
     # Online learning updates the model from random batches, which together cover the videos at least once over.
     batch_share = min(1.0, max(1 / _UPDATES, _VIDEOS_PER_UPDATE / video_count))
     learner = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
+    # Every update sums one matrix per partition, so partitions grow in size as well as in number.
     per_partition = max(500, 10 * math.isqrt(video_count))
-    with cached(in_fixed_layout(documents, VIDEO_STATICS.key, video_count, per_partition)) as training:
-        model = learner.fit(training)
+    with cached(in_fixed_layout(documents, VIDEO_STATICS.key, video_count, per_partition)) as laid_out:
+        model = learner.fit(laid_out)
+        described = model.describeTopics(TERMS_SHOWN).orderBy("topic").collect()
+        top_terms = [" ".join(words[index] for index in row.termIndices) for row in described]
+        return materialize(_mean_per_channel(model.transform(laid_out), top_terms))
 
-    described = model.describeTopics(TERMS_SHOWN).orderBy("topic").collect()
-    top_terms = array_literal((" ".join(words[index] for index in row.termIndices) for row in described), "string")
-    mix = vector_to_array(F.col("topicDistribution"))
+
+def _mean_per_channel(scored: DataFrame, top_terms: list[str]) -> DataFrame:
+    named = array_literal(top_terms, "string")[F.col("topic")]
     return (
-        model.transform(documents)
-        .select("channel_id", mix.alias("mix"))
+        scored.select("channel_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
         .groupBy("channel_id")
         .agg(
             F.count_if(F.array_max("mix") > 0).alias("videos"),
-            F.array(*(F.sum(F.col("mix")[topic]) for topic in range(topics))).alias("weights"),
+            F.array(*(F.sum(F.col("mix")[topic]) for topic in range(len(top_terms)))).alias("weights"),
         )
         .select("channel_id", "videos", F.posexplode("weights").alias("topic", "weight"))
-        .withColumns({"top_terms": top_terms[F.col("topic")], "share": F.try_divide("weight", "videos")})
+        .withColumns({"top_terms": named, "share": F.try_divide("weight", "videos")})
         .select(*(F.col(name).cast(data_type) for name, data_type in TOPIC_MIX.columns.items()))
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Iterable
 from functools import partial
 from uuid import uuid4
@@ -31,6 +32,13 @@ class Sandbox:
     def copy_warehouse(self, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Warehouse:
         """Create a warehouse and fill `tables` from the tables of the same names in `folder`."""
         warehouse = Warehouse(self.spark, f"reeltally_sandbox_{uuid4().hex}", f"{self.path}/warehouse").create()
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._unregister, warehouse)
         copies = (partial(warehouse[table].append, read_table(self.spark, folder, table)) for table in tables)
         run_together(self.spark, copies)
         return warehouse
+
+    def _unregister(self, own_warehouse: Warehouse) -> None:
+        """Keep a lasting catalog from listing a copy whose files go with the scratch folder."""
+        if SparkSession.getActiveSession() is not None:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {own_warehouse.name} CASCADE")

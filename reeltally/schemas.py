@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 DAY = "extraction_day"
 
@@ -40,6 +40,10 @@ class Table:
         """The columns outside the key; in a fact table, its counters."""
         return [name for name in self.columns if name not in self.key]
 
+    def without(self, *unneeded: str) -> Table:
+        """The table as seen by a reader that has no use for some columns."""
+        return replace(self, columns={name: kind for name, kind in self.columns.items() if name not in unneeded})
+
 
 # The warehouse. It has no foreign keys: a fact whose channel or video is not described is an orphan.
 

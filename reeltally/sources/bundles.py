@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.operators.days import on_days
 from reeltally.schemas import BUNDLE_CHANNELS, BUNDLE_LINE, BUNDLE_VIDEOS, CHANNEL_TABLES, WAREHOUSE_TABLES, Table
 from reeltally.session import run_together
 from reeltally.sources import files
@@ -24,16 +25,22 @@ def split_lines(rows: DataFrame, tables: Iterable[Table]) -> dict[Table, DataFra
     return {table: rows.select(*BUNDLE_LINE, *table.columns) for table in tables}
 
 
-def read_bundles(spark: SparkSession, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES) -> dict[Table, DataFrame]:
-    """The lines for `tables` in a folder that holds `bundle_channels` and `bundle_videos`, or is a `BundleFolder`."""
+def read_bundles(
+    spark: SparkSession, folder: str, tables: Iterable[Table] = WAREHOUSE_TABLES, days: Sequence[date] | None = None
+) -> dict[Table, DataFrame]:
+    """The lines for `tables` in all bundles of a folder, or in those of `days`.
+
+    The folder either holds the wide tables `bundle_channels` and `bundle_videos`, or is a `BundleFolder`.
+    """
     found = files.names(spark, folder)
 
     def lines(table: Table) -> DataFrame:
         wide = BUNDLE_CHANNELS if table in CHANNEL_TABLES else BUNDLE_VIDEOS
         if wide.name in found or f"{wide.name}.parquet" in found:
-            return read_table(spark, folder, wide).select(*BUNDLE_LINE, *table.columns)
+            rows = read_table(spark, folder, wide).select(*BUNDLE_LINE, *table.columns)
+            return rows if days is None else rows.where(on_days(days, "snapshot_day"))
         if table.name in found:
-            return BundleFolder(spark, folder)[table].read()
+            return BundleFolder(spark, folder)[table].read(days)
         raise FileNotFoundError(f"{folder} holds no bundles for {table.name}")
 
     return {table: lines(table) for table in tables}

@@ -91,7 +91,8 @@ class Database:
         text_types = ", ".join(f"{name} {_sql_type(table, name)}" for name in table.limits)
         try:
             options = self._options(staging) | {"createTableColumnTypes": text_types, "batchsize": 10_000}
-            unseen.repartition(self.connections, _CHECKSUM).write.format("jdbc").options(**options).save()
+            in_key_order = unseen.repartition(self.connections, _CHECKSUM).sortWithinPartitions(_CHECKSUM, *table.key)
+            in_key_order.write.format("jdbc").options(**options).save()
             with self._connection() as connection:
                 quote, names = connection.quote, [_CHECKSUM, *table.columns]
                 values = ", ".join(
@@ -100,7 +101,9 @@ class Database:
                     else quote(name)
                     for name in names
                 )
-                connection.execute(f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging}")
+                connection.execute(
+                    f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging}"
+                )
         finally:
             with self._connection() as connection:
                 if connection.has_table(staging):
@@ -109,7 +112,8 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """A whole table, read over all connections at once. Filters and column choices reach the database."""
         ranges = {"partitionColumn": _CHECKSUM, "lowerBound": 0, "upperBound": _CHECKSUM_RANGE, "fetchsize": 10_000}
-        return self.spark.read.format("jdbc").options(**self._options(table.name), **ranges).load().select(*table.columns)
+        reader = self.spark.read.format("jdbc").options(**self._options(table.name), **ranges)
+        return reader.load().select(*table.columns)
 
     def _options(self, table_name: str) -> dict:
         return {"url": self.url, "dbtable": table_name, "numPartitions": self.connections, **self.credentials}

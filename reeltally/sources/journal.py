@@ -26,7 +26,7 @@ class Journal:
 
     @contextmanager
     def change(self) -> Iterator[str]:
-        """Yield a folder to write one change into, and apply the change when the block ends."""
+        """Complete any earlier change, yield a folder to write the next into, and apply it when the block ends."""
         self.complete()
         with files.folder_until_success(self.spark, self.path) as entry:
             yield entry

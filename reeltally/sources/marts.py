@@ -21,7 +21,7 @@ from reeltally.sources.tables import no_rows
 _DAY_FOLDER = "day"
 
 # A text may span lines, so a file can only be read by a single task. This keeps the files short.
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,11 @@ class MartStore:
         return Releases(self.spark, self.path)
 
     def publish(self, marts: Mapping[Table, DataFrame], by_day: bool = False) -> None:
-        """Replace the given marts, all at once. A long mart written `by_day` can later have single days replaced."""
+        """Replace the given marts, all at once.
+
+        A long mart written `by_day` can later have single days replaced. Its rows should then come grouped by day,
+        or every task writes a file for every day.
+        """
         write = _write_days if by_day else _write_whole
         with self.releases.publish() as release:
             run_together(
@@ -53,6 +57,10 @@ class MartStore:
         stored = files.day_folders(self.spark, path, _DAY_FOLDER)
         return self._read(mart, [stored[day] for day in sorted(set(days) & set(stored))])
 
+    def days(self, mart: Table) -> list[date]:
+        """The days of a mart that was published by day, found without reading it."""
+        return list(files.day_folders(self.spark, self.releases.current(mart.name), _DAY_FOLDER))
+
     def is_by_day(self, mart: Table) -> bool:
         """Whether the mart in force was published with one folder per day."""
         return not any(name.endswith(".csv") for name in files.names(self.spark, self.releases.current(mart.name)))
@@ -66,11 +74,18 @@ class MartStore:
     def _read(self, mart: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, mart)
-        # Null is written as nothing and empty text as "". Spark reads both as null unless its marker for
-        # null is a text that no cell holds.
-        return self.spark.read.schema(mart.ddl).csv(
-            paths, **_dialect(mart), multiLine=True, recursiveFileLookup=True, enforceSchema=False, nullValue=uuid4().hex
-        )
+        options = {
+            "multiLine": True,
+            "recursiveFileLookup": True,
+            # Fail if a header does not match the declared columns.
+            "enforceSchema": False,
+            # Null is written as nothing and empty text as "". Spark reads both as null unless its marker for
+            # null is a text that no cell holds.
+            "nullValue": uuid4().hex,
+            # Selects Spark's fast parser for ISO dates over the one for arbitrary patterns.
+            "preferDate": False,
+        }
+        return self.spark.read.schema(mart.ddl).options(**_dialect(mart), **options).csv(paths)
 
 
 def _dialect(mart: Table) -> dict:
@@ -88,6 +103,6 @@ def _write_whole(mart: Table, rows: DataFrame, path: str) -> None:
 
 def _write_days(mart: Table, rows: DataFrame, path: str) -> None:
     # The folders are named after a copy of the day, so that every file keeps all of the mart's columns.
-    by_day = rows.select(*mart.columns, F.col(mart.day).alias(_DAY_FOLDER)).hint("rebalance", _DAY_FOLDER)
+    by_day = rows.select(*mart.columns, F.col(mart.day).alias(_DAY_FOLDER))
     writer = by_day.write.options(**_write_options(mart), partitionOverwriteMode="dynamic")
     writer.partitionBy(_DAY_FOLDER).mode("overwrite").csv(path)

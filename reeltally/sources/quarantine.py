@@ -37,16 +37,17 @@ class Quarantine:
 
     def add_lines(self, table: Table, judged: DataFrame) -> None:
         """Set aside those of the lines that have a `reason`."""
-        _add(self.lines(table), judged)
+        self.lines(table).append_unseen(_rejected(judged))
 
     def add_responses(self, log: Table, judged: DataFrame) -> None:
-        """Set aside those of the responses and items that have a `reason`."""
-        _add(self.responses(log), judged)
+        """Set aside those of the responses and items that have a `reason`, once however often they were delivered."""
+        rejects = self.responses(log)
+        rejects.append_unseen(_rejected(judged).select(*rejects.table.columns).distinct())
 
     def add_watchlists(self, judged: DataFrame) -> None:
         """Set aside those of the watchlists that have a `reason`."""
-        _add(self.watchlists(), judged)
+        self.watchlists().append_unseen(_rejected(judged))
 
 
-def _add(rejects: StoredTable, judged: DataFrame) -> None:
-    rejects.append_unseen(judged.dropna(subset="reason").select(*rejects.table.columns).distinct())
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.where(judged["reason"].isNotNull())

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +80,7 @@ class WarehouseTable(StoredTable):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The database `name`, whose tables lie in `path`. Call `create` before use; it also opens an existing one."""
+    """The database `name`, whose tables lie in `path`. Call `create` or `open` before use."""
 
     spark: SparkSession
     name: str
@@ -96,24 +97,26 @@ class Warehouse:
         """Create whatever is missing and keep every stored row. With `drop`, start again from empty tables."""
         location = files.absolute(self.spark, f"{self.path}/_database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(location)}")
-        registered = self.spark.catalog.getDatabase(self.name).locationUri
+        registered = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         if files.absolute(self.spark, registered) != location:
             raise ValueError(f"the database {self.name} already exists elsewhere, at {registered}")
         for table in WAREHOUSE_TABLES:
             self[table].create()
-        if drop:
-            self.drop()
-            return self.create()
+            if drop:
+                self.spark.sql(f"DROP TABLE {self[table].name}")
+                self[table].create()
         return self
 
+    def open(self) -> Warehouse:
+        """Make an existing warehouse ready for use, also in a catalog that has not seen it before."""
+        if not all(files.exists(self.spark, self[table].path) for table in WAREHOUSE_TABLES):
+            raise FileNotFoundError(f"there is no warehouse in {self.path}; create it first")
+        return self.create()
+
     def read(self) -> dict[Table, DataFrame]:
         """All four tables."""
         return {table: self[table].read() for table in WAREHOUSE_TABLES}
 
-    def drop(self) -> None:
-        """Drop the database with its tables and their rows."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.name}` CASCADE")
-
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

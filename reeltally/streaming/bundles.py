@@ -16,7 +16,6 @@ from reeltally.plans.marts.directories import channel_directory
 from reeltally.plans.sandbox import Sandbox
 from reeltally.schemas import (
     BUNDLE_CHANNELS,
-    BUNDLE_LINE,
     BUNDLE_VIDEOS,
     CHANNEL_COUNTERS,
     CHANNEL_DETAILS,
@@ -33,13 +32,15 @@ from reeltally.schemas import (
 from reeltally.session import run_together
 from reeltally.sources.bundles import split_lines
 from reeltally.sources.quarantine import Quarantine
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import cached
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_table
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.job import StreamJob
 
-NEW_VIDEOS = Table("new_videos", {"video_id": "string", **VIDEO_STATICS.columns, "snapshot_day": "date"}, key=("video_id",))
+NEW_VIDEOS = Table(
+    "new_videos", {"video_id": "string", **VIDEO_STATICS.columns, "snapshot_day": "date"}, key=("video_id",)
+)
 CHANNEL_DELTAS = Table(
     "channel_deltas",
     {"channel_id": "string", DAY: "date", **dict.fromkeys(["days_delta", *map(delta_of, CHANNEL_COUNTERS)], "bigint")},
@@ -69,9 +70,6 @@ class Ingest(StreamJob):
         self.warehouse = warehouse
         self.quarantine = quarantine
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def absorb(self, batch: DataFrame) -> None:
         Load(split_lines(batch, self.tables), self.warehouse, by_arrival=True).run(self.quarantine)
 
@@ -79,31 +77,28 @@ class Ingest(StreamJob):
 class NewVideos(StreamJob):
     """Announces each video that is not among the `known` ones, once and with cleaned text."""
 
-    inputs = (BUNDLE_VIDEOS,)
+    inputs = (BUNDLE_VIDEOS.without(DAY, *VIDEO_COUNTERS),)
 
     def __init__(self, spark: SparkSession, output: str, known: DataFrame) -> None:
         self.announced = StoredTable(spark, output, NEW_VIDEOS)
         self.known = known
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        lines = rows.select(*BUNDLE_LINE, *VIDEO_STATICS.columns).dropna(subset="video_id")
-        return lines.join(self.known, "video_id", "left_anti")
-
     def absorb(self, batch: DataFrame) -> None:
-        self.announced.append(new_rows(batch, self.announced.read(), VIDEO_STATICS, by_arrival=True))
+        seen = stack([self.known, self.announced.read()])
+        self.announced.append(new_rows(batch, seen, VIDEO_STATICS, by_arrival=True))
 
 
 class ChannelDeltas(StreamJob):
     """Keeps the changes between channel snapshots current. A late day also corrects the snapshot after it."""
 
-    inputs = (BUNDLE_CHANNELS,)
+    inputs = (BUNDLE_CHANNELS.without(*CHANNEL_DETAILS.values),)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.history = StoredTable(spark, output, CHANNEL_EVOLUTION)
         self.deltas = StoredTable(spark, output, CHANNEL_DELTAS)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return valid_lines(rows, CHANNEL_EVOLUTION).select(*BUNDLE_LINE, *CHANNEL_EVOLUTION.columns)
+        return valid_lines(rows, CHANNEL_EVOLUTION)
 
     def absorb(self, batch: DataFrame) -> None:
         self.add(first_versions(batch, CHANNEL_EVOLUTION, by_arrival=True))
@@ -115,14 +110,14 @@ class ChannelDeltas(StreamJob):
             return
         self.history.append_unseen(snapshots, days)
         recent = history_since(self.history.read(), "channel_id", days[0])
-        deltas = materialize(with_deltas(recent, ["channel_id"], CHANNEL_COUNTERS))
-        self.deltas.overwrite_days(deltas.where(on_days(days_affected_by(deltas, days))))
+        with cached(with_deltas(recent, ["channel_id"], CHANNEL_COUNTERS)) as deltas:
+            self.deltas.overwrite_days(deltas.where(on_days(days_affected_by(deltas, days))))
 
 
 class ChannelTotals(StreamJob):
     """Keeps the sums over each channel's videos current for every day, counting a resent line once."""
 
-    inputs = (BUNDLE_VIDEOS,)
+    inputs = (BUNDLE_VIDEOS.without(*VIDEO_STATICS.values),)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.counted = StoredTable(spark, output, COUNTED_VIDEOS)

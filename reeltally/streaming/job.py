@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.plans.loading.rules import BY_ARRIVAL
+from reeltally.operators.reshape import stack
 from reeltally.schemas import Table
 from reeltally.session import run_together
-from reeltally.sources import files
 from reeltally.sources.scratch import cached, scratch_folder
 from reeltally.sources.tables import read_table
 
@@ -25,9 +26,12 @@ class StreamJob(ABC):
 
     inputs: Sequence[Table]
 
-    @abstractmethod
+    # Whether to keep each batch on the executors while it is absorbed. That pays where `prepare` parses JSON.
+    caches_batches = False
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Parse, filter and project the input streams into one."""
+        return stack(streams)
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
@@ -44,15 +48,16 @@ class StreamJob(ABC):
         """Start where `checkpoint` left off. Run `every` so often, such as `5 minutes`, or else catch up and stop."""
         pace = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
         streams = (
-            spark.readStream.schema(table.ddl).options(**pace).parquet(f"{landing}/{table.name}") for table in self.inputs
+            spark.readStream.schema(table.ddl).options(**pace).parquet(f"{landing}/{table.name}")
+            for table in self.inputs
         )
 
-        def absorb_cached(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
+        def absorb(batch: DataFrame, _batch_id: int) -> None:
+            with cached(batch) if self.caches_batches else nullcontext():
                 self.absorb(batch)
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.prepare(*streams).writeStream.foreachBatch(absorb_cached)
+        writer = self.prepare(*streams).writeStream.foreachBatch(absorb)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def replay(self, spark: SparkSession, folder: str, deliveries: int = 2) -> None:
@@ -61,21 +66,24 @@ class StreamJob(ABC):
         They land in `deliveries` parts. The job stops after each and resumes from its checkpoint.
         """
         workspace = scratch_folder(spark, "replay")
-        queue, landing = f"{workspace}/queue", f"{workspace}/landing"
-        queued = run_together(spark, (partial(_queue, spark, folder, table, queue, deliveries) for table in self.inputs))
-        for delivery in range(deliveries):
-            for table, names in zip(self.inputs, queued):
-                files.make_folder(spark, f"{landing}/{table.name}")
-                for name in names[len(names) * delivery // deliveries : len(names) * (delivery + 1) // deliveries]:
-                    files.move(spark, f"{queue}/{table.name}/{name}", f"{landing}/{table.name}/{name}")
+        landing = f"{workspace}/landing"
+        parts = run_together(spark, (partial(_by_arrival, spark, folder, table, deliveries) for table in self.inputs))
+        for delivery in zip(*parts):
+            writes = (
+                partial(rows.write.mode("append").parquet, f"{landing}/{table.name}")
+                for table, rows in zip(self.inputs, delivery)
+            )
+            run_together(spark, writes)
             self.start(spark, landing, f"{workspace}/checkpoint").awaitTermination()
 
 
-def _queue(spark: SparkSession, folder: str, table: Table, queue: str, at_least: int) -> list[str]:
-    """Cut a table into files that each hold a stretch of its arrival order, and return their names in that order."""
+def _by_arrival(spark: SparkSession, folder: str, table: Table, parts: int) -> list[DataFrame]:
+    """Cut a table into stretches of its arrival order, of about equal size."""
     rows = read_table(spark, folder, table)
-    order = ["response_id"] if "response_id" in table.columns else BY_ARRIVAL
-    parts = max(at_least, spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    rows.repartitionByRange(parts, *order).write.option("maxRecordsPerFile", 0).parquet(f"{queue}/{table.name}")
-    written = (name for name in files.names(spark, f"{queue}/{table.name}") if name.startswith("part-"))
-    return sorted(written, key=lambda name: int(name.split("-")[1]))
+    arrival = "response_id" if "response_id" in table.columns else "arrived_at"
+    quantiles = F.percentile_approx(arrival, [(part + 1) / parts for part in range(parts)])
+    # As text, timestamps pass through Python untouched by its time zone.
+    ends = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    cuts_passed = ((F.col(arrival) > F.lit(end).cast(table.columns[arrival])).cast("int") for end in ends[:-1])
+    part_nr = sum(cuts_passed, F.lit(0))
+    return [rows.where(part_nr == part) for part in range(parts)]

@@ -76,6 +76,7 @@ class LiveSnapshots(StreamJob):
     """Keeps each video's counters for the run day current. An older fetch never overwrites a newer one."""
 
     inputs = (VIDEO_RESPONSES,)
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, output: str, quarantine: Quarantine) -> None:
         self.snapshots = StoredTable(spark, output, LIVE_SNAPSHOTS)
@@ -83,7 +84,8 @@ class LiveSnapshots(StreamJob):
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         judged = with_reason(flatten_videos(responses), unusable_because(["video_id", *VIDEO_COUNTERS]))
-        return judged.withColumn(DAY, F.col("run_day")).select(*LIVE_SNAPSHOTS.columns, "run_day", "item_nr", "reason", "body")
+        dated = judged.withColumn(DAY, F.col("run_day"))
+        return dated.select(*LIVE_SNAPSHOTS.columns, "run_day", "item_nr", "reason", "body")
 
     def absorb(self, batch: DataFrame) -> None:
         self.quarantine.add_responses(VIDEO_RESPONSES, batch)
@@ -96,6 +98,7 @@ class FetchHealth(StreamJob):
     """Counts good, empty and failed video responses per quarter of an hour, each response once."""
 
     inputs = (VIDEO_RESPONSES,)
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.seen = StoredTable(spark, output, SEEN_RESPONSES)
@@ -103,7 +106,8 @@ class FetchHealth(StreamJob):
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         status = F.when(has_items(), "with_items").when(has_empty_items(), "without_items").otherwise("failed")
-        judged = parse_responses(responses).withColumns({"status": status, "fetch_day": F.col("fetched_at").cast("date")})
+        fetch_day = F.col("fetched_at").cast("date")
+        judged = parse_responses(responses).withColumns({"status": status, "fetch_day": fetch_day})
         return judged.select(*SEEN_RESPONSES.columns)
 
     def absorb(self, batch: DataFrame) -> None:
@@ -122,6 +126,7 @@ class ListingMatches(StreamJob):
     """Matches playlist listings with video details, whichever land first. A waiting video has no `detailed_at`."""
 
     inputs = (PLAYLIST_PAGES, VIDEO_RESPONSES)
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.sightings = StoredTable(spark, output, SIGHTINGS)
