@@ -19,7 +19,7 @@ class Check(NamedTuple):
 
 def missing(columns: Iterable[str]) -> list[Check]:
     """Checks that the columns are not null. Empty text is a value."""
-    return [Check("missing", column, F.col(column).isNull()) for column in columns]
+    return [Check("missing", column, F.isnull(column)) for column in columns]
 
 
 def too_long(limits: Mapping[str, int], **stored_length: Callable[[Column], Column]) -> list[Check]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,20 +63,20 @@ def _improve_trees(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """
     node = [*graph, "node"]
     edges = links.select(*graph, F.col("target").alias("node"), F.col("source").alias("ancestor"), "found_at")
-    parents = first_by(edges, node, ["found_at"]).drop("found_at")
+    parents = materialize(first_by(edges, node, ["found_at"]))
     while True:
         depths = _depths(parents, graph)
         ancestor_depths = depths.select(*graph, F.col("node").alias("ancestor"), (F.col("steps") + 1).alias("offer"))
         offers = (
             join_skewed(edges, ancestor_depths, [*graph, "ancestor"], "left")
-            .select(*node, "ancestor", F.when(F.col("ancestor") == START, 1).otherwise(F.col("offer")).alias("offer"))
+            .withColumn("offer", F.when(F.col("ancestor") == START, 1).otherwise(F.col("offer")))
             .dropna(subset="offer")
         )
         moves = materialize(
             first_by(offers, node, ["offer"])
             .join(depths, node, "left")
             .where(F.col("steps").isNull() | (F.col("offer") < F.col("steps")))
-            .select(*node, "ancestor")
+            .select(*edges.columns)
         )
         if moves.isEmpty():
             return depths
@@ -84,16 +86,32 @@ def _improve_trees(links: DataFrame, graph: Sequence[str]) -> DataFrame:
 def _depths(parents: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The depth of every node under `START`. Each pass doubles how far up its tree a node has looked."""
     arrived = F.col("ancestor") == START
-    jumps = materialize(parents.withColumn("steps", F.lit(1).cast("bigint")))
-    known = 0
-    while (count := jumps.where(arrived).count()) > known:
-        known = count
-        onward = jumps.withColumnsRenamed({"ancestor": "next_ancestor", "node": "ancestor", "steps": "next_steps"})
+    jumps, known = materialize(_first_jumps(parents, graph)), 0
+    while True:
+        count, total = jumps.agg(F.count_if(arrived), F.count("*")).first()
+        if count in (known, total):
+            return jumps.where(arrived).drop("ancestor")
+        onward = jumps.select(
+            *graph, F.col("node").alias("ancestor"), F.col("ancestor").alias("next"), F.col("steps").alias("further")
+        )
         doubled = join_skewed(jumps.where(~arrived), onward, [*graph, "ancestor"]).select(
-            *graph,
-            "node",
-            F.col("next_ancestor").alias("ancestor"),
-            (F.col("steps") + F.col("next_steps")).alias("steps"),
+            *graph, "node", F.col("next").alias("ancestor"), (F.col("steps") + F.col("further")).alias("steps")
         )
-        jumps = materialize(jumps.where(arrived).unionByName(doubled))
-    return jumps.where(arrived).drop("ancestor")
+        jumps, known = materialize(jumps.where(arrived).unionByName(doubled)), count
+
+
+def _first_jumps(parents: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Follow parents as far as they go within each Arrow batch. In crawl order, that saves most of the passes."""
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, ancestors = (pd.MultiIndex.from_frame(batch[[*graph, end]]) for end in ("node", "ancestor"))
+            parent_row, own_row = nodes.get_indexer(ancestors), np.arange(len(batch))
+            top_row, climbed = np.where(parent_row >= 0, parent_row, own_row), (parent_row >= 0).astype(np.int64)
+            for _ in range(len(batch).bit_length()):
+                top_row, climbed = top_row[top_row], climbed + climbed[top_row]
+            yield batch.assign(ancestor=batch["ancestor"].to_numpy()[top_row], steps=climbed + 1)
+
+    order = [*graph, "found_at", "node"]
+    in_crawl_order = parents.repartitionByRange(*order).sortWithinPartitions(*order).drop("found_at")
+    return in_crawl_order.mapInPandas(follow, in_crawl_order.withColumn("steps", F.lit(0).cast("bigint")).schema)

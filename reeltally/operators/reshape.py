@@ -24,35 +24,28 @@ def to_long(
     `actuals` and `evolution` map the columns that hold levels and changes to their attribute names.
     """
     cells = [
-        F.struct(
-            F.lit(attribute).alias("attribute"),
-            F.lit(analysis_type).alias("analysis_type"),
-            F.col(column).cast("double").alias("metric_value"),
-        )
+        f"'{attribute}', '{analysis_type}', double({column})"
         for analysis_type, attributes in ((ACTUALS, actuals), (EVOLUTION, evolution))
         for column, attribute in attributes.items()
     ]
-    return wide.select(*ids, F.inline(F.array(*cells))).where(F.col("metric_value").isNotNull())
+    return _unfold(wide, ids, cells, "attribute, analysis_type, metric_value").where(F.isnotnull("metric_value"))
 
 
 def side_by_side(
     wide: DataFrame, ids: Sequence[str], actuals: Mapping[str, str], evolution: Mapping[str, str]
 ) -> DataFrame:
     """Like `to_long`, but with one row per attribute that holds its level as `actuals` and change as `evolution`."""
+    levels, changes = ({attribute: column for column, attribute in side.items()} for side in (actuals, evolution))
+    pairs = [
+        f"'{attribute}', double({levels.get(attribute, 'NULL')}), double({changes.get(attribute, 'NULL')})"
+        for attribute in levels | changes
+    ]
+    return _unfold(wide, ids, pairs, "attribute, actuals, evolution").dropna(how="all", subset=["actuals", "evolution"])
 
-    def cell(attribute: str, attributes: Mapping[str, str]) -> Column:
-        column = next((column for column, name in attributes.items() if name == attribute), None)
-        return (F.col(column) if column else F.lit(None)).cast("double")
-
-    rows = (
-        F.struct(
-            F.lit(attribute).alias("attribute"),
-            cell(attribute, actuals).alias("actuals"),
-            cell(attribute, evolution).alias("evolution"),
-        )
-        for attribute in dict.fromkeys([*actuals.values(), *evolution.values()])
-    )
-    return wide.select(*ids, F.inline(F.array(*rows))).dropna(how="all", subset=["actuals", "evolution"])
+
+def _unfold(wide: DataFrame, ids: Sequence[str], rows: Sequence[str], names: str) -> DataFrame:
+    structs = ", ".join(f"struct({values})" for values in rows)
+    return wide.selectExpr(*ids, f"inline(array({structs})) AS ({names})")
 
 
 def actuals_only(long: DataFrame) -> DataFrame:
