@@ -147,7 +147,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _channel_deltas_job(spark: SparkSession, args: Namespace) -> StreamJob:
     job = ChannelDeltas(spark, args.output)
-    job.add(_warehouse(spark, args)[CHANNEL_EVOLUTION].read())
+    job.begin_with(_warehouse(spark, args)[CHANNEL_EVOLUTION].read())
     return job
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,10 +42,10 @@ def first_violation(checks: Iterable[Check]) -> Column:
     return F.coalesce(*(F.when(check.failed, f"{check.violation}:{check.column}") for check in checks))
 
 
-def all_violations(checks: Iterable[Check]) -> Column:
-    """An array with the `violation` and `column_name` of every failed check."""
+def all_violations(rows: DataFrame, row_id: str, checks: Sequence[Check]) -> DataFrame:
+    """One row for every check that a row fails: its `row_id`, the `violation` and the `column_name`."""
     found = (
         F.when(failed, F.struct(F.lit(violation).alias("violation"), F.lit(column).alias("column_name")))
         for violation, column, failed in checks
     )
-    return F.array_compact(F.array(*found))
+    return rows.select(row_id, F.inline(F.array(*found))).where(F.isnotnull("violation"))

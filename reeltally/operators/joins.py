@@ -1,10 +1,13 @@
-"""Joins on keys that may be hot."""
+"""Joins on keys that may be hot, and keeping rows out of a shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A broadcast table of this many 64-bit hashes takes a few hundred megabytes at most.
+MAX_BROADCAST_HASHES = 5_000_000
+
 
 def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which one key may dominate, to figures aggregated by the same key.
@@ -17,3 +20,15 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: st
     key_hash = F.xxhash64(*key)
     hashed_rows, hashed_figures = (side.withColumn("key_hash", key_hash) for side in (rows, per_key))
     return hashed_rows.join(hashed_figures, ["key_hash", *key], how).drop("key_hash")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """Keep at least the rows whose `key` is in `wanted`, and drop as many others as is possible without a shuffle.
+
+    The wanted keys are counted. Up to `limit`, their hashes are broadcast and only chance matches slip through.
+    Beyond it all rows are returned, so the caller's result must not depend on any being dropped.
+    """
+    if wanted.count() > limit:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.measures import days_between
 from reeltally.operators.days import days_of, on_days
+from reeltally.operators.joins import prefilter
 from reeltally.schemas import DAY
 
-# Stored ids have at most 50 code points, so this many take no more than about 50 MB.
-MAX_BROADCAST_IDS = 250_000
-
 
 def in_day_order(*series: str, day: str = DAY) -> WindowSpec:
     """The window over one series, oldest first. Its `rangeBetween` counts calendar days."""
@@ -61,11 +59,7 @@ def history_since(snapshots: DataFrame, entity: str, first_day: date, usual_gap:
     horizon = F.date_sub(F.lit(first_day), usual_gap)
     recent = snapshots.where(F.col(DAY) >= horizon)
     lacking = recent.groupBy(entity).agg(F.min(DAY).alias(DAY)).where(F.col(DAY) >= first_day).select(entity)
-    lacking_count = lacking.count()
-    if lacking_count == 0:
-        return recent
-    wanted = F.broadcast(lacking) if lacking_count <= MAX_BROADCAST_IDS else lacking
-    older = snapshots.where(F.col(DAY) < horizon).join(wanted, entity, "left_semi")
+    older = prefilter(snapshots.where(F.col(DAY) < horizon), lacking, entity)
     return recent.unionByName(latest_snapshots(older, entity))
 
 

@@ -18,9 +18,10 @@ def distinctive_terms(statics: DataFrame, stop_words: DataFrame, count: int = 10
     """Each channel's `count` best terms by tf-idf, where a channel's distinct texts make one document."""
     texts = text_fields(statics, ["channel_id"]).distinct()
     used = texts.select("channel_id", F.explode(terms(F.lower("text"))).alias("term"))
-    uses = only_subject_terms(used, stop_words).groupBy("channel_id", "term").agg(F.count("*").alias("occurrences"))
-    # Reading `occurrences` on this side too makes both sides of the join share the shuffle that counted them.
-    spread = uses.groupBy("term").agg(F.count_if(F.col("occurrences") > 0).alias("channels"))
+    uses = materialize(
+        only_subject_terms(used, stop_words).groupBy("channel_id", "term").agg(F.count("*").alias("occurrences"))
+    )
+    spread = uses.groupBy("term").agg(F.count("*").alias("channels"))
     all_channels = statics.agg(F.count_distinct("channel_id")).scalar()
     score = F.col("occurrences") * F.ln(all_channels / F.col("channels"))
     scored = join_skewed(uses, spread, ["term"]).select(*uses.columns, "channels", score.alias("score"))

@@ -12,6 +12,7 @@ from reeltally.plans.marts.directories import directories
 from reeltally.plans.marts.videos import VIDEO_SERIES, video_mart, video_steps
 from reeltally.plans.sandbox import Sandbox
 from reeltally.schemas import CHANNEL_DIRECTORY, DAY, VIDEO_COUNTERS, VIDEO_DIRECTORY, VIDEO_MART
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import Tables
 
 _CAPTION = ["channel_name", "title", "descr", "created_on"]
@@ -56,7 +57,7 @@ def day_slices(facts: DataFrame, shown: DataFrame, selections: DataFrame) -> Dat
     """For each selection, the bubbles of its day and channels, with its number of distinct titles."""
     asked = with_chosen_day(selections, facts, shown)
     bubbles = video_bubbles(facts.where(on_days(days_of(asked))), shown)
-    slices = bubbles.join(asked, DAY).where(is_chosen(F.col("channel_names"))).drop("channel_names")
+    slices = materialize(bubbles.join(asked, DAY).where(is_chosen(F.col("channel_names"))).drop("channel_names"))
     title_counts = slices.groupBy("selection_id").agg(F.count_distinct("title").alias("title_count"))
     return join_skewed(slices, title_counts, ["selection_id"])
 

@@ -20,7 +20,7 @@ def column_violations(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Every `missing` or `too_long` value, uncleaned, in bundle rows meant for `tables`."""
     required = dict.fromkeys(name for table in tables for name in required_in_bundle(table))
     limits = {name: limit for table in tables for name, limit in table.limits.items()}
-    return rows.select("row_id", F.inline(all_violations(missing(required) + too_long(limits))))
+    return all_violations(rows, "row_id", missing(required) + too_long(limits))
 
 
 def key_violations(rows: DataFrame, stored: DataFrame, facts: Table) -> DataFrame:
@@ -35,7 +35,7 @@ def key_violations(rows: DataFrame, stored: DataFrame, facts: Table) -> DataFram
         .where(repeated | is_stored)
     )
     checks = [Check("repeated_key", entity, repeated), Check("stored_key", entity, is_stored)]
-    return join_skewed(keyed, clashes, key).select("row_id", F.inline(all_violations(checks)))
+    return all_violations(join_skewed(keyed, clashes, key), "row_id", checks)
 
 
 def profile(offers: Offers) -> DataFrame:
@@ -44,7 +44,7 @@ def profile(offers: Offers) -> DataFrame:
     def of_table(table: Table, lines: DataFrame) -> DataFrame:
         nulls = sum(F.isnull(name).cast("int") for name in table.columns)
         # Descriptions are most of the bytes, and a digest tells them apart just as well.
-        cells = (F.sha2(name, 256).alias(name) if name == "descr" else name for name in table.columns)
+        cells = (F.unhex(F.sha2(name, 256)).alias(name) if name == "descr" else name for name in table.columns)
         return (
             lines.groupBy("snapshot_day", *cells)
             .count()

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.text import clean_length, clean_text
 from reeltally.operators.constraints import first_violation, missing, too_long
+from reeltally.operators.joins import prefilter
 from reeltally.operators.picks import first_by
+from reeltally.operators.reshape import with_costly_columns
 from reeltally.schemas import VIDEO_STATICS, Table
+from reeltally.sources.quarantine import Quarantine
 from reeltally.sources.tables import Tables
 
 # The two orders of lines: by the day that their bundle stands for, and by when it arrived.
@@ -27,9 +30,17 @@ def invalid_because(table: Table) -> Column:
 
 def valid_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The lines that the table can take."""
+    if table is VIDEO_STATICS:
+        # Measuring cleaned text is too costly to be pushed ahead of the joins that thin out the lines.
+        return with_costly_columns(lines, valid=invalid_because(table).isNull()).where("valid").drop("valid")
     return lines.where(invalid_because(table).isNull())
 
 
+def set_invalid_aside(lines: DataFrame, table: Table, quarantine: Quarantine) -> None:
+    """Put the lines that the table cannot take into the quarantine."""
+    quarantine.add_lines(table, with_costly_columns(lines, reason=invalid_because(table)))
+
+
 def identity(table: Table) -> list[str]:
     """The columns by which a line counts as stored already. A video does under whichever channel it stands."""
     return ["video_id"] if table is VIDEO_STATICS else list(table.key)
@@ -54,6 +65,10 @@ def first_versions(lines: DataFrame, table: Table, by_arrival: bool = False) ->
 
 def new_rows(lines: DataFrame, stored: DataFrame, table: Table, by_arrival: bool = False) -> DataFrame:
     """The first versions that are not stored yet, ready to append. Only these few have their text cleaned."""
+    if table is VIDEO_STATICS:
+        # Every bundle repeats the texts of all known videos. Their ids alone show which lines need not be shuffled.
+        unknown = lines.select("video_id").distinct().join(stored, "video_id", "left_anti")
+        lines = prefilter(lines, unknown, "video_id")
     unseen = first_versions(lines, table, by_arrival).join(stored, identity(table), "left_anti")
     return with_clean_text(unseen) if table is VIDEO_STATICS else unseen
 

@@ -25,7 +25,7 @@ TOPIC_MIX = Table(
 )
 
 # The model is a matrix of topics by terms that every task holds, so its vocabulary has a fixed size.
-VOCABULARY_SIZE = 50_000
+VOCABULARY_SIZE = 10_000
 TERMS_SHOWN = 8
 
 _UPDATES = 20
@@ -48,24 +48,21 @@ def topic_mix(
     to 1. Videos without any term of the vocabulary have no topics; a channel with only such videos has null shares.
     """
     video_count = statics.count()
-    with_terms = terms(F.lower(F.concat_ws(" ", "title", "descr"))).alias("terms")
-    videos = statics.select(*VIDEO_STATICS.key, with_terms)
-    words = vocabulary(videos, stop_words, video_count, vocabulary_size)
-    if not words:
-        return no_rows(statics.sparkSession, TOPIC_MIX)
-
-    counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="features")
-    documents = counter.transform(videos).drop("terms")
-    # Online learning updates the model from random batches, which together cover the videos at least once over.
-    batch_share = min(1.0, max(1 / _UPDATES, _VIDEOS_PER_UPDATE / video_count))
-    learner = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
     # Every update sums one matrix per partition, so partitions grow in size as well as in number.
-    per_partition = max(500, 10 * math.isqrt(video_count))
-    with cached(in_fixed_layout(documents, VIDEO_STATICS.key, video_count, per_partition)) as laid_out:
-        model = learner.fit(laid_out)
+    laid_out = in_fixed_layout(statics, VIDEO_STATICS.key, video_count, max(500, 10 * math.isqrt(video_count)))
+    text = F.lower(F.concat_ws(" ", "title", "descr"))
+    with cached(laid_out.select("channel_id", terms(text).alias("terms"))) as videos:
+        words = vocabulary(videos, stop_words, video_count, vocabulary_size)
+        if not words:
+            return no_rows(statics.sparkSession, TOPIC_MIX)
+        documents = CountVectorizerModel.from_vocabulary(words, "terms", "features").transform(videos)
+        # Online learning updates the model from random batches, which add up to at least as many videos as there are.
+        batch_share = min(1.0, max(1 / _UPDATES, _VIDEOS_PER_UPDATE / video_count))
+        learner = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
+        model = learner.fit(documents)
         described = model.describeTopics(TERMS_SHOWN).orderBy("topic").collect()
         top_terms = [" ".join(words[index] for index in row.termIndices) for row in described]
-        return materialize(_mean_per_channel(model.transform(laid_out), top_terms))
+        return materialize(_mean_per_channel(model.transform(documents), top_terms))
 
 
 def _mean_per_channel(scored: DataFrame, top_terms: list[str]) -> DataFrame:

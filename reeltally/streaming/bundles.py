@@ -1,6 +1,6 @@
 """Jobs that follow arriving bundles. Of several lines for one key the first to arrive wins, however old its day."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from reeltally.schemas import (
     Table,
 )
 from reeltally.session import run_together
+from reeltally.sources import files
 from reeltally.sources.bundles import split_lines
 from reeltally.sources.quarantine import Quarantine
 from reeltally.sources.scratch import cached
@@ -41,6 +42,7 @@ from reeltally.streaming.job import StreamJob
 NEW_VIDEOS = Table(
     "new_videos", {"video_id": "string", **VIDEO_STATICS.columns, "snapshot_day": "date"}, key=("video_id",)
 )
+CHANNEL_HISTORY = replace(CHANNEL_EVOLUTION, name="channel_history")
 CHANNEL_DELTAS = Table(
     "channel_deltas",
     {"channel_id": "string", DAY: "date", **dict.fromkeys(["days_delta", *map(delta_of, CHANNEL_COUNTERS)], "bigint")},
@@ -66,12 +68,15 @@ class Ingest(StreamJob):
 
     def __init__(self, source: Table, warehouse: Warehouse, quarantine: Quarantine) -> None:
         self.inputs = [source]
-        self.tables: Sequence[Table] = INGESTED[source]
+        self.described, self.facts = INGESTED[source]
         self.warehouse = warehouse
         self.quarantine = quarantine
 
     def absorb(self, batch: DataFrame) -> None:
-        Load(split_lines(batch, self.tables), self.warehouse, by_arrival=True).run(self.quarantine)
+        offers = split_lines(batch, [self.described, self.facts])
+        # Spark reads all columns of a batch on every use. The fact lines are small once the texts are left behind.
+        with cached(offers[self.facts]):
+            Load(offers, self.warehouse, by_arrival=True).run(self.quarantine)
 
 
 class NewVideos(StreamJob):
@@ -94,23 +99,23 @@ class ChannelDeltas(StreamJob):
     inputs = (BUNDLE_CHANNELS.without(*CHANNEL_DETAILS.values),)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.history = StoredTable(spark, output, CHANNEL_EVOLUTION)
+        self.history = StoredTable(spark, output, CHANNEL_HISTORY)
         self.deltas = StoredTable(spark, output, CHANNEL_DELTAS)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return valid_lines(rows, CHANNEL_EVOLUTION)
+    def begin_with(self, stored: DataFrame) -> None:
+        """Take the stored snapshots as the history before the first batch, unless an earlier run has done so."""
+        spark, marker = self.history.spark, f"{self.history.path}/_BEGUN"
+        if not files.exists(spark, marker):
+            contents = {self.history: stored, self.deltas: _channel_deltas(stored)}
+            run_together(spark, (partial(table.overwrite_days, rows) for table, rows in contents.items()))
+            files.touch(spark, marker)
 
     def absorb(self, batch: DataFrame) -> None:
-        self.add(first_versions(batch, CHANNEL_EVOLUTION, by_arrival=True))
-
-    def add(self, snapshots: DataFrame) -> None:
-        """Add the snapshots that the history lacks. Call this with the stored history before the first batch."""
-        days = days_of(snapshots)
+        days = days_of(batch)
         if not days:
             return
-        self.history.append_unseen(snapshots, days)
-        recent = history_since(self.history.read(), "channel_id", days[0])
-        with cached(with_deltas(recent, ["channel_id"], CHANNEL_COUNTERS)) as deltas:
+        self.history.append_unseen(first_versions(batch, CHANNEL_EVOLUTION, by_arrival=True), days)
+        with cached(_channel_deltas(history_since(self.history.read(), "channel_id", days[0]))) as deltas:
             self.deltas.overwrite_days(deltas.where(on_days(days_affected_by(deltas, days))))
 
 
@@ -140,6 +145,10 @@ class ChannelTotals(StreamJob):
         return named.select(*CHANNEL_TOTALS.key, "channel_name", *CHANNEL_TOTALS.values)
 
 
+def _channel_deltas(snapshots: DataFrame) -> DataFrame:
+    return with_deltas(snapshots, ["channel_id"], CHANNEL_COUNTERS)
+
+
 def incremental_snapshot_ingest(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
     """Stream the bundles into a copy of the warehouse, and return both fact tables stacked."""
     sandbox = Sandbox(spark)
@@ -165,7 +174,7 @@ def stream_new_videos(spark: SparkSession, folder: str, deliveries: int = 2) ->
 def stream_channel_deltas(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
     """Stream the bundles on top of the stored channel history, and return the changes between all snapshots."""
     job = ChannelDeltas(spark, Sandbox(spark).path)
-    job.add(read_table(spark, folder, CHANNEL_EVOLUTION))
+    job.begin_with(read_table(spark, folder, CHANNEL_EVOLUTION))
     job.replay(spark, folder, deliveries)
     return job.deltas.read()
 
