@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -17,6 +16,7 @@ from reeltally.plans.loading.external import export_tables
 from reeltally.plans.loading.strict import load_strictly
 from reeltally.plans.loading.upkeep import reload_table, repair_days
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
+from reeltally.plans.marts.pseudonyms import PseudonymStore
 from reeltally.plans.marts.publish import publish_marts
 from reeltally.plans.refresh import refresh
 from reeltally.queries import all_queries
@@ -42,6 +42,7 @@ from reeltally.streaming.responses import FetchHealth, ListingMatches, LiveSnaps
 
 ROWS_SHOWN = 200
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 _FOLDERS = {
     "landing": "the folder in which input lands",
@@ -52,6 +53,17 @@ _FOLDERS = {
     "tables": "the folder of Parquet tables to read, such as a warehouse",
     "output": "the folder for the job's tables and checkpoint",
 }
+# Each streaming job with its purpose, and the folders that it needs besides `landing` and `output`.
+_STREAM_JOBS = {
+    "ingest-channels": ("Load arriving channel rows into the warehouse.", "warehouse", "quarantine"),
+    "ingest-videos": ("Load arriving video rows into the warehouse.", "warehouse", "quarantine"),
+    "new-videos": ("Announce each unknown video once.", "warehouse"),
+    "channel-deltas": ("Keep the changes between channel snapshots current.", "warehouse"),
+    "channel-totals": ("Keep each channel's daily video totals current.",),
+    "live-snapshots": ("Keep the day's video counters current from the responses.", "quarantine"),
+    "fetch-health": ("Count good, empty and failed responses per quarter of an hour.",),
+    "listing-matches": ("Show which listed videos still wait for their details.",),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -93,7 +105,8 @@ def _load_strict(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the four marts."""
-    publish_marts(_warehouse(spark, args).read(), MartStore(spark, args.marts), args.pseudonyms)
+    tables = _warehouse(spark, args).read()
+    publish_marts(tables, MartStore(spark, args.marts), args.pseudonyms, _dictionaries(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -106,6 +119,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         _quarantine(spark, args),
         waiting=read_bundles(spark, args.waiting) if args.waiting else None,
         pseudonymize=args.pseudonyms,
+        dictionaries=_dictionaries(spark, args),
     )
 
 
@@ -145,28 +159,33 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_tables(_warehouse(spark, args).read(), database)
 
 
-def _channel_deltas_job(spark: SparkSession, args: Namespace) -> StreamJob:
-    job = ChannelDeltas(spark, args.output)
-    job.begin_with(_warehouse(spark, args)[CHANNEL_EVOLUTION].read())
-    return job
-
-
-_STREAM_JOBS: dict[str, Callable[[SparkSession, Namespace], StreamJob]] = {
-    "ingest-channels": lambda spark, args: Ingest(BUNDLE_CHANNELS, _warehouse(spark, args), _quarantine(spark, args)),
-    "ingest-videos": lambda spark, args: Ingest(BUNDLE_VIDEOS, _warehouse(spark, args), _quarantine(spark, args)),
-    "new-videos": lambda spark, args: NewVideos(spark, args.output, _warehouse(spark, args)[VIDEO_STATICS].read()),
-    "channel-deltas": _channel_deltas_job,
-    "channel-totals": lambda spark, args: ChannelTotals(spark, args.output),
-    "live-snapshots": lambda spark, args: LiveSnapshots(spark, args.output, _quarantine(spark, args)),
-    "fetch-health": lambda spark, args: FetchHealth(spark, args.output),
-    "listing-matches": lambda spark, args: ListingMatches(spark, args.output),
-}
-
-
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow landing files with a streaming job, resuming where it last stopped."""
-    job, checkpoint = _STREAM_JOBS[args.job](spark, args), f"{args.output}/_checkpoints/{args.job}"
-    job.start(spark, args.landing, checkpoint, args.every, args.files_per_batch).awaitTermination()
+    checkpoint = f"{args.output}/_checkpoints/{args.job}"
+    _stream_job(spark, args).start(spark, args.landing, checkpoint, args.every, args.files_per_batch).awaitTermination()
+
+
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    match args.job:
+        case "ingest-channels":
+            return Ingest(BUNDLE_CHANNELS, _warehouse(spark, args), _quarantine(spark, args))
+        case "ingest-videos":
+            return Ingest(BUNDLE_VIDEOS, _warehouse(spark, args), _quarantine(spark, args))
+        case "new-videos":
+            return NewVideos(spark, args.output, known=_warehouse(spark, args)[VIDEO_STATICS].read())
+        case "channel-deltas":
+            job = ChannelDeltas(spark, args.output)
+            job.begin_with(_warehouse(spark, args)[CHANNEL_EVOLUTION].read())
+            return job
+        case "channel-totals":
+            return ChannelTotals(spark, args.output)
+        case "live-snapshots":
+            return LiveSnapshots(spark, args.output, _quarantine(spark, args))
+        case "fetch-health":
+            return FetchHealth(spark, args.output)
+        case "listing-matches":
+            return ListingMatches(spark, args.output)
+    raise ValueError(f"there is no streaming job {args.job}")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -186,62 +205,81 @@ def _quarantine(spark: SparkSession, args: Namespace) -> Quarantine:
     return Quarantine(spark, args.quarantine)
 
 
+def _dictionaries(spark: SparkSession, args: Namespace) -> PseudonymStore | None:
+    return PseudonymStore(spark, args.dictionaries) if args.dictionaries else None
+
+
 def _show(result: DataFrame) -> None:
     result.show(ROWS_SHOWN, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reeltally", description="Daily snapshot analytics for video channels.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="reeltally", description="Daily snapshot analytics for video channels.")
     parser.add_argument("--master", help="the Spark master, such as local[8]; by default the one submitted to")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_daily_commands(commands)
+    _add_upkeep_commands(commands)
+    _add_stream_commands(commands)
+
     commands.add_parser("queries", help="List the queries that `report` can run.").set_defaults(run=None)
+    report = _add_command(commands, "report", _report, "tables")
+    report.add_argument("query", choices=list(all_queries()), metavar="QUERY")
+    report.add_argument("--save", metavar="PATH", help="a new folder in which to write the result as Parquet")
+    return parser
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], None], *folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for folder in folders:
-            added.add_argument(f"--{folder}", required=True, metavar="PATH", help=_FOLDERS[folder])
-        if "warehouse" in folders:
-            added.add_argument("--database", default="reeltally", help="the warehouse's name in the catalog")
-        return added
 
-    create = command("create", _create, "warehouse")
-    create.add_argument("--drop", action="store_true", help="first drop all four tables with their rows")
-    create.add_argument("--history", metavar="PATH", help="a folder with the four tables to move in")
+def _add_daily_commands(commands) -> None:
+    chain = _add_command(commands, "refresh", _refresh, "landing", "bundles", "warehouse", "marts", "quarantine")
+    chain.add_argument("--waiting", metavar="PATH", help="another folder of bundles, to be loaded first")
 
-    extraction = command("extract", _extract, "landing", "bundles", "quarantine")
+    extraction = _add_command(commands, "extract", _extract, "landing", "bundles", "quarantine")
     extraction.add_argument("--channels-only", action="store_true", help="leave the videos out")
+    for command in (chain, extraction):
+        command.add_argument("--day", **_DAY, help="the one run day to extract; by default all")
 
-    load = command("load", _load, "bundles", "warehouse", "quarantine")
+    load = _add_command(commands, "load", _load, "bundles", "warehouse", "quarantine")
     load.add_argument("--facts-only", action="store_true", help="leave channel details and video statics alone")
-    load_strict = command("load-strict", _load_strict, "bundles", "warehouse", "quarantine")
-    publish = command("publish", _publish, "warehouse", "marts")
-    whole_chain = command("refresh", _refresh, "landing", "bundles", "warehouse", "marts", "quarantine")
-    whole_chain.add_argument("--waiting", metavar="PATH", help="a folder of other bundles to load first")
-    video_mart = command("video-mart", _video_mart, "warehouse", "marts")
-    delete = command("delete-days", _delete_days, "warehouse")
-    repair = command("repair-days", _repair_days, "bundles", "warehouse", "quarantine")
-    reload = command("reload", _reload, "bundles", "warehouse", "quarantine")
-    command("export", _export, "warehouse")
-
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    for each in (extraction, whole_chain):
-        each.add_argument("--day", **day, help="the one run day to extract; by default all")
-    for each in (load, load_strict):
-        each.add_argument("--days", nargs="+", **day, help="the days of the bundles to load; by default all")
-    video_mart.add_argument("--days", nargs="+", **day, help="the days loaded since the mart was last current")
-    delete.add_argument("--days", nargs="+", required=True, **day, help="the days to remove")
-    for each in (publish, whole_chain):
-        each.add_argument("--no-pseudonyms", dest="pseudonyms", action="store_false", help="publish real ids and texts")
-    for each in (delete, repair, reload):
-        each.add_argument("--table", required=True, choices=[table.name for table in FACT_TABLES])
-
-    stream = command("stream", _stream, "landing", "warehouse", "quarantine", "output")
-    stream.add_argument("job", choices=list(_STREAM_JOBS))
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up")
-    stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
-
-    report = command("report", _report, "tables")
-    report.add_argument("query", choices=list(all_queries()), metavar="QUERY")
-    report.add_argument("--save", metavar="PATH", help="a new folder in which to write the result as Parquet")
-    return parser
+    for command in (load, _add_command(commands, "load-strict", _load_strict, "bundles", "warehouse", "quarantine")):
+        command.add_argument("--days", nargs="+", **_DAY, help="the days of the bundles to load; by default all")
+
+    for command in (chain, _add_command(commands, "publish", _publish, "warehouse", "marts")):
+        privacy = command.add_mutually_exclusive_group()
+        privacy.add_argument("--no-pseudonyms", dest="pseudonyms", action="store_false", help="publish real values")
+        privacy.add_argument("--dictionaries", metavar="PATH", help="a private folder that keeps pseudonyms stable")
+
+    video_mart = _add_command(commands, "video-mart", _video_mart, "warehouse", "marts")
+    video_mart.add_argument("--days", nargs="+", **_DAY, help="the days loaded since the mart was last current")
+
+
+def _add_upkeep_commands(commands) -> None:
+    create = _add_command(commands, "create", _create, "warehouse")
+    create.add_argument("--drop", action="store_true", help="first drop all four tables with their rows")
+    create.add_argument("--history", metavar="PATH", help="a folder with the four tables to move in")
+
+    delete = _add_command(commands, "delete-days", _delete_days, "warehouse")
+    delete.add_argument("--days", nargs="+", required=True, **_DAY, help="the days to remove")
+    repair = _add_command(commands, "repair-days", _repair_days, "bundles", "warehouse", "quarantine")
+    for command in (delete, repair, _add_command(commands, "reload", _reload, "bundles", "warehouse", "quarantine")):
+        command.add_argument("--table", required=True, choices=[table.name for table in FACT_TABLES])
+
+    _add_command(commands, "export", _export, "warehouse")
+
+
+def _add_stream_commands(commands) -> None:
+    jobs = commands.add_parser("stream", help=_stream.__doc__).add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, (purpose, *folders) in _STREAM_JOBS.items():
+        job = _add_command(jobs, name, _stream, "landing", "output", *folders, purpose=purpose)
+        job.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up")
+        job.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
+
+
+def _add_command(
+    commands, name: str, run: Callable[[SparkSession, Namespace], None], *folders: str, purpose: str | None = None
+) -> ArgumentParser:
+    command = commands.add_parser(name, help=purpose or run.__doc__, description=purpose or run.__doc__)
+    command.set_defaults(run=run)
+    for folder in folders:
+        command.add_argument(f"--{folder}", required=True, metavar="PATH", help=_FOLDERS[folder])
+    if "warehouse" in folders:
+        command.add_argument("--database", default="reeltally", help="the warehouse's name in the catalog")
+    return command

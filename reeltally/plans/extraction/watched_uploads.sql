@@ -1,6 +1,7 @@
 WITH listed AS (
     SELECT DISTINCT run_day, video_id
-    FROM {{playlist_video_ids}} JOIN {{daily_channel_extract}} ON run_day = extraction_day AND playlist_id = upload_playlist
+    FROM {{playlist_video_ids}} JOIN {{daily_channel_extract}}
+        ON run_day = extraction_day AND playlist_id = upload_playlist
 ), usable AS (
     FROM {{video_payload_flatten}} WHERE COLUMNS(*) IS NOT NULL
 )

@@ -16,10 +16,12 @@ SELECT source_table, row_id, 'missing' AS violation, column_name FROM cells
 WHERE cell IS NULL AND column_name NOT IN ('channel_name', 'upload_playlist', 'descr')
 UNION ALL
 SELECT source_table, row_id, 'too_long', column_name FROM cells
-WHERE column_name <> 'bundle_file' AND length(cell) > CASE column_name WHEN 'title' THEN 100 WHEN 'descr' THEN 5000 ELSE 50 END
+WHERE column_name <> 'bundle_file'
+    AND length(cell) > CASE column_name WHEN 'title' THEN 100 WHEN 'descr' THEN 5000 ELSE 50 END
 UNION ALL
 SELECT source_table, row_id, 'repeated_key', id_column FROM bundle_rows
 WHERE id IS NOT NULL AND extraction_day IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY id_column, id, extraction_day) > 1
 UNION ALL
-SELECT source_table, row_id, 'stored_key', id_column FROM bundle_rows SEMI JOIN stored USING (id_column, id, extraction_day)
+SELECT source_table, row_id, 'stored_key', id_column FROM bundle_rows
+    SEMI JOIN stored USING (id_column, id, extraction_day)

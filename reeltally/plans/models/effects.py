@@ -9,10 +9,9 @@ channels is one scan with a small aggregate.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.literals import array_literal
@@ -20,7 +19,7 @@ from reeltally.operators.reshape import stack
 from reeltally.operators.series import daily_view_gains
 from reeltally.plans.marts.videos import VIDEO_SERIES, video_history
 from reeltally.schemas import DAY
-from reeltally.sources.scratch import cached, materialize
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -33,51 +32,63 @@ _PASSES_REMEMBERED = 8
 _SWEEPS_PER_PASS = 50
 
 
+class _Cells:
+    """The observations of all channels, by age band and day. Its matrices have a row per band and a column per day."""
+
+    def __init__(self, channels: DataFrame) -> None:
+        self.channels = channels
+        totals = self._sum_per_cell(channels, "observations", "view_gain")
+        self.first_day = min((row.day for row in totals), default=0)
+        self.day_count = max((row.day for row in totals), default=0) - self.first_day + 1
+        self.observations = self._matrix(totals, "observations", np.int64)
+        self.gains = self._matrix(totals, "view_gain", np.int64)
+
+    def day_names(self) -> list[str]:
+        return (self.first_day + np.arange(self.day_count)).astype("datetime64[D]").astype(str).tolist()
+
+    def with_channel_effects(self, age: np.ndarray, day: np.ndarray) -> DataFrame:
+        """Each channel with the `effect` that makes its fitted gains add up under these age and day effects."""
+        ages, days = array_literal(age.tolist(), "double"), array_literal(day.tolist(), "double")
+
+        def add_cell(total: Column, cell: Column) -> Column:
+            return total + cell.observations * ages[cell.band] * days[cell.day - self.first_day]
+
+        return self.channels.withColumn("effect", F.col("view_gain") / F.aggregate("cells", F.lit(0.0), add_cell))
+
+    def exposure(self, age: np.ndarray, day: np.ndarray) -> tuple[np.ndarray, float]:
+        """Refit all channels. Returns their effects summed over each cell, and their part of the log-likelihood."""
+        sums = self._sum_per_cell(
+            self.with_channel_effects(age, day),
+            "effect * observations AS exposure",
+            "ln(effect) * view_gain AS likelihood",
+        )
+        return self._matrix(sums, "exposure", np.float64), sum(row.likelihood for row in sums)
+
+    @staticmethod
+    def _sum_per_cell(channels: DataFrame, *terms: str) -> list[Row]:
+        cells = channels.drop("observations", "view_gain").select("*", F.inline("cells"))
+        values = cells.selectExpr("band", "day", *terms)
+        return values.groupBy("band", "day").agg(*(F.sum(name).alias(name) for name in values.columns[2:])).collect()
+
+    def _matrix(self, sums: list[Row], name: str, dtype: type) -> np.ndarray:
+        matrix = np.zeros((len(AGE_BANDS), self.day_count), dtype)
+        for row in sums:
+            matrix[row.band, row.day - self.first_day] = row[name]
+        return matrix
+
+
 def fit_effects(history: DataFrame, tolerance: float = 2e-5) -> DataFrame:
     """The effect of every channel, age band and day, such that fitted and observed totals agree within `tolerance`.
 
     Age and day effects each average 1, so a channel's effect is in views per video and day.
     """
-    channels = materialize(_cells_per_channel(history))
-    totals = channels.select(F.inline("cells")).groupBy("band", "day").agg(F.sum("observations"), F.sum("view_gain"))
-    cells = np.array(totals.collect(), dtype=np.int64).reshape(-1, 4)
-    first_day, last_day = (int(cells[:, 1].min()), int(cells[:, 1].max())) if len(cells) else (0, 0)
-    observations, gains = np.zeros((2, len(AGE_BANDS), last_day - first_day + 1), dtype=np.int64)
-    observations[cells[:, 0], cells[:, 1] - first_day] = cells[:, 2]
-    gains[cells[:, 0], cells[:, 1] - first_day] = cells[:, 3]
-
-    def channel_effect(age: np.ndarray, day: np.ndarray) -> Column:
-        ages, days = array_literal(age.tolist(), "double"), array_literal(day.tolist(), "double")
-        return F.col("view_gain") / F.aggregate(
-            "cells", F.lit(0.0), lambda total, c: total + c.observations * ages[c.band] * days[c.day - first_day]
-        )
-
-    def exposure(age: np.ndarray, day: np.ndarray) -> tuple[np.ndarray, float]:
-        sums = (
-            channels.withColumn("effect", channel_effect(age, day))
-            .select("effect", F.inline("cells"))
-            .groupBy("band", "day")
-            .agg(F.expr("sum(effect * observations)"), F.expr("sum(ln(effect) * view_gain)"))
-            .collect()
-        )
-        matrix = np.zeros(gains.shape)
-        for band, day_nr, exposed, _ in sums:
-            matrix[band, day_nr - first_day] = exposed
-        return matrix, sum(row[3] for row in sums)
-
-    with cached(channels):
-        age, day = _shared_effects(gains.sum(axis=1), gains.sum(axis=0), exposure, tolerance)
-
-    spark, day_names = history.sparkSession, np.arange(first_day, last_day + 1).astype("datetime64[D]").astype(str)
-    per_channel = channels.select(
-        F.lit("channel").alias("factor"),
-        F.col("channel_id").alias("member"),
-        "observations",
-        "view_gain",
-        channel_effect(age, day).alias("effect"),
+    cells, spark = _Cells(materialize(_cells_per_channel(history))), history.sparkSession
+    age, day = _shared_effects(cells, tolerance)
+    per_channel = cells.with_channel_effects(age, day).select(
+        F.lit("channel").alias("factor"), F.col("channel_id").alias("member"), "observations", "view_gain", "effect"
     )
-    per_band = _members(spark, "age", np.array(list(AGE_BANDS)), observations.sum(axis=1), gains.sum(axis=1), age)
-    per_day = _members(spark, "day", day_names, observations.sum(axis=0), gains.sum(axis=0), day)
+    per_band = _members(spark, "age", list(AGE_BANDS), cells.observations, cells.gains, age)
+    per_day = _members(spark, "day", cells.day_names(), cells.observations.T, cells.gains.T, day)
     return stack([per_channel, per_band, per_day])
 
 
@@ -99,25 +110,20 @@ def _cells_per_channel(history: DataFrame) -> DataFrame:
     )
 
 
-def _shared_effects(
-    band_gains: np.ndarray,
-    day_gains: np.ndarray,
-    exposure: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, float]],
-    tolerance: float,
-) -> tuple[np.ndarray, np.ndarray]:
+def _shared_effects(cells: _Cells, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The age and day effects.
 
-    `exposure` makes one pass: it refits all channels, and returns their summed effects per band and day and their
-    part of the Poisson log-likelihood. Plain alternation crawls where channels and ages go together, so steps are
-    extrapolated from the last few (Anderson acceleration), and taken back if they lower the likelihood.
+    Plain alternation crawls where channels and ages go together. Each step is therefore extrapolated from the last
+    few (Anderson acceleration), and taken back if that lowers the Poisson likelihood.
     """
+    band_gains, day_gains = cells.gains.sum(axis=1), cells.gains.sum(axis=0)
     gains = np.concatenate([band_gains, day_gains]).astype(float)
     bands, seen = len(band_gains), gains > 0
     logs = plain_step = np.zeros(len(gains))
     best_likelihood, steps, residuals = -np.inf, [], []
     for passes in range(1, MAX_PASSES + 1):
         age, day = np.split(np.exp(logs), [bands])
-        exposed, channel_likelihood = exposure(age, day)
+        exposed, channel_likelihood = cells.exposure(age, day)
         fitted = np.concatenate([age * (exposed @ day), day * (age @ exposed)])
         if np.allclose(fitted, gains, rtol=tolerance, atol=0):
             log.info("the effects converged after %d passes", passes)
@@ -149,11 +155,18 @@ def _averaging_one(effects: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return np.where(seen, effects / effects[seen].mean(), 1.0) if seen.any() else effects
 
 
-def _members(spark: SparkSession, factor: str, *columns: np.ndarray) -> DataFrame:
-    types = {"member": "string", "observations": "bigint", "view_gain": "bigint", "effect": "double"}
-    arrays = (array_literal(values.tolist(), types[name]).alias(name) for name, values in zip(types, columns))
-    members = spark.range(1, numPartitions=1).select(F.lit(factor).alias("factor"), F.inline(F.arrays_zip(*arrays)))
-    return members.where(F.col("observations") > 0)
+def _members(
+    spark: SparkSession, factor: str, names: list[str], observations: np.ndarray, gains: np.ndarray, effects: np.ndarray
+) -> DataFrame:
+    """The observed members of one factor, given matrices with a row for each of its `names`."""
+    members = F.arrays_zip(
+        array_literal(names, "string").alias("member"),
+        array_literal(observations.sum(axis=1).tolist(), "bigint").alias("observations"),
+        array_literal(gains.sum(axis=1).tolist(), "bigint").alias("view_gain"),
+        array_literal(effects.tolist(), "double").alias("effect"),
+    )
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.lit(factor).alias("factor"), F.inline(members)).where(F.col("observations") > 0)
 
 
 def channel_age_day_effects(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,9 @@ def video_view_forecast(spark: SparkSession, folder: str) -> DataFrame:
     tested = backtest(tables.video_variables, tables.video_statics)
     log.info("mean absolute log errors on the last week: %s", forecast_errors(tested).first().asDict())
     return tested
+
+
+def video_view_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the forecast and its baseline were off in the last week, to watch the model from run to run."""
+    tables = Tables(spark, folder)
+    return forecast_errors(backtest(tables.video_variables, tables.video_statics))

@@ -77,10 +77,13 @@ def test_stream_commands(spark, run, tmp_path):
     run("create", "warehouse")
     for table, line in ((BUNDLE_CHANNELS, channel_line(1, "c", 1)), (BUNDLE_VIDEOS, video_line(1, "v", 1, views=5))):
         frame(spark, table, [line]).write.parquet(f"{tmp_path}/landing/{table.name}")
-    for job in ("new-videos", "channel-deltas", "ingest-videos", "ingest-videos"):
-        run(f"stream {job}", "landing warehouse quarantine output")
+    run("stream new-videos", "landing warehouse output")
+    run("stream channel-deltas", "landing warehouse output")
+    run("stream channel-totals --files-per-batch 1", "landing output")
+    for _ in range(2):
+        run("stream ingest-videos", "landing warehouse quarantine output")
     assert stored_views(spark, tmp_path) == [5]
-    for name in ("new_videos", "channel_deltas"):
+    for name in ("new_videos", "channel_deltas", "channel_totals"):
         assert spark.read.parquet(f"{tmp_path}/output/{name}").count() == 1
 
 

@@ -103,6 +103,17 @@ def test_extending_a_dictionary_changes_no_pseudonym_and_repeats_nothing(spark,
         store.start(first)
 
 
+def test_stored_dictionaries_keep_pseudonyms_from_one_release_to_the_next(spark, sandbox, empty_folder):
+    dictionaries = PseudonymStore(spark, f"{sandbox.path}/private")
+    old, sorts_earlier = ("c", "m", "same title"), ("b", "a", "same title")
+    for videos in ([old], [sorts_earlier, old]):
+        tables = read_tables(spark, empty_folder, WAREHOUSE_TABLES) | {VIDEO_STATICS: statics_of(spark, *videos)}
+        publish_marts(tables | {VIDEO_VARIABLES: facts_of(spark, m=[1])}, sandbox.marts, dictionaries=dictionaries)
+        assert set(rows_of(sandbox.marts.read(VIDEO_MART), "channel_id", "video_id")) == {("CH_ID_0", "CH_ID_0")}
+    directory = rows_of(sandbox.marts.read(VIDEO_DIRECTORY), "video_id", "title")
+    assert directory == [("CH_ID_0", "video_title_0"), ("CH_ID_1", "video_title_0")]
+
+
 def test_refresh_equals_a_rebuild_and_rewrites_only_changed_days(spark, sandbox):
     statics = statics_of(spark, ("c", "steady", ""), ("c", "sparse", ""), ("d", "sparse", ""), ("c", "late", ""))
     stored = facts_of(spark, steady=[1, 29, 31, 32], sparse=[1, 40], late=[31], orphan=[33])

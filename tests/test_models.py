@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.plain_sql import load_sql
 from reeltally.plans.models.effects import channel_age_day_effects
-from reeltally.plans.models.forecast import backtest, forecast_errors, video_view_forecast
+from reeltally.plans.models.forecast import backtest, video_view_forecast, video_view_forecast_errors
 from reeltally.plans.models.segments import channel_segments, segment_channels
 from reeltally.plans.models.topics import description_topics, topic_mix
 from reeltally.plans.models.trend import subscriber_trends
@@ -83,7 +83,7 @@ def test_forecast_beats_the_baseline_without_seeing_the_last_week(spark, sample_
     tables = Tables(spark, sample_folder)
     facts, statics = tables.video_variables, tables.video_statics
     tested = backtest(facts, statics)
-    errors = forecast_errors(tested).first()
+    errors = video_view_forecast_errors(spark, sample_folder).first()
     assert errors.videos >= 100
     assert errors.model_error <= 0.9 * errors.baseline_error
 
