@@ -6,7 +6,8 @@ WITH grid AS (
            unnest([views, subscribers, video_nr]) AS level
     FROM grid LEFT JOIN channel_evolution USING (channel_id, extraction_day)
 ), filled AS (
-    SELECT *, last_value(level IGNORE NULLS) OVER (PARTITION BY channel_id, attribute ORDER BY extraction_day) AS carried
+    SELECT *, last_value(level IGNORE NULLS) OVER (PARTITION BY channel_id, attribute ORDER BY extraction_day)
+        AS carried
     FROM cells
 )
 SELECT channel_id, extraction_day, attribute, level - lag(level) OVER series AS net_diff,

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT video_id, unnest(generate_series(min(extraction_day), max(extraction_day), INTERVAL 1 DAY))::DATE AS calendar_day
+    SELECT video_id, unnest(generate_series(min(extraction_day), max(extraction_day), INTERVAL 1 DAY))::DATE
+        AS calendar_day
     FROM video_variables
     GROUP BY video_id
 )

@@ -1,6 +1,7 @@
 WITH documents AS (
     SELECT DISTINCT ON (field, text) *
-    FROM (SELECT unnest(['title', 'descr']) AS field, channel_id, video_id, unnest([title, descr]) AS text FROM video_statics)
+    FROM (SELECT unnest(['title', 'descr']) AS field, channel_id, video_id, unnest([title, descr]) AS text
+          FROM video_statics)
     ORDER BY channel_id, video_id
 ), pieces AS (
     SELECT * EXCLUDE (text),

@@ -17,7 +17,8 @@ WITH texts AS (
 ), folded AS (
     SELECT w.selection_id, w.field, coalesce(s.written, w.written) AS word, sum(w.uses)::BIGINT AS occurrences
     FROM words w LEFT JOIN words s
-      ON s.selection_id = w.selection_id AND s.field = w.field AND s.written || 's' = w.written AND s.written NOT LIKE '%s'
+      ON s.selection_id = w.selection_id AND s.field = w.field
+     AND s.written || 's' = w.written AND s.written NOT LIKE '%s'
     GROUP BY ALL
 )
 SELECT *, row_number() OVER cloud AS word_rank, occurrences / first(occurrences) OVER cloud AS weight

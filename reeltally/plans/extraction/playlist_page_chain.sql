@@ -7,7 +7,8 @@ WITH RECURSIVE answers AS (
     SELECT run_day, playlist_id, page_token, next_token, 1::BIGINT AS step FROM answers WHERE page_token IS NULL
     UNION
     SELECT a.run_day, a.playlist_id, a.page_token, a.next_token, step + 1
-    FROM walk w JOIN answers a ON a.run_day = w.run_day AND a.playlist_id = w.playlist_id AND a.page_token = w.next_token
+    FROM walk w JOIN answers a
+        ON a.run_day = w.run_day AND a.playlist_id = w.playlist_id AND a.page_token = w.next_token
     WHERE step < longest_walk
 ), pages AS (
     SELECT run_day, playlist_id, page_token, min(step) AS page_nr, bool_or(next_token IS NULL) AS is_last

@@ -4,7 +4,8 @@ WITH levels AS (
     FROM video_variables
 ), falls AS (
     SELECT video_id, extraction_day, attribute,
-           lag(level) OVER (PARTITION BY video_id, attribute ORDER BY extraction_day) AS value_before, level AS value_after
+           lag(level) OVER (PARTITION BY video_id, attribute ORDER BY extraction_day) AS value_before, level
+               AS value_after
     FROM levels
     QUALIFY value_after < value_before
 )

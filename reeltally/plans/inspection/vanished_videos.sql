@@ -1,7 +1,8 @@
 WITH history AS (
     FROM video_variables JOIN video_statics USING (video_id)
 ), last_facts AS (
-    SELECT channel_id, video_id, max(extraction_day) AS last_seen, arg_max(view_count, extraction_day) AS last_view_count
+    SELECT channel_id, video_id, max(extraction_day) AS last_seen, arg_max(view_count, extraction_day)
+        AS last_view_count
     FROM history
     GROUP BY ALL
 )

@@ -96,7 +96,7 @@ def _verdicts(claims: DataFrame) -> DataFrame:
     sound = bundles.where(F.isnull("own_offence")).select("bundle_file", "arrived_at")
     rivals = claims.select("bundle_file", *_FACT_KEY, "row_id").join(sound, "bundle_file")
     judged = bundles.join(stack(_beaten(rivals)), "bundle_file", "left")
-    return judged.withColumn("offence", F.coalesce("own_offence", "offence"))
+    return materialize(judged.withColumn("offence", F.coalesce("own_offence", "offence")))
 
 
 def _beaten(claims: DataFrame) -> Iterator[DataFrame]:

@@ -8,5 +8,6 @@ WITH published AS (
 )
 SELECT *, false AS is_new FROM published
 UNION ALL
-SELECT video_id, 'CH_ID_' || ((SELECT count(*) FROM published) + row_number() OVER (ORDER BY arrived_at, row_id) - 1), true
+SELECT video_id,
+       'CH_ID_' || ((SELECT count(*) FROM published) + row_number() OVER (ORDER BY arrived_at, row_id) - 1), true
 FROM added

@@ -18,7 +18,7 @@ from reeltally.functions.measures import age_days
 from reeltally.operators.days import latest_day
 from reeltally.operators.series import in_day_order, with_deltas
 from reeltally.schemas import DAY
-from reeltally.sources.scratch import cached, materialize
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -75,16 +75,11 @@ def forecast(facts: DataFrame, statics: DataFrame, cutoff: Column) -> DataFrame:
     `baseline_gain` simply continues the video's last step. It is also the prediction if history is too short to
     learn from.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    with cached(examples(facts.where(F.col(DAY) <= cutoff), statics)) as known:
-        training = known.dropna(subset="label")
-        predicted = F.col("baseline_gain")
-        if training.count() > len(FEATURES):
-            model = LinearRegression(solver="normal", regParam=1e-4).fit(assembler.transform(training))
-            log_gain = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-            predicted = F.expm1(F.least(F.greatest(log_gain + model.intercept, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
-        current = known.where(F.col(DAY) == cutoff)
-        return materialize(current.select("video_id", "view_count", predicted.alias("predicted_gain"), "baseline_gain"))
+    known = materialize(examples(facts.where(F.col(DAY) <= cutoff), statics))
+    training = known.where(F.isnotnull("label"))
+    predicted = _fit(training) if training.count() > len(FEATURES) else F.col("baseline_gain")
+    current = known.where(F.col(DAY) == cutoff)
+    return current.select("video_id", "view_count", predicted.alias("predicted_gain"), "baseline_gain")
 
 
 def backtest(facts: DataFrame, statics: DataFrame) -> DataFrame:
@@ -105,6 +100,14 @@ def forecast_errors(tested: DataFrame) -> DataFrame:
     return tested.where(F.col("actual_gain") >= 0).agg(F.count("*").alias("videos"), *errors)
 
 
+def _fit(training: DataFrame) -> Column:
+    """The gain that a regression on these examples predicts, as an expression over the features."""
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(assembled)
+    log_gain = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    return F.expm1(F.least(F.greatest(log_gain, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
+
+
 def _weekly(gain: Column, days: Column) -> Column:
     return F.greatest(float(HORIZON_DAYS) * gain / days, F.lit(0.0))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -78,32 +78,12 @@ class Database:
         A task that is lost after committing is run again, so tasks write to a staging table without a key. One
         statement then moves each row from there into the table once.
         """
-        # Some databases refuse the nulls that Spark sends for text, so they are staged as a flag and a blank.
-        flags = {f"{name}_absent": F.isnull(name).cast("int") for name in table.optional}
-        key_text = F.concat_ws("/", *(name for name in table.key if name in table.limits))
-        unseen = (
-            rows.select(*table.columns)
-            .join(self.read(table), list(table.key), "left_anti")
-            .withColumns({_CHECKSUM: F.crc32(key_text), **flags})
-            .fillna("")
-        )
+        unseen = rows.select(*table.columns).join(self.read(table), list(table.key), "left_anti")
         staging = f"staged_{uuid4().hex[:20]}"
-        text_types = ", ".join(f"{name} {_sql_type(table, name)}" for name in table.limits)
         try:
-            options = self._options(staging) | {"createTableColumnTypes": text_types, "batchsize": 10_000}
-            in_key_order = unseen.repartition(self.connections, _CHECKSUM).sortWithinPartitions(_CHECKSUM, *table.key)
-            in_key_order.write.format("jdbc").options(**options).save()
+            self._stage(table, unseen, staging)
             with self._connection() as connection:
-                quote, names = connection.quote, [_CHECKSUM, *table.columns]
-                values = ", ".join(
-                    f"CASE WHEN {quote(f'{name}_absent')} = 0 THEN {quote(name)} END"
-                    if name in table.optional
-                    else quote(name)
-                    for name in names
-                )
-                connection.execute(
-                    f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging}"
-                )
+                connection.execute(_move_statement(table, staging, connection.quote))
         finally:
             with self._connection() as connection:
                 if connection.has_table(staging):
@@ -115,6 +95,16 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**self._options(table.name), **ranges)
         return reader.load().select(*table.columns)
 
+    def _stage(self, table: Table, rows: DataFrame, staging: str) -> None:
+        # Some databases refuse the nulls that Spark sends for text, so they are staged as a flag and a blank.
+        flags = {_absent(name): F.isnull(name).cast("int") for name in table.optional}
+        checksum = F.crc32(F.concat_ws("/", *(name for name in table.key if name in table.limits)))
+        staged = rows.withColumns({_CHECKSUM: checksum, **flags}).fillna("")
+        in_key_order = staged.repartition(self.connections, _CHECKSUM).sortWithinPartitions(_CHECKSUM, *table.key)
+        text_types = ", ".join(f"{name} {_sql_type(table, name)}" for name in table.limits)
+        options = self._options(staging) | {"createTableColumnTypes": text_types, "batchsize": 10_000}
+        in_key_order.write.format("jdbc").options(**options).save()
+
     def _options(self, table_name: str) -> dict:
         return {"url": self.url, "dbtable": table_name, "numPartitions": self.connections, **self.credentials}
 
@@ -150,6 +140,19 @@ class _Connection:
             statement.execute(sql)
 
 
+def _move_statement(table: Table, staging: str, quote: Callable[..., str]) -> str:
+    names = [_CHECKSUM, *table.columns]
+    values = ", ".join(
+        f"CASE WHEN {quote(_absent(name))} = 0 THEN {quote(name)} END" if name in table.optional else quote(name)
+        for name in names
+    )
+    return f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging}"
+
+
+def _absent(column: str) -> str:
+    return f"{column}_absent"
+
+
 def _sql_type(table: Table, column: str) -> str:
     # Some databases count UTF-16 units, of which a code point may take two.
     return f"VARCHAR({2 * table.limits[column]})" if column in table.limits else table.columns[column].upper()
