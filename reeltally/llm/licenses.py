@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.literals import array_literal
 from reeltally.llm.expressions import indexes, let, matches, or_empty
-from reeltally.llm.license_templates import TEMPLATES
+from reeltally.llm.license_templates import RESERVED, TEMPLATES
 from reeltally.llm.lookups import attach, by, lookup_table
 from reeltally.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def scan_licenses(
 
     `templates` are pairs of a licence and a wording. Passages are the sentences, paragraphs and comment blocks with
     a cue anywhere in the text, and the whole of a licence file. Of those that reach `min_cosine`, the one with the
-    most matching weight decides, so a full header outweighs "All rights reserved". Ties go to the last name.
+    most matching weight decides, but any grant outweighs "All rights reserved". Ties go to the last name.
 
     `origin` is "own", "inherited" or "none". A licence file that matches nothing is "Unrecognised", and passes that
     down instead of a licence from further up. A null text is empty. A file without a path inherits nothing. Repeated
@@ -137,7 +137,9 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], m
 
 
 def _match(evidence: Column, name: Column, cosine: Column) -> Column:
-    return F.struct(evidence.alias("evidence"), name.alias("license"), cosine.alias("cosine"))
+    """A verdict, with its fields in the order in which verdicts compete."""
+    grants = ~name.isin(RESERVED, UNRECOGNISED)
+    return F.struct(grants.alias("grants"), evidence.alias("evidence"), name.alias("license"), cosine.alias("cosine"))
 
 
 def _inheritance(judged: DataFrame) -> DataFrame:
