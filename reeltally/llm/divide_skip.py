@@ -88,15 +88,29 @@ def connect_similar(sets: Sequence[np.ndarray], labels: Sequence[int], min_perce
     """
     by_size = sorted(range(len(sets)), key=lambda position: len(sets[position]))
     sizes = np.array([len(sets[position]) for position in by_size])
-    index = InvertedIndex([sets[position] for position in by_size])
+    ordered = [sets[position] for position in by_size]
+    index, parities = InvertedIndex(ordered), _parity_bitmaps(ordered)
     own = np.asarray(labels)[by_size]
     component = own.copy()
     for query in range(1, len(sets)):
         required = -(-min_percent * (sizes[:query] + sizes[query]) // (100 + min_percent))
-        reachable = np.minimum(index.shared[:query], index.shared[query]) >= required
-        wanted = bytearray((reachable & (component[:query] != component[query])).tobytes())
+        open_ = component[:query] != component[query]
+        open_ &= np.minimum(index.shared[:query], index.shared[query]) >= required
+        differing = np.bitwise_count(parities[:query][open_] ^ parities[query]).sum(axis=1, dtype=np.int64)
+        open_[open_] = differing <= (sizes[:query] + sizes[query] - 2 * required)[open_]
+        wanted = bytearray(open_.tobytes())
         for partner in index.search(query, required, wanted) if 1 in wanted else ():
             joined = (component == component[partner]) | (component == component[query])
             component[joined] = min(component[partner], component[query])
             np.frombuffer(wanted, bool)[joined[:query]] = False
     return {pair for pair in zip(own.tolist(), component.tolist()) if pair[0] != pair[1]}
+
+
+def _parity_bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Each element flips one bit of its set's bitmap, so two sets differ in at least as many elements as bits.
+
+    This lets the merge skip the near misses of a group of copies, which stand on nearly every list.
+    """
+    bits = 64 * (len(sets[len(sets) // 2]) // 16 + 1)
+    odd = (np.bincount(elements % (bits - 1), minlength=bits) & 1 for elements in sets)
+    return np.array([np.packbits(flipped).view(np.uint64) for flipped in odd])

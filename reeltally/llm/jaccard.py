@@ -204,7 +204,10 @@ class _Search:
             return pa.table({"a": a, "b": b})
 
         placed = attach(self.texts, lookup_table(tiles), by("node"), "inner").drop("node")
-        return placed.groupBy("block", "tile").applyInArrow(search, "a bigint, b bigint")
+        # Copies compress so well that adaptive execution, going by bytes, would give all tiles to one task.
+        tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = placed.repartition(tasks, "block", "tile")
+        return spread.groupBy("block", "tile").applyInArrow(search, "a bigint, b bigint")
 
 
 def _many() -> Column:
