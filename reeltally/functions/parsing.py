@@ -1,9 +1,17 @@
 """Typed values from the text of API responses. Malformed text gives null or a stated default, never an error."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+")'
+
+# A field name that no text which is being read can know.
+_SEAL = f"seal_{uuid4().hex}"
+
+STRING_TAG = "$"
 
 # An ISO 8601 duration, and the seconds in each of its units, in the order of the pattern's groups.
 _DURATION = r"\AP(?:(\d{1,9})W)?(?:(\d{1,9})D)?(?:T(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})S)?)?\z"
@@ -11,22 +19,37 @@ _UNIT_SECONDS = {"weeks": 604_800, "days": 86_400, "hours": 3_600, "minutes": 60
 
 
 def json_object(text: Column, data_type: str) -> Column:
-    """The text read as a struct or map of `data_type`; null unless all of it is one JSON object."""
-    # from_json ignores whatever follows the first value. Inside an array, anything left over is an error.
-    pair = F.concat(F.lit("["), text, F.lit(",null]"))
+    """The text read as a struct or a map of texts of `data_type`; null unless all of it is one JSON object."""
+    # from_json ignores whatever follows the first value. So the text goes into an array, and counts only if the
+    # seal is read as the very next entry. A text that closes the array itself cannot supply the seal.
+    is_struct = data_type.startswith("struct<")
+    sealed_type = data_type.replace("<", f"<{_SEAL}:string,", 1) if is_struct else data_type
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"seal"}}]'))
     parsed = F.from_json(
-        F.concat(F.lit('{"pair":'), pair, F.lit("}")),
-        f"struct<pair:array<{data_type}>,flawed:string>",
+        F.concat(F.lit(f'{{"{_SEAL}":'), pair, F.lit("}")),
+        f"struct<{_SEAL}:array<{sealed_type}>,flawed:string>",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "flawed"},
     )
+
+    def is_sealed(entries: Column) -> Column:
+        return (F.size(entries) == 2) & F.get(entries, 1)[_SEAL].isNotNull()
+
     # It also reads on after a flaw, be that a value of another type or broken syntax. Only flawed texts are
-    # parsed a second time, without any fields, which tells the two apart.
-    well_formed = F.from_json(pair, "array<struct<>>", _STRICT_JSON).isNotNull()
+    # parsed a second time, without their fields, which tells the two apart.
+    well_formed = is_sealed(json_value(pair, f"array<struct<{_SEAL}:string>>"))
+    whole = F.filter(F.array(parsed), lambda read: is_sealed(read[_SEAL]) & (read.flawed.isNull() | well_formed))
+    found = F.transform(whole, lambda read: read[_SEAL][0].dropFields(_SEAL) if is_struct else read[_SEAL][0])
+    return F.get(found, 0)
+
+
+def json_value(text: Column, data_type: str) -> Column:
+    """A text that is known to be valid JSON, read as `data_type`. Whatever has another type is null."""
+    return F.from_json(text, data_type, _STRICT_JSON)
 
-    def is_whole(read: Column) -> Column:
-        return (F.size(read.pair) == 2) & F.get(read.pair, 1).isNull() & (read.flawed.isNull() | well_formed)
 
-    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0).pair, 0)
+def tag_strings(json: Column) -> Column:
+    """JSON with `STRING_TAG` at the start of every key and string. Read as texts, other values then differ from them."""
+    return F.regexp_replace(json, _JSON_STRING, f'"\\{STRING_TAG}$1')
 
 
 def counter(text: Column, if_absent: int | None = None) -> Column:

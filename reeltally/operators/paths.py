@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import join_skewed
@@ -16,7 +14,9 @@ from reeltally.operators.picks import first_by
 from reeltally.sources.scratch import materialize
 
 START = ""
-LINKS_PER_TASK = 200_000
+
+# Each step of a search within one row looks at all links that are left, so such a graph has to be small.
+LINKS_PER_TASK = 2_000
 
 
 def steps_from_start(links: DataFrame, graph: Sequence[str], links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -25,7 +25,7 @@ def steps_from_start(links: DataFrame, graph: Sequence[str], links_per_task: int
     Args:
         links: The non-null `graph` columns, the text nodes `source` and `target`, and `found_at`, when the link
             was first seen. Cycles are allowed. It is read several times, so it should be cheap to read.
-        links_per_task: A graph with at most this many links is searched within one task. Larger graphs are
+        links_per_task: A graph with at most this many links is searched within one row. Larger graphs are
             spread over the cluster. The result is the same either way.
     """
     links = links.where((F.col("target") != START) & (F.col("target") != F.col("source")))
@@ -37,23 +37,24 @@ def steps_from_start(links: DataFrame, graph: Sequence[str], links_per_task: int
 
 
 def _search_each(links: DataFrame, graph: Sequence[str]) -> DataFrame:
-    def breadth_first(key: tuple, group: pa.Table) -> pa.Table:
-        following = defaultdict(list)
-        for source, target in zip(group["source"].to_pylist(), group["target"].to_pylist()):
-            following[source].append(target)
-        steps, waiting = {}, deque([START])
-        while waiting:
-            source = waiting.popleft()
-            for target in following[source]:
-                if target not in steps:
-                    steps[target] = steps.get(source, 0) + 1
-                    waiting.append(target)
-        columns = {name: pa.repeat(value, len(steps)) for name, value in zip(graph, key)}
-        reached = {"node": pa.array(list(steps), pa.string()), "steps": pa.array(list(steps.values()), pa.int64())}
-        return pa.table(columns | reached)
-
-    schema = links.select(*graph).schema.add("node", "string").add("steps", "long")
-    return links.select(*graph, "source", "target").groupBy(*graph).applyInArrow(breadth_first, schema)
+    """A breadth-first search as a fold over each graph's links. No path has more steps than there are links."""
+
+    def search(layers: Column, unused: Column) -> Column:
+        return F.struct(layers.alias("layers"), unused.alias("unused"))
+
+    def widen(so_far: Column, _: Column) -> Column:
+        def adding(layer: Column) -> Column:
+            unused = F.filter(so_far.unused, lambda link: ~F.array_contains(layer, link.target))
+            return search(F.array_append(so_far.layers, layer), unused)
+
+        frontier = F.element_at(so_far.layers, -1)
+        reached = F.array_distinct(F.filter(so_far.unused, lambda link: F.array_contains(frontier, link.source)).target)
+        return F.when(F.size(frontier) == 0, so_far).otherwise(F.transform(F.array(reached), adding)[0])
+
+    gathered = links.groupBy(*graph).agg(F.collect_list(F.struct("source", "target")).alias("links"))
+    layers = F.aggregate("links", search(F.array(F.array(F.lit(START))), F.col("links")), widen).layers
+    numbered = gathered.select(*graph, F.posexplode(layers).alias("steps", "layer")).where(F.col("steps") > 0)
+    return numbered.select(*graph, F.explode("layer").alias("node"), F.col("steps").cast("bigint"))
 
 
 def _improve_trees(links: DataFrame, graph: Sequence[str]) -> DataFrame:

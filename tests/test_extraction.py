@@ -5,8 +5,10 @@ import json
 import pytest
 
 from reeltally.plans.extraction.job import Landing, extract
-from reeltally.plans.extraction.monitoring import quarantine_bad_responses
+from reeltally.plans.extraction.monitoring import quarantine_bad_responses, response_quarantine
 from reeltally.plans.extraction.playlists import order_pages
+from reeltally.plans.extraction.responses import parse_responses
+from reeltally.plans.extraction.videos import video_payload_flatten
 from reeltally.plans.extraction.watchlists import watchlist_id_list
 from reeltally.schemas import (
     CHANNEL_EVOLUTION,
@@ -118,3 +120,30 @@ def test_a_repeated_label_keeps_its_first_position_and_last_value(spark, tmp_pat
 def test_pages_are_ordered_alike_when_every_listing_counts_as_large(spark, awkward_folder):
     pages = Tables(spark, awkward_folder).playlist_pages
     assert rows_of(order_pages(pages, links_per_task=0)) == rows_of(order_pages(pages))
+
+
+@pytest.mark.parametrize("tail", [",null]}<html>", ',null],"x":[1', ',{}],"pair":[{}', ",{}", "]", " {}"])
+def test_a_body_cannot_close_the_wrapper_that_it_is_read_in(spark, tmp_path, tail):
+    responses = [(1, day(1), moment(1), body(video("v", "7")) + tail, "c", "v")]
+    folder = write_tables(tmp_path, {VIDEO_RESPONSES: responses, WATCHLISTS: [(1, '{"a": "x"}' + tail)]})
+    assert rows_of(parse_responses(Tables(spark, folder).video_responses), "items", "fault") == [(None, "not_json")]
+    assert watchlist_id_list(spark, folder).isEmpty()
+
+
+def test_repeated_keys_and_odd_neighbours_change_nothing(spark, tmp_path):
+    bodies = [
+        '{"k": 1, "k": 2, ' + body(video("v", "7"), 7)[1:],
+        body(video("v", 5.0)),
+        body(video("v", 5.0), "neighbour"),
+        body(video("v", 5), [None]),
+        body(json.dumps(video("only text", "7"))),
+        '{"error": {"code": 403, "m": "a", "m": "b"}}',
+        '{"error": {"code": "403"}}',
+    ]
+    responses = [(number, day(1), moment(1), text, "c", "v") for number, text in enumerate(bodies)]
+    watchlist = r'{"a": "x", "b": {"k": 1, "k": 2}, "c": "y", "d": 5, "e": "5", "f": "{\"$\\", "g": ""}'
+    folder = write_tables(tmp_path, {VIDEO_RESPONSES: responses, WATCHLISTS: [(1, watchlist)]})
+    flattened = rows_of(video_payload_flatten(spark, folder), "response_id", "video_id", "view_count")
+    assert flattened == [(0, "v", 7), (1, "v", None), (2, "v", None), (3, "v", 5), (4, None, None)]
+    assert rows_of(response_quarantine(spark, folder), "response_id", "error_code") == [(5, 403), (6, None)]
+    assert rows_of(watchlist_id_list(spark, folder)) == [(1, 'x,y,5,{"$\\,', 5)]
