@@ -1,8 +1,12 @@
 """A forecast of the views that each video gains in the next week.
 
-Gains span many orders of magnitude, so the model is a linear regression on their logarithms. It weighs a video's
-pace over the last day, three days, week and three weeks, which evens out weekdays and bursts, and its age, with
-which gains fade. Every snapshot with another a week later is a training example.
+Gains span many orders of magnitude, so the model works on their logarithms. It starts from a video's mean pace over
+the last week, or over its life if it has been seen only once, and learns a correction by ridge regression. That weighs
+the pace over the last day, three days, week and three weeks, which evens out weekdays and bursts, and the age, with
+which gains fade.
+
+Every snapshot with another in the next week is a training example. Its gain up to the furthest of them is scaled to
+seven days, and counts for more the further that is. So a short history trains the same model as a long one.
 """
 
 from __future__ import annotations
@@ -29,7 +33,6 @@ FEATURES = [
     "pace",
     *(f"pace_{span}" for span in PACE_SPANS),
     "slowest_pace",
-    "is_first",
     "lifetime_pace",
     "log_age",
     "youth",
@@ -44,17 +47,25 @@ _MAX_LOG_GAIN = 44.0
 
 
 def examples(facts: DataFrame, statics: DataFrame) -> DataFrame:
-    """Every snapshot with the `FEATURES` known on its day, its `baseline_gain`, and next week's log gain as `label`."""
+    """Every snapshot with the `FEATURES` known on its day, its `baseline_gain`, and a first `guess` of the log gain.
+
+    `label` is by how much the guess fell short, where that is known, and `weight` how much the example counts.
+    """
     published = statics.groupBy("video_id").agg(F.min("created_on").alias("created_on"))
     steps = with_deltas(facts.join(published, "video_id", "left"), ["video_id"], ["view_count"])
     window, views, pace = in_day_order("video_id"), F.col("view_count"), F.col("pace")
     is_first, is_orphan = F.isnull("days_delta"), F.isnull("created_on")
     age = F.when(is_orphan, _ASSUMED_AGE_DAYS).otherwise(F.greatest(age_days(), F.lit(0)))
-    gain_ahead = F.first(views).over(window.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)) - views
+    next_week = window.rangeBetween(1, HORIZON_DAYS)
+    gain_ahead, days_ahead = F.last(views).over(next_week) - views, F.datediff(F.last(DAY).over(next_week), DAY)
+    outcome = {
+        "log_gain": F.when(gain_ahead >= 0, F.log1p(_weekly(gain_ahead, days_ahead))),
+        "weight": (days_ahead / HORIZON_DAYS) ** 2,
+    }
     features = {
         **{f"pace_{span}": F.avg(pace).over(window.rangeBetween(1 - span, 0)) for span in PACE_SPANS},
         "slowest_pace": F.min(pace).over(window.rangeBetween(1 - HORIZON_DAYS, 0)),
-        "is_first": is_first.cast("double"),
+        "is_first": is_first,
         "lifetime_pace": F.when(is_first, F.log1p(_weekly(views, age + 1))),
         "log_age": F.log1p(age),
         "youth": 1 / (age + 1),
@@ -63,21 +74,24 @@ def examples(facts: DataFrame, statics: DataFrame) -> DataFrame:
     return (
         steps.withColumn("baseline_gain", _weekly(F.col("view_delta"), F.col("days_delta")))
         .withColumn("pace", F.when(~is_first, F.log1p("baseline_gain")))
-        .withColumns({**features, "label": F.when(gain_ahead >= 0, F.log1p(gain_ahead))})
+        .withColumns(features | outcome)
         .fillna(0.0, FEATURES)
-        .select("video_id", DAY, "view_count", "baseline_gain", "label", *FEATURES)
+        .withColumn("guess", F.when(is_first, F.col("lifetime_pace")).otherwise(F.col(f"pace_{HORIZON_DAYS}")))
+        .withColumn("label", F.col("log_gain") - F.col("guess"))
+        .select("video_id", DAY, "view_count", "baseline_gain", "is_first", "guess", "label", "weight", *FEATURES)
     )
 
 
 def forecast(facts: DataFrame, statics: DataFrame, cutoff: Column) -> DataFrame:
     """For every video with a fact on `cutoff`, the `predicted_gain` of the week after. No later fact is used.
 
-    `baseline_gain` simply continues the video's last step. It is also the prediction if history is too short to
-    learn from.
+    `baseline_gain` simply continues the video's last step. First snapshots have no pace, and get a regression of
+    their own.
     """
     known = materialize(examples(facts.where(F.col(DAY) <= cutoff), statics))
-    training = known.where(F.isnotnull("label"))
-    predicted = _fit(training) if training.count() > len(FEATURES) else F.col("baseline_gain")
+    training, is_first = known.where(F.isnotnull("label")), F.col("is_first")
+    correction = F.when(is_first, _fit(training.where(is_first))).otherwise(_fit(training.where(~is_first)))
+    predicted = F.expm1(F.least(F.greatest(F.col("guess") + correction, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
     current = known.where(F.col(DAY) == cutoff)
     return current.select("video_id", "view_count", predicted.alias("predicted_gain"), "baseline_gain")
 
@@ -101,11 +115,13 @@ def forecast_errors(tested: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The gain that a regression on these examples predicts, as an expression over the features."""
+    """The correction that these examples teach, as an expression over the features. The penalty fades as they grow."""
+    count = training.count()
+    if not count:
+        return F.lit(0.0)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(assembled)
-    log_gain = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return F.expm1(F.least(F.greatest(log_gain, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
+    model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-4 + len(FEATURES) / count).fit(assembled)
+    return model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
 
 
 def _weekly(gain: Column, days: Column) -> Column:

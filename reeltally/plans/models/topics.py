@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.literals import array_literal
 from reeltally.functions.words import terms
+from reeltally.operators.joins import join_skewed
+from reeltally.operators.picks import last_by
 from reeltally.operators.texts import only_subject_terms
 from reeltally.plans.models.layout import in_fixed_layout
 from reeltally.schemas import VIDEO_STATICS, Table
@@ -24,62 +25,81 @@ TOPIC_MIX = Table(
     key=("channel_id", "topic"),
 )
 
-# The model is a matrix of topics by terms that every task holds, so its vocabulary has a fixed size.
-VOCABULARY_SIZE = 10_000
+# The model is a matrix of topics by terms that every task holds, so terms are hashed into at most so many columns.
+MAX_BUCKETS = 1 << 18
 TERMS_SHOWN = 8
 
-_UPDATES = 20
-_VIDEOS_PER_UPDATE = 1_500
+# Every pass covers all videos, so it can take large steps.
+_LEARNING = dict(maxIter=20, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.1, optimizeDocConcentration=False)
+# Each video is taken to hold so many more words, spread over all topics. That keeps topics from merging early.
+_PRIOR_WORDS = 6.0
+_VIDEO = list(VIDEO_STATICS.key)
 
 
-def vocabulary(videos: DataFrame, stop_words: DataFrame, video_count: int, size: int) -> list[str]:
-    """The commonest terms that can tell topics apart: those in at least two videos and at most half of them."""
-    used = videos.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = only_subject_terms(used, stop_words).where(F.col("count").between(2, max(2, video_count // 2)))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(size)]
-
-
-def topic_mix(
-    statics: DataFrame, stop_words: DataFrame, topics: int = 10, seed: int = 0, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def topic_mix(statics: DataFrame, stop_words: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
     """One row per channel and topic, with the topic's `top_terms` and its `share` of the channel's `videos`.
 
-    A video's title and description make one document. A channel's shares are the mean over its videos, and add up
-    to 1. Videos without any term of the vocabulary have no topics; a channel with only such videos has null shares.
+    A video's title and description make one document. Every term that can tell topics apart takes part, which is
+    one in at least two videos and at most half of them, and every pass of the learner draws on all videos. A
+    channel's shares are the mean over its videos, and add up to 1. Videos without such a term have no topics; a
+    channel with only such videos has null shares.
     """
     video_count = statics.count()
-    # Every update sums one matrix per partition, so partitions grow in size as well as in number.
-    laid_out = in_fixed_layout(statics, VIDEO_STATICS.key, video_count, max(500, 10 * math.isqrt(video_count)))
-    text = F.lower(F.concat_ws(" ", "title", "descr"))
-    with cached(laid_out.select("channel_id", terms(text).alias("terms"))) as videos:
-        words = vocabulary(videos, stop_words, video_count, vocabulary_size)
-        if not words:
-            return no_rows(statics.sparkSession, TOPIC_MIX)
-        documents = CountVectorizerModel.from_vocabulary(words, "terms", "features").transform(videos)
-        # Online learning updates the model from random batches, which add up to at least as many videos as there are.
-        batch_share = min(1.0, max(1 / _UPDATES, _VIDEOS_PER_UPDATE / video_count))
-        learner = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0)
-        model = learner.fit(documents)
-        described = model.describeTopics(TERMS_SHOWN).orderBy("topic").collect()
-        top_terms = [" ".join(words[index] for index in row.termIndices) for row in described]
-        return materialize(_mean_per_channel(model.transform(documents), top_terms))
-
-
-def _mean_per_channel(scored: DataFrame, top_terms: list[str]) -> DataFrame:
-    named = array_literal(top_terms, "string")[F.col("topic")]
+    uses = statics.select(*_VIDEO, F.explode(terms(F.lower(F.concat_ws(" ", "title", "descr")))).alias("term"))
+    uses = materialize(only_subject_terms(uses, stop_words).groupBy(*_VIDEO, "term").agg(F.count("*").alias("uses")))
+    spread = uses.groupBy("term").count()
+    vocabulary = materialize(spread.where(F.col("count").between(2, max(2, video_count // 2))).select("term"))
+    term_count = vocabulary.count()
+    if not term_count:
+        return no_rows(statics.sparkSession, TOPIC_MIX)
+
+    repeated = F.array_repeat("term", F.col("uses").cast("int"))
+    telling = join_skewed(uses, vocabulary, ["term"], "left_semi")
+    videos = telling.groupBy(*_VIDEO).agg(F.flatten(F.collect_list(repeated)).alias("terms"))
+    buckets = min(MAX_BUCKETS, 2 << max(term_count.bit_length(), 10))
+    # Every pass sums one matrix per partition, so partitions grow in size as well as in number.
+    laid_out = in_fixed_layout(videos, _VIDEO, video_count, max(500, 10 * math.isqrt(video_count)))
+    hashing = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="features")
+    with cached(hashing.transform(laid_out)) as documents:
+        model = LDA(k=topics, seed=seed, docConcentration=[_PRIOR_WORDS / topics], **_LEARNING).fit(documents)
+        mix = F.transform(vector_to_array(F.col("topicDistribution")), lambda share: _own(share, topics)).alias("mix")
+        scored = materialize(model.transform(documents).select("channel_id", "terms", mix))
+    shares = _mean_per_channel(scored, statics.select("channel_id").distinct(), topics)
+    named = shares.join(F.broadcast(_topic_names(model, scored, buckets)), "topic", "left")
+    return named.select(*(F.col(name).cast(data_type) for name, data_type in TOPIC_MIX.columns.items()))
+
+
+def _own(share: Column, topics: int) -> Column:
+    """A topic's share of a video's own terms, from its share of those and the prior words."""
+    return F.greatest(share + _PRIOR_WORDS * (share - 1 / topics) / F.size("terms"), F.lit(0.0))
+
+
+def _topic_names(model: LDAModel, scored: DataFrame, buckets: int) -> DataFrame:
+    """Each topic's `top_terms`: for each of its heaviest buckets, the term in it that the topic's videos use most."""
+    heaviest = model.describeTopics(TERMS_SHOWN).select("topic", F.posexplode("termIndices").alias("place", "bucket"))
+    used = scored.select(F.explode("terms").alias("term"), "mix")
+    weights = used.groupBy("term").agg(_sum_per_topic(model.getK()).alias("weights")).withColumn("one", F.array("term"))
+    hashed = HashingTF(numFeatures=buckets, inputCol="one", outputCol="vector").transform(weights)
+    rivals = hashed.withColumn("bucket", F.unwrap_udt("vector")["indices"][0]).join(F.broadcast(heaviest), "bucket")
+    weighed = rivals.select("topic", "place", "term", F.round(F.col("weights")[F.col("topic")], 6).alias("weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    chosen = last_by(weighed, ["topic", "place"], ["weight"])
+    return chosen.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
+
+
+def _mean_per_channel(scored: DataFrame, channels: DataFrame, topics: int) -> DataFrame:
+    sums = scored.groupBy("channel_id").agg(F.count("*").alias("videos"), _sum_per_topic(topics).alias("weights"))
     return (
-        scored.select("channel_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .groupBy("channel_id")
-        .agg(
-            F.count_if(F.array_max("mix") > 0).alias("videos"),
-            F.array(*(F.sum(F.col("mix")[topic]) for topic in range(len(top_terms)))).alias("weights"),
-        )
-        .select("channel_id", "videos", F.posexplode("weights").alias("topic", "weight"))
-        .withColumns({"top_terms": named, "share": F.try_divide("weight", "videos")})
-        .select(*(F.col(name).cast(data_type) for name, data_type in TOPIC_MIX.columns.items()))
+        channels.join(sums, "channel_id", "left")
+        .withColumn("topic", F.explode(F.sequence(F.lit(0), F.lit(topics - 1))))
+        .withColumns({"share": F.col("weights")[F.col("topic")] / F.col("videos"), "videos": F.zeroifnull("videos")})
     )
 
 
+def _sum_per_topic(topics: int) -> Column:
+    return F.array(*(F.sum(F.col("mix")[topic]) for topic in range(topics)))
+
+
 def description_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Ten topics learned from all titles and descriptions, and each channel's mix of them."""
     tables = Tables(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.plain_sql import load_sql
 from reeltally.plans.models.effects import channel_age_day_effects
-from reeltally.plans.models.forecast import backtest, video_view_forecast, video_view_forecast_errors
+from reeltally.plans.models.forecast import backtest, forecast_errors, video_view_forecast, video_view_forecast_errors
 from reeltally.plans.models.segments import channel_segments, segment_channels
 from reeltally.plans.models.topics import description_topics, topic_mix
 from reeltally.plans.models.trend import subscriber_trends
@@ -92,9 +92,19 @@ def test_forecast_beats_the_baseline_without_seeing_the_last_week(spark, sample_
     assert_same_table(backtest(blanked, statics).drop("actual_gain").toArrow(), tested.drop("actual_gain").toArrow())
 
 
-def test_forecast_falls_back_on_the_baseline_without_history_to_learn_from(spark):
+@pytest.mark.parametrize("days", [12, 14])
+def test_forecast_beats_the_baseline_on_a_short_history(spark, sample_folder, days):
+    tables = Tables(spark, sample_folder)
+    facts = tables.video_variables
+    recent = facts.where(F.col(DAY) > F.date_sub(F.lit(facts.agg(F.max(DAY)).first()[0]), days))
+    errors = forecast_errors(backtest(recent, tables.video_statics)).first()
+    assert errors.videos >= 100
+    assert errors.model_error <= 0.9 * errors.baseline_error
+
+
+def test_forecast_continues_a_steady_pace_without_examples_to_correct_it(spark):
     facts = frame(spark, VIDEO_VARIABLES, [("v", day(n), 10 * n, 0, 0) for n in (1, 3, 10)])
-    assert rows_of(backtest(facts, frame(spark, VIDEO_STATICS, []))) == [("v", 70.0, 70, 70.0)]
+    assert rows_of(backtest(facts, frame(spark, VIDEO_STATICS, []))) == [("v", pytest.approx(70, rel=1e-12), 70, 70.0)]
 
 
 def test_forecast_of_videos_that_never_change_is_zero(spark):
@@ -162,6 +172,15 @@ def test_planted_topics_are_found_in_any_row_order(spark):
     assert_same_table(topic_mix(statics.repartition(5), stop_words, topics=3).toArrow(), mix.toArrow())
 
 
+def test_a_topic_of_the_rarest_among_many_terms_is_found(spark):
+    # Each of 10,200 terms stands in four videos, and each of the planted ones in only three.
+    common = [("common", str(n), day(0), "", " ".join(f"w{n % 3}x{k}" for k in range(3400)), 1) for n in range(12)]
+    rare = [("rare", str(n), day(0), "", " ".join(f"rare{k}" for k in list(range(10)) * 60), 1) for n in range(3)]
+    mix = topic_mix(frame(spark, VIDEO_STATICS, common + rare), frame(spark, STOP_WORDS, []), topics=4)
+    [(top_terms,)] = rows_of(mix.where("channel_id = 'rare' AND share > 0.9"), "top_terms")
+    assert all(term.startswith("rare") for term in top_terms.split())
+
+
 def test_topic_shares_add_up_for_every_channel(spark, awkward_folder):
     totals = description_topics(spark, awkward_folder).groupBy("channel_id", "videos").sum("share").collect()
     assert len(totals) == Tables(spark, awkward_folder).video_statics.select("channel_id").distinct().count()
