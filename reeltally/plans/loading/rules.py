@@ -52,13 +52,18 @@ def with_clean_text(videos: DataFrame) -> DataFrame:
     return videos.withColumns({"title": clean_text(F.col("title")), "descr": clean_text(descr)})
 
 
-def first_versions(lines: DataFrame, table: Table, by_arrival: bool = False) -> DataFrame:
-    """The first valid line for each key, with its `snapshot_day`.
+def precedence(table: Table, by_arrival: bool) -> tuple[list[str], tuple[str, str]]:
+    """The key within which lines compete, and the order in which the first wins.
 
     `by_arrival` is the rule for streams, whose result must not depend on where batches end: the first line to
     arrive wins, and a video that is offered under several channels is taken only under the first.
     """
-    key, order = (identity(table), BY_ARRIVAL) if by_arrival else (table.key, BY_SNAPSHOT)
+    return (identity(table), BY_ARRIVAL) if by_arrival else (list(table.key), BY_SNAPSHOT)
+
+
+def first_versions(lines: DataFrame, table: Table, by_arrival: bool = False) -> DataFrame:
+    """The first valid line for each key, with its `snapshot_day`."""
+    key, order = precedence(table, by_arrival)
     needed = dict.fromkeys([*table.columns, "snapshot_day", *order])
     return first_by(valid_lines(lines, table).select(*needed), key, order).select(*table.columns, "snapshot_day")
 

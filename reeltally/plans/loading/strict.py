@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.days import days_of
 from reeltally.operators.joins import join_skewed
+from reeltally.operators.picks import first_by
 from reeltally.operators.reshape import stack
 from reeltally.plans.loading.rules import invalid_because
 from reeltally.plans.sandbox import Sandbox
@@ -95,10 +96,21 @@ def _verdicts(claims: DataFrame) -> DataFrame:
     )
     sound = bundles.where(F.isnull("own_offence")).select("bundle_file", "arrived_at")
     rivals = claims.select("bundle_file", *_FACT_KEY, "row_id").join(sound, "bundle_file")
-    judged = bundles.join(stack(_beaten(rivals)), "bundle_file", "left")
+    judged = bundles.join(stack(_beaten(materialize(_distinct_contests(rivals)))), "bundle_file", "left")
     return materialize(judged.withColumn("offence", F.coalesce("own_offence", "offence")))
 
 
+def _distinct_contests(claims: DataFrame) -> DataFrame:
+    """The claims on one key for each set of bundles that share keys. The set's other keys would decide the same.
+
+    This is the last shuffle of facts, however long a chain of conflicts is. A key has at most one claim per bundle.
+    """
+    claimants = F.sort_array(F.collect_list(F.struct("bundle_file", "arrived_at", "row_id"))).alias("claimants")
+    contests = claims.groupBy(*_FACT_KEY).agg(claimants).where(F.size("claimants") > 1)
+    examples = first_by(contests.withColumn("bundles", F.col("claimants.bundle_file")), ["bundles"], _FACT_KEY)
+    return examples.select(*_FACT_KEY, F.inline("claimants"))
+
+
 def _beaten(claims: DataFrame) -> Iterator[DataFrame]:
     """Yield the sound bundles that lose a key to an earlier bundle which is itself loaded.
 
