@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -11,8 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.operators.days import days_of, on_days
 from reeltally.schemas import Table
 from reeltally.session import is_local
+from reeltally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +27,8 @@ SETTINGS = "spark.reeltally.jdbc"
 _CHECKSUM = "key_checksum"
 _CHECKSUM_RANGE = 2**32
 
+ROWS_PER_TRANSACTION = 500_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -72,18 +77,27 @@ class Database:
             key = connection.quote(_CHECKSUM, *table.key)
             connection.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
 
-    def insert_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Insert the rows whose key the table lacks, all or none.
+    def insert_unseen(self, table: Table, rows: DataFrame, rows_per_transaction: int = ROWS_PER_TRANSACTION) -> None:
+        """Insert the rows whose key the table lacks. After a stop, running again inserts the rest.
 
-        A task that is lost after committing is run again, so tasks write to a staging table without a key. One
-        statement then moves each row from there into the table once.
+        Of a fact table, only the keys of the offered days are read. A task that is lost after committing is run
+        again, so tasks write to a staging table without a key. Each row then moves from there into the table once,
+        by ranges of checksums that keep every transaction small.
         """
-        unseen = rows.select(*table.columns).join(self.read(table), list(table.key), "left_anti")
-        staging = f"staged_{uuid4().hex[:20]}"
+        stored = self.read(table)
+        if table.day:
+            stored = stored.where(on_days(days_of(rows, table.day), table.day))
+        unseen = materialize(rows.select(*table.columns).join(stored, list(table.key), "left_anti"))
+        transactions = math.ceil(unseen.count() / rows_per_transaction)
+        if not transactions:
+            return
+        staging, width = f"staged_{uuid4().hex[:20]}", math.ceil(_CHECKSUM_RANGE / transactions)
         try:
             self._stage(table, unseen, staging)
             with self._connection() as connection:
-                connection.execute(_move_statement(table, staging, connection.quote))
+                connection.execute(f"CREATE INDEX {staging}_i ON {staging} ({connection.quote(_CHECKSUM)})")
+                for start in range(0, _CHECKSUM_RANGE, width):
+                    connection.execute(_move_statement(table, staging, connection.quote, range(start, start + width)))
         finally:
             with self._connection() as connection:
                 if connection.has_table(staging):
@@ -91,9 +105,20 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """A whole table, read over all connections at once. Filters and column choices reach the database."""
-        ranges = {"partitionColumn": _CHECKSUM, "lowerBound": 0, "upperBound": _CHECKSUM_RANGE, "fetchsize": 10_000}
-        reader = self.spark.read.format("jdbc").options(**self._options(table.name), **ranges)
-        return reader.load().select(*table.columns)
+        return self._read(table.name, _CHECKSUM, range(_CHECKSUM_RANGE)).select(*table.columns)
+
+    def query(self, sql: str, split_by: str | None = _CHECKSUM, spread: range = range(_CHECKSUM_RANGE)) -> DataFrame:
+        """The result of a SELECT statement in the database's own dialect.
+
+        Each connection reads a stretch of the result's integer column `split_by`, whose values mostly lie in
+        `spread`. By default that is the `key_checksum` of any table, which the statement must then select. Without
+        `split_by`, one connection reads everything, which suits small results only.
+        """
+        return self._read(f"({sql}) query_result", split_by, spread)
+
+    def _read(self, source: str, split_by: str | None, spread: range) -> DataFrame:
+        ranges = {"partitionColumn": split_by, "lowerBound": spread.start, "upperBound": spread.stop} if split_by else {}
+        return self.spark.read.format("jdbc").options(**self._options(source), **ranges, fetchsize=10_000).load()
 
     def _stage(self, table: Table, rows: DataFrame, staging: str) -> None:
         # Some databases refuse the nulls that Spark sends for text, so they are staged as a flag and a blank.
@@ -140,13 +165,14 @@ class _Connection:
             statement.execute(sql)
 
 
-def _move_statement(table: Table, staging: str, quote: Callable[..., str]) -> str:
+def _move_statement(table: Table, staging: str, quote: Callable[..., str], checksums: range) -> str:
     names = [_CHECKSUM, *table.columns]
     values = ", ".join(
         f"CASE WHEN {quote(_absent(name))} = 0 THEN {quote(name)} END" if name in table.optional else quote(name)
         for name in names
     )
-    return f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging}"
+    in_range = f"{quote(_CHECKSUM)} >= {checksums.start} AND {quote(_CHECKSUM)} < {checksums.stop}"
+    return f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging} WHERE {in_range}"
 
 
 def _absent(column: str) -> str:

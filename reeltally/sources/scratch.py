@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,5 +44,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltally-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(_local_folder().name).as_posix()}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where all tasks run in one process. It goes when that process exits."""
+    return tempfile.TemporaryDirectory(prefix="reeltally-", ignore_cleanup_errors=True)

@@ -182,6 +182,17 @@ def test_database_takes_each_row_once(spark):
     assert rows_of(database.read(CHANNEL_DETAILS)) == sorted(details, key=lambda row: row[0])
 
 
+def test_facts_move_in_by_ranges_and_come_back_through_a_query(spark):
+    database = jdbc.Database.in_process(spark)
+    facts = [(f"channel {number}", day(1 + number % 2), number, 0, 0) for number in range(40)]
+    database.create_table(CHANNEL_EVOLUTION)
+    for batch in (facts[:30:2], facts):
+        database.insert_unseen(CHANNEL_EVOLUTION, frame(spark, CHANNEL_EVOLUTION, batch), rows_per_transaction=7)
+    large = database.query('SELECT "key_checksum", "views" FROM channel_evolution WHERE "views" >= 5')
+    assert rows_of(large, "views") == [(number,) for number in range(5, 40)]
+    assert rows_of(database.query("SELECT count(*) AS facts FROM channel_evolution", split_by=None)) == [(40,)]
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     with mock.patch.object(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get):
         assert Path(scratch_folder(spark, "test")).parent == tmp_path
