@@ -139,6 +139,8 @@ VIDEO_MART = Table(
     day=DAY,
 )
 
+MARTS = (CHANNEL_DIRECTORY, VIDEO_DIRECTORY, CHANNEL_MART, VIDEO_MART)
+
 # Settings kept as small tables.
 
 STOP_WORDS = Table("stop_words", {"word": "string", "lang": "string"})

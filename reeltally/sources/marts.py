@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.days import on_days
-from reeltally.schemas import VIDEO_DIRECTORY, Table
+from reeltally.schemas import MARTS, VIDEO_DIRECTORY, VIDEO_MART, Table
 from reeltally.session import run_together
 from reeltally.sources import files
+from reeltally.sources.day_index import DayIndex
 from reeltally.sources.releases import Releases
 from reeltally.sources.tables import no_rows
 
 _DAY_FOLDER = "day"
+_EMPTIED = "_EMPTIED"
+_INDEX = "_index"
+_PSEUDONYMIZED = "_PSEUDONYMIZED"
 
 # A text may span lines, so a file can only be read by a single task. This keeps the files short.
 _ROWS_PER_FILE = 1_000_000
@@ -35,17 +39,36 @@ class MartStore:
     def releases(self) -> Releases:
         return Releases(self.spark, self.path)
 
-    def publish(self, marts: Mapping[Table, DataFrame], by_day: bool = False) -> None:
-        """Replace the given marts, all at once.
+    def publish(
+        self, marts: Mapping[Table, DataFrame], pseudonymized: bool = False, video_facts: DataFrame | None = None
+    ) -> None:
+        """Replace the given marts, all at once. Marts with and without pseudonyms are never in force together.
 
-        A long mart written `by_day` can later have single days replaced. Its rows should then come grouped by day,
-        or every task writes a file for every day.
+        With the `video_facts` that it was made from, the video mart is written by day and indexed, so that single
+        days can be replaced later. Its rows should then come grouped by day, or every task writes a file for each.
         """
-        write = _write_days if by_day else _write_whole
+        staying = (mart for mart in MARTS if mart not in marts and any(self.releases.versions(mart.name)))
+        if clashing := [mart.name for mart in staying if self.is_pseudonymized(mart) != pseudonymized]:
+            raise ValueError(f"{', '.join(clashing)} in {self.path} would not match in their use of pseudonyms")
         with self.releases.publish() as release:
-            run_together(
-                self.spark, (partial(write, mart, rows, f"{release}/{mart.name}") for mart, rows in marts.items())
-            )
+            writes = {mart: partial(_write_whole, mart, rows, f"{release}/{mart.name}") for mart, rows in marts.items()}
+            if video_facts is not None:
+                writes[VIDEO_MART] = partial(_write_days, VIDEO_MART, marts[VIDEO_MART], f"{release}/{VIDEO_MART.name}")
+                writes[_INDEX] = partial(self._index(release).build, video_facts)
+            run_together(self.spark, writes.values())
+            if pseudonymized:
+                files.touch(self.spark, f"{release}/{_PSEUDONYMIZED}")
+
+    def is_pseudonymized(self, mart: Table) -> bool:
+        """Whether the mart in force was published under pseudonyms."""
+        return files.exists(self.spark, f"{self._release(mart)}/{_PSEUDONYMIZED}")
+
+    def video_days(self) -> DayIndex:
+        """The index that was published with the video mart in force."""
+        release = self._release(VIDEO_MART)
+        if not files.exists(self.spark, f"{release}/{_INDEX}"):
+            raise ValueError("the video mart was not published by day")
+        return self._index(release)
 
     def read(self, mart: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The mart in force, or only its rows of `days`."""
@@ -59,7 +82,8 @@ class MartStore:
 
     def days(self, mart: Table) -> list[date]:
         """The days of a mart that was published by day, found without reading it."""
-        return list(files.day_folders(self.spark, self.releases.current(mart.name), _DAY_FOLDER))
+        folders = files.day_folders(self.spark, self.releases.current(mart.name), _DAY_FOLDER)
+        return [day for day, folder in folders.items() if not files.exists(self.spark, f"{folder}/{_EMPTIED}")]
 
     def is_by_day(self, mart: Table) -> bool:
         """Whether the mart in force was published with one folder per day."""
@@ -71,6 +95,19 @@ class MartStore:
             raise ValueError(f"{mart.name} was not published by day")
         _write_days(mart, rows, self.releases.current(mart.name))
 
+    def empty_days(self, mart: Table, days: Iterable[date]) -> None:
+        """Leave nothing but a header on these days of a mart that was published by day."""
+        folders = files.day_folders(self.spark, self.releases.current(mart.name), _DAY_FOLDER)
+        for day in set(days) & set(folders):
+            no_rows(self.spark, mart).write.options(**_write_options(mart)).mode("overwrite").csv(folders[day])
+            files.touch(self.spark, f"{folders[day]}/{_EMPTIED}")
+
+    def _release(self, mart: Table) -> str:
+        return self.releases.current(mart.name).removesuffix(f"/{mart.name}")
+
+    def _index(self, release: str) -> DayIndex:
+        return DayIndex(self.spark, f"{release}/{_INDEX}", "video_id")
+
     def _read(self, mart: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, mart)

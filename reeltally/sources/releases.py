@@ -48,7 +48,7 @@ class Releases:
         """The folders of the table versions that a later release has replaced."""
         seen, replaced = set(), []
         for release in self._published():
-            tables = set(files.names(self.spark, release)) - {_PUBLISHED}
+            tables = {name for name in files.names(self.spark, release) if not name.startswith("_")}
             replaced += [f"{release}/{name}" for name in sorted(tables & seen)]
             seen |= tables
         return replaced

@@ -32,6 +32,7 @@ from reeltally.schemas import (
 from reeltally.session import run_together
 from reeltally.sources import files
 from reeltally.sources.bundles import split_lines
+from reeltally.sources.day_index import DayIndex
 from reeltally.sources.quarantine import Quarantine
 from reeltally.sources.scratch import cached
 from reeltally.sources.stored import StoredTable
@@ -74,9 +75,7 @@ class Ingest(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         offers = split_lines(batch, [self.described, self.facts])
-        # Spark reads all columns of a batch on every use. The fact lines are small once the texts are left behind.
-        with cached(offers[self.facts]):
-            Load(offers, self.warehouse, by_arrival=True).run(self.quarantine)
+        Load(offers, self.warehouse, by_arrival=True).run(self.quarantine)
 
 
 class NewVideos(StreamJob):
@@ -101,13 +100,15 @@ class ChannelDeltas(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.history = StoredTable(spark, output, CHANNEL_HISTORY)
         self.deltas = StoredTable(spark, output, CHANNEL_DELTAS)
+        self.index = DayIndex(spark, f"{output}/_index", "channel_id")
 
     def begin_with(self, stored: DataFrame) -> None:
         """Take the stored snapshots as the history before the first batch, unless an earlier run has done so."""
         spark, marker = self.history.spark, f"{self.history.path}/_BEGUN"
         if not files.exists(spark, marker):
             contents = {self.history: stored, self.deltas: _channel_deltas(stored)}
-            run_together(spark, (partial(table.overwrite_days, rows) for table, rows in contents.items()))
+            writes = (partial(table.overwrite_days, rows) for table, rows in contents.items())
+            run_together(spark, [*writes, partial(self.index.build, stored)])
             files.touch(spark, marker)
 
     def absorb(self, batch: DataFrame) -> None:
@@ -115,7 +116,9 @@ class ChannelDeltas(StreamJob):
         if not days:
             return
         self.history.append_unseen(first_versions(batch, CHANNEL_EVOLUTION, by_arrival=True), days)
-        with cached(_channel_deltas(history_since(self.history.read(), "channel_id", days[0]))) as deltas:
+        history = self.history.read()
+        self.index.update(history, days)
+        with cached(_channel_deltas(history_since(history, self.index, days[0]))) as deltas:
             self.deltas.overwrite_days(deltas.where(on_days(days_affected_by(deltas, days))))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,8 @@ from reeltally.session import run_together
 from reeltally.sources.scratch import cached, scratch_folder
 from reeltally.sources.tables import read_table
 
+_ARRIVAL = "arrived_at"
+
 
 class StreamJob(ABC):
     """A job that follows Parquet files as they land in `landing/NAME`, one folder for each of its `inputs`.
@@ -47,17 +49,21 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start where `checkpoint` left off. Run `every` so often, such as `5 minutes`, or else catch up and stop."""
         pace = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-        streams = (
-            spark.readStream.schema(table.ddl).options(**pace).parquet(f"{landing}/{table.name}")
-            for table in self.inputs
-        )
+        paths = {table: f"{landing}/{table.name}" for table in self.inputs}
+        streams = [spark.readStream.schema(table.ddl).options(**pace).parquet(path) for table, path in paths.items()]
+        # A limit on files can cut a bundle in two, and the files of one write have no order.
+        cuts_bundles = files_per_batch is not None and _ARRIVAL in self.inputs[0].columns
 
         def absorb(batch: DataFrame, _batch_id: int) -> None:
+            if cuts_bundles:
+                landed = (spark.read.schema(table.ddl).parquet(path) for table, path in paths.items())
+                batch = self.prepare(*(_arrived_by_then(rows, batch) for rows in landed))
             with cached(batch) if self.caches_batches else nullcontext():
                 self.absorb(batch)
 
+        followed = streams[0].select(_ARRIVAL, _landed_at()) if cuts_bundles else self.prepare(*streams)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.prepare(*streams).writeStream.foreachBatch(absorb)
+        writer = followed.writeStream.foreachBatch(absorb)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def replay(self, spark: SparkSession, folder: str, deliveries: int = 2) -> None:
@@ -77,10 +83,22 @@ class StreamJob(ABC):
             self.start(spark, landing, f"{workspace}/checkpoint").awaitTermination()
 
 
+def _landed_at() -> Column:
+    return F.unix_millis("_metadata.file_modification_time").alias("landed_at")
+
+
+def _arrived_by_then(landed: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a batch, and those of files still waiting that arrived no later. They come again, to no effect."""
+    last_arrival, first_landing = batch.agg(F.max(_ARRIVAL).cast("string"), F.min("landed_at")).first()
+    # Files are taken in the order of their landing, so older ones are done with and are not opened.
+    waiting = landed.where(_landed_at() >= F.lit(first_landing).cast("bigint"))
+    return waiting.where(F.col(_ARRIVAL) <= F.lit(last_arrival).cast("timestamp_ntz"))
+
+
 def _by_arrival(spark: SparkSession, folder: str, table: Table, parts: int) -> list[DataFrame]:
     """Cut a table into stretches of its arrival order, of about equal size."""
     rows = read_table(spark, folder, table)
-    arrival = "response_id" if "response_id" in table.columns else "arrived_at"
+    arrival = "response_id" if "response_id" in table.columns else _ARRIVAL
     quantiles = F.percentile_approx(arrival, [(part + 1) / parts for part in range(parts)])
     # As text, timestamps pass through Python untouched by its time zone.
     ends = rows.agg(quantiles.cast("array<string>")).first()[0] or []

@@ -1,6 +1,12 @@
-"""Jobs that follow a running extraction. Responses may land late, twice or in any order."""
+"""Jobs that follow a running extraction. Responses may land late, twice or in any order.
+
+A batch appends what it holds and rewrites nothing but for an occasional compaction. `read` gives a job's result.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +27,7 @@ from reeltally.plans.extraction.responses import (
 from reeltally.plans.extraction.videos import flatten_videos
 from reeltally.plans.sandbox import Sandbox
 from reeltally.schemas import DAY, PLAYLIST_PAGES, VIDEO_COUNTERS, VIDEO_RESPONSES, VIDEO_VARIABLES, Table
+from reeltally.sources.merged import MergedTable
 from reeltally.sources.quarantine import Quarantine
 from reeltally.sources.stored import StoredTable
 from reeltally.streaming.job import StreamJob
@@ -34,10 +41,17 @@ LIVE_SNAPSHOTS = Table(
     key=VIDEO_VARIABLES.key,
     day=DAY,
 )
+# `minute` repeats `window_start` as a plain number, by which Parquet can skip the other windows.
 SEEN_RESPONSES = Table(
     "seen_responses",
-    {"fetch_day": "date", "response_id": "bigint", "fetched_at": "timestamp_ntz", "status": "string"},
-    key=("response_id",),
+    {
+        "fetch_day": "date",
+        "minute": "bigint",
+        "window_start": "timestamp_ntz",
+        "response_id": "bigint",
+        "status": "string",
+    },
+    key=("minute", "response_id"),
     day="fetch_day",
 )
 FETCH_HEALTH = Table(
@@ -58,18 +72,6 @@ SIGHTINGS = Table(
     key=("run_day", "video_id", "playlist_id"),
     day="run_day",
 )
-LISTING_MATCHES = Table(
-    "listing_matches",
-    {
-        "run_day": "date",
-        "playlist_id": "string",
-        "video_id": "string",
-        "listed_at": "timestamp_ntz",
-        "detailed_at": "timestamp_ntz",
-    },
-    key=("run_day", "playlist_id", "video_id"),
-    day="run_day",
-)
 
 
 class LiveSnapshots(StreamJob):
@@ -79,7 +81,8 @@ class LiveSnapshots(StreamJob):
     caches_batches = True
 
     def __init__(self, spark: SparkSession, output: str, quarantine: Quarantine) -> None:
-        self.snapshots = StoredTable(spark, output, LIVE_SNAPSHOTS)
+        newest = partial(last_by, key=LIVE_SNAPSHOTS.key, order=["fetched_at", "response_id"])
+        self.snapshots = MergedTable(StoredTable(spark, output, LIVE_SNAPSHOTS), newest)
         self.quarantine = quarantine
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -90,8 +93,11 @@ class LiveSnapshots(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         self.quarantine.add_responses(VIDEO_RESPONSES, batch)
         usable = batch.where(F.isnull("reason")).select(*LIVE_SNAPSHOTS.columns)
-        newest = partial(last_by, key=LIVE_SNAPSHOTS.key, order=["fetched_at", "response_id"])
-        self.snapshots.merge_days(usable, days_of(usable), newest)
+        self.snapshots.add(usable, days_of(usable))
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The last usable counters of every video on all run days, or on `days`."""
+        return self.snapshots.read(days).drop("response_id")
 
 
 class FetchHealth(StreamJob):
@@ -102,24 +108,33 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.seen = StoredTable(spark, output, SEEN_RESPONSES)
-        self.health = StoredTable(spark, output, FETCH_HEALTH)
+        # A window only ever gains responses, so its fullest count is its current one.
+        fullest = partial(last_by, key=FETCH_HEALTH.key, order=["responses"])
+        self.health = MergedTable(StoredTable(spark, output, FETCH_HEALTH), fullest)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         status = F.when(has_items(), "with_items").when(has_empty_items(), "without_items").otherwise("failed")
-        fetch_day = F.col("fetched_at").cast("date")
-        judged = parse_responses(responses).withColumns({"status": status, "fetch_day": fetch_day})
-        return judged.select(*SEEN_RESPONSES.columns)
+        start = F.window("fetched_at", HEALTH_WINDOW).start
+        judged = parse_responses(responses).select("response_id", status.alias("status"), start.alias("window_start"))
+        minute = F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', window_start)")
+        return judged.withColumns({"fetch_day": F.col("window_start").cast("date"), "minute": minute})
 
     def absorb(self, batch: DataFrame) -> None:
-        days = days_of(batch, "fetch_day")
-        self.seen.append_unseen(batch.distinct(), days)
+        windows = dict(batch.select("minute", "fetch_day").distinct().collect())
+        days = set(windows.values())
+
+        def seen_in_these_windows() -> DataFrame:
+            return self.seen.read(days).where(F.col("minute").isin(list(windows)))
+
+        self.seen.append(batch.distinct().join(seen_in_these_windows(), list(SEEN_RESPONSES.key), "left_anti"))
         counts = (F.count_if(F.col("status") == status).alias(status) for status in _STATUSES)
-        self.health.overwrite_days(
-            self.seen.read(days)
-            .groupBy("fetch_day", F.window("fetched_at", HEALTH_WINDOW).start.alias("window_start"))
-            .agg(F.count("*").alias("responses"), *counts)
-            .withColumn("failure_rate", F.col("failed") / F.col("responses"))
-        )
+        grouped = seen_in_these_windows().groupBy("fetch_day", "window_start")
+        recounted = grouped.agg(F.count("*").alias("responses"), *counts)
+        self.health.add(recounted.withColumn("failure_rate", F.col("failed") / F.col("responses")), days)
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The counts of all windows, or of those on `days`."""
+        return self.health.read(days).drop("fetch_day")
 
 
 class ListingMatches(StreamJob):
@@ -129,8 +144,7 @@ class ListingMatches(StreamJob):
     caches_batches = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.sightings = StoredTable(spark, output, SIGHTINGS)
-        self.matches = StoredTable(spark, output, LISTING_MATCHES)
+        self.sightings = MergedTable(StoredTable(spark, output, SIGHTINGS), _earliest)
 
     def prepare(self, pages: DataFrame, responses: DataFrame) -> DataFrame:
         listings = page_entries(pages).dropna(subset="video_id").select(*SIGHTINGS.columns)
@@ -138,17 +152,19 @@ class ListingMatches(StreamJob):
         return stack([listings, details])
 
     def absorb(self, batch: DataFrame) -> None:
-        # Only the earliest sighting counts, so one that a repeated batch appends twice does no harm.
-        self.sightings.append(_earliest(batch, SIGHTINGS.key, "fetched_at"))
-        sightings = self.sightings.read(days_of(batch, "run_day"))
-        video = ["run_day", "video_id"]
-        listed = _earliest(sightings.where(F.isnotnull("playlist_id")), SIGHTINGS.key, "listed_at")
-        detailed = _earliest(sightings.where(F.isnull("playlist_id")), video, "detailed_at")
-        self.matches.overwrite_days(join_skewed(listed, detailed, video, "left"))
+        self.sightings.add(batch, days_of(batch, "run_day"))
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """When each video was first listed by a playlist and first fetched, on all run days or on `days`."""
+        sightings, video = self.sightings.read(days), ["run_day", "video_id"]
+        listed = sightings.where(F.isnotnull("playlist_id")).withColumnRenamed("fetched_at", "listed_at")
+        detailed = sightings.where(F.isnull("playlist_id")).select(*video, F.col("fetched_at").alias("detailed_at"))
+        matched = join_skewed(listed, detailed, video, "left")
+        return matched.select("run_day", "playlist_id", "video_id", "listed_at", "detailed_at")
 
 
-def _earliest(sightings: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    return sightings.groupBy(*key).agg(F.min("fetched_at").alias(name))
+def _earliest(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*SIGHTINGS.key).agg(F.min("fetched_at").alias("fetched_at"))
 
 
 def stream_video_snapshots(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
@@ -156,18 +172,18 @@ def stream_video_snapshots(spark: SparkSession, folder: str, deliveries: int = 2
     sandbox = Sandbox(spark)
     job = LiveSnapshots(spark, sandbox.path, sandbox.quarantine)
     job.replay(spark, folder, deliveries)
-    return job.snapshots.read().drop("response_id")
+    return job.read()
 
 
 def stream_fetch_health(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
     """Stream the video responses, and return their outcomes and failure rate per quarter of an hour."""
     job = FetchHealth(spark, Sandbox(spark).path)
     job.replay(spark, folder, deliveries)
-    return job.health.read().drop("fetch_day")
+    return job.read()
 
 
 def stream_listing_detail_match(spark: SparkSession, folder: str, deliveries: int = 2) -> DataFrame:
     """Stream playlist pages and video responses, and return when each listed video was listed and fetched."""
     job = ListingMatches(spark, Sandbox(spark).path)
     job.replay(spark, folder, deliveries)
-    return job.matches.read()
+    return job.read()

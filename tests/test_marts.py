@@ -126,7 +126,8 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_changed_days(spark, sandbox)
     corrected = changes.where(f"attribute = 'viewCount' AND extraction_day = '{day(31)}'")
     assert rows_of(corrected, "video_id", "old_value", "metric_value") == [("late", None, 61), ("steady", 120, 61)]
     after = data_files(sandbox.marts.path)
-    assert {Path(file).parent.name for file in after.keys() - before.keys()} == {f"day={day(n)}" for n in (30, 31, 40)}
+    rewritten = {Path(file).parent.name for file in after.keys() - before.keys()}
+    assert rewritten == {*(f"day={day(n)}" for n in (30, 31, 40)), "period=2022-12-15"}
 
     assert refresh_video_mart(facts, statics, [day(30)], sandbox.marts).isEmpty()
     assert data_files(sandbox.marts.path) == after
@@ -138,6 +139,26 @@ def test_refresh_puts_no_real_ids_into_a_pseudonymized_mart(spark, sandbox, empt
         refresh_video_mart(facts_of(spark, v=[1]), statics_of(spark), [day(1)], sandbox.marts)
 
 
+def test_a_video_mart_with_real_ids_never_joins_pseudonymized_directories(spark, sandbox, empty_folder):
+    publish_marts(read_tables(spark, empty_folder, WAREHOUSE_TABLES), sandbox.marts)
+    before = data_files(sandbox.marts.path)
+    with pytest.raises(ValueError, match="pseudonyms"):
+        publish_video_mart_by_day(facts_of(spark, v=[1]), statics_of(spark), sandbox.marts)
+    assert data_files(sandbox.marts.path) == before
+
+
+def test_refresh_takes_a_deleted_day_out_of_what_publish_wrote(spark, sandbox, empty_folder):
+    statics = statics_of(spark, ("c", "old", ""), ("c", "young", ""))
+    stored = {VIDEO_STATICS: statics, VIDEO_VARIABLES: facts_of(spark, old=[1, 100, 103], young=[100, 105])}
+    publish_marts(read_tables(spark, empty_folder, WAREHOUSE_TABLES) | stored, sandbox.marts, pseudonymize=False)
+    facts = facts_of(spark, old=[1, 103], young=[105])
+    changes = refresh_video_mart(facts, statics, [day(100)], sandbox.marts)
+    assert rows_of(sandbox.marts.read(VIDEO_MART)) == rows_of(video_mart(video_steps(facts, statics)))
+    assert sandbox.marts.days(VIDEO_MART) == [day(1), day(103), day(105)]
+    assert changes.where("metric_value IS NULL").count() == 8 + 4 + 4
+    assert refresh_video_mart(facts, statics, [day(100)], sandbox.marts).isEmpty()
+
+
 def test_the_whole_chain_completes_after_a_stop_in_every_stage(spark, sandbox, awkward_folder):
     warehouse = sandbox.copy_warehouse(awkward_folder)
 
@@ -148,7 +169,7 @@ def test_the_whole_chain_completes_after_a_stop_in_every_stage(spark, sandbox, a
 
     with stopping_at(StoredTable, "_writer", lambda stored, _: stored.table.day and "video" in stored.table.name):
         run()
-    with stopping_at(marts, "_write_whole", lambda mart, *_: mart is VIDEO_MART):
+    with stopping_at(marts, "_write_days", lambda mart, *_: mart is VIDEO_MART):
         run()
     run()
     assert_same_table(summarize_marts(sandbox.marts).toArrow(), run_sql(awkward_folder, load_sql("daily_refresh")))

@@ -1,24 +1,28 @@
 """Properties of the physical plans that small tables would never reveal in the results."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from reeltally.functions.parsing import json_object
 from reeltally.operators.joins import join_skewed
 from reeltally.plans.analytics.estimates import video_scatter_sample
 from reeltally.plans.analytics.keywords import channel_keywords
 from reeltally.plans.analytics.video_growth import top_videos_per_channel
 from reeltally.plans.dashboard.word_clouds import top_words
-from reeltally.plans.extraction.responses import ANY_ITEM
-from reeltally.plans.extraction.videos import flatten_videos, video_rejects
+from reeltally.plans.extraction.job import daily_extract
+from reeltally.plans.extraction.playlists import playlist_page_chain
+from reeltally.plans.extraction.responses import parse_responses
+from reeltally.plans.extraction.videos import flatten_videos, judge_videos
 from reeltally.plans.inspection.lookups import video_point_lookup
-from reeltally.plans.loading.bulk import Load
+from reeltally.plans.loading.bulk import Load, bulk_load
+from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
 from reeltally.plans.marts.videos import video_mart, video_steps
-from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_VARIABLES
+from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_STATICS, VIDEO_VARIABLES
 from reeltally.sources.tables import Tables
-from tests.helpers import data_files, day, final_plan, frame, settings, video_line
+from tests.helpers import data_files, day, final_plan, frame, rows_of, settings, video_line
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,6 +38,26 @@ def plan_at_scale(spark, build):
         return build()._jdf.queryExecution().executedPlan().toString()
 
 
+def make_unreadable(paths):
+    for path in paths:
+        with open(path, "w") as unreadable:
+            unreadable.write("made up for the test: reading this would fail")
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Collects the physical plan of every frame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_by_it(spark):
     rows = spark.range(200_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, -1, id % 997)"))
     with settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
@@ -59,8 +83,8 @@ def test_a_lookup_reaches_the_scan(spark, sample_folder):
 
 def test_filters_do_not_parse_a_body_again(spark, sample_folder):
     responses = Tables(spark, sample_folder).video_responses
-    parsed_once = plan_at_scale(spark, lambda: responses.select(json_object(F.col("body"), ANY_ITEM).alias("parsed")))
-    filtered = plan_at_scale(spark, lambda: video_rejects(flatten_videos(responses)).where("reason IS NOT NULL"))
+    parsed_once = plan_at_scale(spark, lambda: parse_responses(responses).select("items"))
+    filtered = plan_at_scale(spark, lambda: judge_videos(flatten_videos(responses)).where("reason IS NOT NULL"))
     assert filtered.count("from_json") == parsed_once.count("from_json")
     assert sum("from_json" in step for step in filtered.splitlines()) == 1
 
@@ -68,8 +92,30 @@ def test_filters_do_not_parse_a_body_again(spark, sample_folder):
 def test_a_daily_load_never_opens_other_days(spark, sandbox, warehouse):
     facts = warehouse[VIDEO_VARIABLES]
     facts.append(frame(spark, VIDEO_VARIABLES, [("v", day(1), 1, 0, 0)]))
-    for file in data_files(facts.path):
-        with open(file, "w") as unreadable:
-            unreadable.write("made up for the test: reading this would fail")
+    make_unreadable(data_files(facts.path))
     Load({VIDEO_VARIABLES: frame(spark, BUNDLE_VIDEOS, [video_line(1, "v", 2)])}, warehouse).run(sandbox.quarantine)
     assert facts.read([day(2)]).count() == 1
+
+
+def test_a_refresh_opens_only_the_old_days_that_hold_a_predecessor(spark, sandbox, warehouse):
+    facts, statics = warehouse[VIDEO_VARIABLES], frame(spark, VIDEO_STATICS, [("c", "back", day(0), "", "", 1)])
+    old = [("back", day(1), 1, 0, 0), ("back", day(20), 5, 0, 0), ("gone", day(50), 1, 0, 0)]
+    facts.append(frame(spark, VIDEO_VARIABLES, old))
+    publish_video_mart_by_day(facts.read(), statics, sandbox.marts)
+    make_unreadable(path for path in data_files(facts.path) if str(day(20)) not in path)
+    facts.append(frame(spark, VIDEO_VARIABLES, [("new", day(100), 1, 0, 0), ("back", day(100), 8, 0, 0)]))
+    changes = refresh_video_mart(facts.read(), statics, [day(100)], sandbox.marts)
+    assert rows_of(changes.where("attribute = 'viewCount' AND analysis_type = 'Evolution'"), "metric_value") == [(3,)]
+
+
+def test_extraction_reads_each_body_once_and_a_load_each_bundle_thrice(spark, awkward_folder, written_plans):
+    daily_extract(spark, awkward_folder)
+    bulk_load(spark, awkward_folder)
+    scans = Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet\]", "\n".join(written_plans)))
+    assert [scans[log] for log in ("watchlists", "channel_responses", "playlist_pages", "video_responses")] == [1] * 4
+    assert (scans["bundle_channels"], scans["bundle_videos"]) == (2, 3)
+
+
+def test_ordinary_listings_are_ordered_without_python(spark, awkward_folder, written_plans):
+    playlist_page_chain(spark, awkward_folder)
+    assert written_plans and not re.search("InArrow|InPandas|EvalPython", "".join(written_plans))
