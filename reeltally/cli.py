@@ -5,11 +5,13 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.plans.dashboard.choices import Selection
+from reeltally.plans.dashboard.published import Dashboard
 from reeltally.plans.extraction.job import Landing, extract
 from reeltally.plans.loading.bulk import load_folder
 from reeltally.plans.loading.external import export_tables
@@ -21,10 +23,13 @@ from reeltally.plans.marts.publish import publish_marts
 from reeltally.plans.refresh import refresh
 from reeltally.queries import all_queries
 from reeltally.schemas import (
+    ACTUALS,
     BUNDLE_CHANNELS,
     BUNDLE_VIDEOS,
     CHANNEL_EVOLUTION,
+    EVOLUTION,
     FACT_TABLES,
+    STOP_WORDS,
     VIDEO_STATICS,
     VIDEO_VARIABLES,
     WAREHOUSE_TABLES,
@@ -34,7 +39,7 @@ from reeltally.sources import jdbc
 from reeltally.sources.bundles import BundleFolder, read_bundles
 from reeltally.sources.marts import MartStore
 from reeltally.sources.quarantine import Quarantine
-from reeltally.sources.tables import read_tables
+from reeltally.sources.tables import no_rows, read_table, read_tables
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.bundles import ChannelDeltas, ChannelTotals, Ingest, NewVideos
 from reeltally.streaming.job import StreamJob
@@ -43,6 +48,7 @@ from reeltally.streaming.responses import FetchHealth, ListingMatches, LiveSnaps
 ROWS_SHOWN = 200
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_SAVE = {"metavar": "PATH", "help": "a new folder in which to write the result as Parquet"}
 _TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 _FOLDERS = {
     "landing": "the folder in which input lands",
@@ -53,6 +59,17 @@ _FOLDERS = {
     "tables": "the folder of Parquet tables to read, such as a warehouse",
     "output": "the folder for the job's tables and checkpoint",
 }
+# The choices that charts and queries can take, by the names of their parameters.
+_CHOICES = {
+    "day": {**_DAY, "help": "the day to show; by default the latest"},
+    "channels": {"nargs": "+", "metavar": "NAME", "help": "the names of the channels to show; by default all"},
+    "metric": {"help": "the channel counter to show, such as views or subscribers"},
+    "analysis_type": {"choices": [ACTUALS, EVOLUTION], "help": "whether to show levels or changes"},
+}
+_QUERY_CHOICES = _CHOICES | {"video_id": {"help": "the video to look up"}}
+_CHARTS = ("channel-lines", "channel-bubbles", "video-bubbles", "word-clouds")
+# The streaming jobs whose tables hold changes, which reading their result combines.
+_MERGING_JOBS = ("live-snapshots", "fetch-health", "listing-matches")
 # Each streaming job with its purpose, and the folders that it needs besides `landing` and `output`.
 _STREAM_JOBS = {
     "ingest-channels": ("Load arriving channel rows into the warehouse.", "warehouse", "quarantine"),
@@ -124,7 +141,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _video_mart(spark: SparkSession, args: Namespace) -> None:
-    """Publish the video mart by day and with real ids, or refresh only what some loaded days change in it."""
+    """Publish the video mart by day and with real ids, or refresh only what some days change in it."""
     tables, marts = _warehouse(spark, args).read(), MartStore(spark, args.marts)
     if args.days:
         refresh_video_mart(tables[VIDEO_VARIABLES], tables[VIDEO_STATICS], args.days, marts)
@@ -162,7 +179,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow landing files with a streaming job, resuming where it last stopped."""
     checkpoint = f"{args.output}/_checkpoints/{args.job}"
-    _stream_job(spark, args).start(spark, args.landing, checkpoint, args.every, args.files_per_batch).awaitTermination()
+    job = _stream_job(spark, args)
+    if args.result:
+        _deliver(job.read(args.days), args)
+    else:
+        job.start(spark, args.landing, checkpoint, args.every, args.files_per_batch).awaitTermination()
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -190,7 +211,28 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a query, and show its first rows or save all of them."""
-    result = all_queries()[args.query](spark, args.tables)
+    query, choices = all_queries()[args.query], _given(args, _QUERY_CHOICES)
+    if unknown := choices.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unknown))}")
+    _deliver(query(spark, args.tables, **choices), args)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Answer one of the dashboard's charts from published marts alone."""
+    chart = getattr(Dashboard(MartStore(spark, args.marts)), args.chart.replace("-", "_"))
+    selection = Selection(**_given(args, _CHOICES))
+    if args.chart == "word-clouds":
+        stop_words = read_table(spark, args.stop_words, STOP_WORDS) if args.stop_words else no_rows(spark, STOP_WORDS)
+        _deliver(chart(selection, stop_words), args)
+    else:
+        _deliver(chart(selection), args)
+
+
+def _given(args: Namespace, names: Iterable[str]) -> dict[str, object]:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -224,7 +266,13 @@ def _parser() -> ArgumentParser:
     commands.add_parser("queries", help="List the queries that `report` can run.").set_defaults(run=None)
     report = _add_command(commands, "report", _report, "tables")
     report.add_argument("query", choices=list(all_queries()), metavar="QUERY")
-    report.add_argument("--save", metavar="PATH", help="a new folder in which to write the result as Parquet")
+    dashboard = _add_command(commands, "dashboard", _dashboard, "marts")
+    dashboard.add_argument("chart", choices=_CHARTS)
+    dashboard.add_argument("--stop-words", metavar="PATH", help="the folder with the stop_words table, for word clouds")
+    for command, choices in ((report, _QUERY_CHOICES), (dashboard, _CHOICES)):
+        command.add_argument("--save", **_SAVE)
+        for name, options in choices.items():
+            command.add_argument(f"--{name.replace('_', '-')}", **options)
     return parser
 
 
@@ -248,7 +296,7 @@ def _add_daily_commands(commands) -> None:
         privacy.add_argument("--dictionaries", metavar="PATH", help="a private folder that keeps pseudonyms stable")
 
     video_mart = _add_command(commands, "video-mart", _video_mart, "warehouse", "marts")
-    video_mart.add_argument("--days", nargs="+", **_DAY, help="the days loaded since the mart was last current")
+    video_mart.add_argument("--days", nargs="+", **_DAY, help="the days loaded or deleted since the mart was current")
 
 
 def _add_upkeep_commands(commands) -> None:
@@ -271,6 +319,11 @@ def _add_stream_commands(commands) -> None:
         job = _add_command(jobs, name, _stream, "landing", "output", *folders, purpose=purpose)
         job.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up")
         job.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
+        job.set_defaults(result=False)
+        if name in _MERGING_JOBS:
+            job.add_argument("--result", action="store_true", help="give the current result instead of running")
+            job.add_argument("--days", nargs="+", **_DAY, help="the days of the result; by default all")
+            job.add_argument("--save", **_SAVE)
 
 
 def _add_command(

@@ -1,12 +1,16 @@
 """The channel charts. They show channels by name, and several channels may share one."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import age_days
-from reeltally.plans.dashboard.choices import ALL, is_chosen, with_display_labels
+from reeltally.operators.reshape import to_long
+from reeltally.operators.series import delta_of, with_deltas
+from reeltally.plans.dashboard.choices import ALL, chosen_or_saved, is_chosen, with_display_labels
 from reeltally.plans.marts.channels import channel_mart, channel_steps
 from reeltally.plans.marts.directories import channel_directory
 from reeltally.plans.sandbox import Sandbox
@@ -52,11 +56,20 @@ def channel_name_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return with_channel_names(marts.read(CHANNEL_MART), marts.read(CHANNEL_DIRECTORY))
 
 
-def channel_metric_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The line chart for every saved selection."""
+def channel_metric_series(
+    spark: SparkSession,
+    folder: str,
+    metric: str | None = None,
+    analysis_type: str | None = None,
+    channels: Sequence[str] | None = None,
+) -> DataFrame:
+    """The line chart for the given choices, or without any for every saved selection."""
     tables = Tables(spark, folder)
-    mart = channel_mart(channel_steps(tables.channel_evolution, tables.channel_details))
-    return line_chart(with_channel_names(mart, channel_directory(tables.channel_details)), tables.dashboard_selections)
+    steps = with_deltas(tables.channel_evolution, ["channel_id"], CHANNEL_COUNTERS)
+    named = steps.join(channel_directory(tables.channel_details), "channel_id", "left")
+    changes = {delta_of(counter): attribute for counter, attribute in CHANNEL_COUNTERS.items()}
+    selections = chosen_or_saved(tables, metric=metric, analysis_type=analysis_type, channels=channels)
+    return line_chart(to_long(named, [DAY, "channel_name"], CHANNEL_COUNTERS, changes), selections)
 
 
 def channel_metrics_pivot(

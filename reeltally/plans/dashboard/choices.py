@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.literals import array_literal
 from reeltally.operators.ordinals import number_few_rows
 from reeltally.operators.reshape import stack
-from reeltally.schemas import DAY
+from reeltally.schemas import ACTUALS, CHANNEL_COUNTERS, DAY, EVOLUTION
 from reeltally.sources.tables import Tables
 
 ALL = "All"
@@ -27,6 +30,36 @@ DISPLAY_LABELS = {
 }
 
 
+@dataclass(frozen=True)
+class Selection:
+    """One set of choices. Without a `day`, the video charts show the latest."""
+
+    day: date | None = None
+    channels: Sequence[str] = (ALL,)
+    metric: str = "views"
+    analysis_type: str = ACTUALS
+
+    def __post_init__(self) -> None:
+        if self.metric not in CHANNEL_COUNTERS.values() or self.analysis_type not in (ACTUALS, EVOLUTION):
+            raise ValueError(f"there is no chart of {self.metric!r} as {self.analysis_type!r}")
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The choices in the form of a saved selection, with the id 0."""
+        return spark.range(0, 1, 1, 1).select(
+            F.col("id").alias("selection_id"),
+            F.lit(self.day).cast("date").alias("selected_day"),
+            F.lit(self.metric).alias("metric"),
+            F.lit(self.analysis_type).alias("analysis_type"),
+            array_literal(self.channels, "string").alias("channel_names"),
+        )
+
+
+def chosen_or_saved(tables: Tables, **choices: object) -> DataFrame:
+    """The one selection that the given choices make or, if all are None, the saved selections."""
+    given = {name: value for name, value in choices.items() if value is not None}
+    return Selection(**given).as_table(tables.spark) if given else tables.dashboard_selections
+
+
 def is_chosen(names: Column | Sequence[str]) -> Column:
     """Whether a list of names selects the row's `channel_name`.
 

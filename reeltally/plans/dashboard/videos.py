@@ -1,5 +1,10 @@
 """The video bubble chart. It shows no ids, so videos that look the same share one bubble."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +12,7 @@ from reeltally.functions.measures import age_days
 from reeltally.operators.days import days_of, latest_day, on_days
 from reeltally.operators.joins import join_skewed
 from reeltally.operators.reshape import actuals_only, to_wide
-from reeltally.plans.dashboard.choices import is_chosen, with_display_labels
+from reeltally.plans.dashboard.choices import chosen_or_saved, is_chosen, with_display_labels
 from reeltally.plans.marts.directories import directories
 from reeltally.plans.marts.videos import VIDEO_SERIES, video_mart, video_steps
 from reeltally.plans.sandbox import Sandbox
@@ -72,8 +77,10 @@ def video_metrics_pivot(spark: SparkSession, folder: str, labels: bool = False)
     return with_display_labels(bubbles) if labels else bubbles
 
 
-def video_day_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The video bubble chart for every saved selection."""
+def video_day_slice(
+    spark: SparkSession, folder: str, day: date | None = None, channels: Sequence[str] | None = None
+) -> DataFrame:
+    """The video bubble chart for the given choices, or without any for every saved selection."""
     tables = Tables(spark, folder)
     shown = shown_videos(tables.video_statics, tables.channel_details)
-    return day_slices(tables.video_variables, shown, tables.dashboard_selections)
+    return day_slices(tables.video_variables, shown, chosen_or_saved(tables, day=day, channels=channels))

@@ -9,6 +9,7 @@ from reeltally.schemas import (
     BUNDLE_VIDEOS,
     CHANNEL_DIRECTORY,
     VIDEO_MART,
+    VIDEO_RESPONSES,
     VIDEO_STATICS,
     VIDEO_VARIABLES,
 )
@@ -49,6 +50,11 @@ def test_batch_commands(spark, run, tmp_path):
     assert stored_views(spark, tmp_path) == [1, 2]
     assert rows_of(marts.read(CHANNEL_DIRECTORY)) == [("CH_ID_0", "Channel_0")]
 
+    run("dashboard channel-lines --channels Channel_0 --metric views", "marts", f"--save={tmp_path}/lines")
+    assert pq.read_table(tmp_path / "lines")["metric_value"].to_pylist() == [10]
+    with pytest.raises(ValueError, match="pseudonyms"):
+        run("video-mart", "warehouse marts")
+
     run("repair-days --table video_variables", "bundles warehouse quarantine")
     run("refresh --day 2023-01-02 --no-pseudonyms", "landing bundles warehouse marts quarantine")
     assert stored_views(spark, tmp_path) == [1, 7, 9]
@@ -67,6 +73,11 @@ def test_batch_commands(spark, run, tmp_path):
     run("report video_deltas", "save", f"--tables={tmp_path}/warehouse")
     assert pq.read_table(tmp_path / "save")["view_delta"].to_pylist() == [2]
 
+    run("report video_point_lookup --video-id other", "", f"--tables={tmp_path}/warehouse", f"--save={tmp_path}/none")
+    assert pq.read_table(tmp_path / "none").num_rows == 0
+    with pytest.raises(SystemExit, match="takes no day"):
+        run("report video_deltas --day 2023-01-01", "tables")
+
     database = jdbc.Database.in_process(spark)
     with settings(spark, {f"{jdbc.SETTINGS}.url": database.url}):
         run("export", "warehouse")
@@ -87,6 +98,13 @@ def test_stream_commands(spark, run, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/output/{name}").count() == 1
 
 
+def test_the_result_of_a_response_stream_can_be_saved(spark, run, tmp_path):
+    frame(spark, VIDEO_RESPONSES, LANDED[VIDEO_RESPONSES]).write.parquet(f"{tmp_path}/landing/{VIDEO_RESPONSES.name}")
+    run("stream fetch-health", "landing output")
+    run("stream fetch-health --result --days 2023-01-01", "landing output save")
+    assert pq.read_table(tmp_path / "save")["failure_rate"].to_pylist() == [0.5]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "upload_cadence: How often and how regularly each channel publishes.\n" in capsys.readouterr().out

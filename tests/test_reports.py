@@ -4,10 +4,21 @@ import pytest
 
 from reeltally.plans.analytics.channel_growth import metric_by_channel_matrix
 from reeltally.plans.dashboard.channels import channel_metrics_pivot
+from reeltally.plans.dashboard.choices import Selection
+from reeltally.plans.dashboard.published import Dashboard
 from reeltally.plans.dashboard.videos import video_metrics_pivot
 from reeltally.plans.dashboard.word_clouds import top_words
 from reeltally.plans.inspection.lookups import table_preview, video_point_lookup
-from reeltally.schemas import CHANNEL_DETAILS, CHANNEL_EVOLUTION, STOP_WORDS, VIDEO_STATICS, VIDEO_VARIABLES
+from reeltally.plans.marts.publish import publish_marts
+from reeltally.schemas import (
+    CHANNEL_DETAILS,
+    CHANNEL_EVOLUTION,
+    STOP_WORDS,
+    VIDEO_STATICS,
+    VIDEO_VARIABLES,
+    WAREHOUSE_TABLES,
+)
+from reeltally.sources.tables import Tables, read_tables
 from tests.helpers import day, frame, rows_of, write_tables
 
 
@@ -65,3 +76,15 @@ def test_lookups_take_their_subject(spark, small):
     assert video_point_lookup(spark, small, "V2").isEmpty()
     preview = table_preview(spark, small, CHANNEL_EVOLUTION, 2)
     assert rows_of(preview, "row_position", "channel_id") == [(1, "a"), (2, "b")]
+
+
+def test_all_four_charts_come_from_the_published_marts(spark, sandbox, small):
+    publish_marts(read_tables(spark, small, WAREHOUSE_TABLES), sandbox.marts, pseudonymize=False)
+    dashboard, uno = Dashboard(sandbox.marts), Selection(day(1), ["Uno"], "subscribers")
+    assert rows_of(dashboard.channel_lines(uno)) == [(day(1), "Uno", 1), (day(1), "Uno", 2)]
+    assert rows_of(dashboard.channel_bubbles(uno)) == [("2023-01-01", "Uno", 12.5, 1.5, 1.0, 5_000_012.5, 50_001.5)]
+    assert rows_of(dashboard.video_bubbles(uno), "view_count", "title_count") == [(12.5, 1)]
+    # The newest day holds only an orphan, so the default is the day before.
+    assert rows_of(dashboard.video_bubbles(Selection()), "extraction_day", "channel_name") == [(day(2), "Dos")]
+    clouds = dashboard.word_clouds(uno, Tables(spark, small).stop_words)
+    assert rows_of(clouds, "word", "occurrences") == [("de", 1), ("gato", 2)]
