@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import join_skewed
 from reeltally.operators.picks import first_by
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import distill, materialize
 
 START = ""
 
@@ -33,7 +34,8 @@ def steps_from_start(links: DataFrame, graph: Sequence[str], links_per_task: int
     if large.isEmpty():
         return _search_each(links, graph)
     small_links, large_links = (join_skewed(links, large, graph, how) for how in ("left_anti", "left_semi"))
-    return _search_each(small_links, graph).unionByName(_improve_trees(materialize(large_links), graph))
+    spread = distill(links.sparkSession, lambda: _improve_trees(materialize(large_links), graph))
+    return _search_each(small_links, graph).unionByName(spread)
 
 
 def _search_each(links: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -66,7 +68,7 @@ def _improve_trees(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     edges = links.select(*graph, F.col("target").alias("node"), F.col("source").alias("ancestor"), "found_at")
     parents = materialize(first_by(edges, node, ["found_at"]))
     while True:
-        depths = _depths(parents, graph)
+        depths = distill(links.sparkSession, partial(_depths, parents, graph))
         ancestor_depths = depths.select(*graph, F.col("node").alias("ancestor"), (F.col("steps") + 1).alias("offer"))
         offers = (
             join_skewed(edges, ancestor_depths, [*graph, "ancestor"], "left")

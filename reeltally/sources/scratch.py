@@ -1,16 +1,21 @@
 """Working space in the shared folder that the session names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.session import is_local
 from reeltally.sources import files
 
+# Where `materialize` writes while `distill` is running.
+_workbench: ContextVar[str | None] = ContextVar("workbench", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder that every executor reaches. It lasts until the application exits."""
@@ -23,11 +28,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and gives the planner the true size of the rows.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = f"{_workbench.get() or scratch_folder(spark, 'table')}/rows-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and then remove the tables that it materialized on the way."""
+    with files.folder_until_success(spark, _workbench.get() or scratch_folder(spark, "steps")) as workbench:
+        outer = _workbench.set(workbench)
+        try:
+            result = compute()
+        finally:
+            _workbench.reset(outer)
+        return materialize(result)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while the block runs. Whatever is lost with an executor is computed again."""

@@ -22,7 +22,7 @@ from reeltally.schemas import (
 from reeltally.sources import jdbc, marts
 from reeltally.sources.bundles import read_bundles, split_lines
 from reeltally.sources.marts import MartStore
-from reeltally.sources.scratch import scratch_folder
+from reeltally.sources.scratch import distill, materialize, scratch_folder
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import Tables
 from reeltally.sources.warehouse import Warehouse
@@ -198,6 +198,17 @@ def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
         assert Path(scratch_folder(spark, "test")).parent == tmp_path
 
 
+def test_distilling_keeps_the_result_and_removes_the_steps(spark):
+    steps = []
+
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert rows_of(distill(spark, doubled)) == [(0,), (2,), (4,)]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
+
+
 def test_a_cluster_gets_no_local_stand_ins():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
