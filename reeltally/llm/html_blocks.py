@@ -168,6 +168,7 @@ def _describe(attributes: str) -> tuple[str, bool, bool, bool]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)]
     hidden = "hidden" in values or bool(re.search(r"(?i)display\s*:\s*none", values.get("style", "")))
-    # Generated names such as "x7ad3" hold words only by chance.
-    spoken = re.findall(r"(?<![A-Za-z0-9])[a-z]+(?![a-z]|\d+[a-z])|[A-Z][a-z]+|\b[A-Z]+\b", names)
+    # Generated names such as "x7ad3" hold words only by chance, and "has-sidebar" does not name a sidebar.
+    own_names = re.sub(r"\b(has|with|no|tag|category)[-_]\S*", "", names)
+    spoken = re.findall(r"(?<![A-Za-z0-9])[a-z]+(?![a-z]|\d+[a-z])|[A-Z][a-z]+|\b[A-Z]+\b", own_names)
     return " ".join(words), hidden, not _FRAME_WORDS.isdisjoint(map(str.lower, spoken)), "header" in words

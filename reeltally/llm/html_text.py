@@ -122,7 +122,7 @@ def _unframed(page: Page) -> list[int]:
     mains, articles, titles = (_holders(page, tag) for tag in ("main", "article", "h1"))
 
     def wraps_page(element: Element) -> bool:
-        # Some sites put everything into a form, or into a class such as "has-sidebar".
+        # Some sites put everything into a form, or into a class such as "sidebar-left".
         large = 2 * (before[element.stop] - before[element.start]) > before[-1]
         titled = element in titles and (large or element in articles) and element.tag not in FRAME
         return titled or element in mains
@@ -151,28 +151,32 @@ def _marked_article(page: Page, blocks: list[int]) -> list[int] | None:
 
 
 def _running_text(page: Page, blocks: list[int], recurring: Collection[int]) -> list[int]:
-    """The blocks from the title to the last container like the one with the most text of the page's own."""
+    """The blocks from the title to the last container that is like the main one.
+
+    The main container is the first after the title with much text of the page's own, or else that with the most.
+    """
     mains = [(each.start, each.stop) for each in page.elements if each.tag == "main"]
     blocks = sorted(set(blocks).difference(_outside(page, blocks, mains))) or blocks
-    own = set(_without_subtrees(page, blocks, recurring))
+    own = _without_subtrees(page, blocks, recurring)
+    if not own:
+        return []
     containers: dict[Element, Element] = {}
     for element in page.elements:
         containers[element] = containers[element.parent] if element.tag in PROSE else element
     weights = Counter()
-    for at in sorted(own):
-        weights[containers[page.blocks[at].owner]] += len(page.blocks[at].text)
-    if not weights:
-        return []
-
-    densest = max(weights, key=weights.get)
-    alike = {each for each in page.elements if (each.path, each.label) == (densest.path, densest.label)}
-    start = min(each.start for each in alike if each in weights)
-    stop = max(each.stop for each in alike if each in weights)
-    earlier = [at for at in sorted(own) if at < start]
-    titles = [at for at in sorted(own) if at < stop and page.blocks[at].owner.tag == "h1"]
-    if titles:
-        start = min(start, titles[-1])
-    elif earlier and page.blocks[earlier[-1]].owner.tag in HEADINGS:
-        start = earlier[-1]
-    body = alike.intersection(weights)
-    return [at for at in blocks if start <= at < stop and (at in own or containers[page.blocks[at].owner] in body)]
+    for block in (page.blocks[at] for at in own):
+        weights[containers[block.owner]] += 0 if block.owner.tag in HEADINGS else len(block.text)
+
+    main = max(weights, key=weights.get)
+    title = max((at for at in own if at < main.stop and page.blocks[at].owner.tag == "h1"), default=None)
+    if title is not None:
+        main = next(each for each, weight in weights.items() if each.stop > title and 3 * weight >= weights[main])
+    body = {each for each in weights if (each.path, each.label) == (main.path, main.label)}
+    start, stop = min(each.start for each in body), max(each.stop for each in body)
+    before = max((at for at in own if at < start), default=None)
+    if title is not None:
+        start = min(start, title)
+    elif before is not None and page.blocks[before].owner.tag in HEADINGS:
+        start = before
+    unique = set(own)
+    return [at for at in blocks if start <= at < stop and (at in unique or containers[page.blocks[at].owner] in body)]

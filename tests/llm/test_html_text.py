@@ -28,6 +28,7 @@ PAGES = {
     f"<h1>T</h1><div class=s><p>{BODY}</div><div class=s><p>More.</div><div class=u><p>Nice!</div>": f"T\n{BODY}\nMore.",
     f"<table><tr><td class=l>Sale<td class=m><h2>T</h2>{BODY}<br><br>End.<tr><td>(c)</table>": f"T\n{BODY}\nEnd.",
     f"<div>Intro</div><main><p>{BODY}<p><a href=x>A linked paragraph</a></main>": f"{BODY}\nA linked paragraph",
+    f"<div class=with-sidebar><div class=a><h1>T</h1><p>{BODY}</div><div class=b><p>{BODY * 2}": f"T\n{BODY}",
     "<p>cut off<script>never closed": "cut off",
 }
 
