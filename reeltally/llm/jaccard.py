@@ -28,7 +28,7 @@ from reeltally.llm.divide_skip import connect_similar
 from reeltally.llm.expressions import indexes
 from reeltally.llm.lookups import attach, by, document_key, lookup_table, named
 from reeltally.llm.workers import map_rows
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import distill, materialize
 
 # The prefix grows by this share of a set, which buys as many lists to set aside.
 _SPARE_PERCENT = 8
@@ -84,15 +84,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     of those are. A pair exactly at the threshold links. A null text or one without words has an empty set and links
     with nothing. Repeated rows are copies of each other, and no rows give no rows.
     """
-    rows = _labelled_rows(docs, similarity)
+    rows = distill(docs.sparkSession, lambda: _labelled_rows(docs, similarity))
     groups = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
     return attach(rows, groups, by("label")).select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each group of `near_duplicate_groups`: that with the smallest id, null last."""
-    key = document_key()
-    versions = _labelled_rows(docs, similarity).groupBy("label", *key).agg(F.count("*").alias("rows"))
+    key, rows = document_key(), distill(docs.sparkSession, lambda: _labelled_rows(docs, similarity))
+    versions = rows.groupBy("label", *key).agg(F.count("*").alias("rows"))
     rank = F.struct(F.col("doc_id").isNull(), *key)
     ranked = attach(versions, versions.groupBy("label").agg(F.min(rank).alias("best")), by("label"))
     judged = ranked.select(*key, "rows", (rank == F.col("best")).alias("stays"))

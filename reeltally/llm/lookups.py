@@ -32,14 +32,18 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def lookup_table(rows: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
-    """Write `rows` down and measure them. They are broadcast in joins if they are small, and shuffled if not.
+    """Write `rows` down, to be broadcast in joins if they turn out small."""
+    return broadcast_if_small(materialize(rows), variable_bytes)
+
+
+def broadcast_if_small(table: DataFrame, variable_bytes: Column | None = None) -> DataFrame:
+    """Measure a stored table. Joins broadcast it up to the session's limit, and shuffle it beyond.
 
     `variable_bytes` is the size of the strings and arrays in a row.
     """
-    table = materialize(rows)
     row_bytes = F.lit(_ROW_BYTES) if variable_bytes is None else F.zeroifnull(variable_bytes) + _ROW_BYTES
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(table) if size <= limit else table
 
 
