@@ -120,7 +120,8 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("turns"),
         text_under_mask(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    sized = parsed.select("conv_id", read_back.alias("read"), F.size("turns").alias("n"), F.length("text").alias("chars"))
+    sizes = (F.size("turns").alias("n"), F.length("text").alias("chars"))
+    sized = parsed.select("conv_id", read_back.alias("read"), *sizes)
     whole = sized.groupBy("conv_id").agg(
         F.sum("n").alias("n_turns"),
         F.sort_array(F.collect_list("read")).alias("read"),

@@ -14,6 +14,7 @@ from tests.helpers import rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, in_order, prose, sample_rows, table, with_clashing_columns
 
 BODY = "The first paragraph is long enough to be the article."
+SOUP = '<p> </p> <div> </div> <li> <td> <tr> <a> </a> <article> </body> <h1> <main> < > " x'.split()
 PAGES = {
     None: "",
     "": "",
@@ -21,11 +22,11 @@ PAGES = {
     "<nav>menu</nav><footer>end</footer>": "",
     "<p>a &amp;&nbsp;b &lt;p&gt; &#x1F600;\n c<b>d</b> 1 < 2<p>e<br>f": "a & b <p> 😀 cd 1 < 2\ne\nf",
     '<title>t</title><SCRIPT>x="</p>"</SCRIPT><style>p{}</style><!-- <p>c --><p title="a>b">kept': "kept",
-    "<article><header><h1>T</h1></header><p>a<aside>ad</aside><ul><li>x<li>y</ul><form>f</form></article>": "T\na\nx\ny",
+    "<article><header><h1>T</h1></header><p>a<aside>ad</aside><ul><li>x<li>y</ul><form>f</form>": "T\na\nx\ny",
     f"<article><p>short</p><section id=comments><article>{BODY}</article></section></article>": "short",
     f"<body class=has-sidebar><form><h1>T</h1><p>{BODY}<button>Buy</button></p><div class=ad-1>x</div>": f"T\n{BODY}",
     f"<div><a href=/>Home</a> | <a href=/a>About</a></div><div class=x><p>{BODY}<p hidden>no</div>": BODY,
-    f"<h1>T</h1><div class=s><p>{BODY}</div><div class=s><p>More.</div><div class=u><p>Nice!</div>": f"T\n{BODY}\nMore.",
+    f"<h1>T</h1><div class=s><p>{BODY}</div><div class=s><p>More.</div><div class=u><p>Nice!": f"T\n{BODY}\nMore.",
     f"<table><tr><td class=l>Sale<td class=m><h2>T</h2>{BODY}<br><br>End.<tr><td>(c)</table>": f"T\n{BODY}\nEnd.",
     f"<div>Intro</div><main><p>{BODY}<p><a href=x>A linked paragraph</a></main>": f"{BODY}\nA linked paragraph",
     f"<div class=with-sidebar><div class=a><h1>T</h1><p>{BODY}</div><div class=b><p>{BODY * 2}": f"T\n{BODY}",
@@ -47,7 +48,7 @@ def test_deep_and_long_pages():
 
 
 @hypothesis_settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <article> </body> <h1> <main> < > \" x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))
@@ -62,7 +63,7 @@ def test_what_a_host_repeats_is_removed_only_there(spark, session):
         return [f"Title {number}", " ".join(prose(number, 30)), *[quote] * (number < 4)]
 
     def html(blocks, box=""):
-        return f"<div><div>{box}</div></div><div><h1>{blocks[0]}</h1>{''.join(f'<p>{each}' for each in blocks[1:])}</div>"
+        return f"<div><div>{box}</div></div><div><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}</div>"
 
     # Nothing in the markup gives the slogan or the box away, and the box is longer than the articles.
     site = [(f"http://A.example/{n}", html([*article(n), slogan], about * (n % 3 == 0)), article(n)) for n in range(12)]

@@ -30,7 +30,8 @@ from tests.llm.corpus import (
 
 def components_of_sets(sets, percent):
     def linked(a, b):
-        return a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b)
+        smaller, larger = sorted((len(a), len(b)))
+        return a and 100 * smaller >= percent * larger and 100 * len(a & b) >= percent * len(a | b)
 
     return components(len(sets), ((i, j) for i, j in combinations(range(len(sets)), 2) if linked(sets[i], sets[j])))
 

@@ -36,7 +36,8 @@ def edit_distance(one, other):
 def dedup_by_hand(rows, max_bits=3):
     lines = sorted({normalised(line) for _, text in rows for line in text.split("\n")} - {""})
     prints = np.array(list(map(simhash, lines)))
-    close = ((i, j) for j in range(len(lines)) for i in np.flatnonzero(np.bitwise_count(prints[:j] ^ prints[j]) <= max_bits))
+    distances = (np.bitwise_count(prints[:j] ^ prints[j]) for j in range(len(lines)))
+    close = ((i, j) for j, row in enumerate(distances) for i in np.flatnonzero(row <= max_bits))
     links = [(i, j) for i, j in close if 5 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))]
     group, seen = dict(zip(lines, components(len(lines), links))), set()
     for doc_id, text in sorted(rows):
@@ -64,6 +65,7 @@ def test_clouds_and_reorderings_of_lines(spark):
             lines.append(" ".join(words[:at] + prose(pick.random(), pick.randint(0, 1)) + words[at + 1 :]))
         # The same words give the same fingerprint, so here only the edit distance decides.
         lines += [" ".join(words[turn:] + words[:turn]) for turn in (0, 2, 4, 6, 15, 16, 23)]
+    lines += [" ".join(prose(5, length)) for length in range(250, 262)]
     lines += ["ho " * count for count in (4, 5, 8, 10, 40)]
     pick.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::20])) for doc_id in range(20)]

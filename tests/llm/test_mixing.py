@@ -39,7 +39,8 @@ def check_account(account, rows):
 
 
 def test_odd_sources_are_clamped_in_turn_and_the_corpus_follows_the_account(spark):
-    lengths = {"A": [3] * 4, "Z": [40] * 900, "a": [9] * 150, "b": [0, 0], "é": [50_000, 7], "😀": [30] * 70, None: [25] * 600}
+    lengths = {"A": [3] * 4, "Z": [40] * 900, "a": [9] * 150, "b": [0, 0]}
+    lengths |= {"é": [50_000, 7], "😀": [30] * 70, None: [25] * 600}
     texts = [("w " * length, source) for source, each in lengths.items() for length in each] + [(None, "Z")]
     rows = [(doc_id, *row) for doc_id, row in enumerate(texts)] + [(None, "no id", "Z")] * 2
     mix = standard_mix(documents(spark, rows))
