@@ -48,7 +48,7 @@ def json_value(text: Column, data_type: str) -> Column:
 
 
 def tag_strings(json: Column) -> Column:
-    """JSON with `STRING_TAG` at the start of every key and string. Read as texts, other values then differ from them."""
+    """JSON with `STRING_TAG` at the start of every key and string, which tells them from other values as text."""
     return F.regexp_replace(json, _JSON_STRING, f'"\\{STRING_TAG}$1')
 
 

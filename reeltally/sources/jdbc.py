@@ -117,8 +117,9 @@ class Database:
         return self._read(f"({sql}) query_result", split_by, spread)
 
     def _read(self, source: str, split_by: str | None, spread: range) -> DataFrame:
-        ranges = {"partitionColumn": split_by, "lowerBound": spread.start, "upperBound": spread.stop} if split_by else {}
-        return self.spark.read.format("jdbc").options(**self._options(source), **ranges, fetchsize=10_000).load()
+        ranges = {"partitionColumn": split_by, "lowerBound": spread.start, "upperBound": spread.stop}
+        reader = self.spark.read.format("jdbc").options(**self._options(source), fetchsize=10_000)
+        return reader.options(**ranges if split_by else {}).load()
 
     def _stage(self, table: Table, rows: DataFrame, staging: str) -> None:
         # Some databases refuse the nulls that Spark sends for text, so they are staged as a flag and a blank.

@@ -188,10 +188,8 @@ def test_orphans_and_reconciliation(ask):
 
 
 def test_stored_day_disagreements(ask):
-    tables = {
-        VIDEO_VARIABLES: views(same={1: 1, 2: 1}, other={1: 1}, gone={1: 1}),
-        BUNDLE_VIDEOS: [video_line(1, "same", 1), video_line(2, "other", 1, 9), video_line(3, "new", 1), video_line(4, "new", 3)],
-    }
+    lines = [video_line(1, "same", 1), video_line(2, "other", 1, 9), video_line(3, "new", 1), video_line(4, "new", 3)]
+    tables = {VIDEO_VARIABLES: views(same={1: 1, 2: 1}, other={1: 1}, gone={1: 1}), BUNDLE_VIDEOS: lines}
     assert ask("stored_day_disagreements", tables) == [(day(1), 1, 1, 1, 1)]
 
 
@@ -330,9 +328,10 @@ def test_upload_cadence(ask):
 
 def test_duration_band_performance(ask):
     latest = {0: (0, 1), 1: (10, 1), 60: (15, 4), 61: (8, 0), 3600: (4, 1), 3601: (2, 2)}
+    facts = [(str(seconds), day(2), *counts, 0) for seconds, counts in latest.items()]
     tables = {
         VIDEO_STATICS: [video("c", str(seconds), duration=seconds) for seconds in (*latest, 1200)],
-        VIDEO_VARIABLES: [(str(seconds), day(2), *counts, 0) for seconds, counts in latest.items()] + views(**{"1": {1: 99}}),
+        VIDEO_VARIABLES: facts + views(**{"1": {1: 99}}),
     }
     assert ask("duration_band_performance", tables) == [
         ("long", 2022, 1, 4, 0.25, 0),
@@ -351,7 +350,8 @@ def test_title_and_name_histories(ask):
     }
     versions = [("x", 1, "A", day(1), day(5), 2), ("x", 2, "a", day(5), day(9), 1), ("x", 3, "A", day(9), None, 1)]
     assert ask("video_title_history", tables) == ask("channel_name_history", tables) == versions
-    assert ask("title_change_impact", tables) == [("x", day(5), "A", "a", 5, 20, 4), ("x", day(9), "a", "A", 15, None, None)]
+    changes = [("x", day(5), "A", "a", 5, 20, 4), ("x", day(9), "a", "A", 15, None, None)]
+    assert ask("title_change_impact", tables) == changes
 
 
 def test_channel_keywords(ask):
@@ -367,7 +367,8 @@ def test_channel_keywords(ask):
 
 
 def test_title_word_performance(ask):
-    videos = {"p": ("a", "Sol sol de", 10), "q": ("a", "sol mar de", 30), "r": ("b", "sol mar de", 7), "s": ("z", "mar", 0)}
+    videos = {"p": ("a", "Sol sol de", 10), "q": ("a", "sol mar de", 30), "r": ("b", "sol mar de", 7)}
+    videos["in a channel without views"] = ("z", "mar", 0)
     tables = {
         VIDEO_STATICS: [video(channel, name, title) for name, (channel, title, _) in videos.items()],
         VIDEO_VARIABLES: views(**{name: {1: count} for name, (_, _, count) in videos.items()}),
