@@ -21,6 +21,8 @@ _MARKUP = re.compile(
         )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# No character has so long a number, and Python refuses to convert one.
+_HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -142,7 +144,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._open[-1][1]:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self._open_tags.get("a"):
                 self._link_length += len(self._pieces[-1].strip())
 
@@ -162,7 +164,7 @@ class Page:
 @lru_cache(maxsize=4096)
 def _describe(attributes: str) -> tuple[str, bool, bool, bool]:
     """The words that label an element, and whether it is hidden, is named as framing, or is named as a header."""
-    if not re.search("(?i)class|id|role|style", attributes):
+    if not re.search("(?i)class|id|role|style|hidden", attributes):
         return "", False, False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))

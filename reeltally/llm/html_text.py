@@ -125,7 +125,7 @@ def _unframed(page: Page) -> list[int]:
         # Some sites put everything into a form, or into a class such as "sidebar-left".
         large = 2 * (before[element.stop] - before[element.start]) > before[-1]
         titled = element in titles and (large or element in articles) and element.tag not in FRAME
-        return titled or element in mains
+        return titled or element in mains or (element.tag == "form" and element in articles)
 
     frames = ((each.start, each.stop) for each in page.elements if each.framing and not wraps_page(each))
     read = (

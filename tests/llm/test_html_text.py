@@ -44,6 +44,7 @@ def test_single_pages(html, expected):
 
 
 def test_deep_and_long_pages():
+    assert main_text(f"<form><article>&#{'9' * 5000};") == "\ufffd"
     assert main_text("<div>" * 20_000 + "<p>x" * 20_000) == "\n".join("x" * 20_000)
 
 
