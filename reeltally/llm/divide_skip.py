@@ -39,11 +39,13 @@ class InvertedIndex:
         # No overlap can exceed the number of a set's elements that any other set holds.
         self.shared = np.bincount(self._postings[np.repeat(lengths > 1, lengths)], minlength=self._count)
 
-    def search(self, query: int, required: np.ndarray, wanted: bytearray) -> Iterator[int]:
-        """The sets before `query` that are `wanted` and share their `required` number of elements with it.
+    def search(self, query: int, required: np.ndarray, wanted: bytearray) -> Iterator[tuple[int, int]]:
+        """The sets before `query` that are `wanted` and reach their `required` overlap with it, and that overlap.
 
         The caller may strike sets from `wanted` while it iterates; the merge then skips them.
         """
+        if 1 not in wanted:
+            return
         threshold = int(required[np.frombuffer(wanted, bool)].min())
         stops = self._places[query]
         lengths = stops - self._list_start[stops]
@@ -57,7 +59,7 @@ class InvertedIndex:
             probes = long_keys + candidate
             occurrences += np.count_nonzero(self._probe_keys[self._probe_keys.searchsorted(probes)] == probes)
             if occurrences >= required[candidate]:
-                yield candidate
+                yield candidate, occurrences
 
     def _merge_skip(self, stops: np.ndarray, threshold: int, wanted: bytearray) -> Iterator[tuple[int, int]]:
         """The wanted sets on at least `threshold` of the lists that end before `stops`, and on how many."""
@@ -80,30 +82,52 @@ class InvertedIndex:
                     heappush(heap, (postings[at], at, stop))
 
 
+class _SelfJoin:
+    """Labelled, non-empty sets from the smallest to the largest. Each is a query against those before it."""
+
+    def __init__(self, sets: Sequence[np.ndarray], labels: Sequence[int], min_percent: int):
+        by_size = sorted(range(len(sets)), key=lambda position: len(sets[position]))
+        ordered = [sets[position] for position in by_size]
+        self.labels, self.index = np.asarray(labels)[by_size], InvertedIndex(ordered)
+        self._sizes, self._parities = np.array([len(each) for each in ordered]), _parity_bitmaps(ordered)
+        self._min_percent = min_percent
+
+    def needs(self, query: int, groups: np.ndarray) -> tuple[np.ndarray, bytearray]:
+        """The overlap required of each earlier set, and which of those in other `groups` might reach it."""
+        together = self._sizes[:query] + self._sizes[query]
+        required = -(-self._min_percent * together // (100 + self._min_percent))
+        wanted = groups[:query] != groups[query]
+        wanted &= np.minimum(self.index.shared[:query], self.index.shared[query]) >= required
+        differing = np.bitwise_count(self._parities[:query][wanted] ^ self._parities[query])
+        wanted[wanted] = differing.sum(axis=1, dtype=np.int64) <= (together - 2 * required)[wanted]
+        return required, bytearray(wanted.tobytes())
+
+
+def similar_pairs(sets: Sequence[np.ndarray], labels: Sequence[int], min_percent: int) -> set[tuple[int, int, int]]:
+    """The lower label, higher label and overlap of all pairs with a Jaccard similarity of `min_percent` or more."""
+    join = _SelfJoin(sets, labels, min_percent)
+    return {
+        (*sorted(join.labels[[partner, query]].tolist()), int(overlap))
+        for query in range(1, len(sets))
+        for partner, overlap in join.index.search(query, *join.needs(query, join.labels))
+    }
+
+
 def connect_similar(sets: Sequence[np.ndarray], labels: Sequence[int], min_percent: int) -> set[tuple[int, int]]:
-    """Pairs of labels that connect exactly what a Jaccard similarity of `min_percent` connects among non-empty sets.
+    """Each label with the smallest one that `similar_pairs` would connect it with, unless that is itself.
 
     Sets with one label count as connected. Connected sets are never compared, so a group of near copies costs about
-    one comparison for each. Every label is paired with the smallest one of its component.
+    one comparison for each.
     """
-    by_size = sorted(range(len(sets)), key=lambda position: len(sets[position]))
-    sizes = np.array([len(sets[position]) for position in by_size])
-    ordered = [sets[position] for position in by_size]
-    index, parities = InvertedIndex(ordered), _parity_bitmaps(ordered)
-    own = np.asarray(labels)[by_size]
-    component = own.copy()
+    join = _SelfJoin(sets, labels, min_percent)
+    component = join.labels.copy()
     for query in range(1, len(sets)):
-        required = -(-min_percent * (sizes[:query] + sizes[query]) // (100 + min_percent))
-        open_ = component[:query] != component[query]
-        open_ &= np.minimum(index.shared[:query], index.shared[query]) >= required
-        differing = np.bitwise_count(parities[:query][open_] ^ parities[query]).sum(axis=1, dtype=np.int64)
-        open_[open_] = differing <= (sizes[:query] + sizes[query] - 2 * required)[open_]
-        wanted = bytearray(open_.tobytes())
-        for partner in index.search(query, required, wanted) if 1 in wanted else ():
+        required, wanted = join.needs(query, component)
+        for partner, _ in join.index.search(query, required, wanted):
             joined = (component == component[partner]) | (component == component[query])
             component[joined] = min(component[partner], component[query])
             np.frombuffer(wanted, bool)[joined[:query]] = False
-    return {pair for pair in zip(own.tolist(), component.tolist()) if pair[0] != pair[1]}
+    return {pair for pair in zip(join.labels.tolist(), component.tolist()) if pair[0] != pair[1]}
 
 
 def _parity_bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:

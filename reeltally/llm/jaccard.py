@@ -9,13 +9,15 @@
 4. A block too large for one task is cleared of nodes that share too little with the rest, and searched in chunks.
    Only nodes that then lie outside its main component are compared with every chunk.
 
-No link is lost at any size, and a group of copies is never expanded into its pairs. Shingles are compared by their
+No link is lost at any size, and grouping never expands copies into their pairs. Shingles are compared by their
 length and a 56-bit hash, and whole sets by a 128-bit hash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from reeltally.llm.components import merge_linked
-from reeltally.llm.divide_skip import connect_similar
+from reeltally.llm.divide_skip import connect_similar, similar_pairs
 from reeltally.llm.expressions import indexes
 from reeltally.llm.lookups import attach, by, document_key, lookup_table, named
 from reeltally.llm.workers import map_rows
@@ -77,6 +79,34 @@ class Similarity:
         return size, xxh3_128_digest(shingles.tobytes()), prefix, 1 + overlap * _SPARE_PERCENT // 100
 
 
+class JoinResult(NamedTuple):
+    """`members` has each `doc_id`'s `representative`, the smallest id with the same set of shingles.
+
+    `links` has each linked pair of representatives once: `left_id`, `right_id`, their `overlap` and `similarity`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+    """Every link between different shingle sets, with odd rows treated as in `near_duplicate_groups`.
+
+    Near copies of one text may have quadratically many links. Where only their groups matter, use that instead.
+    """
+    rows, search = _prepare(docs, similarity)
+    named_nodes = rows.groupBy("node").agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("size"))
+    nodes, pairs = materialize(named_nodes), search.pairs()
+    for end in ("a", "b"):
+        pairs = attach(pairs, nodes.toDF("node", f"id_{end}", f"size_{end}"), {"node": F.col(end)})
+    ids = F.sort_array(F.array("id_a", "id_b"))
+    share = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
+    return JoinResult(
+        attach(rows, nodes, by("node")).select("doc_id", F.col("id").alias("representative")),
+        pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", share.alias("similarity")),
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
@@ -105,6 +135,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _labelled_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and `n_shingles`, and a `label` that exactly the rows of its component share."""
+    rows, search = _prepare(docs, similarity)
+    return attach(rows, search.components(), by("node")).withColumn("label", F.coalesce("label", "node"))
+
+
+def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, _Search]:
+    """Each row's key, `n_shingles` and `node`, and the search for links between the nodes."""
     key = document_key()
     keyed = docs.select(*named(key), "text")
     outputs = "n_shingles bigint, digest binary, prefix array<bigint>, certain int"
@@ -118,11 +154,10 @@ def _labelled_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     wanted = lookup_table(attach(profiles.select(*key, "node"), members, by("node"), "left_semi"))
     texts = materialize(attach(keyed, wanted, by(*key), "inner").select("node", "text").dropDuplicates(["node"]))
-    components = _Search(texts, similarity).components(members)
 
     rows = attach(profiles.select(*key, "n_shingles", "node"), copies, by("node"))
     rows = rows.select(*key, "n_shingles", F.coalesce("label", "node").alias("node"))
-    return attach(rows, components, by("node")).withColumn("label", F.coalesce("label", "node"))
+    return rows, _Search(members, texts, similarity)
 
 
 def _block_members(profiles: DataFrame) -> DataFrame:
@@ -143,29 +178,47 @@ def _block_members(profiles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """Searches blocks of nodes, whose `texts` it is given, in tiles that fit a task."""
+    """Searches the blocks of `members`, whose `texts` it is given, in tiles that fit a task."""
 
+    members: DataFrame
     texts: DataFrame
     similarity: Similarity
 
-    def components(self, members: DataFrame) -> DataFrame:
+    def components(self) -> DataFrame:
         """A `label` for each `node` that may have links, equal where links connect them."""
-        crowded = lookup_table(self._chunk_counts(members, "chunks").where(F.col("chunks") > 1))
-        tiles = attach(members, crowded, by("block"), "left_anti").select("block", "node", _tile(F.lit(0), F.lit(0)))
-        any_crowd = not crowded.isEmpty()
-        if any_crowd:
-            crowds = self._hopeful(attach(members, crowded, by("block"), "left_semi"))
-            crowds = materialize(attach(crowds, self._chunk_counts(crowds, "chunks"), by("block")))
+        tiles, crowds = self._split()
+        if crowds is not None:
             # The chunks of two independent deals overlap, which ties a large group of copies together.
             for deal in (0, 1):
                 tiles = tiles.union(crowds.select("block", "node", _tile(F.lit(deal), _chunk("chunks", deal))))
         tiles = tiles.withColumn("label", F.col("node"))
-        labels = lookup_table(merge_linked(tiles.select("node", "label").distinct(), "label", self._links(tiles)))
-        if any_crowd:
-            tiles = self._stray_tiles(attach(crowds, labels, by("node")))
-            labels = lookup_table(merge_linked(labels, "label", self._links(tiles)))
+        labels = self._merge(tiles.select("node", "label").distinct(), tiles)
+        if crowds is not None:
+            labels = self._merge(labels, self._stray_tiles(attach(crowds, labels, by("node"))))
         return labels
 
+    def pairs(self) -> DataFrame:
+        """All linked nodes `a` and `b`, with their `overlap`. Every chunk of a crowded block meets every other."""
+        tiles, crowds = self._split()
+        if crowds is not None:
+            chunks = (_chunk("chunks", 0), F.col("other"))
+            meetings = crowds.withColumn("other", F.explode(indexes(F.col("chunks"))))
+            tiles = tiles.union(meetings.select("block", "node", _tile(F.least(*chunks), F.greatest(*chunks))))
+        return self._run(similar_pairs, tiles.withColumn("label", F.col("node")), "a", "b", "overlap").distinct()
+
+    def _split(self) -> tuple[DataFrame, DataFrame | None]:
+        """One tile for each block that fits a task, and any other blocks' members with their numbers of `chunks`."""
+        crowded = lookup_table(self._chunk_counts(self.members, "chunks").where(F.col("chunks") > 1))
+        roomy, crowds = (attach(self.members, crowded, by("block"), how) for how in ("left_anti", "left_semi"))
+        tiles = roomy.select("block", "node", _tile(F.lit(0), F.lit(0)))
+        if crowded.isEmpty():
+            return tiles, None
+        crowds = self._hopeful(crowds)
+        return tiles, materialize(attach(crowds, self._chunk_counts(crowds, "chunks"), by("block")))
+
+    def _merge(self, labels: DataFrame, tiles: DataFrame) -> DataFrame:
+        return lookup_table(merge_linked(labels, "label", self._run(connect_similar, tiles, "a", "b")))
+
     def _chunk_counts(self, members: DataFrame, name: str) -> DataFrame:
         chunks = F.ceil(F.sum(F.col("n_shingles") + _NODE_COST) / self.similarity.chunk_shingles)
         return members.groupBy("block").agg(F.least(chunks, F.count("*")).cast("int").alias(name))
@@ -194,20 +247,20 @@ class _Search:
             down.select("block", "node", "label", _tile(F.col("each"), _chunk("chunks", 0)))
         )
 
-    def _links(self, tiles: DataFrame) -> DataFrame:
+    def _run(self, join: Callable[..., set[tuple]], tiles: DataFrame, *columns: str) -> DataFrame:
+        """What one of the joins of `divide_skip` finds among the labelled nodes of each tile."""
         similarity = self.similarity
 
         def search(tile: pa.Table) -> pa.Table:
             sets = [similarity.shingles(text) for text in tile["text"].to_pylist()]
-            pairs = connect_similar(sets, tile["label"].to_numpy(), similarity.min_percent)
-            a, b = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
-            return pa.table({"a": a, "b": b})
+            found = sorted(join(sets, tile["label"].to_numpy(), similarity.min_percent))
+            return pa.table(dict(zip(columns, np.array(found, np.int64).reshape(-1, len(columns)).T)))
 
         placed = attach(self.texts, lookup_table(tiles), by("node"), "inner").drop("node")
         # Copies compress so well that adaptive execution, going by bytes, would give all tiles to one task.
         tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = placed.repartition(tasks, "block", "tile")
-        return spread.groupBy("block", "tile").applyInArrow(search, "a bigint, b bigint")
+        return spread.groupBy("block", "tile").applyInArrow(search, ", ".join(f"{name} bigint" for name in columns))
 
 
 def _many() -> Column:

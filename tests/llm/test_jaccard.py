@@ -10,8 +10,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from reeltally.llm.components import merge_linked
-from reeltally.llm.divide_skip import connect_similar
-from reeltally.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from reeltally.llm.divide_skip import connect_similar, similar_pairs
+from reeltally.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from reeltally.llm.queries import close_copies
 from tests.helpers import rows_of, settings
 from tests.llm.corpus import (
@@ -28,17 +28,25 @@ from tests.llm.corpus import (
 )
 
 
-def components_of_sets(sets, percent):
+def pairs_of_sets(sets, percent):
     def linked(a, b):
         smaller, larger = sorted((len(a), len(b)))
         return a and 100 * smaller >= percent * larger and 100 * len(a & b) >= percent * len(a | b)
 
-    return components(len(sets), ((i, j) for i, j in combinations(range(len(sets)), 2) if linked(sets[i], sets[j])))
+    return {(i, j, len(a & b)) for (i, a), (j, b) in combinations(enumerate(sets), 2) if linked(a, b)}
 
 
-def groups_by_hand(rows, width, percent):
+def components_of_sets(sets, percent):
+    return components(len(sets), (pair[:2] for pair in pairs_of_sets(sets, percent)))
+
+
+def shingle_sets(rows, width):
     texts = [tuple(words_of(ascii_lower(row[1]))) for row in rows]
-    sets = [{words[at : at + width] for at in range(max(len(words) - width + 1, 1))} - {()} for words in texts]
+    return [{words[at : at + width] for at in range(max(len(words) - width + 1, 1))} - {()} for words in texts]
+
+
+def groups_by_hand(rows, width, percent):
+    sets = shingle_sets(rows, width)
     roots = components_of_sets(sets, percent)
     for row, own, root in zip(rows, sets, roots):
         ids = [other[0] for other, other_root in zip(rows, roots) if other_root == root]
@@ -71,7 +79,9 @@ def families():
 @hypothesis_settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=25), st.integers(1, 100))
 def test_divide_skip_connects_what_all_pairs_connect(sets, percent):
-    found = connect_similar([np.array(sorted(each)) for each in sets], range(len(sets)), percent)
+    arguments = [np.array(sorted(each)) for each in sets], range(len(sets)), percent
+    assert similar_pairs(*arguments) == pairs_of_sets(sets, percent)
+    found = connect_similar(*arguments)
     assert found == {(node, root) for node, root in enumerate(components_of_sets(sets, percent)) if node != root}
 
 
@@ -92,6 +102,16 @@ def test_groups_are_exact_in_one_task_and_in_chunks(spark, width, percent, chunk
     assert found == in_order(groups_by_hand(rows, width, percent))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    rows = families()[:-4]
+    sets = shingle_sets(rows, 5)
+    first = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    members, links = jaccard_join(documents(spark, rows), Similarity(chunk_shingles=20_000))
+    assert rows_of(members) == list(enumerate(first))
+    expected = [(i, j, n, n / len(sets[i] | sets[j])) for i, j, n in pairs_of_sets(sets, 80) if {i, j} <= set(first)]
+    assert rows_of(links) == sorted(expected)
+
+
 def test_one_document_of_each_group_stays(spark):
     original, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     stay = [(1, None, "s"), (2, None, "s"), (3, original, "s"), (3, other, "s")]
