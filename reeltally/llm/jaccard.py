@@ -168,7 +168,7 @@ def _block_members(profiles: DataFrame) -> DataFrame:
     """
     postings = profiles.select("node", "certain", F.explode("prefix").alias("shingle"))
     lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    shared = attach(postings, lookup_table(lengths), by("shingle"), "inner")
+    shared = attach(postings, lengths, by("shingle"), "inner")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("length"), "shingle"))
     short = materialize(shared.withColumn("rank", rank).where("rank >= certain").select("node", "shingle"))
     blocks = short.groupBy("shingle").agg(F.min("node").alias("block"), _many()).where("many").drop("many")
