@@ -4,30 +4,29 @@ A line is normalised to its lower-case words, and fingerprinted by the 64-bit Si
 link if their fingerprints differ in a few bits and the edit similarity of the normalised lines confirms it. Of each
 connected group, only the first occurrence stays. Everything runs in the JVM.
 
-Equal lines collapse into one before any join, and so do equal fingerprints. Cut into blocks, two close fingerprints
-agree on all blocks but a few, so joining on each choice of blocks finds them all (Manku, Jain and Das Sarma,
-"Detecting near-duplicates for web crawling", 2007). Each line is first verified against one likely partner. Only
-candidates that are still in different groups after that are verified too, so a large group never yields its pairs.
+Equal lines collapse into one before any join, and so do equal fingerprints, whose close pairs a join on pigeonhole
+blocks then finds. Each line is first verified against one likely partner. Only candidates that are still in different
+groups after that are verified too, so a large group never yields its pairs.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import merge_linked
 from reeltally.llm.expressions import indexes, let, matches
-from reeltally.llm.lookups import attach, by, document_key, lookup_table, named
-from reeltally.sources.scratch import materialize
+from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, lookup_table, named
+from reeltally.llm.simhash import close_fingerprints, with_simhash
+from reeltally.operators.reshape import with_costly_columns
+from reeltally.sources.scratch import distill, materialize
 
 MAX_DIFFERING_BITS = 3
 MIN_SIMILARITY_PERCENT = 80
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_BITS = 64
 
 
 def drop_repeated_lines(
@@ -44,9 +43,16 @@ def drop_repeated_lines(
     """
     if not 0 <= max_bits <= 6 or not 0 <= min_percent <= 100:
         raise ValueError("max_bits must be from 0 to 6, and min_percent from 0 to 100")
+    removals = distill(docs.sparkSession, lambda: _removals(docs, max_bits, min_percent))
+    return _cut_lines(docs, broadcast_if_small(removals, 4 * F.size("removed")))
+
+
+def _removals(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
+    """The key of each document that loses lines, with their numbers as `removed`."""
     key = document_key()
     keyed = docs.select(*named(key), "text")
-    occurrences = materialize(_fingerprinted(keyed))
+    ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    occurrences = materialize(_fingerprinted(keyed if ids_are_unique else keyed.dropDuplicates(list(key))))
     place = F.struct(*key, "line_nr")
     lines = materialize(
         occurrences.groupBy("line", "simhash").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
@@ -57,22 +63,8 @@ def drop_repeated_lines(
     labelled = labelled.select("line", "first", F.coalesce("label", "line").alias("label"))
     keepers = attach(labelled, labelled.groupBy("label").agg(F.min("first").alias("keeper")), by("label"))
     repeats = attach(occurrences, lookup_table(keepers.select("line", "keeper")), by("line"), "inner")
-    numbers = F.sort_array(F.collect_list("line_nr")).alias("removed")
-    removals = repeats.where(place != F.col("keeper")).groupBy(*key).agg(numbers)
-    return _cut_lines(docs, lookup_table(removals, 4 * F.size("removed")))
-
-
-def block_masks(max_bits: int, fingerprints: int) -> list[int]:
-    """Bit masks such that two fingerprints within `max_bits` of each other agree under at least one.
-
-    More fingerprints get more and wider masks, so that chance agreements stay fewer than the fingerprints.
-    """
-    blocks = max_bits + 1
-    while _BITS * (blocks - max_bits) < blocks * min(fingerprints.bit_length() + 1, 48):
-        blocks += 1
-    singles = [sum(1 << bit for bit in range(block, _BITS, blocks)) for block in range(blocks)]
-    unsigned = (sum(chosen) for chosen in combinations(singles, blocks - max_bits))
-    return [mask - (mask >> (_BITS - 1) << _BITS) for mask in unsigned]
+    numbers = F.sort_array(F.collect_set("line_nr")).alias("removed")
+    return repeats.where(place != F.col("keeper")).groupBy(*key).agg(numbers)
 
 
 def _words(line: Column) -> Column:
@@ -80,43 +72,17 @@ def _words(line: Column) -> Column:
 
 
 def _fingerprinted(keyed: DataFrame) -> DataFrame:
-    """Every line with words: its document's key, its `line_nr`, its hash as `line`, and its `simhash`."""
-    place = (*document_key(), "line_nr")
-    lines = keyed.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_nr", "raw"))
-    worded = lines.select(*place, _words(F.col("raw")).alias("words"))
-    features = worded.select(*place, F.xxhash64("words").alias("line"), F.array_distinct("words").alias("features"))
-    # A plain explode would have Spark split the line a second time, only to test that it has words.
-    hashes = features.select(*place, "line", F.explode_outer("features").alias("word")).where("word IS NOT NULL")
-    hashes = hashes.withColumn("hash", F.xxhash64("word"))
-
-    # Each sum counts the votes for two bits, one in either half.
-    half = _BITS // 2
-    sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(1 << half | 1)).alias(f"votes_{bit}") for bit in range(half)]
-    votes = hashes.groupBy(*place, "line").agg(F.count("*").alias("voters"), *sums)
-    majorities = (
-        f"IF(2 * (shiftright(votes_{bit % half}, {bit // half * half}) & {(1 << half) - 1}) > voters, "
-        f"shiftleft(1L, {bit}), 0L)"
-        for bit in range(_BITS)
-    )
-    return votes.select(*place, "line", F.expr(" | ".join(majorities)).alias("simhash"))
-
-
-def _close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each pair of distinct fingerprints within `max_bits`, once, as `low` and `high`."""
-    masks = block_masks(max_bits, prints.count())
-    keyed = prints.select("simhash", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))).alias("mask"))
-    low, high, mask = F.col("low"), F.col("high"), F.col("mask")
-    difference = low.bitwiseXOR(high)
-    first_agreement = F.coalesce(*(F.when(difference.bitwiseAND(each) == 0, F.lit(each)) for each in masks))
-    agree = (low.bitwiseAND(mask) == high.bitwiseAND(F.col("other_mask"))) & (mask == F.col("other_mask"))
-    wanted = (low < high) & (F.bit_count(difference) <= max_bits) & (mask == first_agreement)
-    return keyed.toDF("low", "mask").join(keyed.toDF("high", "other_mask"), agree & wanted).select("low", "high")
+    """Every line with words of distinct documents: their key, its `line_nr`, its hash as `line`, and its `simhash`."""
+    words = F.col("words")
+    lines = keyed.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_nr", "words"))
+    worded = with_costly_columns(lines, words=_words(words)).where(F.size(words) > 0)
+    return with_simhash(with_costly_columns(worded, line=F.xxhash64(words), words=F.array_distinct(words)), "words")
 
 
 def _label_similar(keyed: DataFrame, lines: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
     """A `label` for each `line` that has candidates, equal where links connect them."""
     prints = materialize(lines.groupBy("simhash").agg(F.min("line").alias("leader"), F.count("*").alias("lines")))
-    close = materialize(_close_fingerprints(prints, max_bits))
+    close = materialize(close_fingerprints(prints, max_bits))
     close = close.union(prints.where(F.col("lines") > 1).select("simhash", "simhash"))
     neighbours = close.toDF("simhash", "other").union(close.select("high", "low"))
     offers = attach(neighbours, prints, {"simhash": F.col("other")})

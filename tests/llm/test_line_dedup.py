@@ -8,10 +8,11 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from reeltally.llm.line_dedup import block_masks, drop_repeated_lines
+from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
+from reeltally.llm.simhash import block_masks, with_simhash
 from tests.helpers import rows_of, settings
-from tests.llm.corpus import NO_BROADCASTS, components, documents, in_order, passed_through, prose, sample_rows
+from tests.llm.corpus import NO_BROADCASTS, components, documents, in_order, passed_through, prose, sample_rows, table
 
 
 def normalised(line):
@@ -56,6 +57,13 @@ def test_close_fingerprints_agree_under_some_mask(max_bits, fingerprints):
     assert all(any(not difference & mask for mask in masks) for difference in differences)
 
 
+def test_fingerprints_on_both_sides_of_the_narrow_sums(spark):
+    unanimous = [[word] * count for word in prose(0, 200) for count in (254, 255, 256)]
+    features = [*(sorted(set(prose(1, 2 * count)))[:count] for count in (1, 2, 127, 128, 254, 255, 70_000)), *unanimous]
+    found = with_simhash(table(spark, "id int, words array<string>", enumerate(features)), "words")
+    assert rows_of(found) == [(at, simhash(" ".join(words)).view(np.int64)) for at, words in enumerate(features)]
+
+
 def test_clouds_and_reorderings_of_lines(spark):
     pick, lines = random.Random(0), []
     for seed in range(4):
