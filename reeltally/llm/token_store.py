@@ -40,8 +40,9 @@ _BLOCKS = (
 )
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-# A worker remembers the ids of this many words, in about 150 MB. Further words are encoded whenever they come.
-_REMEMBERED_WORDS = 1_000_000
+# A worker remembers so many bytes of words and their ids, about two million. Others are encoded once per batch.
+_REMEMBERED_BYTES = 64 << 20
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _TEXTS_PER_CALL = 500
 
 
@@ -82,6 +83,8 @@ class TokenStore:
                     place = {"part": TaskContext.get().partitionId(), "start_in_part": start}
                     yield pa.RecordBatch.from_pylist([place | block], schema)
                     start += block["n_tokens"]
+            # The worker waits for further tasks, and its executor's memory is needed meanwhile.
+            pa.default_memory_pool().release_unused()
 
         order = ("doc_id", F.xxhash64("text"))
         texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
@@ -133,37 +136,36 @@ class _Encoder:
         self._encoding = encoding
         largest_id = max(encoding.end_id, *self._tokenizer.get_vocab().values())
         self._type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        self._known_words: dict[str, bytes] = {}
+        self._remembered = _WORD_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets before and after every text."""
         if self._encoding.by_word:
             words = pc.ascii_split_whitespace(texts)
             distinct = words.flatten().dictionary_encode()
-            pieces = self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices)
+            pieces = self._word_ids(distinct.dictionary.cast(pa.large_string())).take(distinct.indices)
             first_pieces = words.offsets.to_numpy()
         else:
-            pieces = pa.array(self._ids(texts.to_pylist()), pa.large_binary())
+            pieces = self._ids(texts)
             first_pieces = np.arange(len(texts) + 1)
         _, byte_offsets, content = pieces.buffers()
         offsets = np.frombuffer(byte_offsets, np.int64)[first_pieces] // self._type.itemsize
         ids = np.frombuffer(content, self._type, offsets[-1])
         return np.insert(ids, offsets[1:], self._encoding.end_id), offsets + np.arange(len(offsets))
 
-    def _word_ids(self, words: np.ndarray) -> pa.Array:
-        found = list(map(self._known_words.get, words))
-        unknown = [position for position, ids in enumerate(found) if ids is None]
-        for position, ids in zip(unknown, self._ids(words[unknown].tolist())):
-            found[position] = ids
-            if len(self._known_words) < _REMEMBERED_WORDS and len(ids) <= 64:
-                self._known_words[words[position]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoded.ids, self._type).tobytes()
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.table([new, self._ids(new)], schema=_WORD_IDS)
+        if self._remembered.nbytes + learned.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, learned])
+        found = pa.concat_tables([known, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        calls = (texts.slice(start, _TEXTS_PER_CALL).to_pylist() for start in range(0, len(texts), _TEXTS_PER_CALL))
+        encoded = (each for some in calls for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        return pa.array([np.array(each.ids, self._type).tobytes() for each in encoded], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
