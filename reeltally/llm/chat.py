@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.expressions import let, or_empty
+from reeltally.llm.lookups import attach, by, lookup_table
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_PART = 256
@@ -29,7 +30,7 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `text` as rows of `conv_id`, `part`, `text` and `loss_spans`.
 
     A part covers `turns_per_part` turn numbers, so nearly every conversation is one row, and a huge one is spread
-    over many tasks. Its parts, joined in order with a null part last, are the whole conversation. `loss_spans`
+    over many tasks. Its `n_parts` parts, joined in order with a null part last, are the whole of it. `loss_spans`
     mark the contents of `loss_role` in `text`, in code points from 0 with the end excluded. `escaped_turns` counts
     the turns that needed escaping. A part that did not parse back to its turns would fail the job.
 
@@ -38,9 +39,10 @@ def format_conversations(
     """
     source = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     written = _escape_until_identical(F.col("role"), F.col("text")).alias("written")
-    parts = source.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", written))).alias("turns")
-    )
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", written))).alias("turns")
+    split = source.select("conv_id", part).distinct().groupBy("conv_id").count().where(F.col("count") > 1)
+    parts = attach(source.groupBy("conv_id", part).agg(in_order), lookup_table(split), by("conv_id"))
     originals = F.transform("turns", lambda turn: _turn(turn["role"], turn["text"]))
     escaped = F.transform("turns", lambda turn: F.coalesce(turn["written"], _turn(turn["role"], turn["text"])))
 
@@ -51,6 +53,7 @@ def format_conversations(
     return parts.select(
         "conv_id",
         "part",
+        F.coalesce("count", F.lit(1)).alias("n_parts"),
         let(F.array_join(F.transform(escaped, _render), ""), verified).alias("text"),
         _loss_spans(escaped, loss_role).alias("loss_spans"),
         F.size(F.array_compact("turns.written")).cast("bigint").alias("escaped_turns"),

@@ -110,29 +110,24 @@ def token_checksums(store: TokenStore) -> DataFrame:
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """Parse formatted conversations back, and give digests of their turns and of the text under their loss masks.
 
-    A digest needs its whole input at once, so unlike the formatting this holds each conversation in one row.
+    A digest needs its whole input at once, so the few conversations of several parts are put together in one row.
     """
     parsed = parts.withColumn("turns", parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.col("part").isNull(),
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        text_under_mask(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
-    sizes = (F.size("turns").alias("n"), F.length("text").alias("chars"))
-    sized = parsed.select("conv_id", read_back.alias("read"), *sizes)
-    whole = sized.groupBy("conv_id").agg(
-        F.sum("n").alias("n_turns"),
-        F.sort_array(F.collect_list("read")).alias("read"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    loss = F.array_join("read.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("read.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    loss = text_under_mask(F.col("text"), F.col("loss_spans"))
+    read = parsed.withColumns({"said": F.array_join(lines, ""), "loss": loss})
+    is_whole = F.col("n_parts") == 1
+
+    def digest(name: str) -> Column:
+        piece = F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)).alias("piece")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", piece)))["piece"], "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
+
+    digests = read.groupBy("conv_id", "n_parts").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("said").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
+    return digests.drop("n_parts")
