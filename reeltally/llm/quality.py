@@ -7,6 +7,7 @@ in the JVM, and texts are read once and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -111,21 +112,34 @@ def _count(docs: DataFrame, key: dict[str, Column]) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, so even a very long text takes n log n steps."""
+    """Sorting a text's windows puts equal ones side by side, so even a very long text takes n log n steps.
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    They are sorted as numbers first, a hash above the position. Only those with equal hashes are sorted as phrases.
+    """
+    count = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, offset + 1, count) for offset in range(REPEAT_WINDOW)))
+    numbers = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 32) + start)
+
+    def suspects(ordered: Column) -> Column:
+        return _with_a_twin(ordered, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.slice(words, start + 1, REPEAT_WINDOW).alias("phrase"), start.alias("start"))
+
+    def confirmed(ordered: Column) -> Column:
+        return _with_a_twin(ordered, lambda one, other: one["phrase"] == other["phrase"])
 
-    def covered(windows: Column) -> Column:
-        def positions(at: Column) -> Column:
-            return F.sequence(windows[at]["start"], windows[at]["start"] + (REPEAT_WINDOW - 1))
+    repeated = let(F.sort_array(F.transform(let(F.sort_array(numbers), suspects), spelled_out)), confirmed)
+    covered = F.transform(repeated["start"], lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-        twins = F.filter(indexes(F.size(windows) - 1), lambda at: windows[at]["phrase"] == windows[at + 1]["phrase"])
-        both = F.transform(twins, lambda at: F.concat(positions(at), positions(at + 1)))
-        return F.size(F.array_distinct(F.flatten(both)))
 
-    return let(F.sort_array(F.transform(indexes(F.size(words) - (REPEAT_WINDOW - 1)), window_at)), covered)
+def _with_a_twin(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The entries of a sorted array that are the same as a neighbour."""
+    firsts = F.filter(indexes(F.size(ordered) - 1), lambda at: same(ordered[at], ordered[at + 1]))
+    both = F.array_distinct(F.flatten(F.transform(firsts, lambda at: F.array(at, at + 1))))
+    return F.transform(both, lambda at: ordered[at])
 
 
 def _apply_rules(counts: DataFrame, rules: QualityRules) -> DataFrame:
