@@ -18,8 +18,8 @@ from reeltally.sources.scratch import materialize
 WINDOW = 13
 MIN_HIT_PERCENT = 5
 
-# Every ASCII character but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits separates words. Java tests a list of them faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
