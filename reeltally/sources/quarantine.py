@@ -15,7 +15,10 @@ _REASON = {"reason": "string"}
 
 @dataclass(frozen=True)
 class Quarantine:
-    """One table of rejects per source. Setting the same thing aside again adds no second copy."""
+    """One table of rejects per source. Setting the same thing aside again adds no second copy.
+
+    Lines and responses are kept by day, so adding some opens only their own days, however long the history is.
+    """
 
     spark: SparkSession
     path: str
@@ -23,12 +26,14 @@ class Quarantine:
     def lines(self, table: Table) -> StoredTable:
         """The bundle lines that were invalid for a warehouse table, unchanged but for their `reason`."""
         columns = {**BUNDLE_LINE, **table.columns, **_REASON}
-        return StoredTable(self.spark, self.path, Table(table.name, columns, key=("bundle_file", "row_id")))
+        rejects = Table(table.name, columns, key=("bundle_file", "row_id"), day="snapshot_day")
+        return StoredTable(self.spark, self.path, rejects)
 
     def responses(self, log: Table) -> StoredTable:
         """The bad responses of a log with their unchanged `body`, and its unusable items as JSON."""
         columns = {"run_day": "date", "response_id": "bigint", "item_nr": "bigint", "body": "string", **_REASON}
-        return StoredTable(self.spark, self.path, Table(log.name, columns, key=("item_nr", "response_id")))
+        rejects = Table(log.name, columns, key=("item_nr", "response_id"), day="run_day")
+        return StoredTable(self.spark, self.path, rejects)
 
     def watchlists(self) -> StoredTable:
         """The watchlists that could not be read, and whose channels were therefore not followed."""

@@ -46,8 +46,11 @@ class StoredTable:
         self._changed()
 
     def append_unseen(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
-        """Add the rows whose key is not stored yet. Pass the rows' `days` to search no others."""
-        self.append(rows.join(self.read(days), list(self.table.key), "left_anti"))
+        """Add the rows whose key is not stored yet. Only their own `days` are searched; pass those if known."""
+        if files.exists(self.spark, self.path):
+            searched = days_of(rows, self.table.day) if days is None and self.table.day else days
+            rows = rows.join(self.read(searched), list(self.table.key), "left_anti")
+        self.append(rows)
 
     def overwrite_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the days that occur in `rows`, and empty those of `days` that do not.

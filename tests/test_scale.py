@@ -20,9 +20,10 @@ from reeltally.plans.inspection.lookups import video_point_lookup
 from reeltally.plans.loading.bulk import Load, bulk_load
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
 from reeltally.plans.marts.videos import video_mart, video_steps
-from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_STATICS, VIDEO_VARIABLES
+from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_VARIABLES
 from reeltally.sources.tables import Tables
-from tests.helpers import data_files, day, final_plan, frame, rows_of, settings, video_line
+from reeltally.streaming.responses import LiveSnapshots
+from tests.helpers import data_files, day, final_plan, frame, moment, rows_of, settings, video_line
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -97,6 +98,25 @@ def test_a_daily_load_never_opens_other_days(spark, sandbox, warehouse):
     assert facts.read([day(2)]).count() == 1
 
 
+def test_setting_rejects_aside_never_opens_those_of_other_days(spark, sandbox, warehouse):
+    quarantine = sandbox.quarantine
+    job = LiveSnapshots(spark, sandbox.path, quarantine)
+
+    def reject(number):
+        # The broken response and the line without a video are made up for the test.
+        responses = frame(spark, VIDEO_RESPONSES, [(number, day(number), moment(number, 0), "<html>", "c", "v")])
+        job.absorb(job.prepare(responses))
+        lines = frame(spark, BUNDLE_VIDEOS, [video_line(number, None, number)])
+        Load({VIDEO_VARIABLES: lines}, warehouse).validate(quarantine)
+
+    reject(1)
+    make_unreadable(data_files(quarantine.path))
+    reject(2)
+    reject(2)
+    assert rows_of(quarantine.responses(VIDEO_RESPONSES).read([day(2)]), "response_id") == [(2,)]
+    assert rows_of(quarantine.lines(VIDEO_VARIABLES).read([day(2)]), "row_id") == [(2,)]
+
+
 def test_a_refresh_opens_only_the_old_days_that_hold_a_predecessor(spark, sandbox, warehouse):
     facts, statics = warehouse[VIDEO_VARIABLES], frame(spark, VIDEO_STATICS, [("c", "back", day(0), "", "", 1)])
     old = [("back", day(1), 1, 0, 0), ("back", day(20), 5, 0, 0), ("gone", day(50), 1, 0, 0)]
