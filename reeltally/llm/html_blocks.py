@@ -41,9 +41,10 @@ _ENDS["tr"] = ("td", "th", "tr")
 
 # Words in a class, id or role by which pages name what is not the article.
 _FRAME_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
+    """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alertdialog banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog footer masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 

@@ -74,9 +74,8 @@ def main_text(html: str | None, recurring: Iterable[int] | None = None, pervasiv
     """The article of one page, given the digests of its host's template."""
     page = Page(html or "")
     kept = _without_subtrees(page, _unframed(page), set(pervasive or ()))
-    chosen = _marked_article(page, kept)
-    if chosen is None:
-        chosen = _running_text(page, kept, set(recurring or ()))
+    marked, repeated = _marked_article(page, kept), set(recurring or ())
+    chosen = _running_text(page, kept, repeated) if marked is None else _without_boxes(page, marked, repeated)
     return "\n".join(page.blocks[at].text for at in chosen)
 
 
@@ -150,6 +149,30 @@ def _marked_article(page: Page, blocks: list[int]) -> list[int] | None:
     return [at for at in blocks if -negative_start <= at < stop] if titled or 3 * length >= before[-1] else None
 
 
+def _containers(page: Page) -> dict[Element, Element]:
+    """For each element, the nearest one at or above it that holds running text without being part of it."""
+    containers: dict[Element, Element] = {}
+    for element in page.elements:
+        containers[element] = containers[element.parent] if element.tag in PROSE else element
+    return containers
+
+
+def _without_boxes(page: Page, blocks: list[int], recurring: Collection[int]) -> list[int]:
+    """An article without the boxes that its host puts into many of them.
+
+    A recurring block stays if it is the title, or stands where the page has running text of its own, as a quote does.
+    """
+    own = set(_without_subtrees(page, blocks, recurring))
+    if len(own) == len(blocks):
+        return blocks
+    containers, owners = _containers(page), {at: page.blocks[at].owner for at in blocks}
+    places = {at: (containers[owner].path, containers[owner].label) for at, owner in owners.items()}
+    body = {places[at] for at in own if owners[at].tag not in HEADINGS}
+    kept = [at for at in blocks if at in own or places[at] in body or owners[at].tag == "h1"]
+    # If most of it recurs, the page is one of several near copies, and what recurs is its article.
+    return kept if 2 * _lengths(page, kept)[-1] >= _lengths(page, blocks)[-1] else blocks
+
+
 def _running_text(page: Page, blocks: list[int], recurring: Collection[int]) -> list[int]:
     """The blocks from the title to the last container that is like the main one.
 
@@ -160,10 +183,7 @@ def _running_text(page: Page, blocks: list[int], recurring: Collection[int]) ->
     own = _without_subtrees(page, blocks, recurring)
     if not own:
         return []
-    containers: dict[Element, Element] = {}
-    for element in page.elements:
-        containers[element] = containers[element.parent] if element.tag in PROSE else element
-    weights = Counter()
+    containers, weights = _containers(page), Counter()
     for block in (page.blocks[at] for at in own):
         weights[containers[block.owner]] += 0 if block.owner.tag in HEADINGS else len(block.text)
 

@@ -30,6 +30,7 @@ PAGES = {
     f"<table><tr><td class=l>Sale<td class=m><h2>T</h2>{BODY}<br><br>End.<tr><td>(c)</table>": f"T\n{BODY}\nEnd.",
     f"<div>Intro</div><main><p>{BODY}<p><a href=x>A linked paragraph</a></main>": f"{BODY}\nA linked paragraph",
     f"<div class=with-sidebar><div class=a><h1>T</h1><p>{BODY}</div><div class=b><p>{BODY * 2}": f"T\n{BODY}",
+    "<article><p>kept<div class=adslot>Buy</div><ol class=commentlist><li>Nice!</ol></article>": "kept",
     "<p>cut off<script>never closed": "cut off",
 }
 
@@ -76,6 +77,22 @@ def test_what_a_host_repeats_is_removed_only_there(spark, session):
     assert found == in_order((None, url, "\n".join(blocks)) for url, _, blocks in cases)
 
 
+def test_a_box_in_some_articles_goes_while_quotes_and_near_copies_stay(spark):
+    box, quote = "<div class=k7><h3>Enjoying this?</h3><p>Tell a friend.</div>", "A saying that several articles quote."
+
+    def page(number, html, blocks):
+        title = f"Series {number // 4}"
+        return f"http://a.example/{number}", f"<article><h1>{title}</h1>{html}</article>", "\n".join([title, *blocks])
+
+    texts = [" ".join(prose(number, 30)) for number in range(13)]
+    boxed = [page(n, f"<p>{texts[n]}</p>{box}<p>{quote}", [texts[n], quote]) for n in range(4)]
+    plain = [page(n, f"<p>{texts[n]}", [texts[n]]) for n in range(4, 12)]
+    updates = [page(n, f"<div><p>{texts[12]}</div><p>Update {n}", [texts[12], f"Update {n}"]) for n in range(12, 16)]
+    cases = boxed + plain + updates
+    found = rows_of(extract_main_text(pages(spark, [(None, url, html) for url, html, _ in cases])))
+    assert found == in_order((None, url, text) for url, _, text in cases)
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
