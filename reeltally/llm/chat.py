@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.expressions import let, or_empty
 from reeltally.llm.lookups import attach, by, lookup_table
+from reeltally.operators.ordinals import number_rows
 
 START, END = "<|im_start|>", "<|im_end|>"
 TURNS_PER_PART = 256
@@ -35,14 +36,22 @@ def format_conversations(
     the turns that needed escaping. A part that did not parse back to its turns would fail the job.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and
-    a repeated row is a repeated turn. Rows without a `conv_id` form one conversation. No rows give no rows.
+    a repeated row is a repeated turn. Where such turns would overfill a part, their conversation is numbered afresh
+    in that order. Rows without a `conv_id` form one conversation. No rows give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
     source = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    written = _escape_until_identical(F.col("role"), F.col("text")).alias("written")
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    filled = source.groupBy("conv_id", part).agg((F.count("*") > turns_per_part).alias("crowded"))
+    counted = filled.groupBy("conv_id").agg(F.count("*").alias("n_parts"), F.bool_or("crowded").alias("crowded"))
+    split = lookup_table(counted.where("n_parts > 1 OR crowded"))
+    if not split.where("crowded").isEmpty():
+        return format_conversations(_renumbered(source, split.where("crowded")), loss_role, turns_per_part)
+
+    written = _escape_until_identical(F.col("role"), F.col("text")).alias("written")
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", written))).alias("turns")
-    split = source.select("conv_id", part).distinct().groupBy("conv_id").count().where(F.col("count") > 1)
-    parts = attach(source.groupBy("conv_id", part).agg(in_order), lookup_table(split), by("conv_id"))
+    parts = attach(source.groupBy("conv_id", part).agg(in_order), split, by("conv_id"))
     originals = F.transform("turns", lambda turn: _turn(turn["role"], turn["text"]))
     escaped = F.transform("turns", lambda turn: F.coalesce(turn["written"], _turn(turn["role"], turn["text"])))
 
@@ -53,7 +62,7 @@ def format_conversations(
     return parts.select(
         "conv_id",
         "part",
-        F.coalesce("count", F.lit(1)).alias("n_parts"),
+        F.coalesce("n_parts", F.lit(1)).alias("n_parts"),
         let(F.array_join(F.transform(escaped, _render), ""), verified).alias("text"),
         _loss_spans(escaped, loss_role).alias("loss_spans"),
         F.size(F.array_compact("turns.written")).cast("bigint").alias("escaped_turns"),
@@ -76,6 +85,16 @@ def text_under_mask(text: Column, spans: Column) -> Column:
     return F.array_join(F.transform(covered, lambda content: _unescape(content, _CONTENT_ESCAPES)), "")
 
 
+def _renumbered(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All `turns`, with those of `conversations` numbered from 0 by a sort that is spread over tasks."""
+    chosen, others = (attach(turns, conversations, by("conv_id"), how) for how in ("left_semi", "left_anti"))
+    order = [F.asc("conv_id"), F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+    numbered = number_rows(chosen, order, "position")
+    starts = lookup_table(numbered.groupBy("conv_id").agg(F.min("position").alias("start")))
+    afresh = attach(numbered, starts, by("conv_id")).withColumn("turn", F.col("position") - F.col("start"))
+    return others.union(afresh.select(*turns.columns))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
