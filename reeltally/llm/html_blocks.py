@@ -10,6 +10,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -42,11 +43,21 @@ _ENDS["tr"] = ("td", "th", "tr")
 # Words in a class, id or role by which pages name what is not the article.
 _FRAME_WORDS = frozenset(
     """ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alertdialog banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog footer masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+
+
+class _Traits(NamedTuple):
+    """What an element's attributes say about it."""
+
+    label: str = ""
+    hidden: bool = False
+    framing: bool = False
+    header: bool = False
+    main: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -58,6 +69,7 @@ class Element:
     parent: Element | None
     path: int
     framing: bool
+    main: bool
     start: int
     stop: int = 0
     digest: int = 0
@@ -69,16 +81,20 @@ class Block:
 
     text: str
     owner: Element
-    mostly_links: bool
+    link_length: int
     digest: int
 
+    @property
+    def mostly_links(self) -> bool:
+        return 3 * self.link_length > 2 * len(self.text)
+
 
 class Page:
     """The `blocks` of a page and its block `elements`, both in page order."""
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
-        self.elements = [Element("", "", None, 0, False, 0)]
+        self.elements = [Element("", "", None, 0, False, False, 0)]
         self._current = self.elements[0]
         self._open: list[tuple[str, bool]] = [("", False)]
         self._open_tags = Counter({"": 1})
@@ -108,20 +124,24 @@ class Page:
             self._end(tag)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or tag in _BREAKS or (tag != "a" and attributes.endswith(("\"/", "'/", " /"))):
+        if _holds_nothing(tag, attributes):
             return
-        label, hidden, framing, heads_page = _describe(attributes) if attributes else ("", False, False, False)
+        label, hidden, framing, header, main = _describe(attributes, tag in HEADINGS)
+        # Highlighted source code names its own parts "comment" and the like.
+        framing = framing and not (self._open_tags.get("pre") or self._open_tags.get("code"))
         if tag in _BLOCKS:
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._end(self._current.tag)
             in_article = self._open_tags.get("article") or self._open_tags.get("main")
-            if tag == "header" or heads_page:
-                framing = framing or not (in_article or _ARTICLE_WORDS.intersection(label.split()))
+            if tag == "header" or header:
+                names = label if self._current.tag == "body" else f"{label} {self._current.label}"
+                framing = framing or not (in_article or ARTICLE_WORDS.intersection(names.split()))
             elif tag in FRAME or tag == "form" or (tag == "article" and self._open_tags.get("article")):
                 framing = True
             path = xxh3_64_intdigest(tag.encode(), self._current.path)
-            framing = framing and tag not in ("body", "main")
-            self._current = Element(tag, label, self._current, path, framing, len(self.blocks))
+            main = main or tag == "main"
+            framing, hidden = framing and not main and tag != "body", hidden and tag != "body"
+            self._current = Element(tag, label, self._current, path, framing, main, len(self.blocks))
             self.elements.append(self._current)
         else:
             hidden = hidden or framing or tag in _UNREAD
@@ -154,7 +174,7 @@ class Page:
             return
         if text := " ".join("".join(self._pieces).split()):
             digest = xxh3_64_intdigest(text.encode(), self._current.path) >> 1
-            self.blocks.append(Block(text, self._current, 3 * self._link_length > 2 * len(text), digest))
+            self.blocks.append(Block(text, self._current, self._link_length, digest))
             self._absorb(digest)
         self._pieces, self._link_length = [], 0
 
@@ -162,16 +182,31 @@ class Page:
         self._current.digest = xxh3_64_intdigest(digest.to_bytes(8, "little"), self._current.digest) >> 1
 
 
+def _holds_nothing(tag: str, attributes: str) -> bool:
+    """Whether a start tag leaves the text after it as it is. An anchor without a target is no link."""
+    if tag == "a":
+        return "href" not in attributes.lower()
+    return tag in _VOID or tag in _BREAKS or attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+
+
 @lru_cache(maxsize=4096)
-def _describe(attributes: str) -> tuple[str, bool, bool, bool]:
-    """The words that label an element, and whether it is hidden, is named as framing, or is named as a header."""
-    if not re.search("(?i)class|id|role|style|hidden", attributes):
-        return "", False, False, False
+def _describe(attributes: str, is_heading: bool) -> _Traits:
+    if not re.search("(?i)class|id|role|style|hidden|aria-label", attributes):
+        return _Traits()
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if is_heading and values.get("id") not in _FRAME_WORDS:
+        # The id of a heading spells out its text, as in "social-history".
+        values["id"] = ""
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)]
-    hidden = "hidden" in values or bool(re.search(r"(?i)display\s*:\s*none", values.get("style", "")))
+    unseen = re.search(r"(?i)display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", values.get("style", ""))
     # Generated names such as "x7ad3" hold words only by chance, and "has-sidebar" does not name a sidebar.
-    own_names = re.sub(r"\b(has|with|no|tag|category)[-_]\S*", "", names)
+    own_names = re.sub(r"\b(has|with|no|tag|category)[-_]\S*|\bcomments[-_](open|closed)\b", "", names)
     spoken = re.findall(r"(?<![A-Za-z0-9])[a-z]+(?![a-z]|\d+[a-z])|[A-Z][a-z]+|\b[A-Z]+\b", own_names)
-    return " ".join(words), hidden, not _FRAME_WORDS.isdisjoint(map(str.lower, spoken)), "header" in words
+    return _Traits(
+        label=" ".join(words),
+        hidden="hidden" in values or bool(unseen),
+        framing=not _FRAME_WORDS.isdisjoint(map(str.lower, [*spoken, values.get("aria-label", "")])),
+        header="header" in words,
+        main=values.get("role") == "main",
+    )

@@ -9,7 +9,7 @@ shuffled to learn a template. Its size does not grow with the host, since each s
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reeltally.llm.expressions import host_of
-from reeltally.llm.html_blocks import FRAME, HEADINGS, PROSE, Element, Page
+from reeltally.llm.html_blocks import ARTICLE_WORDS, FRAME, HEADINGS, PROSE, Element, Page
 from reeltally.llm.lookups import attach, by, lookup_table
 from reeltally.llm.workers import map_rows
 from reeltally.sources.scratch import materialize
@@ -36,6 +36,8 @@ class Recurrence:
 AROUND_TEXT = Recurrence(pages=3, share=0.1)
 INSIDE_TEXT = Recurrence(pages=5, share=0.6)
 
+_CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+
 
 def extract_main_text(
     pages: DataFrame, around_text: Recurrence = AROUND_TEXT, inside_text: Recurrence = INSIDE_TEXT
@@ -75,7 +77,10 @@ def main_text(html: str | None, recurring: Iterable[int] | None = None, pervasiv
     page = Page(html or "")
     kept = _without_subtrees(page, _unframed(page), set(pervasive or ()))
     marked, repeated = _marked_article(page, kept), set(recurring or ())
-    chosen = _running_text(page, kept, repeated) if marked is None else _without_boxes(page, marked, repeated)
+    if marked is None:
+        chosen = _running_text(page, kept, repeated)
+    else:
+        chosen = _title_before(page, kept, marked[0], repeated) + _without_boxes(page, marked, repeated)
     return "\n".join(page.blocks[at].text for at in chosen)
 
 
@@ -106,38 +111,63 @@ def _lengths(page: Page, blocks: Iterable[int]) -> list[int]:
     return list(accumulate((len(block.text) * (at in counted) for at, block in enumerate(page.blocks)), initial=0))
 
 
-def _holders(page: Page, tag: str) -> set[Element]:
-    """The elements with this tag and text, and their ancestors."""
+def _holders(page: Page, wanted: Callable[[Element], object]) -> set[Element]:
+    """The wanted elements that have text, and their ancestors."""
     found = set()
     for element in reversed(page.elements):
-        if element in found or (element.tag == tag and element.stop > element.start):
+        if element in found or (element.stop > element.start and wanted(element)):
             found |= {element, element.parent}
     return found
 
 
+def _is_title(element: Element) -> bool:
+    return element.tag == "h1"
+
+
+def _is_named_as_content(element: Element) -> bool:
+    return bool(element.label) and not _CONTENT_WORDS.isdisjoint(element.label.split())
+
+
+def _listed_with_text(page: Page) -> set[int]:
+    """The entries of plain lists and table rows that are mostly text, so that a link among them is no menu."""
+    found = set()
+    for element in page.elements:
+        if element.tag in ("ul", "ol", "dl", "tr"):
+            entries = range(element.start, element.stop)
+            owners = (page.blocks[at].owner for at in entries)
+            plain = all(owner.parent is element and owner.stop - owner.start == 1 for owner in owners)
+            if plain and sum(len(page.blocks[at].text) - 2 * page.blocks[at].link_length for at in entries) > 0:
+                found.update(entries)
+    return found
+
+
 def _unframed(page: Page) -> list[int]:
     """The blocks that are neither menus of links nor inside an element that is marked as framing."""
     before = _lengths(page, range(len(page.blocks)))
-    mains, articles, titles = (_holders(page, tag) for tag in ("main", "article", "h1"))
+    mains, articles = _holders(page, lambda each: each.main), _holders(page, lambda each: each.tag == "article")
+    contents = _holders(page, lambda each: not each.framing and _is_named_as_content(each))
+    titles, listed = _holders(page, _is_title), _listed_with_text(page)
 
     def wraps_page(element: Element) -> bool:
         # Some sites put everything into a form, or into a class such as "sidebar-left".
         large = 2 * (before[element.stop] - before[element.start]) > before[-1]
         titled = element in titles and (large or element in articles) and element.tag not in FRAME
-        return titled or element in mains or (element.tag == "form" and element in articles)
+        layout = element.tag == "form" or ("sidebar" in element.label and _is_named_as_content(element))
+        filled = (large and element in contents) or (element.tag == "form" and element in articles)
+        return titled or element in mains or (layout and filled and element.tag not in FRAME)
 
     frames = ((each.start, each.stop) for each in page.elements if each.framing and not wraps_page(each))
     read = (
         at
         for at, block in enumerate(page.blocks)
-        if not block.mostly_links or block.owner.tag == "p" or block.owner.tag in HEADINGS
+        if not block.mostly_links or at in listed or block.owner.tag == "p" or block.owner.tag in HEADINGS
     )
     return _outside(page, read, frames)
 
 
 def _marked_article(page: Page, blocks: list[int]) -> list[int] | None:
     """The blocks of the page's article element. None if it has none, or only teasers for other pages."""
-    before, titles = _lengths(page, blocks), _holders(page, "h1")
+    before, titles = _lengths(page, blocks), _holders(page, _is_title)
     ranked = [
         (element in titles, before[element.stop] - before[element.start], -element.start, element.stop)
         for element in page.elements
@@ -149,6 +179,16 @@ def _marked_article(page: Page, blocks: list[int]) -> list[int] | None:
     return [at for at in blocks if -negative_start <= at < stop] if titled or 3 * length >= before[-1] else None
 
 
+def _title_before(page: Page, blocks: list[int], first: int, recurring: Collection[int]) -> list[int]:
+    """The page's own title, if it stands just before an article element that starts without a heading."""
+    position = blocks.index(first)
+    if position == 0 or page.blocks[first].owner.tag in HEADINGS:
+        return []
+    block = page.blocks[blocks[position - 1]]
+    own_title = _is_title(block.owner) and not block.mostly_links and block.digest not in recurring
+    return [blocks[position - 1]] if own_title else []
+
+
 def _containers(page: Page) -> dict[Element, Element]:
     """For each element, the nearest one at or above it that holds running text without being part of it."""
     containers: dict[Element, Element] = {}
@@ -178,7 +218,7 @@ def _running_text(page: Page, blocks: list[int], recurring: Collection[int]) ->
 
     The main container is the first after the title with much text of the page's own, or else that with the most.
     """
-    mains = [(each.start, each.stop) for each in page.elements if each.tag == "main"]
+    mains = [(each.start, each.stop) for each in page.elements if each.main]
     blocks = sorted(set(blocks).difference(_outside(page, blocks, mains))) or blocks
     own = _without_subtrees(page, blocks, recurring)
     if not own:
@@ -188,14 +228,20 @@ def _running_text(page: Page, blocks: list[int], recurring: Collection[int]) ->
         weights[containers[block.owner]] += 0 if block.owner.tag in HEADINGS else len(block.text)
 
     main = max(weights, key=weights.get)
-    title = max((at for at in own if at < main.stop and page.blocks[at].owner.tag == "h1"), default=None)
+    titles = (at for at in own if at < main.stop and _is_title(page.blocks[at].owner))
+    if page.blocks[main.start].owner.tag in HEADINGS:
+        # Above a text with a heading of its own, a linked title is the name of the site.
+        titles = (at for at in titles if at >= main.start or not page.blocks[at].mostly_links)
+    title = max(titles, default=None)
     if title is not None:
         main = next(each for each, weight in weights.items() if each.stop > title and 3 * weight >= weights[main])
     body = {each for each in weights if (each.path, each.label) == (main.path, main.label)}
     start, stop = min(each.start for each in body), max(each.stop for each in body)
     before = max((at for at in own if at < start), default=None)
     if title is not None:
-        start = min(start, title)
+        start, around = min(start, title), containers[page.blocks[title].owner]
+        while around.tag not in ("", "body") and stop < around.stop and containers[page.blocks[stop].owner] is around:
+            stop += 1
     elif before is not None and page.blocks[before].owner.tag in HEADINGS:
         start = before
     unique = set(own)

@@ -15,6 +15,7 @@ from tests.llm.corpus import NO_BROADCASTS, in_order, prose, sample_rows, table,
 
 BODY = "The first paragraph is long enough to be the article."
 SOUP = '<p> </p> <div> </div> <li> <td> <tr> <a> </a> <article> </body> <h1> <main> < > " x'.split()
+SOUP += ["<a href=x>", "<ul>", "<form>", "<div class=content>", "<header>"]
 PAGES = {
     None: "",
     "": "",
@@ -32,6 +33,25 @@ PAGES = {
     f"<div class=with-sidebar><div class=a><h1>T</h1><p>{BODY}</div><div class=b><p>{BODY * 2}": f"T\n{BODY}",
     "<article><p>kept<div class=adslot>Buy</div><ol class=commentlist><li>Nice!</ol></article>": "kept",
     "<p>cut off<script>never closed": "cut off",
+    "<article><h2 id=social-history>Social history</h2><p>a<h3 id=comments>2 comments</h3>": "Social history\na",
+    "<article><pre><code>x = 1 <span class=hl-comment># one</span></code></pre>": "x = 1 # one",
+    "<article><ul><li>Flour, sifted<li><a href=s>Salt</a></ul><ul><li><a href=n>Next</a></ul>": "Flour, sifted\nSalt",
+    "<article><table><tr><td><a href=p>Paris</a><td>two million</table>": "Paris\ntwo million",
+    f"<table><tr><td><a href=/>Home</a><td><h2>T</h2>{BODY}</table>": f"T\n{BODY}",
+    f'<article><h1>T</h1><a name="top"/><div><svg/>{BODY}</div></article>': f"T\n{BODY}",
+    f"<main><h1>T</h1><article><p>{BODY}</article></main>": f"T\n{BODY}",
+    f"<h1>Site</h1><article><h2>T</h2><p>{BODY}</article>": f"T\n{BODY}",
+    f"<body class=post><header>Site</header><div class=post><header><h1>T</h1></header><p>{BODY}": f"T\n{BODY}",
+    f"<article class='post comments-open'><h2>T</h2><p>{BODY}</article>": f"T\n{BODY}",
+    f"<div class=content-sidebar-wrap><div class=content><p>{BODY}</div><div class=sidebar>side</div></div>": BODY,
+    f"<form><div class=content><h2>T</h2><p>{BODY}</div></form>": f"T\n{BODY}",
+    f"<form><h2>Sign in</h2><p>{BODY}</form><div class=comments><div class=content>{BODY * 2}</div></div>": "",
+    f"<div><h1>T</h1><div>{BODY}</div><ul><li>last</ul></div><p>(c)": f"T\n{BODY}\nlast",
+    "<article><p>a</p><div aria-label=Advertisement>Buy</div><p style='visibility: hidden'>b</article>": "a",
+    f"<div><p>{BODY * 4}</div><div role=main><h2>T</h2><p>{BODY}</div>": f"T\n{BODY}",
+    f"<body style=display:none><p>{BODY}": BODY,
+    f"<div><h1>T</h1><p>{BODY}</div><div id=disqus_thread><p>{BODY * 9}</div>": f"T\n{BODY}",
+    f"<div id=top><h1><a href=/>Site</a></h1><p>Slogan</div><div class=x><h2>T</h2><p>{BODY}</div>": f"T\n{BODY}",
 }
 
 
@@ -46,6 +66,7 @@ def test_single_pages(html, expected):
 
 def test_deep_and_long_pages():
     assert main_text(f"<form><article>&#{'9' * 5000};") == "\ufffd"
+    assert main_text("<article>" + "<ul><li>x" * 20_000) == "\n".join("x" * 20_000)
     assert main_text("<div>" * 20_000 + "<p>x" * 20_000) == "\n".join("x" * 20_000)
 
 
