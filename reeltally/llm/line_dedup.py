@@ -5,13 +5,16 @@ link if their fingerprints differ in a few bits and the edit similarity of the n
 connected group, only the first occurrence stays. Everything runs in the JVM.
 
 Equal lines collapse into one before any join, and so do equal fingerprints, whose close pairs a join on pigeonhole
-blocks then finds. Each line is first verified against one likely partner. Only candidates that are still in different
-groups after that are verified too, so a large group never yields its pairs.
+blocks then finds. While candidates are many, each line is verified against just one likely partner at a time. Only
+candidates that are still in different groups after that are all verified, so a large group never yields its pairs.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.components import merge_linked
 from reeltally.llm.expressions import indexes, let, matches
 from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, lookup_table, named
-from reeltally.llm.simhash import close_fingerprints, with_simhash
+from reeltally.llm.simhash import CHUNK_SIZE, BlockIndex, with_simhash
 from reeltally.operators.reshape import with_costly_columns
 from reeltally.sources.scratch import distill, materialize
 
@@ -27,27 +30,33 @@ MAX_DIFFERING_BITS = 3
 MIN_SIMILARITY_PERCENT = 80
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# Up to so many candidates for each line, verifying them all is cheaper than thinning them out first.
+_FEW_CANDIDATES = 4
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_bits: int = MAX_DIFFERING_BITS, min_percent: int = MIN_SIMILARITY_PERCENT
+    docs: DataFrame,
+    max_bits: int = MAX_DIFFERING_BITS,
+    min_percent: int = MIN_SIMILARITY_PERCENT,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Every row of `docs` with the repeats cut out of `text`, and their numbers from 0 as `removed_lines`.
 
     Lines end at line feeds. Edit similarity is one minus the Levenshtein distance over the longer length, and a pair
     exactly at `min_percent` links. Normalised lines count as equal by a 64-bit hash. The first occurrence is that
-    with the smallest `doc_id`, null first, and then the earliest line.
+    with the smallest `doc_id`, null first, and then the earliest line. Buckets of more than about `chunk_size`
+    fingerprints are split; this has no effect on the result.
 
     Lines without a letter or digit always stay. A null text stays null, and a document that loses every line stays
     with an empty text. Repeated rows are one document and get the same result. No rows give no rows.
     """
-    if not 0 <= max_bits <= 6 or not 0 <= min_percent <= 100:
-        raise ValueError("max_bits must be from 0 to 6, and min_percent from 0 to 100")
-    removals = distill(docs.sparkSession, lambda: _removals(docs, max_bits, min_percent))
+    if not 0 <= max_bits <= 6 or not 0 <= min_percent <= 100 or chunk_size < 1:
+        raise ValueError("max_bits must be from 0 to 6, min_percent from 0 to 100, and chunk_size positive")
+    removals = distill(docs.sparkSession, lambda: _removals(docs, max_bits, min_percent, chunk_size))
     return _cut_lines(docs, broadcast_if_small(removals, 4 * F.size("removed")))
 
 
-def _removals(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
+def _removals(docs: DataFrame, max_bits: int, min_percent: int, chunk_size: int) -> DataFrame:
     """The key of each document that loses lines, with their numbers as `removed`."""
     key = document_key()
     keyed = docs.select(*named(key), "text")
@@ -57,7 +66,7 @@ def _removals(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
     lines = materialize(
         occurrences.groupBy("line", "simhash").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     )
-    labels = _label_similar(keyed, lines, max_bits, min_percent)
+    labels = _label_similar(keyed, lines, max_bits, min_percent, chunk_size)
 
     labelled = attach(lines, labels, by("line")).where("occurrences > 1 OR label IS NOT NULL")
     labelled = labelled.select("line", "first", F.coalesce("label", "line").alias("label"))
@@ -79,28 +88,62 @@ def _fingerprinted(keyed: DataFrame) -> DataFrame:
     return with_simhash(with_costly_columns(worded, line=F.xxhash64(words), words=F.array_distinct(words)), "words")
 
 
-def _label_similar(keyed: DataFrame, lines: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
+def _label_similar(keyed: DataFrame, lines: DataFrame, max_bits: int, min_percent: int, chunk_size: int) -> DataFrame:
     """A `label` for each `line` that has candidates, equal where links connect them."""
-    prints = materialize(lines.groupBy("simhash").agg(F.min("line").alias("leader"), F.count("*").alias("lines")))
-    close = materialize(close_fingerprints(prints, max_bits))
-    close = close.union(prints.where(F.col("lines") > 1).select("simhash", "simhash"))
-    neighbours = close.toDF("simhash", "other").union(close.select("high", "low"))
-    offers = attach(neighbours, prints, {"simhash": F.col("other")})
-    # The most popular fingerprint nearby tends to be that of the line which the others vary.
-    partner = F.max(F.struct("lines", "leader"))["leader"].alias("partner")
-    involved = materialize(attach(lines, lookup_table(offers.groupBy("simhash").agg(partner)), by("simhash"), "inner"))
-    texts = materialize(_normalised_texts(keyed, involved))
-
-    likely = involved.select(F.least("line", "partner").alias("a"), F.greatest("line", "partner").alias("b"))
-    likely = likely.where("a != b").distinct()
-    labels = involved.select("line", "simhash", F.col("line").alias("label"))
-    labels = materialize(merge_linked(labels, "label", _similar(likely, texts, min_percent)))
-
-    rest = _unsettled(close, labels).join(likely, ["a", "b"], "left_anti")
-    bridges = _similar(rest, texts, min_percent).select(F.col("low_label").alias("a"), F.col("high_label").alias("b"))
+    prints = materialize(lines.groupBy("simhash").count())
+    index = BlockIndex(prints, max_bits, chunk_size)
+    close = materialize(index.first_pairs().union(prints.where("count > 1").select("simhash", "simhash")))
+    ends = close.select(F.explode(F.array("low", "high")).alias("simhash"))
+    ends = ends.union(index.crowd_members()) if index.has_crowds else ends
+    involved = materialize(attach(lines, lookup_table(ends.distinct()), by("simhash"), "left_semi"))
+    similar = partial(_similar, texts=materialize(_normalised_texts(keyed, involved)), min_percent=min_percent)
+
+    labels, close = _merge_likely(involved.select("line", "simhash", F.col("line").alias("label")), close, similar)
+    if index.has_crowds:
+        labels, close = _merge_likely(labels, close.union(index.remaining_pairs(labels)).distinct(), similar)
+    bridges = similar(_unsettled(close, labels)).select(F.col("low_label").alias("a"), F.col("high_label").alias("b"))
     return lookup_table(merge_linked(labels.select("line", "label"), "label", bridges))
 
 
+def _merge_likely(
+    labels: DataFrame, close: DataFrame, similar: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Verify one partner per line and pass, until the candidates are few or neither they nor their groups shrink.
+
+    Returns the merged `labels`, and the `close` fingerprints whose lines are not yet all in one group.
+    """
+    few, before = _FEW_CANDIDATES * labels.count(), inf
+    for pass_nr in count():
+        pairs = materialize(_open_pairs(close, labels, pass_nr))
+        close = pairs.select("low", "high")
+        candidates, groups = pairs.agg(F.zeroifnull(F.sum("candidates")), F.count_distinct("low_main.label")).first()
+        if candidates <= few or 2 * candidates * groups > before:
+            return labels, close
+        offers = pairs.select("low", "low_main", "high_main").union(pairs.select("high", "high_main", "low_main"))
+        # The largest other group nearby tends to hold the line that the others vary.
+        best = F.max(F.struct(F.col("own.label") != F.col("other.label"), "other"))["other"].alias("partner")
+        partners = lookup_table(offers.toDF("simhash", "own", "other").groupBy("simhash").agg(best))
+        likely = attach(labels, partners, by("simhash"), "inner").where("label != partner.label")
+        links = similar(likely.selectExpr("line AS a", "partner.line AS b", "label", "partner.label AS partner_label"))
+        labels = materialize(merge_linked(labels, "label", links.select("label", "partner_label").toDF("a", "b")))
+        before = candidates * groups
+
+
+def _open_pairs(close: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """The `close` fingerprints with lines in different groups, and at most how many `candidates` those lines make.
+
+    For either end, `low_main` or `high_main` has the `size` and `label` of its largest group, and a `line` of it.
+    """
+    drawn = F.min(F.struct(F.xxhash64("line", F.lit(seed)).alias("draw"), "line")).alias("drawn")
+    groups = labels.groupBy("simhash", "label").agg(F.count("*").cast("double").alias("size"), drawn)
+    main = F.max(F.struct("size", "drawn.draw", "drawn.line", "label"))
+    prints = lookup_table(groups.groupBy("simhash").agg(F.sum("size").alias("lines"), main.alias("main")))
+    for side in ("low", "high"):
+        close = attach(close, prints.toDF("simhash", f"{side}_lines", f"{side}_main"), {"simhash": F.col(side)})
+    together = F.expr("IF(low_main.label = high_main.label, low_main.size * high_main.size, 0)")
+    return close.withColumn("candidates", F.col("low_lines") * F.col("high_lines") - together).where("candidates > 0")
+
+
 def _unsettled(close: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs of lines `a` and `b` with close fingerprints and different labels. Groups are paired before lines."""
     groups, pairs = labels.select("simhash", "label").distinct(), close

@@ -12,9 +12,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.expressions import let
-from reeltally.llm.lookups import named
+from reeltally.llm.expressions import indexes, let
+from reeltally.llm.lookups import attach, by, lookup_table, named
+from reeltally.sources.scratch import materialize
 
+CHUNK_SIZE = 64
+
+_BUCKET = ("mask", "bucket")
+# How many fingerprints of a chunk are counted to size a bucket, and how many chunks make one side of a tile.
+_COUNTED_PER_CHUNK, _CHUNKS_PER_TILE = 4, 32
 _BITS = 64
 # The bits in which the votes for one bit of a fingerprint are counted, for few features and for many.
 _NARROW, _WIDE = 8, 32
@@ -37,16 +43,74 @@ def with_simhash(rows: DataFrame, features: str) -> DataFrame:
     return counted.select(*others, F.coalesce("simhash", summed).alias("simhash"))
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """From rows of distinct `simhash`: each pair within `max_bits`, once, as `low` and `high`."""
-    masks = block_masks(max_bits, prints.count())
-    keyed = prints.select("simhash", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))).alias("mask"))
-    low, high, mask = F.col("low"), F.col("high"), F.col("mask")
-    difference = low.bitwiseXOR(high)
-    first_agreement = F.coalesce(*(F.when(difference.bitwiseAND(each) == 0, F.lit(each)) for each in masks))
-    agree = (low.bitwiseAND(mask) == high.bitwiseAND(F.col("other_mask"))) & (mask == F.col("other_mask"))
-    wanted = (low < high) & (F.bit_count(difference) <= max_bits) & (mask == first_agreement)
-    return keyed.toDF("low", "mask").join(keyed.toDF("high", "other_mask"), agree & wanted).select("low", "high")
+class BlockIndex:
+    """Rows of distinct `simhash`, filed in one bucket for each choice of blocks.
+
+    Variants of one text crowd into the same buckets. Such a bucket is first searched only within chunks of about
+    `chunk_size`, which is enough to connect most variants, and the rest of it once they are known to be connected.
+    Buckets are sized by an estimate. That decides which of the two searches finds a pair, but never loses one.
+    """
+
+    def __init__(self, prints: DataFrame, max_bits: int, chunk_size: int = CHUNK_SIZE):
+        self._prints, self._max_bits, self._chunk_size = prints.select("simhash"), max_bits, chunk_size
+        self._masks = block_masks(max_bits, prints.count())
+        stride = max(chunk_size // _COUNTED_PER_CHUNK, 1)
+        counted = self._filed(self._prints.where(F.pmod(F.xxhash64("simhash"), F.lit(stride)) == 0))
+        chunks = F.ceil(F.count("*") * stride / chunk_size).alias("chunks")
+        self._crowded = lookup_table(counted.groupBy(*_BUCKET).agg(chunks).where("chunks > 1"))
+        self.has_crowds = not self._crowded.isEmpty()
+
+    def crowd_members(self) -> DataFrame:
+        """The `simhash` of every fingerprint in a crowded bucket, once for each such bucket."""
+        return self._in_crowds(self._prints).select("simhash")
+
+    def first_pairs(self) -> DataFrame:
+        """Pairs `low` and `high` within `max_bits`, each once: all but those across chunks of a crowded bucket."""
+        filed = attach(self._filed(self._prints), self._crowded, by(*_BUCKET))
+        dealt = filed.withColumn("tile", F.zeroifnull(_deal("chunks")))
+        return self._meet(dealt, dealt).where("one < other").toDF("low", "high")
+
+    def remaining_pairs(self, labels: DataFrame) -> DataFrame:
+        """At least the pairs that `first_pairs` left out and that rows of `simhash` and `label` do not connect.
+
+        Whatever lies outside a crowded bucket's main label meets the whole bucket, in tiles of bounded size.
+        """
+        members = materialize(self._in_crowds(labels.select("simhash", "label").distinct()))
+        main, side = F.max(F.struct("count", "label")), self._chunk_size * _CHUNKS_PER_TILE
+        grids = members.groupBy(*_BUCKET, "label").count().groupBy(*_BUCKET).agg(
+            main["label"].alias("main"),
+            F.ceil((F.sum("count") - main["count"]) / side).alias("height"),
+            F.ceil(F.sum("count") / side).alias("width"),
+        )
+        placed = attach(members, lookup_table(grids.where("height > 0")), by(*_BUCKET), "inner")
+        each, width = F.col("each"), F.col("width")
+        across = placed.where("label != main").withColumn("each", F.explode(indexes(width)))
+        down = placed.withColumn("each", F.explode(indexes(F.col("height"))))
+        strays = across.withColumn("tile", _deal("height") * width + each)
+        pairs = self._meet(strays, down.withColumn("tile", each * width + _deal("width"))).where("one != other")
+        return pairs.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        masked = rows.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in self._masks))))
+        return masked.withColumn("bucket", F.col("simhash").bitwiseAND(F.col("mask")))
+
+    def _in_crowds(self, rows: DataFrame) -> DataFrame:
+        return attach(self._filed(rows), self._crowded, by(*_BUCKET), "left_semi")
+
+    def _meet(self, some: DataFrame, others: DataFrame) -> DataFrame:
+        """The close fingerprints `one` and `other` that share a tile of the first bucket they have in common."""
+        left = some.select("simhash", "mask", "tile").toDF("one", "mask", "tile")
+        right = others.select("simhash", "mask", "tile").toDF("other", "other_mask", "other_tile")
+        difference = F.col("one").bitwiseXOR(F.col("other"))
+        first_agreement = F.coalesce(*(F.when(difference.bitwiseAND(each) == 0, F.lit(each)) for each in self._masks))
+        agree = F.expr("(one & mask) = (other & other_mask) AND mask = other_mask AND tile = other_tile")
+        wanted = (F.bit_count(difference) <= self._max_bits) & (F.col("mask") == first_agreement)
+        # A broadcast would leave all tiles with the few tasks that read the other side.
+        return left.hint("merge").join(right, agree & wanted).select("one", "other")
+
+
+def _deal(count: str) -> Column:
+    return F.pmod(F.hash("simhash", "mask"), F.col(count))
 
 
 def block_masks(max_bits: int, fingerprints: int) -> list[int]:

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
-from reeltally.llm.simhash import block_masks, with_simhash
+from reeltally.llm.simhash import BlockIndex, block_masks, with_simhash
 from tests.helpers import rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, components, documents, in_order, passed_through, prose, sample_rows, table
 
@@ -84,6 +84,29 @@ def test_clouds_and_reorderings_of_lines(spark):
         assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
 
+def test_split_buckets_lose_no_pair_and_skip_those_of_their_main_group(spark):
+    pick = random.Random(2)
+    free = pick.sample(range(63), 12)
+    prints = sorted({sum(pick.getrandbits(1) << bit for bit in free) - 2**63 for _ in range(900)})
+    label = {each: each if at % 4 == 0 else 0 for at, each in enumerate(prints)}
+    close = {(low, high) for low, high in combinations(prints, 2) if (low ^ high).bit_count() <= 3}
+    labels = table(spark, "simhash bigint, label bigint", label.items())
+    index = BlockIndex(labels, max_bits=3, chunk_size=1)
+    found = set(rows_of(index.first_pairs().union(index.remaining_pairs(labels))))
+    assert {(low, high) for low, high in close if label[low] != label[high]} <= found <= close
+    assert len(found) < 0.6 * len(close)
+
+
+def test_a_template_with_varying_fields_in_split_buckets(spark):
+    pick, words = random.Random(3), " ".join(prose(7, 15))
+    lines = [f"{words} {pick.randrange(999)} {pick.randrange(999)}" for _ in range(400)]
+    rows = [(doc_id, "\n".join(lines[doc_id::50])) for doc_id in range(50)]
+    expected = list(dedup_by_hand(rows))
+    assert 100 < sum(len(removed) for _, _, removed in expected) < len(lines) - 10
+    found = drop_repeated_lines(documents(spark, rows), chunk_size=4)
+    assert rows_of(found, "doc_id", "text", "removed_lines") == expected
+
+
 def test_odd_rows(spark):
     long = prose(9, 30_000)
     cases = [
