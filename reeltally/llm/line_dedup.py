@@ -31,7 +31,7 @@ MIN_SIMILARITY_PERCENT = 80
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Up to so many candidates for each line, verifying them all is cheaper than thinning them out first.
-_FEW_CANDIDATES = 4
+_FEW_CANDIDATES = 0.1
 
 
 def drop_repeated_lines(
@@ -121,27 +121,32 @@ def _merge_likely(
             return labels, close
         offers = pairs.select("low", "low_main", "high_main").union(pairs.select("high", "high_main", "low_main"))
         # The largest other group nearby tends to hold the line that the others vary.
-        best = F.max(F.struct(F.col("own.label") != F.col("other.label"), "other"))["other"].alias("partner")
+        rank = F.struct(F.col("own.label") != F.col("other.label"), "other.size", "other.lines", "other")
+        best = F.max(rank)["other"].alias("partner")
         partners = lookup_table(offers.toDF("simhash", "own", "other").groupBy("simhash").agg(best))
         likely = attach(labels, partners, by("simhash"), "inner").where("label != partner.label")
-        links = similar(likely.selectExpr("line AS a", "partner.line AS b", "label", "partner.label AS partner_label"))
-        labels = materialize(merge_linked(labels, "label", links.select("label", "partner_label").toDF("a", "b")))
+        # One link is enough to join two groups.
+        tries = likely.groupBy(F.sort_array(F.array("label", "partner.label")).alias("ends")).agg(
+            F.min(F.struct(F.col("line").alias("a"), F.col("partner.line").alias("b"))).alias("pair")
+        )
+        links = similar(tries.select("pair.*", "ends")).selectExpr("ends[0] AS a", "ends[1] AS b")
+        labels = materialize(merge_linked(labels, "label", links))
         before = candidates * groups
 
 
 def _open_pairs(close: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     """The `close` fingerprints with lines in different groups, and at most how many `candidates` those lines make.
 
-    For either end, `low_main` or `high_main` has the `size` and `label` of its largest group, and a `line` of it.
+    `low_main` and `high_main` have an end's number of `lines`, and the `size`, `label` and a `line` of its main group.
     """
     drawn = F.min(F.struct(F.xxhash64("line", F.lit(seed)).alias("draw"), "line")).alias("drawn")
     groups = labels.groupBy("simhash", "label").agg(F.count("*").cast("double").alias("size"), drawn)
     main = F.max(F.struct("size", "drawn.draw", "drawn.line", "label"))
-    prints = lookup_table(groups.groupBy("simhash").agg(F.sum("size").alias("lines"), main.alias("main")))
+    prints = lookup_table(groups.groupBy("simhash").agg(main.withField("lines", F.sum("size")).alias("main")))
     for side in ("low", "high"):
-        close = attach(close, prints.toDF("simhash", f"{side}_lines", f"{side}_main"), {"simhash": F.col(side)})
+        close = attach(close, prints.toDF("simhash", f"{side}_main"), {"simhash": F.col(side)})
     together = F.expr("IF(low_main.label = high_main.label, low_main.size * high_main.size, 0)")
-    return close.withColumn("candidates", F.col("low_lines") * F.col("high_lines") - together).where("candidates > 0")
+    return close.withColumn("candidates", F.expr("low_main.lines * high_main.lines") - together).where("candidates > 0")
 
 
 def _unsettled(close: DataFrame, labels: DataFrame) -> DataFrame:
