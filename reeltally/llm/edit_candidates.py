@@ -1,0 +1,131 @@
+"""Every pair of lines that may reach an edit similarity, with DataFrame operations only.
+
+The longer line of a pair is cut into pieces that do not overlap. An edit spoils one piece at most, so all pieces but
+as many as there are edits stand unchanged in the shorter line, and near their old place. Pairs that share fewer are
+ruled out, and no similar pair is. Lines of like length share some pieces by chance, so the time grows with the square
+of their number. They are searched in batches, whose matches are counted in the task that finds them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reeltally.llm.lookups import attach, broadcast_if_small, by, lookup_table
+from reeltally.sources.scratch import materialize
+
+_PIECES_PER_BATCH = 300_000
+_PAIRS_PER_TASK = 1_000_000
+_PIECE_WIDTH = 4
+# Short lines get narrower pieces, so that about this many have to match.
+_MATCHES = 4
+# The lengths in a band differ by this factor at most.
+_BAND_RATIO = 1.1
+# With more matches than this, verifying a pair is cheaper than chaining them first.
+_CHAINED_MATCHES = 256
+
+
+def allowed_edits(longer: Column, min_percent: int) -> Column:
+    """The largest edit distance at which two texts are similar, given the length of the longer."""
+    return F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
+
+
+def candidate_batches(lines: DataFrame, min_percent: int) -> Iterator[DataFrame]:
+    """From rows of `line`, `label` and `text`: pairs of lines `a` and `b`, with their `label_a` and `label_b`.
+
+    Together, the batches hold every pair with different labels that reaches `min_percent`, which must be positive.
+    """
+    length, edits = F.col("length"), F.col("edits")
+    width = F.greatest(F.lit(1), F.least(F.lit(_PIECE_WIDTH), F.floor(length / (edits + _MATCHES)))).cast("int")
+    measured = lines.withColumn("length", F.length("text")).withColumn("edits", allowed_edits(length, min_percent))
+    measured = materialize(measured.withColumns({"width": width, "band": F.floor(F.log(_BAND_RATIO, length))}))
+    longer = materialize(_batched(measured.where(edits > 0).withColumn("pieces", F.floor(length / F.col("width")))))
+    pieces = materialize(_telling_pieces(longer).repartition("batch").sortWithinPartitions("batch", "piece"))
+    for batch, count in sorted(longer.groupBy("batch").count().collect()):
+        own = F.col("batch") == batch
+        yield materialize(_sharing_pieces(measured, longer.where(own), count, broadcast_if_small(pieces.where(own))))
+
+
+def _batched(lines: DataFrame) -> DataFrame:
+    """Deal lines out to a `batch` of like lengths. A crowded band is spread over several."""
+    bands = lines.groupBy("band").agg(F.sum("pieces").alias("in_band"))
+    earlier = bands.toDF("earlier", "pieces")
+    bands = bands.join(F.broadcast(earlier), F.col("earlier") < F.col("band"), "left")
+    bands = bands.groupBy("band", "in_band").agg(F.zeroifnull(F.sum("pieces")).alias("before"))
+    batch = F.floor((F.col("before") + F.pmod("line", "in_band")) / _PIECES_PER_BATCH)
+    return lines.join(F.broadcast(bands), "band").withColumn("batch", batch).drop("before", "in_band")
+
+
+def _cut(lines: DataFrame, pattern: str) -> DataFrame:
+    """In place of `text`, a row for each capture of `pattern`, with its `nr` and its hash as `piece`."""
+    captures = F.regexp_extract_all("text", F.format_string(pattern, "width"), 1)
+    cut = lines.select("*", F.posexplode(captures).alias("nr", "piece")).drop("text")
+    return cut.withColumn("piece", F.xxhash64("band", "piece"))
+
+
+def _telling_pieces(lines: DataFrame) -> DataFrame:
+    """The rarer pieces of each line `a`, and how many of them are `needed` in a similar line.
+
+    Each piece that is left out lowers that number by one, as if it matched everywhere.
+    """
+    pieces = _cut(lines.repartition(lines.sparkSession.sparkContext.defaultParallelism), "(?s)(.{%d})")
+    counted = attach(pieces, lookup_table(pieces.groupBy("piece").count()), by("piece"))
+    unspoilt = F.col("pieces") - F.col("edits")
+    needed = F.greatest(F.least(unspoilt, F.lit(_MATCHES)), F.ceil(unspoilt / 2))
+    rarity = F.row_number().over(Window.partitionBy("line").orderBy("count", "nr"))
+    rare = counted.withColumns({"needed": needed, "rarity": rarity}).where("rarity <= edits + needed")
+    return rare.withColumn("rank", F.row_number().over(Window.partitionBy("line").orderBy("nr"))).selectExpr(
+        "batch", "piece", "line AS a", "label AS label_a", "length", "edits", "needed", "rank", "nr * width AS place"
+    )
+
+
+def _sharing_pieces(lines: DataFrame, batch: DataFrame, batch_lines: int, pieces: DataFrame) -> DataFrame:
+    """Each line `a` of a batch with the lines `b`, no longer than it, that hold enough of its `pieces`."""
+    shortest = F.min(F.col("length") - F.col("edits")).alias("shortest")
+    bands = F.broadcast(batch.groupBy("band", "width").agg(shortest, F.max("length").alias("longest")))
+    fits = F.col("length_b").between(F.col("shortest"), F.col("longest"))
+    others = lines.selectExpr("line AS b", "label AS label_b", "length AS length_b", "text").join(bands, fits)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, _tasks(others, batch_lines))
+
+    gap, shift = F.col("length") - F.col("length_b"), F.col("place") - F.col("nr")
+    # It takes edits before a piece to shift it, and edits after it to make up the rest of the gap in length.
+    reachable = F.abs(shift) + F.abs(gap - shift) <= F.col("edits")
+    ordered = (gap > 0) | ((gap == 0) & (F.col("a") < F.col("b")))
+
+    def search(among: DataFrame) -> DataFrame:
+        found = _cut(among.repartition(tasks, "b"), "(?s)(?=(.{%d})).").join(pieces, "piece")
+        return found.where(reachable & ordered & (F.col("label_a") != F.col("label_b")))
+
+    pair = ("a", "b", "label_a", "label_b")
+    enough = materialize(search(others).groupBy(*pair, "needed").count().where("count >= needed"))
+
+    few = F.col("count") <= _CHAINED_MATCHES
+    wanted = enough.where(few).groupBy("b").agg(F.collect_list("a").alias("wanted"))
+    again = search(others.join(wanted, "b")).where(F.array_contains("wanted", F.col("a")))
+    in_order = F.sort_array(F.collect_list(_match(F.col("rank"), shift))).alias("matches")
+    listed = again.groupBy(*pair, "edits", "needed", gap.alias("gap")).agg(in_order)
+    ended = F.array_append("matches", _match(F.col("edits") + F.col("needed") + 1, F.col("gap")))
+    return listed.where(_least_edits(ended) <= F.col("edits")).select(*pair).union(enough.where(~few).select(*pair))
+
+
+def _match(rank: Column, shift: Column) -> Column:
+    return F.struct(rank.cast("int").alias("rank"), shift.alias("shift"), F.lit(0).alias("cost"))
+
+
+def _least_edits(matches: Column) -> Column:
+    """A lower bound on the edits up to the last match: between two, one per piece skipped or per place shifted."""
+
+    def extend(chains: Column, match: Column) -> Column:
+        def after(last: Column) -> Column:
+            step = F.greatest(match["rank"] - last["rank"] - 1, F.abs(match["shift"] - last["shift"]))
+            return F.when(last["rank"] < match["rank"], last["cost"] + step)
+
+        return F.array_append(chains, match.withField("cost", F.array_min(F.transform(chains, after))))
+
+    return F.element_at(F.aggregate(matches, F.array(_match(F.lit(0), F.lit(0))), extend), -1)["cost"]
+
+
+def _tasks(others: DataFrame, batch_lines: int) -> int:
+    return others.agg(F.approx_count_distinct("b")).first()[0] * batch_lines // _PAIRS_PER_TASK

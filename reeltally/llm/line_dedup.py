@@ -1,12 +1,14 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-A line is normalised to its lower-case words, and fingerprinted by the 64-bit SimHash of the distinct ones. Two lines
-link if their fingerprints differ in a few bits and the edit similarity of the normalised lines confirms it. Of each
+A line is normalised to its lower-case words. Two lines link if the normalised lines reach an edit similarity. Of each
 connected group, only the first occurrence stays. Everything runs in the JVM.
 
-Equal lines collapse into one before any join, and so do equal fingerprints, whose close pairs a join on pigeonhole
-blocks then finds. Each line is first verified against one likely partner. Only candidates that are still in different
-groups after that are verified too, so a large group never yields its pairs.
+The closest copies are connected first, by the 64-bit SimHash of their distinct words. Equal lines collapse into one
+before any join, and so do equal fingerprints, whose close pairs a join on pigeonhole blocks then finds. Each line is
+verified against one likely partner, and then against the candidates that are still in other groups.
+
+Similar lines can have fingerprints any distance apart, so an exact search then finds the links between those groups.
+Its time grows with the square of the number of distinct lines.
 """
 
 from __future__ import annotations
@@ -17,20 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import merge_linked
+from reeltally.llm.edit_candidates import allowed_edits, candidate_batches
 from reeltally.llm.expressions import indexes, let, matches
 from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, lookup_table, named
 from reeltally.llm.simhash import close_fingerprints, with_simhash
 from reeltally.operators.reshape import with_costly_columns
 from reeltally.sources.scratch import distill, materialize
 
-MAX_DIFFERING_BITS = 3
 MIN_SIMILARITY_PERCENT = 80
 
+# How close the fingerprints are that go ahead of the exact search. This changes the work, not the result.
+_FIRST_PASS_BITS = 3
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_bits: int = MAX_DIFFERING_BITS, min_percent: int = MIN_SIMILARITY_PERCENT
+    docs: DataFrame, max_bits: int | None = None, min_percent: int = MIN_SIMILARITY_PERCENT
 ) -> DataFrame:
     """Every row of `docs` with the repeats cut out of `text`, and their numbers from 0 as `removed_lines`.
 
@@ -38,16 +42,19 @@ def drop_repeated_lines(
     exactly at `min_percent` links. Normalised lines count as equal by a 64-bit hash. The first occurrence is that
     with the smallest `doc_id`, null first, and then the earliest line.
 
+    Every similar pair links, unless `max_bits` is given: then only lines whose fingerprints differ in at most so many
+    bits are compared. That is far faster on a large corpus, but misses most near copies.
+
     Lines without a letter or digit always stay. A null text stays null, and a document that loses every line stays
     with an empty text. Repeated rows are one document and get the same result. No rows give no rows.
     """
-    if not 0 <= max_bits <= 6 or not 0 <= min_percent <= 100:
+    if not 0 <= (max_bits or 0) <= 6 or not 0 <= min_percent <= 100:
         raise ValueError("max_bits must be from 0 to 6, and min_percent from 0 to 100")
     removals = distill(docs.sparkSession, lambda: _removals(docs, max_bits, min_percent))
     return _cut_lines(docs, broadcast_if_small(removals, 4 * F.size("removed")))
 
 
-def _removals(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
+def _removals(docs: DataFrame, max_bits: int | None, min_percent: int) -> DataFrame:
     """The key of each document that loses lines, with their numbers as `removed`."""
     key = document_key()
     keyed = docs.select(*named(key), "text")
@@ -57,7 +64,9 @@ def _removals(docs: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
     lines = materialize(
         occurrences.groupBy("line", "simhash").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     )
-    labels = _label_similar(keyed, lines, max_bits, min_percent)
+    labels = _label_similar(keyed, lines, _FIRST_PASS_BITS if max_bits is None else max_bits, min_percent)
+    if max_bits is None:
+        labels = _label_all(keyed, lines, labels, min_percent)
 
     labelled = attach(lines, labels, by("line")).where("occurrences > 1 OR label IS NOT NULL")
     labelled = labelled.select("line", "first", F.coalesce("label", "line").alias("label"))
@@ -101,6 +110,21 @@ def _label_similar(keyed: DataFrame, lines: DataFrame, max_bits: int, min_percen
     return lookup_table(merge_linked(labels.select("line", "label"), "label", bridges))
 
 
+def _label_all(keyed: DataFrame, lines: DataFrame, known: DataFrame, min_percent: int) -> DataFrame:
+    """A `label` for each `line`, equal where links connect them. Lines of one `known` label are not compared."""
+    if min_percent == 0:
+        return lines.select("line", F.lit(0).cast("bigint").alias("label"))
+    labelled = attach(_normalised_texts(keyed, lines), known, by("line"))
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "line")))
+    spelled = labelled.select("line", "label", F.array_join("words", " ").alias("text"))
+    texts, labels = labelled.select("line", "words"), labelled.select("line", "label")
+    links = [
+        materialize(_similar(pairs, texts, min_percent).selectExpr("label_a AS a", "label_b AS b"))
+        for pairs in candidate_batches(spelled, min_percent)
+    ]
+    return lookup_table(merge_linked(labels, "label", reduce(DataFrame.union, links)) if links else labels)
+
+
 def _unsettled(close: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs of lines `a` and `b` with close fingerprints and different labels. Groups are paired before lines."""
     groups, pairs = labels.select("simhash", "label").distinct(), close
@@ -131,7 +155,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     for end in ("a", "b"):
         pairs = attach(pairs, texts.withColumnRenamed("words", f"words_{end}"), {"line": F.col(end)}, "inner")
     longer = F.greatest(*(F.length(F.array_join(f"words_{end}", " ")) for end in ("a", "b")))
-    allowed = F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
+    allowed = allowed_edits(longer, min_percent)
 
     def within(middles: Column) -> Column:
         # Editing word by word is one way to edit, so it bounds the distance in linear time.

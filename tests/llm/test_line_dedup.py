@@ -1,6 +1,7 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
+from reeltally.llm import edit_candidates
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
 from reeltally.llm.simhash import block_masks, with_simhash
@@ -34,12 +36,44 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def dedup_by_hand(rows, max_bits=3):
-    lines = sorted({normalised(line) for _, text in rows for line in text.split("\n")} - {""})
+def close_pairs(lines, max_bits):
     prints = np.array(list(map(simhash, lines)))
     distances = (np.bitwise_count(prints[:j] ^ prints[j]) for j in range(len(lines)))
-    close = ((i, j) for j, row in enumerate(distances) for i in np.flatnonzero(row <= max_bits))
-    links = [(i, j) for i, j in close if 5 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))]
+    return ((i, j) for j, row in enumerate(distances) for i in np.flatnonzero(row <= max_bits))
+
+
+def possible_pairs(lines, min_percent):
+    """All pairs of lines, which come in order of length, but those that a lower bound on the distance rules out.
+
+    An edit spoils at most four runs of four letters, and one letter of the longest common subsequence.
+    """
+    ids, runs = {}, []
+    for line in lines:
+        counts = Counter(line[at : at + 4] for at in range(len(line)))
+        runs.append([ids.setdefault((run, n), len(ids)) for run, count in counts.items() for n in range(count)])
+    lengths, flat = np.array(list(map(len, lines))), np.concatenate(runs)
+    starts = np.cumsum(lengths) - lengths
+    for j, line in enumerate(lines):
+        edits = len(line) * (100 - min_percent) // 100
+        first, own = np.searchsorted(lengths, len(line) - edits), np.zeros(len(ids), bool)
+        own[runs[j]] = True
+        shared = np.add.reduceat(own[flat[starts[first] : starts[j]]], starts[first:j] - starts[first])
+        places, everywhere = Counter(), (1 << len(line)) - 1
+        for at, letter in enumerate(line):
+            places[letter] |= 1 << at
+        for i in first + np.flatnonzero(shared >= len(line) - 4 * edits):
+            unmatched = everywhere
+            for letter in lines[i]:
+                hits = unmatched & places[letter]
+                unmatched = (unmatched + hits) | (unmatched - hits)
+            if (unmatched & everywhere).bit_count() <= edits:
+                yield i, j
+
+
+def dedup_by_hand(rows, max_bits=None, min_percent=80):
+    lines = sorted({normalised(line) for _, text in rows for line in text.split("\n")} - {""}, key=len)
+    pairs = possible_pairs(lines, min_percent) if max_bits is None else close_pairs(lines, max_bits)
+    links = [(i, j) for i, j in pairs if 100 * edit_distance(lines[i], lines[j]) <= (100 - min_percent) * len(lines[j])]
     group, seen = dict(zip(lines, components(len(lines), links))), set()
     for doc_id, text in sorted(rows):
         kept, removed = [], []
@@ -84,6 +118,26 @@ def test_clouds_and_reorderings_of_lines(spark):
         assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
 
+@pytest.mark.parametrize("min_percent, session", [(80, {}), (60, NO_BROADCASTS)])
+def test_similar_lines_link_whatever_their_fingerprints(spark, monkeypatch, min_percent, session):
+    # The misspelt lines are made up for the test: edits spread evenly or at one end, at the limit and one beyond.
+    lines = []
+    for length in (4, 5, 7, 10, 11, 15, 24, 40, 79, 80, 150, 400):
+        for kind in range(8):
+            line = "é𐐨".join(prose(f"{length} {kind}", length))[:length]
+            edits, letters = length * (100 - min_percent) // 100 + kind % 2, list(line)
+            for n in range(edits):
+                letters[n * length // edits if kind < 4 else n] = "7" if kind % 4 < 2 else ""
+            lines += [line, "".join(letters)]
+    rows = list(enumerate(lines))
+    expected = list(dedup_by_hand(rows, min_percent=min_percent))
+    assert all(removed for _, _, removed in expected[1::4])
+    monkeypatch.setattr(edit_candidates, "_PIECES_PER_BATCH", 2500)
+    with settings(spark, session):
+        found = drop_repeated_lines(documents(spark, rows), min_percent=min_percent)
+        assert rows_of(found, "doc_id", "text", "removed_lines") == expected
+
+
 def test_odd_rows(spark):
     long = prose(9, 30_000)
     cases = [
