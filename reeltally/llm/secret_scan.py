@@ -37,12 +37,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of `characters` are secrets if some `window` of them has at least `min_bits` of entropy per character."""
+    """Runs of `characters` are secrets if some `window` of them has at least `min_bits` of entropy per character.
+
+    A `fallback` class leaves alone what lies inside a run that an earlier class has reported or allowed.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    fallback: bool = False
 
 
 SHAPES = (
@@ -56,10 +60,15 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{32,}"),
 )
 
-# A random window has about 3.5 bits per character in hexadecimal and 4.25 in base 64.
+# A random window of 24 has about 3.5 bits per character in hexadecimal and 4.25 in base 64. Shorter windows and
+# smaller alphabets reach less, so each has a bar of its own.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=24, min_bits=3.0),
     CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", window=24, min_bits=4.0),
+    CharacterClass("entropy_base64", r"A-Za-z0-9+/_\-", window=20, min_bits=3.7, fallback=True),
+    CharacterClass("entropy_base32", "A-Z2-7", window=20, min_bits=3.25, fallback=True),
+    CharacterClass("entropy_base36", "a-z0-9", window=20, min_bits=3.3, fallback=True),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_bits=2.8, fallback=True),
 )
 
 # Strings that look random and are harmless: UUIDs, placeholders, alphabets, and names or paths made of words.
@@ -100,11 +109,16 @@ class SecretRules:
                     yield shape.kind, *match.span()
 
     def _random(self, text: str) -> Iterator[Span]:
+        judged = bytearray(len(text))
         for alphabet in self.classes:
             for run in re.finditer(f"[{alphabet.characters}]{{{alphabet.window},}}", text):
-                random = any(bits >= alphabet.min_bits for bits in window_entropies(run[0], alphabet.window))
-                if random and not self._allowed(run[0], text[max(run.start() - _CONTEXT, 0) : run.start()]):
-                    yield alphabet.kind, *run.span()
+                start, end = run.span()
+                if alphabet.fallback and all(judged[start:end]):
+                    continue
+                if any(bits >= alphabet.min_bits for bits in window_entropies(run[0], alphabet.window)):
+                    judged[start:end] = b"\1" * (end - start)
+                    if not self._allowed(run[0], text[max(start - _CONTEXT, 0) : start]):
+                        yield alphabet.kind, start, end
 
     def _allowed(self, value: str, before: str) -> bool:
         return any(re.search(pattern, value) for pattern in self.allowed_values) or any(

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 from math import log2
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from hypothesis import given
@@ -45,6 +45,8 @@ def test_incremental_entropy_equals_a_fresh_count(run, window):
         ("a-" * 200 + RANDOM + "-b" * 200, ["entropy_base64"]),
         (f"commit {HEX.upper()} data:image/png;base64,{RANDOM} {RANDOM}example", []),
         (f"commit {HEX}", ["hex"]),
+        (f"{RANDOM}/{RANDOM.lower()}", ["entropy_base64"]),
+        (f"data:image/png;base64,{RANDOM}/{RANDOM.lower()} INTERNATIONALIZATION uncharacteristically", []),
         ("TheQuickBrownFoxJumpsOverTheLazyDog 7f3e9a41-52c8-4d06-b1ea-90c57d2f86b3", []),
     ],
 )
@@ -57,6 +59,16 @@ def test_nearly_all_random_keys_are_found():
     assert sum(bool(kinds("".join(pick.choices(ascii_letters + digits, k=40)))) for _ in range(1000)) >= 990
 
 
+@pytest.mark.parametrize("length", [20, 23, 24, 32])
+@pytest.mark.parametrize(
+    "alphabet", [digits + "ABCDEF", ascii_uppercase + "234567", ascii_lowercase + digits, ascii_letters + digits + "+/"]
+)
+def test_random_keys_are_found_whole_in_each_alphabet_and_length(alphabet, length):
+    pick = random.Random(0)
+    keys = ["".join(pick.choices(alphabet, k=length)) for _ in range(2000)]
+    assert sum(any(span[1:] == (0, length) for span in SecretRules().spans(key)) for key in keys) >= 1920
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long, assigned = "😀 " * 300_000, f"x token={HEX} y"
     docs = documents(spark, [(None, RANDOM), (0, None), (1, ""), (2, long + RANDOM), (3, assigned), (3, assigned)])
