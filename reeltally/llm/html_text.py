@@ -3,7 +3,8 @@
 The first pass hashes every element subtree of every page, and Spark counts the hashes per host. The second deletes
 the subtrees that many pages of the host repeat. What changes from page to page, such as adverts and reader comments,
 and the template of a host with too few pages, is recognised by its markup and its place instead. Only hashes are
-shuffled to learn a template. Its size does not grow with the host, since each subtree in it needs a share of the pages.
+shuffled to learn a template. The subtrees on a share of a host's pages are few, and travel as one row per host. Those
+of its sections grow in number with the host, so each page is given only the ones that it holds.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reeltally.llm.expressions import host_of
 from reeltally.llm.html_blocks import ARTICLE_WORDS, FRAME, HEADINGS, PROSE, Element, Page
-from reeltally.llm.lookups import attach, by, lookup_table
+from reeltally.llm.lookups import attach, broadcast_if_small, by, lookup_table, named
 from reeltally.llm.workers import map_rows
 from reeltally.sources.scratch import materialize
 
@@ -35,12 +36,17 @@ class Recurrence:
 # Articles quote each other, so inside the running text it takes much more to count as template.
 AROUND_TEXT = Recurrence(pages=3, share=0.1)
 INSIDE_TEXT = Recurrence(pages=5, share=0.6)
+# Around the text, this many pages make a subtree template however large their host is.
+SECTION_PAGES = 20
 
 _CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 
 
 def extract_main_text(
-    pages: DataFrame, around_text: Recurrence = AROUND_TEXT, inside_text: Recurrence = INSIDE_TEXT
+    pages: DataFrame,
+    around_text: Recurrence = AROUND_TEXT,
+    inside_text: Recurrence = INSIDE_TEXT,
+    section_pages: int = SECTION_PAGES,
 ) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the id, the URL and the article as `text`.
 
@@ -50,26 +56,39 @@ def extract_main_text(
     repeated rows get equal results. No rows give no rows.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    templates = site_templates(hosted, around_text, inside_text)
+    templates, sections = site_templates(hosted, around_text, inside_text, section_pages)
     known = lookup_table(templates, F.octet_length("host") + 8 * (F.size("recurring") + F.size("pervasive")))
-    prepared = attach(hosted, known, by("host")).drop("host")
+    sections = lookup_table(sections, F.octet_length("host") + 8 * F.size("sectional"))
+    prepared = attach(attach(hosted, sections, _page_key()), known, by("host"))
+    recurring = F.flatten(F.array_compact(F.array("recurring", "sectional")))
+    prepared = prepared.withColumn("recurring", recurring).drop("host", "sectional")
     return map_rows(prepared, lambda *page: (main_text(*page),), ["html", "recurring", "pervasive"], "text string")
 
 
-def site_templates(pages: DataFrame, around_text: Recurrence, inside_text: Recurrence) -> DataFrame:
-    """From rows of `host` and `html`: the digests of each host's `recurring` and `pervasive` subtrees."""
-    hosted = pages.where(F.col("host").isNotNull()).select("host", "html")
-    digests = map_rows(hosted, _digests, ["html"], "content bigint, subtrees array<bigint>")
+def site_templates(
+    pages: DataFrame, around_text: Recurrence, inside_text: Recurrence, section_pages: int = SECTION_PAGES
+) -> tuple[DataFrame, DataFrame]:
+    """From rows of `host` and `html`: the digests of each host's `recurring` and `pervasive` subtrees.
+
+    The second table has, for each `page` of a host, the `sectional` ones, which recur often but on too small a share.
+    """
+    hosted = pages.where(F.col("host").isNotNull()).select(*named(_page_key()), "html")
+    digests = materialize(map_rows(hosted, _digests, ["html"], "content bigint, subtrees array<bigint>"))
     distinct = materialize(digests.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
     counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    repeated = counts.where(F.col("count") >= min(around_text.pages, inside_text.pages))
-    shares = attach(repeated, distinct.groupBy("host").agg(F.count("*").alias("pages")), by("host"))
+    repeated = counts.where(F.col("count") >= min(around_text.pages, inside_text.pages, section_pages))
+    shares = materialize(attach(repeated, distinct.groupBy("host").agg(F.count("*").alias("pages")), by("host")))
     reached = {
         name: (F.col("count") >= needed.pages) & (F.col("count") / F.col("pages") >= needed.share)
         for name, needed in (("recurring", around_text), ("pervasive", inside_text))
     }
     lists = (F.collect_list(F.when(enough, F.col("subtree"))).alias(name) for name, enough in reached.items())
-    return shares.where(reached["recurring"] | reached["pervasive"]).groupBy("host").agg(*lists)
+    templates = shares.where(reached["recurring"] | reached["pervasive"]).groupBy("host").agg(*lists)
+
+    sectional = shares.where((F.col("count") >= section_pages) & ~reached["recurring"]).select("host", "subtree")
+    held = digests.select("host", "page", F.explode("subtrees").alias("subtree"))
+    held = attach(held, broadcast_if_small(sectional, F.octet_length("host")), by("host", "subtree"), "left_semi")
+    return templates, held.groupBy("host", "page").agg(F.collect_set("subtree").alias("sectional"))
 
 
 def main_text(html: str | None, recurring: Iterable[int] | None = None, pervasive: Iterable[int] | None = None) -> str:
@@ -84,6 +103,10 @@ def main_text(html: str | None, recurring: Iterable[int] | None = None, pervasiv
     return "\n".join(page.blocks[at].text for at in chosen)
 
 
+def _page_key() -> dict[str, Column]:
+    return {"host": F.col("host"), "page": F.xxhash64("html")}
+
+
 def _digests(html: str | None) -> tuple[int, list[int]]:
     page = Page(html or "")
     content = "\n".join(page.blocks[at].text for at in _unframed(page))

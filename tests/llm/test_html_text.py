@@ -114,6 +114,19 @@ def test_a_box_in_some_articles_goes_while_quotes_and_near_copies_stay(spark):
     assert found == in_order((None, url, text) for url, _, text in cases)
 
 
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_the_boxes_of_small_sections_of_a_large_host_go(spark, session):
+    def page(number, host):
+        text, box, quote = " ".join(prose(number, 30)), f"Follow section {number % 12}.", f"Saying {number % 12}."
+        html = f"<article><h1>T{number}</h1><p>{text}</p><div class=k7><p>{box}</div><p>{quote}</article>"
+        return f"http://{host}.example/{number}", html, "\n".join([f"T{number}", text, *[box] * (host == "b"), quote])
+
+    cases = [*(page(number, "a") for number in range(240)), page(0, "a"), page(0, "b")]
+    with settings(spark, session):
+        found = rows_of(extract_main_text(pages(spark, [(None, url, html) for url, html, _ in cases])))
+    assert found == in_order((None, url, text) for url, _, text in cases)
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
