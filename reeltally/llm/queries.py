@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.chat import parse_turns, text_under_mask
@@ -16,11 +19,14 @@ from reeltally.llm.mixing import Mix, cyclic_weights, plan_mix
 from reeltally.llm.quality import judge_documents
 from reeltally.llm.secret_scan import SHAPES, find_secrets
 from reeltally.llm.token_store import Encoding, TokenStore
+from reeltally.llm.workers import make_importable
 from reeltally.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+# A conversation of up to this many parts is hashed in one row.
+JOINED_PARTS = 64
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -107,10 +113,11 @@ def token_checksums(store: TokenStore) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def conversation_digests(parts: DataFrame) -> DataFrame:
+def conversation_digests(parts: DataFrame, joined_parts: int = JOINED_PARTS) -> DataFrame:
     """Parse formatted conversations back, and give digests of their turns and of the text under their loss masks.
 
-    A digest needs its whole input at once, so the few conversations of several parts are put together in one row.
+    Spark's digest needs its whole input in one row. A conversation of more than `joined_parts` parts is instead
+    streamed through an incremental digest in Python, with the same result. Without any such, no Python runs.
     """
     parsed = parts.withColumn("turns", parse_turns(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -123,11 +130,30 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
         joined = F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", piece)))["piece"], "")
         return F.when(is_whole, joined).otherwise(F.sha2(joined, 256))
 
-    digests = read.groupBy("conv_id", "n_parts").agg(
+    oversized = F.col("n_parts") > joined_parts
+    digests = read.where(~oversized).groupBy("conv_id", "n_parts").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         digest("said").alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
         digest("loss").alias("loss_sha256"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
-    return digests.drop("n_parts")
+    digests = digests.drop("n_parts")
+    if parts.where(oversized).isEmpty():
+        return digests
+
+    make_importable(parts.sparkSession)
+    sizes = F.size("turns").alias("n_turns"), F.length("text").alias("chars")
+    long = read.where(oversized).select("conv_id", "part", "said", "loss", *sizes).repartition("conv_id")
+    streamed = long.sortWithinPartitions("conv_id", F.asc_nulls_last("part")).rdd.mapPartitions(_streamed_digests)
+    return digests.union(parts.sparkSession.createDataFrame(streamed, digests.schema))
+
+
+def _streamed_digests(parts: Iterable[Row]) -> Iterator[tuple]:
+    for conv_id, own in groupby(parts, lambda part: part.conv_id):
+        said, loss, n_turns, loss_chars, chars = sha256(), sha256(), 0, 0, 0
+        for part in own:
+            said.update(part.said.encode())
+            loss.update(part.loss.encode())
+            n_turns, loss_chars, chars = n_turns + part.n_turns, loss_chars + len(part.loss), chars + part.chars
+        yield conv_id, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), chars
