@@ -6,14 +6,17 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from reeltally.llm.chat import format_conversations
+from reeltally.llm.collocations import find_collocations
 from reeltally.llm.decontamination import cut_benchmark_passages, drop_contaminated
 from reeltally.llm.html_text import extract_main_text
 from reeltally.llm.jaccard import drop_near_duplicates
 from reeltally.llm.licenses import scan_licenses
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.mixing import plan_mix
+from reeltally.llm.near_copies import drop_near_copies
 from reeltally.llm.quality import drop_low_quality
 from reeltally.llm.secret_scan import redact_secrets
+from reeltally.llm.spelling import spelling_variants
 from reeltally.llm.token_store import Encoding, TokenStore
 from reeltally.session import build_session
 
@@ -24,11 +27,14 @@ _JOBS = {
     "redact-secrets": (redact_secrets, "Mask the credentials in each document."),
     "filter-quality": (drop_low_quality, "Drop bad documents and bad sources."),
     "dedup-documents": (drop_near_duplicates, "Keep one of each group of near copies."),
+    "dedup-fingerprints": (drop_near_copies, "Keep one of each group of documents with close SimHashes."),
     "dedup-lines": (drop_repeated_lines, "Keep one of each group of similar lines."),
     "drop-contaminated": (drop_contaminated, "Drop documents that quote a benchmark.", "benchmark"),
     "cut-contaminated": (cut_benchmark_passages, "Cut a benchmark's passages out of documents.", "benchmark"),
     "mix": (lambda docs, weights: plan_mix(docs, weights).documents(), "Mix sources to their weights.", "weights"),
     "format-chats": (format_conversations, "Render conversations with loss masks."),
+    "group-spellings": (spelling_variants, "Map rare spellings to their common forms."),
+    "find-collocations": (find_collocations, "List each language's fixed phrases."),
 }
 
 

@@ -1,6 +1,7 @@
 """Column expressions that several corpus operators share."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and every other letter as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match of a pattern, in order."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -63,3 +63,15 @@ def attach(rows: DataFrame, figures: DataFrame, key: Mapping[str, Column], how:
         *(F.col(alias).alias(name) for alias, name in own.items() if name.lower() not in added),
         *(F.col(f"right_{name}").alias(name) for name in added),
     )
+
+
+def join_in_slices(lists: DataFrame, probes: DataFrame, key: str, entry: Column, slice_size: int) -> DataFrame:
+    """Join each probe to the rows of `lists` with its `key`, such that no task has to search a whole long list.
+
+    A list of more than `slice_size` rows is cut into slices by its `entry`, and its probes go to every slice.
+    """
+    sizes = lists.groupBy(key).agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+    crowded, slices = lookup_table(sizes.where("slices > 1")), F.coalesce("slices", F.lit(1))
+    sliced = attach(lists, crowded, by(key)).withColumn("slice", F.pmod(F.xxhash64(entry), slices))
+    copied = attach(probes, crowded, by(key)).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.drop("slices").hint("merge").join(copied.drop("slices"), [key, "slice"]).drop("slice")

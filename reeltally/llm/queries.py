@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.chat import parse_turns, text_under_mask
+from reeltally.llm.collocations import find_collocations
 from reeltally.llm.decontamination import contamination
 from reeltally.llm.html_text import extract_main_text
 from reeltally.llm.jaccard import Similarity, near_duplicate_groups
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.mixing import Mix, cyclic_weights, plan_mix
+from reeltally.llm.near_copies import fingerprint_groups
 from reeltally.llm.quality import judge_documents
 from reeltally.llm.secret_scan import SHAPES, find_secrets
 from reeltally.llm.token_store import Encoding, TokenStore
@@ -95,6 +97,17 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed"))
 
 
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group, where fingerprints within three bits link."""
+    groups = fingerprint_groups(corpus_table(spark, folder))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return find_collocations(corpus_table(spark, folder))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """A mix as large as the corpus, in which the sources take the standard weights in turn."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))

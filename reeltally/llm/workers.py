@@ -41,3 +41,32 @@ def map_rows(rows: DataFrame, function: Callable[..., tuple], inputs: list[str],
                 yield pa.record_batch([*(some[field.name] for field in passed), *results], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[tuple]], outputs: str) -> DataFrame:
+    """Replace each Arrow batch by the tuples of columns that `function` yields for it, with the DDL schema `outputs`.
+
+    A text, an integer or None in place of a column stands for that value in every row.
+    """
+    make_importable(rows.sparkSession)
+    schema = StructType.fromDDL(outputs)
+    arrow_schema = to_arrow_schema(schema)
+
+    def assemble(columns: tuple) -> pa.RecordBatch:
+        constant = [isinstance(column, str | int | None) for column in columns]
+        length = len(columns[constant.index(False)])
+        filled = [
+            pa.repeat(pa.scalar(column, field.type), length) if is_constant else column
+            for column, field, is_constant in zip(columns, arrow_schema, constant)
+        ]
+        return pa.record_batch(filled, schema=arrow_schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (assemble(columns) for batch in batches if batch.num_rows for columns in function(batch))
+
+    return rows.mapInArrow(run, schema)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that are small but costly to all shuffle partitions, which Spark would merge if it chose by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
