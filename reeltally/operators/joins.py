@@ -1,12 +1,20 @@
 """Joins on keys that may be hot, and keeping rows out of a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.bloom import might_be_among
+from reeltally.operators.days import on_days
+from reeltally.schemas import DAY
+
 # A broadcast table of this many 64-bit hashes takes a few hundred megabytes at most.
 MAX_BROADCAST_HASHES = 5_000_000
+# So does one of this many snapshot keys, as the length of an id is limited.
+MAX_BROADCAST_SNAPSHOTS = 500_000
 
 
 def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,9 +34,34 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, limit: int = MAX_BRO
     """Keep at least the rows whose `key` is in `wanted`, and drop as many others as is possible without a shuffle.
 
     The wanted keys are counted. Up to `limit`, their hashes are broadcast and only chance matches slip through.
-    Beyond it all rows are returned, so the caller's result must not depend on any being dropped.
+    Beyond it a Bloom filter of bounded size takes their place, and lets a few more through.
     """
-    if wanted.count() > limit:
-        return rows
+    if (count := wanted.count()) > limit:
+        return might_be_among(rows, wanted, [key], count)
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+
+
+def thinned_for(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the stored rows whose `key` is in `batch`. Of a table larger than the batch, hardly any others."""
+    offered = batch.count()
+    return might_be_among(stored, batch, key, offered) if offered < stored.count() else stored
+
+
+def join_by_day(
+    read: Callable[[list[date]], DataFrame],
+    snapshots: DataFrame,
+    entity: str,
+    how: str = "inner",
+    limit: int = MAX_BROADCAST_SNAPSHOTS,
+) -> DataFrame:
+    """Join what `read` gives for the days of a stored table of `snapshots` to those, by entity and day.
+
+    A few old series reach into every day of history, while the newest days are wanted whole. So the days with the
+    fewest snapshots, `limit` in all, are joined by a broadcast where they are read. Only the others are shuffled.
+    """
+    sizes = sorted((count, day) for day, count in snapshots.groupBy(DAY).count().collect())
+    cut = sum(total <= limit for total in accumulate(count for count, _ in sizes))
+    sparse, dense = ([day for _, day in some] for some in (sizes[:cut], sizes[cut:]))
+    in_place = read(sparse).join(F.broadcast(snapshots.where(on_days(sparse))), [entity, DAY], how)
+    return in_place.unionByName(read(dense).join(snapshots.where(on_days(dense)), [entity, DAY], how))

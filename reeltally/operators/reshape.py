@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def in_one_only(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that are in exactly one of two tables, neither of which has a row twice. Null equals null."""
+    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").drop("count")
+
+
 def to_long(
     wide: DataFrame, ids: Sequence[str], actuals: Mapping[str, str], evolution: Mapping[str, str]
 ) -> DataFrame:

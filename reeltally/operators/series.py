@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import days_between
-from reeltally.operators.days import on_days
-from reeltally.operators.joins import prefilter
 from reeltally.schemas import DAY
-from reeltally.sources.day_index import DayIndex
-from reeltally.sources.scratch import materialize
 
 
 def in_day_order(*series: str, day: str = DAY) -> WindowSpec:
@@ -50,32 +45,3 @@ def latest(column: Column | str, among: Column | None = None) -> Column:
 def latest_snapshots(snapshots: DataFrame, entity: str) -> DataFrame:
     """The latest snapshot of every entity."""
     return snapshots.groupBy(entity).agg(*(latest(name).alias(name) for name in snapshots.columns if name != entity))
-
-
-def history_since(snapshots: DataFrame, index: DayIndex, first_day: date, usual_gap: int = 7) -> DataFrame:
-    """Enough history to compute the deltas of all snapshots from `first_day` on.
-
-    Nearly every entity has a predecessor within `usual_gap` days. For the others the index names the day of their
-    predecessor, and no other older day is read. So a new entity costs nothing.
-    """
-    entity, horizon = index.entity, first_day - timedelta(days=usual_gap)
-    recent = snapshots.where(F.col(DAY) >= horizon)
-    firsts = recent.groupBy(entity).agg(F.min(DAY).alias(DAY))
-    lacking = materialize(firsts.where(F.col(DAY) >= first_day).select(entity))
-    days = index.last_days_before(lacking, horizon)
-    if not days:
-        return recent
-    older = prefilter(snapshots.where(on_days(days)), lacking, entity).join(lacking, entity, "left_semi")
-    return recent.unionByName(latest_snapshots(older, entity))
-
-
-def days_affected_by(deltas: DataFrame, changed_days: Sequence[date]) -> list[date]:
-    """The days whose deltas may differ because `changed_days` were added, replaced or deleted.
-
-    Those are the changed days themselves, and each day with a step that starts on one, passes over one or, for want
-    of a previous snapshot, may have lost one.
-    """
-    previous = F.coalesce(F.date_sub(DAY, F.col("days_delta").cast("int")), F.lit(min(changed_days)))
-    reaches = deltas.groupBy(DAY).agg(F.min(previous)).collect()
-    spanning = (day for day, start in reaches if any(start <= changed <= day for changed in changed_days))
-    return sorted({*changed_days, *spanning})

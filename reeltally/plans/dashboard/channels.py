@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import age_days
+from reeltally.operators.joins import join_skewed
 from reeltally.operators.reshape import to_long
 from reeltally.operators.series import delta_of, with_deltas
-from reeltally.plans.dashboard.choices import ALL, chosen_or_saved, is_chosen, with_display_labels
+from reeltally.plans.dashboard.choices import ALL, chosen_or_saved, is_chosen, per_selection, with_display_labels
 from reeltally.plans.marts.channels import channel_mart, channel_steps
 from reeltally.plans.marts.directories import channel_directory
 from reeltally.plans.sandbox import Sandbox
 from reeltally.schemas import CHANNEL_COUNTERS, CHANNEL_DIRECTORY, CHANNEL_MART, DAY
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import Tables
 
 # How far the axes of the bubble chart reach beyond the largest bubble.
@@ -27,25 +29,34 @@ def with_channel_names(mart: DataFrame, directory: DataFrame) -> DataFrame:
     return named.select(DAY, "channel_name", "created_on", "age_days", "attribute", "analysis_type", "metric_value")
 
 
-def line_chart(named_mart: DataFrame, selections: DataFrame) -> DataFrame:
-    """For each selection, its counter's level or change per chosen channel and snapshot."""
+def line_points(named_mart: DataFrame, selections: DataFrame) -> DataFrame:
+    """For each selection, the level or change of its counter, the `attribute`, per chosen channel and snapshot."""
     asked = selections.where(F.col("metric").isin(*CHANNEL_COUNTERS.values())).withColumnRenamed("metric", "attribute")
     answers = named_mart.join(asked, ["attribute", "analysis_type"]).where(is_chosen(F.col("channel_names")))
-    return answers.select("selection_id", DAY, "channel_name", "metric_value")
+    return answers.select("selection_id", DAY, "channel_name", "attribute", "metric_value")
 
 
 def bubble_chart(evolution: DataFrame, directory: DataFrame, channels: Sequence[str] = (ALL,)) -> DataFrame:
     """The mean counters per day and chosen name, with axis limits that hold still while the days are played."""
-    named = directory.dropna(subset="channel_name").where(is_chosen(channels))
-    bubbles = (
-        evolution.join(named, "channel_id")
-        .groupBy(DAY, "channel_name")
-        .agg(*(F.avg(counter).alias(counter) for counter in CHANNEL_COUNTERS))
-    )
-    limits = F.struct(*((F.max(axis) + margin).alias(f"{axis}_axis_max") for axis, margin in AXIS_MARGINS.items()))
-    status_at = F.col(DAY).cast("string").alias("status_at")
-    with_limits = bubbles.withColumn("limits", bubbles.agg(limits).scalar())
-    return with_limits.select(status_at, "channel_name", *CHANNEL_COUNTERS, "limits.*")
+    bubbles = _bubbles(evolution, directory.where(is_chosen(channels)))
+    with_limits = bubbles.withColumn("limits", bubbles.agg(F.struct(*_axis_limits())).scalar())
+    return with_limits.select(*bubbles.columns, "limits.*")
+
+
+def bubble_charts(evolution: DataFrame, directory: DataFrame, selections: DataFrame) -> DataFrame:
+    """The `bubble_chart` of every selection, each with axis limits of its own."""
+    bubbles = per_selection(materialize(_bubbles(evolution, directory)), selections)
+    return join_skewed(bubbles, bubbles.groupBy("selection_id").agg(*_axis_limits()), ["selection_id"])
+
+
+def _bubbles(evolution: DataFrame, directory: DataFrame) -> DataFrame:
+    named = evolution.join(directory.dropna(subset="channel_name"), "channel_id")
+    means = named.groupBy(DAY, "channel_name").agg(*(F.avg(counter).alias(counter) for counter in CHANNEL_COUNTERS))
+    return means.select(F.col(DAY).cast("string").alias("status_at"), "channel_name", *CHANNEL_COUNTERS)
+
+
+def _axis_limits() -> list[Column]:
+    return [(F.max(axis) + margin).alias(f"{axis}_axis_max") for axis, margin in AXIS_MARGINS.items()]
 
 
 def channel_name_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +80,7 @@ def channel_metric_series(
     named = steps.join(channel_directory(tables.channel_details), "channel_id", "left")
     changes = {delta_of(counter): attribute for counter, attribute in CHANNEL_COUNTERS.items()}
     selections = chosen_or_saved(tables, metric=metric, analysis_type=analysis_type, channels=channels)
-    return line_chart(to_long(named, [DAY, "channel_name"], CHANNEL_COUNTERS, changes), selections)
+    return line_points(to_long(named, [DAY, "channel_name"], CHANNEL_COUNTERS, changes), selections).drop("attribute")
 
 
 def channel_metrics_pivot(

@@ -36,7 +36,7 @@ class Selection:
 
     day: date | None = None
     channels: Sequence[str] = (ALL,)
-    metric: str = "views"
+    metric: str = "subscribers"
     analysis_type: str = ACTUALS
 
     def __post_init__(self) -> None:
@@ -71,6 +71,18 @@ def is_chosen(names: Column | Sequence[str]) -> Column:
     return F.lit(True) if ALL in names else name.isin(list(names))
 
 
+def per_selection(named: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each row once for every selection that chooses its `channel_name`, with the `selection_id`.
+
+    A row answers to its own name and to `All`, so no row is compared with a selection that does not want it.
+    """
+    names = F.col("channel_names")
+    choices = F.when(F.array_contains(names, ALL), F.array(F.lit(ALL))).otherwise(F.array_distinct(names))
+    asked = selections.select("selection_id", F.explode(choices).alias("choice"))
+    offered = named.withColumn("choice", F.explode(F.array_distinct(F.array("channel_name", F.lit(ALL)))))
+    return offered.join(asked, "choice").select("selection_id", *named.columns)
+
+
 def with_display_labels(answer: DataFrame) -> DataFrame:
     """Rename the columns that have a display label."""
     return answer.withColumnsRenamed(DISPLAY_LABELS)

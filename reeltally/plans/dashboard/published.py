@@ -1,19 +1,23 @@
-"""The dashboard's four charts, answered from published marts alone, with or without pseudonyms."""
+"""The whole dashboard, answered from published marts alone, with or without pseudonyms."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.reshape import actuals_only, to_wide
-from reeltally.plans.dashboard.channels import bubble_chart, line_chart, with_channel_names
-from reeltally.plans.dashboard.choices import ALL, Selection, is_chosen
-from reeltally.plans.dashboard.videos import shown_videos, video_bubbles
+from reeltally.operators.day_sets import listed
+from reeltally.operators.days import days_of
+from reeltally.operators.reshape import actuals_only, stack, to_wide
+from reeltally.plans.dashboard.channels import bubble_charts, line_points, with_channel_names
+from reeltally.plans.dashboard.choices import ALL, Selection
+from reeltally.plans.dashboard.videos import shown_videos, slices_of
 from reeltally.plans.dashboard.word_clouds import word_clouds
+from reeltally.plans.marts.long_marts import VIDEOS
+from reeltally.plans.marts.pseudonyms import Pseudonyms, PseudonymStore
 from reeltally.plans.marts.publish import publish_marts
 from reeltally.plans.marts.videos import VIDEO_SERIES
 from reeltally.plans.sandbox import Sandbox
@@ -22,58 +26,133 @@ from reeltally.schemas import (
     CHANNEL_DIRECTORY,
     CHANNEL_MART,
     DAY,
+    STOP_WORDS,
     VIDEO_COUNTERS,
     VIDEO_DIRECTORY,
     VIDEO_MART,
     WAREHOUSE_TABLES,
 )
+from reeltally.session import run_together
 from reeltally.sources.marts import MartStore
 from reeltally.sources.scratch import materialize
-from reeltally.sources.tables import read_tables
+from reeltally.sources.tables import Tables, no_rows, read_tables
 
+# One selection, or a table of saved ones. The answers to a table carry its `selection_id`.
+Requests = Selection | DataFrame
 
-@dataclass(frozen=True)
-class Dashboard:
-    """Charts of the marts in force. Channels are chosen by the names under which they were published."""
+_ANSWER = ["selection_id", "chart", DAY, "channel_name", "title", "descr", "created_on", "item", "item_value"]
 
-    marts: MartStore
 
-    def channel_lines(self, selection: Selection) -> DataFrame:
+class Dashboard:
+    """Charts of the release that is in force when the dashboard is opened, so that all of them agree.
+
+    Channels are chosen by the names under which they were published. The video charts open only the days that are
+    asked for. Nothing but the marts is read, and they are not changed.
+    """
+
+    def __init__(self, marts: MartStore) -> None:
+        self.spark, self.release = marts.spark, marts.current()
+
+    def channel_names(self) -> DataFrame:
+        """The names that can be chosen besides `All`: those of the channels that have a snapshot."""
+        with_history = self.release.read(CHANNEL_MART).select("channel_id").distinct()
+        named = self.release.read(CHANNEL_DIRECTORY).join(with_history, "channel_id", "left_semi")
+        return named.select("channel_name").dropna().distinct().orderBy("channel_name")
+
+    def days(self) -> DataFrame:
+        """The days that can be chosen, newest first: those with a video to show. The mart's index knows them."""
+        if not self.release.has(VIDEOS.index):
+            return self._shown_days(None).orderBy(F.desc(DAY))
+        index = self.release.read(VIDEOS.index).join(self._shown, "video_id", "left_semi")
+        periods = index.groupBy(F.lit(ALL).alias("videos"), "period").agg(F.bit_or("days").alias("days"))
+        return listed(periods, "videos", F.col("days")).select(DAY).orderBy(F.desc(DAY))
+
+    @cached_property
+    def latest_day(self) -> date | None:
+        """The day that is shown by default. Other days are looked at only if the newest has nothing to show."""
+        on_newest = days_of(self._shown_days(self.release.days(VIDEO_MART)[-1:]))
+        return max(on_newest or days_of(self.days()), default=None)
+
+    def channel_lines(self, requests: Requests = Selection()) -> DataFrame:
         """The chosen counter's level or change per chosen channel and snapshot."""
-        named = with_channel_names(self.marts.read(CHANNEL_MART), self.marts.read(CHANNEL_DIRECTORY))
-        return line_chart(named, selection.as_table(self.marts.spark)).drop("selection_id")
+        return self._answer(requests, self._lines).drop("attribute")
 
-    def channel_bubbles(self, selection: Selection) -> DataFrame:
+    def channel_bubbles(self, requests: Requests = Selection()) -> DataFrame:
         """The mean counters per day and chosen name, with the limits of the axes."""
-        levels = to_wide(actuals_only(self.marts.read(CHANNEL_MART)), ["channel_id", DAY], CHANNEL_COUNTERS)
-        return bubble_chart(levels, self.marts.read(CHANNEL_DIRECTORY), selection.channels)
+        return self._answer(requests, self._channel_bubbles)
 
-    def video_bubbles(self, selection: Selection) -> DataFrame:
+    def video_bubbles(self, requests: Requests = Selection()) -> DataFrame:
         """The chosen channels' videos on the chosen day, with the number of their distinct titles."""
-        bubbles = materialize(video_bubbles(*self._videos(selection)))
-        return bubbles.withColumn("title_count", bubbles.agg(F.count_distinct("title")).scalar())
+        return self._answer(requests, self._video_bubbles)
 
-    def word_clouds(self, selection: Selection, stop_words: DataFrame) -> DataFrame:
+    def word_clouds(self, requests: Requests = Selection(), stop_words: DataFrame | None = None) -> DataFrame:
         """The commonest words of those videos. Under pseudonyms, these are the pseudonyms."""
-        levels, shown = self._videos(selection)
-        return word_clouds(shown.join(levels, VIDEO_SERIES, "left_semi"), stop_words)
-
-    def _videos(self, selection: Selection) -> tuple[DataFrame, DataFrame]:
-        """The wide counters of the chosen day, and the captions of the chosen channels' videos."""
-        shown = shown_videos(self.marts.read(VIDEO_DIRECTORY), self.marts.read(CHANNEL_DIRECTORY))
-        day = selection.day or self._latest_day(shown)
-        that_day = actuals_only(self.marts.read(VIDEO_MART, [day] if day else []))
-        return to_wide(that_day, [*VIDEO_SERIES, DAY], VIDEO_COUNTERS), shown.where(is_chosen(selection.channels))
-
-    def _latest_day(self, shown: DataFrame) -> date | None:
-        """The last day with a video to show. Of a mart by day, older days are read only if the newest has none."""
-
-        def latest_of(days: list[date] | None) -> date | None:
-            rows = self.marts.read(VIDEO_MART, days).groupBy(*VIDEO_SERIES).agg(F.max(DAY).alias(DAY))
-            return rows.join(shown, VIDEO_SERIES, "left_semi").agg(F.max(DAY)).first()[0]
-
-        newest = self.marts.days(VIDEO_MART)[-1:]
-        return (latest_of(newest) if newest else None) or latest_of(None)
+        return self._answer(requests, lambda selections: self._clouds(self._video_bubbles(selections), stop_words))
+
+    def all_charts(self, requests: Requests = Selection(), stop_words: DataFrame | None = None) -> DataFrame:
+        """Every chart in one long table: a row per `chart`, mark and `item`, which is a metric, a figure or a word.
+
+        Columns that a chart has no use for are null.
+        """
+
+        def figures(bubbles: DataFrame, chart: str) -> DataFrame:
+            marks = [name for name in bubbles.columns if name in _ANSWER]
+            return bubbles.unpivot(marks, None, "item", "item_value").withColumn("chart", F.lit(chart))
+
+        def stacked(selections: DataFrame) -> DataFrame:
+            charts = (lambda: self._channel_bubbles(selections), lambda: self._video_bubbles(selections))
+            channels, videos = run_together(self.spark, charts)
+            lines = self._lines(selections).withColumnsRenamed({"attribute": "item", "metric_value": "item_value"})
+            words = self._clouds(videos, stop_words).selectExpr(
+                "selection_id", "field || '_cloud' AS chart", "word AS item", "double(occurrences) AS item_value"
+            )
+            channels = channels.withColumn(DAY, F.col("status_at").cast("date")).drop("status_at")
+            bubbles = (figures(channels, "channel_bubble"), figures(videos, "video_bubble"))
+            return stack([lines.withColumn("chart", F.lit("line")), *bubbles, words]).select(*_ANSWER)
+
+        return self._answer(requests, stacked)
+
+    def _answer(self, requests: Requests, chart: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if isinstance(requests, Selection):
+            return chart(requests.as_table(self.spark)).drop("selection_id")
+        return chart(requests)
+
+    def _lines(self, selections: DataFrame) -> DataFrame:
+        named = with_channel_names(self.release.read(CHANNEL_MART), self.release.read(CHANNEL_DIRECTORY))
+        return line_points(named, selections)
+
+    def _channel_bubbles(self, selections: DataFrame) -> DataFrame:
+        levels = to_wide(actuals_only(self.release.read(CHANNEL_MART)), ["channel_id", DAY], CHANNEL_COUNTERS)
+        return bubble_charts(levels, self.release.read(CHANNEL_DIRECTORY), selections)
+
+    def _video_bubbles(self, selections: DataFrame) -> DataFrame:
+        chosen = {day for (day,) in selections.select("selected_day").distinct().collect()}
+        default = self.latest_day if None in chosen else None
+        asked = selections.withColumn(DAY, F.coalesce("selected_day", F.lit(default)))
+        those_days = self.release.read(VIDEO_MART, {*chosen, default} - {None})
+        levels = to_wide(actuals_only(those_days), [*VIDEO_SERIES, DAY], VIDEO_COUNTERS)
+        return slices_of(levels, self._shown, asked.select("selection_id", "channel_names", DAY))
+
+    def _clouds(self, bubbles: DataFrame, stop_words: DataFrame | None) -> DataFrame:
+        unwanted = no_rows(self.spark, STOP_WORDS) if stop_words is None else stop_words
+        return word_clouds(bubbles, unwanted, by=["selection_id"])
+
+    @cached_property
+    def _shown(self) -> DataFrame:
+        return shown_videos(self.release.read(VIDEO_DIRECTORY), self.release.read(CHANNEL_DIRECTORY))
+
+    def _shown_days(self, among: Sequence[date] | None) -> DataFrame:
+        snapshots = self.release.read(VIDEO_MART, among).select(*VIDEO_SERIES, DAY).distinct()
+        return snapshots.join(self._shown, VIDEO_SERIES, "left_semi").select(DAY).distinct()
+
+
+def with_published_names(selections: DataFrame, pseudonyms: Pseudonyms) -> DataFrame:
+    """Saved selections as requests to pseudonymised marts. `All` stays, and names without a pseudonym are dropped."""
+    chosen = selections.select("selection_id", F.explode("channel_names").alias("chosen"))
+    aliased = pseudonyms.apply(chosen.withColumn("channel_name", F.col("chosen")))
+    name = F.when(F.col("chosen") == ALL, ALL).otherwise(F.col("channel_name"))
+    lists = aliased.groupBy("selection_id").agg(F.collect_set(name).alias("channel_names"))
+    return selections.drop("channel_names").join(lists, "selection_id", "left")
 
 
 def published_video_bubbles(
@@ -83,3 +162,12 @@ def published_video_bubbles(
     marts = Sandbox(spark).marts
     publish_marts(read_tables(spark, folder, WAREHOUSE_TABLES), marts)
     return Dashboard(marts).video_bubbles(Selection(day, channels))
+
+
+def published_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the marts under pseudonyms, and answer every chart for every saved selection from those marts alone."""
+    sandbox, tables = Sandbox(spark), Tables(spark, folder)
+    dictionaries = PseudonymStore(spark, f"{sandbox.path}/private")
+    publish_marts(read_tables(spark, folder, WAREHOUSE_TABLES), sandbox.marts, dictionaries=dictionaries)
+    requests = materialize(with_published_names(tables.dashboard_selections, dictionaries.read()))
+    return Dashboard(sandbox.marts).all_charts(requests, tables.stop_words)

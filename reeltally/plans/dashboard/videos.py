@@ -61,7 +61,12 @@ def with_chosen_day(selections: DataFrame, facts: DataFrame, shown: DataFrame) -
 def day_slices(facts: DataFrame, shown: DataFrame, selections: DataFrame) -> DataFrame:
     """For each selection, the bubbles of its day and channels, with its number of distinct titles."""
     asked = with_chosen_day(selections, facts, shown)
-    bubbles = video_bubbles(facts.where(on_days(days_of(asked))), shown)
+    return slices_of(facts.where(on_days(days_of(asked))), shown, asked)
+
+
+def slices_of(levels: DataFrame, shown: DataFrame, asked: DataFrame) -> DataFrame:
+    """`day_slices` for selections whose `extraction_day` is settled, from the wide facts of those days."""
+    bubbles = video_bubbles(levels, shown)
     slices = materialize(bubbles.join(asked, DAY).where(is_chosen(F.col("channel_names"))).drop("channel_names"))
     title_counts = slices.groupBy("selection_id").agg(F.count_distinct("title").alias("title_count"))
     return join_skewed(slices, title_counts, ["selection_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.text import clean_length, clean_text
 from reeltally.operators.constraints import first_violation, missing, too_long
-from reeltally.operators.joins import prefilter
+from reeltally.operators.joins import prefilter, thinned_for
 from reeltally.operators.picks import first_by
 from reeltally.operators.reshape import with_costly_columns
 from reeltally.schemas import VIDEO_STATICS, Table
@@ -70,6 +70,7 @@ def first_versions(lines: DataFrame, table: Table, by_arrival: bool = False) ->
 
 def new_rows(lines: DataFrame, stored: DataFrame, table: Table, by_arrival: bool = False) -> DataFrame:
     """The first versions that are not stored yet, ready to append. Only these few have their text cleaned."""
+    stored = thinned_for(stored.select(*identity(table)), lines, identity(table))
     if table is VIDEO_STATICS:
         # Every bundle repeats the texts of all known videos. Their ids alone show which lines need not be shuffled.
         unknown = lines.select("video_id").distinct().join(stored, "video_id", "left_anti")

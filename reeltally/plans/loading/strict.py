@@ -53,9 +53,8 @@ def load_strictly(offers: Offers, warehouse: Warehouse, quarantine: Quarantine)
         accepted = read_table(spark, entry, table)
         warehouse[table].append_unseen(accepted, days_of(accepted))
 
-    for_both_tables(lambda table: warehouse[table].recover())
     journal = Journal(spark, f"{warehouse.path}/_strict_loads", partial(for_both_tables, append))
-    with journal.change() as entry:
+    with warehouse.writing(FACT_TABLES), journal.change() as entry:
         verdicts = _verdicts(materialize(stack(for_both_tables(claims))))
         for_both_tables(write_down, verdicts, entry)
 

@@ -40,11 +40,6 @@ def video_mart(steps: DataFrame) -> DataFrame:
     return to_long(steps, _IDS, _LEVELS, _CHANGES)
 
 
-def video_mart_by_day(steps: DataFrame) -> DataFrame:
-    """`video_mart`, grouped by day. Grouping while the rows are still wide shuffles an eighth as many."""
-    return video_mart(steps.hint("rebalance", DAY))
-
-
 def video_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The views, likes and comments that each described video gained between successive snapshots."""
     tables = Tables(spark, folder)

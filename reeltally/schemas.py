@@ -40,6 +40,11 @@ class Table:
         """The columns outside the key; in a fact table, its counters."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def entity(self) -> str:
+        """The id of the channel or video that a row of a warehouse table is about."""
+        return [name for name in self.key if name != self.day][-1]
+
     def without(self, *unneeded: str) -> Table:
         """The table as seen by a reader that has no use for some columns."""
         return replace(self, columns={name: kind for name, kind in self.columns.items() if name not in unneeded})
@@ -100,6 +105,9 @@ CHANNEL_RESPONSES = Table("channel_responses", _RESPONSE)
 PLAYLIST_PAGES = Table("playlist_pages", {**_RESPONSE, "playlist_id": "string", "page_token": "string"})
 VIDEO_RESPONSES = Table("video_responses", {**_RESPONSE, "channel_id": "string", "video_id": "string"})
 
+RESPONSE_LOGS = (CHANNEL_RESPONSES, PLAYLIST_PAGES, VIDEO_RESPONSES)
+LANDED_TABLES = (WATCHLISTS, *RESPONSE_LOGS)
+
 # Bundles waiting to be loaded. A row says where it came from and holds one line for each of two tables.
 
 BUNDLE_LINE = {"row_id": "bigint", "bundle_file": "string", "snapshot_day": "date", "arrived_at": "timestamp_ntz"}

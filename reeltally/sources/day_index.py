@@ -1,24 +1,23 @@
-"""On which days each channel or video has a snapshot, so that finding its previous one needs no search of history."""
+"""A stored index of the days on which each channel or video has a snapshot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.operators.day_sets import bits_of, day_sets, listed, masks_of, with_days_replaced, with_neighbours
 from reeltally.operators.days import days_of, on_days
+from reeltally.operators.joins import join_by_day
 from reeltally.schemas import DAY, Table
-from reeltally.sources.scratch import cached
+from reeltally.sources.scratch import cached, materialize
 from reeltally.sources.stored import StoredTable
 
-_PERIOD_DAYS = 63
-_EPOCH = date(1970, 1, 1)
-
 
 class DayIndex:
-    """One row per entity and nine-week `period`, with one bit for each day. Only periods that change are rewritten."""
+    """The `day_sets` of a history, kept by period. Only periods that change are rewritten."""
 
     def __init__(self, spark: SparkSession, folder: str, entity: str) -> None:
         self.entity = entity
@@ -27,40 +26,26 @@ class DayIndex:
 
     def build(self, snapshots: DataFrame) -> None:
         """Index a whole history."""
-        self._stored.overwrite_days(self._combined(self._bits(snapshots)))
+        self._stored.overwrite_days(day_sets(snapshots, self.entity))
 
     def update(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Make the index agree with `snapshots` on `days`, whether those were added, replaced or deleted."""
-        masks: dict[date, int] = {}
-        for day in days:
-            period, bit = _place(day)
-            masks[period] = masks.get(period, 0) | 1 << bit
-        changed = F.coalesce(*(F.when(F.col("period") == period, mask) for period, mask in masks.items()), F.lit(0))
         self._stored.recover()
-        old = self._stored.read(masks).withColumn("before", F.col("days"))
-        others = old.withColumn("days", F.col("days").bitwiseAND(F.bitwise_not(changed)))
-        new = self._bits(snapshots.where(on_days(days))).withColumn("before", F.lit(0))
-        with cached(self._combined(others.unionByName(new))) as merged:
-            if merged.where("days != before").count():
+        periods = self._stored.read(masks_of(days))
+        with cached(with_days_replaced(periods, snapshots.where(on_days(days)), self.entity, days)) as merged:
+            if merged.where("days != days_before").count():
                 self._stored.replace_days(merged)
 
-    def last_days_before(self, entities: DataFrame, day: date) -> list[date]:
-        """The days on which any of `entities` has its last snapshot before `day`. A new entity adds none."""
-        period, bit = _place(day)
-        earlier = F.when(F.col("period") < period, F.col("days")).otherwise(F.col("days").bitwiseAND((1 << bit) - 1))
-        rows = self._stored.read().where((F.col("period") <= period) & (earlier != 0))
-        last = F.date_add("period", F.length(F.bin(earlier)) - 1)
-        return days_of(rows.join(entities, self.entity, "left_semi").groupBy(self.entity).agg(F.max(last).alias(DAY)))
-
-    def _bits(self, snapshots: DataFrame) -> DataFrame:
-        bit = F.pmod(F.unix_date(DAY), F.lit(_PERIOD_DAYS))
-        own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        return snapshots.select(self.entity, F.date_sub(DAY, bit).alias("period"), own_bit.alias("days"))
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.entity, "period").agg(*(F.bit_or(name).alias(name) for name in rows.columns[2:]))
+    def days_after(self, days: Sequence[date]) -> list[date]:
+        """The days on which a snapshot of `days` has its successor."""
+        return days_of(self._neighbours(days), "next_day")
 
+    def history_of(self, history: StoredTable, days: Sequence[date]) -> DataFrame:
+        """The snapshots of `days` and their predecessors, which is all that their deltas need. No other day is read."""
+        previous = self._neighbours(days).select(self.entity, F.col("previous_day").alias(DAY))
+        elsewhere = materialize(previous.where(~on_days(days)))
+        return history.read(days).unionByName(join_by_day(history.read, elsewhere, self.entity, "left_semi"))
 
-def _place(day: date) -> tuple[date, int]:
-    bit = (day - _EPOCH).days % _PERIOD_DAYS
-    return day - timedelta(days=bit), bit
+    def _neighbours(self, days: Sequence[date]) -> DataFrame:
+        snapshots = listed(self._stored.read(masks_of(days)), self.entity, F.col("days").bitwiseAND(bits_of(days)))
+        return with_neighbours(snapshots, self._stored.read(), self.entity)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import date
+from hashlib import sha256
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# No path holds this.
+_SEPARATOR = "\0\0"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -16,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder, at `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isFile()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, with the scheme."""
     file_system, located = _locate(spark, path)
@@ -27,7 +38,21 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    # Joined in the JVM, any number of paths comes back in one call.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(located))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+    return sorted(path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path)
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each entry of a folder was last written, in seconds by the file system's clock."""
+    file_system, located = _locate(spark, folder)
+    return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in file_system.listStatus(located)}
+
+
+def version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names of a folder's data files. Spark names every file anew, so any write changes it."""
+    return sha256("/".join(name for name in names(spark, folder) if name[0] not in "._").encode()).hexdigest()[:32]
 
 
 def day_folders(spark: SparkSession, folder: str, column: str) -> dict[date, str]:
@@ -49,6 +74,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file. Bytes that are not UTF-8 become U+FFFD."""
+    file_system, located = _without_checksums(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, or write it anew."""
+    file_system, located = _without_checksums(spark, path)
+    with closing(file_system.create(located, True)) as stream:
+        stream.write(text.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file within its file system."""
     file_system, located = _locate(spark, source)
@@ -75,6 +114,29 @@ def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(fresh, True)
 
 
+@contextmanager
+def marker_until_done(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create an empty file with a fresh name in `folder`, yield the name, and remove that file when the block ends."""
+    name = uuid4().hex
+    file_system, fresh = _without_checksums(spark, f"{folder}/{name}")
+    file_system.create(fresh, False).close()
+    try:
+        yield name
+    finally:
+        file_system.delete(fresh, False)
+
+
 def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    located = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def _without_checksums(spark: SparkSession, path: str):
+    """Locally, Hadoop keeps a checksum file beside each file, and fails on names from which it cannot derive one."""
+    file_system, located = _locate(spark, path)
+    is_checked = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return file_system.getRawFileSystem() if is_checked else file_system, located
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

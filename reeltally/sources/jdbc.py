@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from reeltally.operators.days import days_of, on_days
 from reeltally.schemas import Table
 from reeltally.session import is_local
+from reeltally.sources.dialects import DIALECTS, Dialect
 from reeltally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 SETTINGS = "spark.reeltally.jdbc"
 
-# Every table gets this checksum of its key's text at the head of its primary key. Ids that differ only in case
-# or trailing spaces thus stay apart under any collation, and readers get an evenly spread, indexed column to
-# divide the table by.
-_CHECKSUM = "key_checksum"
+# Every table gets checksums of its ids at the head of its primary key, first this one of its channel or video. Ids
+# that differ only in case or trailing spaces thus stay apart under any collation, and there is an evenly spread,
+# indexed column by which readers divide a table and facts find their description.
+CHECKSUM = "key_checksum"
 _CHECKSUM_RANGE = 2**32
 
 ROWS_PER_TRANSACTION = 500_000
@@ -65,16 +66,24 @@ class Database:
             system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:reeltally_{uuid4().hex};create=true")
 
+    @property
+    def dialect(self) -> Dialect:
+        """How this kind of database spells what standard SQL leaves open."""
+        kind = self.url.split(":")[1]
+        if kind not in DIALECTS:
+            raise ValueError(f"the SQL of {kind} databases is not known, only that of {', '.join(DIALECTS)}")
+        return DIALECTS[kind]
+
     def create_table(self, table: Table) -> None:
         """Create a table with its key and required columns, unless it exists."""
         with self._connection() as connection:
             if connection.has_table(table.name):
                 return
-            columns = [f"{connection.quote(_CHECKSUM)} BIGINT NOT NULL"] + [
+            columns = [f"{connection.quote(name)} BIGINT NOT NULL" for name in _checksums(table)] + [
                 f"{connection.quote(name)} {_sql_type(table, name)}{'' if name in table.optional else ' NOT NULL'}"
                 for name in table.columns
             ]
-            key = connection.quote(_CHECKSUM, *table.key)
+            key = connection.quote(*_checksums(table), *table.key)
             connection.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
 
     def insert_unseen(self, table: Table, rows: DataFrame, rows_per_transaction: int = ROWS_PER_TRANSACTION) -> None:
@@ -95,7 +104,7 @@ class Database:
         try:
             self._stage(table, unseen, staging)
             with self._connection() as connection:
-                connection.execute(f"CREATE INDEX {staging}_i ON {staging} ({connection.quote(_CHECKSUM)})")
+                connection.execute(f"CREATE INDEX {staging}_i ON {staging} ({connection.quote(CHECKSUM)})")
                 for start in range(0, _CHECKSUM_RANGE, width):
                     connection.execute(_move_statement(table, staging, connection.quote, range(start, start + width)))
         finally:
@@ -105,10 +114,10 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """A whole table, read over all connections at once. Filters and column choices reach the database."""
-        return self._read(table.name, _CHECKSUM, range(_CHECKSUM_RANGE)).select(*table.columns)
+        return self._read(table.name, CHECKSUM, range(_CHECKSUM_RANGE)).select(*table.columns)
 
-    def query(self, sql: str, split_by: str | None = _CHECKSUM, spread: range = range(_CHECKSUM_RANGE)) -> DataFrame:
-        """The result of a SELECT statement in the database's own dialect.
+    def query(self, sql: str, split_by: str | None = CHECKSUM, spread: range = range(_CHECKSUM_RANGE)) -> DataFrame:
+        """The result of a SELECT statement in the database's own dialect. It runs as a subquery, so it only reads.
 
         Each connection reads a stretch of the result's integer column `split_by`, whose values mostly lie in
         `spread`. By default that is the `key_checksum` of any table, which the statement must then select. Without
@@ -124,9 +133,9 @@ class Database:
     def _stage(self, table: Table, rows: DataFrame, staging: str) -> None:
         # Some databases refuse the nulls that Spark sends for text, so they are staged as a flag and a blank.
         flags = {_absent(name): F.isnull(name).cast("int") for name in table.optional}
-        checksum = F.crc32(F.concat_ws("/", *(name for name in table.key if name in table.limits)))
-        staged = rows.withColumns({_CHECKSUM: checksum, **flags}).fillna("")
-        in_key_order = staged.repartition(self.connections, _CHECKSUM).sortWithinPartitions(_CHECKSUM, *table.key)
+        checksums = {name: F.crc32(column) for name, column in _checksums(table).items()}
+        staged = rows.withColumns(checksums | flags).fillna("")
+        in_key_order = staged.repartition(self.connections, CHECKSUM).sortWithinPartitions(CHECKSUM, *table.key)
         text_types = ", ".join(f"{name} {_sql_type(table, name)}" for name in table.limits)
         options = self._options(staging) | {"createTableColumnTypes": text_types, "batchsize": 10_000}
         in_key_order.write.format("jdbc").options(**options).save()
@@ -167,15 +176,21 @@ class _Connection:
 
 
 def _move_statement(table: Table, staging: str, quote: Callable[..., str], checksums: range) -> str:
-    names = [_CHECKSUM, *table.columns]
+    names = [*_checksums(table), *table.columns]
     values = ", ".join(
         f"CASE WHEN {quote(_absent(name))} = 0 THEN {quote(name)} END" if name in table.optional else quote(name)
         for name in names
     )
-    in_range = f"{quote(_CHECKSUM)} >= {checksums.start} AND {quote(_CHECKSUM)} < {checksums.stop}"
+    in_range = f"{quote(CHECKSUM)} >= {checksums.start} AND {quote(CHECKSUM)} < {checksums.stop}"
     return f"INSERT INTO {table.name} ({quote(*names)}) SELECT DISTINCT {values} FROM {staging} WHERE {in_range}"
 
 
+def _checksums(table: Table) -> dict[str, str]:
+    """The names of a table's checksums, each with the id that it covers."""
+    others = (name for name in table.key if name not in (table.entity, table.day))
+    return {CHECKSUM: table.entity} | {f"{name}_checksum": name for name in others}
+
+
 def _absent(column: str) -> str:
     return f"{column}_absent"
 

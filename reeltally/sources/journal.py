@@ -35,10 +35,14 @@ class Journal:
 
     def complete(self) -> None:
         """Apply the change, if there is one, that an earlier run wrote down but did not finish."""
-        for name in files.names(self.spark, self.path):
-            entry = f"{self.path}/{name}"
-            if files.exists(self.spark, f"{entry}/{_READY}") and not files.exists(self.spark, f"{entry}/{_APPLIED}"):
-                self._apply(entry)
+        for entry in self.unfinished():
+            self._apply(entry)
+
+    def unfinished(self) -> list[str]:
+        """The folders of the changes that are written down in full but not known to be applied."""
+        entries = (f"{self.path}/{name}" for name in files.names(self.spark, self.path))
+        ready = (entry for entry in entries if files.exists(self.spark, f"{entry}/{_READY}"))
+        return [entry for entry in ready if not files.exists(self.spark, f"{entry}/{_APPLIED}")]
 
     def _apply(self, entry: str) -> None:
         self.apply(entry)

@@ -1,119 +1,97 @@
-"""Published marts: delimited files with headers, which give back every text exactly as it was written."""
+"""Published marts: delimited files with headers, which give back every text exactly as it was written.
+
+No published file is ever changed. A release writes what is new into a folder of its own, lists everything that is in
+force in its manifest, and takes effect in one step. A reader thus sees all of one release, wherever a writer stops.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.days import on_days
-from reeltally.schemas import MARTS, VIDEO_DIRECTORY, VIDEO_MART, Table
+from reeltally.operators.reshape import stack
+from reeltally.schemas import MARTS, VIDEO_DIRECTORY, Table
 from reeltally.session import run_together
 from reeltally.sources import files
-from reeltally.sources.day_index import DayIndex
+from reeltally.sources.manifest import WHOLE, Manifest, Origin, Part
 from reeltally.sources.releases import Releases
 from reeltally.sources.tables import no_rows
 
-_DAY_FOLDER = "day"
-_EMPTIED = "_EMPTIED"
-_INDEX = "_index"
-_PSEUDONYMIZED = "_PSEUDONYMIZED"
+_MANIFEST = "_manifest.json"
+# The columns whose texts are the library's own.
+_LABELS = ("attribute", "analysis_type")
 
-# A text may span lines, so a file can only be read by a single task. This keeps the files short.
+# A file in which a text spans lines can only be read by a single task. This keeps the files short.
 _ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
-class MartStore:
-    """A folder of marts. The video directory is tab-separated, and all others are comma-separated."""
+class ByDay:
+    """Rows to publish with a folder per day. They should come grouped by day, or every task writes a file for each.
+
+    They take the place of the days in `replacing`, of which those without rows disappear, or else of the whole table.
+    """
+
+    rows: DataFrame
+    replacing: Collection[date] | None = None
+
+
+@dataclass(frozen=True)
+class Release:
+    """The marts that were in force at one moment. Later releases do not change what it reads."""
 
     spark: SparkSession
-    path: str
+    root: str
+    manifest: Manifest
 
-    @property
-    def releases(self) -> Releases:
-        return Releases(self.spark, self.path)
+    def has(self, table: Table) -> bool:
+        return table.name in self.manifest.parts
 
-    def publish(
-        self, marts: Mapping[Table, DataFrame], pseudonymized: bool = False, video_facts: DataFrame | None = None
-    ) -> None:
-        """Replace the given marts, all at once. Marts with and without pseudonyms are never in force together.
+    def is_by_day(self, table: Table) -> bool:
+        """Whether the table was published with one folder per day."""
+        return WHOLE not in self.parts(table)
 
-        With the `video_facts` that it was made from, the video mart is written by day and indexed, so that single
-        days can be replaced later. Its rows should then come grouped by day, or every task writes a file for each.
-        """
-        staying = (mart for mart in MARTS if mart not in marts and any(self.releases.versions(mart.name)))
-        if clashing := [mart.name for mart in staying if self.is_pseudonymized(mart) != pseudonymized]:
-            raise ValueError(f"{', '.join(clashing)} in {self.path} would not match in their use of pseudonyms")
-        with self.releases.publish() as release:
-            writes = {mart: partial(_write_whole, mart, rows, f"{release}/{mart.name}") for mart, rows in marts.items()}
-            if video_facts is not None:
-                writes[VIDEO_MART] = partial(_write_days, VIDEO_MART, marts[VIDEO_MART], f"{release}/{VIDEO_MART.name}")
-                writes[_INDEX] = partial(self._index(release).build, video_facts)
-            run_together(self.spark, writes.values())
-            if pseudonymized:
-                files.touch(self.spark, f"{release}/{_PSEUDONYMIZED}")
-
-    def is_pseudonymized(self, mart: Table) -> bool:
-        """Whether the mart in force was published under pseudonyms."""
-        return files.exists(self.spark, f"{self._release(mart)}/{_PSEUDONYMIZED}")
-
-    def video_days(self) -> DayIndex:
-        """The index that was published with the video mart in force."""
-        release = self._release(VIDEO_MART)
-        if not files.exists(self.spark, f"{release}/{_INDEX}"):
-            raise ValueError("the video mart was not published by day")
-        return self._index(release)
+    def days(self, table: Table) -> list[date]:
+        """The days of a table that was published by day, oldest first, found without reading it."""
+        return sorted(date.fromisoformat(day) for day in self.parts(table) if day != WHOLE)
 
-    def read(self, mart: Table, days: Iterable[date] | None = None) -> DataFrame:
-        """The mart in force, or only its rows of `days`."""
-        path = self.releases.current(mart.name)
+    def parts(self, table: Table) -> Mapping[str, Part]:
+        if not self.has(table):
+            raise FileNotFoundError(f"{table.name} has not been published in {self.root}")
+        return self.manifest.parts[table.name]
+
+    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of `days`. Of a table by day, other days are not so much as listed."""
+        parts = self.parts(table)
         if days is None:
-            return self._read(mart, [path])
-        if not self.is_by_day(mart):
-            return self._read(mart, [path]).where(on_days(days, mart.day))
-        stored = files.day_folders(self.spark, path, _DAY_FOLDER)
-        return self._read(mart, [stored[day] for day in sorted(set(days) & set(stored))])
-
-    def days(self, mart: Table) -> list[date]:
-        """The days of a mart that was published by day, found without reading it."""
-        folders = files.day_folders(self.spark, self.releases.current(mart.name), _DAY_FOLDER)
-        return [day for day, folder in folders.items() if not files.exists(self.spark, f"{folder}/{_EMPTIED}")]
-
-    def is_by_day(self, mart: Table) -> bool:
-        """Whether the mart in force was published with one folder per day."""
-        return not any(name.endswith(".csv") for name in files.names(self.spark, self.releases.current(mart.name)))
-
-    def overwrite_days(self, mart: Table, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows` within the mart in force. The files of other days stay."""
-        if not self.is_by_day(mart):
-            raise ValueError(f"{mart.name} was not published by day")
-        _write_days(mart, rows, self.releases.current(mart.name))
-
-    def empty_days(self, mart: Table, days: Iterable[date]) -> None:
-        """Leave nothing but a header on these days of a mart that was published by day."""
-        folders = files.day_folders(self.spark, self.releases.current(mart.name), _DAY_FOLDER)
-        for day in set(days) & set(folders):
-            no_rows(self.spark, mart).write.options(**_write_options(mart)).mode("overwrite").csv(folders[day])
-            files.touch(self.spark, f"{folders[day]}/{_EMPTIED}")
-
-    def _release(self, mart: Table) -> str:
-        return self.releases.current(mart.name).removesuffix(f"/{mart.name}")
-
-    def _index(self, release: str) -> DayIndex:
-        return DayIndex(self.spark, f"{release}/{_INDEX}", "video_id")
-
-    def _read(self, mart: Table, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, mart)
+            return self._read(table, parts.values())
+        if not self.is_by_day(table):
+            return self.read(table).where(on_days(days, table.day))
+        return self._read(table, [parts[day] for day in sorted(parts.keys() & map(date.isoformat, days))])
+
+    def _read(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        folders: dict[bool, list[str]] = {}
+        for part in parts:
+            folders.setdefault(part.multi_line, []).append(f"{self.root}/{part.folder}")
+        scans = [self._scan(table, paths, multi_line) for multi_line, paths in folders.items()]
+        return stack(scans) if scans else no_rows(self.spark, table)
+
+    def _scan(self, table: Table, paths: list[str], multi_line: bool) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+        if table not in MARTS:
+            return reader.parquet(*paths)
         options = {
-            "multiLine": True,
-            "recursiveFileLookup": True,
+            # Where every row is one line, Spark can share a file among many tasks.
+            "multiLine": multi_line,
             # Fail if a header does not match the declared columns.
             "enforceSchema": False,
             # Null is written as nothing and empty text as "". Spark reads both as null unless its marker for
@@ -122,24 +100,125 @@ class MartStore:
             # Selects Spark's fast parser for ISO dates over the one for arbitrary patterns.
             "preferDate": False,
         }
-        return self.spark.read.schema(mart.ddl).options(**_dialect(mart), **options).csv(paths)
+        return reader.options(**_dialect(table), **options).csv(paths)
 
 
-def _dialect(mart: Table) -> dict:
-    return {"header": True, "sep": "\t" if mart is VIDEO_DIRECTORY else ",", "escape": '"', "lineSep": "\n"}
+@dataclass(frozen=True)
+class MartStore:
+    """A folder of marts. The video directory is tab-separated, and all others are comma-separated."""
 
+    spark: SparkSession
+    path: str
 
-def _write_options(mart: Table) -> dict:
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return {**_dialect(mart), **untrimmed, "maxRecordsPerFile": _ROWS_PER_FILE}
+    def current(self) -> Release:
+        """The release in force, which has no tables if nothing has been published. Read related marts from one."""
+        newest = next(self._releases.versions(_MANIFEST), None)
+        return self._release(newest) if newest else Release(self.spark, self.path, Manifest())
 
+    def release(self, number: int) -> Release:
+        """An earlier release, for as long as its files are kept."""
+        return self._release(f"{self._releases.published(number)}/{_MANIFEST}")
 
-def _write_whole(mart: Table, rows: DataFrame, path: str) -> None:
-    rows.select(*mart.columns).write.options(**_write_options(mart)).csv(path)
+    def read(self, mart: Table, days: Iterable[date] | None = None) -> DataFrame:
+        """The mart in force, or only its rows of `days`."""
+        return self.current().read(mart, days)
 
+    def lease(self) -> AbstractContextManager[None]:
+        """Keep other writers out, as between reading a release and publishing the changes to it."""
+        return self._releases.lease()
 
-def _write_days(mart: Table, rows: DataFrame, path: str) -> None:
-    # The folders are named after a copy of the day, so that every file keeps all of the mart's columns.
-    by_day = rows.select(*mart.columns, F.col(mart.day).alias(_DAY_FOLDER))
-    writer = by_day.write.options(**_write_options(mart), partitionOverwriteMode="dynamic")
-    writer.partitionBy(_DAY_FOLDER).mode("overwrite").csv(path)
+    def publish(
+        self, contents: Mapping[Table, DataFrame | ByDay], pseudonymized: bool = False, origin: Origin | None = None
+    ) -> Release:
+        """Replace the given tables or days, all at once. Marts with and without pseudonyms are never in force together.
+
+        A table other than the four marts is an index, and is kept as Parquet.
+        """
+        with self.lease():
+            before = self.current().manifest
+            parts = _staying_parts(before, contents)
+            staying = [mart.name for mart in MARTS if mart.name in parts]
+            if staying and before.pseudonymized != pseudonymized:
+                raise ValueError(f"{', '.join(staying)} in {self.path} would not match in their use of pseudonyms")
+            with self._releases.publish() as folder:
+                writes = (partial(_write, table, content, folder, pseudonymized) for table, content in contents.items())
+                for table, written in zip(contents, run_together(self.spark, writes)):
+                    parts[table.name] = {**parts.get(table.name, {}), **written}
+                manifest = Manifest(parts, pseudonymized, origin or Origin())
+                files.write_text(self.spark, f"{folder}/{_MANIFEST}", manifest.to_json())
+        return Release(self.spark, self.path, manifest)
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders that only releases before the newest `keep` use, and that a retention policy may remove."""
+        if keep < 1:
+            raise ValueError("the release in force must be kept")
+        manifests = (self._release(path).manifest for path in self._releases.versions(_MANIFEST))
+        used = [{part.folder for parts in each.parts.values() for part in parts.values()} for each in manifests]
+        return [f"{self.path}/{folder}" for folder in sorted(set().union(*used[keep:]).difference(*used[:keep]))]
+
+    @property
+    def _releases(self) -> Releases:
+        return Releases(self.spark, self.path)
+
+    def _release(self, manifest_path: str) -> Release:
+        return Release(self.spark, self.path, Manifest.from_json(files.read_text(self.spark, manifest_path)))
+
+
+def index_name(mart: Table) -> str:
+    """The name of a mart's index. Publishing the whole mart anew without it withdraws it."""
+    return f"_index/{mart.name}"
+
+
+def _staying_parts(before: Manifest, contents: Mapping[Table, DataFrame | ByDay]) -> dict[str, Mapping[str, Part]]:
+    parts = dict(before.parts)
+    for table, content in contents.items():
+        own = parts.pop(table.name, {})
+        if not isinstance(content, ByDay) or content.replacing is None:
+            parts.pop(index_name(table), None)
+        elif WHOLE in own:
+            raise ValueError(f"{table.name} was not published by day")
+        else:
+            parts[table.name] = {day: own[day] for day in own.keys() - map(date.isoformat, content.replacing)}
+    return parts
+
+
+def _write(table: Table, content: DataFrame | ByDay, release: str, pseudonymized: bool) -> dict[str, Part]:
+    """Write a table into the folder of a release, noting on the way whether any of its texts spans lines."""
+    by_day = isinstance(content, ByDay)
+    rows, path = (content.rows if by_day else content).select(*table.columns), f"{release}/{table.name}"
+    seen = Observation() if table in MARTS and not pseudonymized else None
+    if seen:
+        texts = [name for name, data_type in table.columns.items() if data_type == "string" and name not in _LABELS]
+        spans_lines = reduce(or_, (F.col(name).contains(line_break) for name in texts for line_break in "\n\r"))
+        rows = rows.observe(seen, F.count_if(spans_lines).alias("rows"))
+    (_write_days if by_day else _write_whole)(table, rows, path)
+
+    days = files.day_folders(rows.sparkSession, path, _day_folder(table))
+    folders = {day.isoformat(): folder for day, folder in days.items()} if by_day else {WHOLE: path}
+    root, multi_line = release.rpartition("/")[0], bool(seen and seen.get["rows"])
+    return {day: Part(folder.removeprefix(f"{root}/"), multi_line) for day, folder in folders.items()}
+
+
+def _write_whole(table: Table, rows: DataFrame, path: str) -> None:
+    _writer(table, rows).save(path)
+
+
+def _write_days(table: Table, rows: DataFrame, path: str) -> None:
+    # The folders are named after a copy of the day, so that every file keeps all of the table's columns.
+    copy = _day_folder(table)
+    _writer(table, rows.withColumn(copy, F.col(table.day))).partitionBy(copy).save(path)
+
+
+def _day_folder(table: Table) -> str:
+    return "day" if table in MARTS else "since"
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    if table not in MARTS:
+        return rows.write.format("parquet")
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return rows.write.format("csv").options(**_dialect(table), **untrimmed, maxRecordsPerFile=_ROWS_PER_FILE)
+
+
+def _dialect(mart: Table) -> dict:
+    return {"header": True, "sep": "\t" if mart is VIDEO_DIRECTORY else ",", "escape": '"', "lineSep": "\n"}

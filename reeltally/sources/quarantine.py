@@ -40,6 +40,11 @@ class Quarantine:
         columns = {**WATCHLISTS.columns, **_REASON}
         return StoredTable(self.spark, self.path, Table(WATCHLISTS.name, columns, key=("watchlist_id",)))
 
+    def files(self, log: Table) -> StoredTable:
+        """What an import could not turn into rows of a log: the `file`, and the `body` of the line or file."""
+        columns = {"file": "string", "body": "string", **_REASON}
+        return StoredTable(self.spark, self.path, Table(f"{log.name}_files", columns, key=("body", "file")))
+
     def add_lines(self, table: Table, judged: DataFrame) -> None:
         """Set aside those of the lines that have a `reason`."""
         self.lines(table).append_unseen(_rejected(judged))
@@ -53,6 +58,11 @@ class Quarantine:
         """Set aside those of the watchlists that have a `reason`."""
         self.watchlists().append_unseen(_rejected(judged))
 
+    def add_files(self, log: Table, judged: DataFrame) -> None:
+        """Set aside those of the imported lines and files that have a `reason`."""
+        rejects = self.files(log)
+        rejects.append_unseen(_rejected(judged).select(*rejects.table.columns).distinct())
+
 
 def _rejected(judged: DataFrame) -> DataFrame:
     return judged.where(judged["reason"].isNotNull())

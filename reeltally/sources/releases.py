@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from reeltally.sources import files
+from reeltally.sources.leases import lease
 
 _PREFIX = "release-"
 _PUBLISHED = "_PUBLISHED"
@@ -19,18 +20,31 @@ class Releases:
     """Numbered folders `path/release-N`, each of which counts only once it holds the marker file `_PUBLISHED`.
 
     A table is read from the newest published release that has it. Earlier releases are not deleted, as a
-    reader may still be using one; `superseded` lists what a retention policy can remove.
+    reader may still be using one.
     """
 
     spark: SparkSession
     path: str
 
+    def lease(self) -> AbstractContextManager[None]:
+        """Keep other writers out while the block runs."""
+        return lease(self.spark, f"{self.path}/_leases/releases")
+
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield the folder of a new release, which takes effect if the block succeeds."""
-        release = self._folder(max(self._numbers(), default=0) + 1)
-        yield release
-        files.touch(self.spark, f"{release}/{_PUBLISHED}")
+        with self.lease():
+            release = self._folder(max(self._numbers(), default=0) + 1)
+            yield release
+            # Entering the lease again fails if it ran out during the writing.
+            with self.lease():
+                files.touch(self.spark, f"{release}/{_PUBLISHED}")
+
+    def published(self, number: int) -> str:
+        """The folder of the release with this number."""
+        if self._folder(number) not in self._published():
+            raise FileNotFoundError(f"there is no release {number} in {self.path}")
+        return self._folder(number)
 
     def current(self, name: str) -> str:
         """The folder of the table's version in force."""
@@ -44,15 +58,6 @@ class Releases:
         candidates = (f"{release}/{name}" for release in self._published())
         return (folder for folder in candidates if files.exists(self.spark, folder))
 
-    def superseded(self) -> list[str]:
-        """The folders of the table versions that a later release has replaced."""
-        seen, replaced = set(), []
-        for release in self._published():
-            tables = {name for name in files.names(self.spark, release) if not name.startswith("_")}
-            replaced += [f"{release}/{name}" for name in sorted(tables & seen)]
-            seen |= tables
-        return replaced
-
     def _published(self) -> Iterator[str]:
         newest_first = (self._folder(number) for number in sorted(self._numbers(), reverse=True))
         return (release for release in newest_first if files.exists(self.spark, f"{release}/{_PUBLISHED}"))

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.session import is_local
 from reeltally.sources import files
 
-# Where `materialize` writes while `distill` is running.
+# Where `materialize` writes inside a `workbench`.
 _workbench: ContextVar[str | None] = ContextVar("workbench", default=None)
 
 
@@ -33,15 +33,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what `compute` returns, and then remove the tables that it materialized on the way."""
-    with files.folder_until_success(spark, _workbench.get() or scratch_folder(spark, "steps")) as workbench:
-        outer = _workbench.set(workbench)
+@contextmanager
+def workbench(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block materializes, once it has succeeded."""
+    with files.folder_until_success(spark, _workbench.get() or scratch_folder(spark, "steps")) as folder:
+        outer = _workbench.set(folder)
         try:
-            result = compute()
+            yield
         finally:
             _workbench.reset(outer)
-        return materialize(result)
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and then remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with workbench(spark):
+        return outside.run(materialize, compute())
 
 
 @contextmanager

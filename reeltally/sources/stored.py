@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.operators.days import days_of
 from reeltally.schemas import Table
 from reeltally.sources import files
 from reeltally.sources.journal import Journal
+from reeltally.sources.leases import lease
+from reeltally.sources.manifest import WHOLE
 from reeltally.sources.tables import no_rows
 
 
@@ -40,40 +44,68 @@ class StoredTable:
         reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.table.columns)
 
+    def versions(self) -> dict[str, str]:
+        """A value for each ISO day, or for the `WHOLE` table, that changes with every write to it. No row is read."""
+        days = self._day_folders().items()
+        folders = {day.isoformat(): folder for day, folder in days} if self.table.day else {WHOLE: self.path}
+        return {day: files.version(self.spark, folder) for day, folder in folders.items()}
+
+    def lease(self) -> AbstractContextManager[None]:
+        """Keep other writers out. Every write does so itself; hold it also from a read to a write that rests on it."""
+        return lease(self.spark, f"{self.folder}/_leases/{self.table.name}")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Stored files are not touched."""
-        self._writer(rows).mode("append").parquet(self.path)
-        self._changed()
+        with self.lease():
+            self._save(rows, "append")
+            self._changed()
 
     def append_unseen(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Add the rows whose key is not stored yet. Only their own `days` are searched; pass those if known."""
-        if files.exists(self.spark, self.path):
-            searched = days_of(rows, self.table.day) if days is None and self.table.day else days
-            rows = rows.join(self.read(searched), list(self.table.key), "left_anti")
-        self.append(rows)
+        with self.lease():
+            self.recover()
+            if files.exists(self.spark, self.path):
+                searched = days_of(rows, self.table.day) if days is None and self.table.day else days
+                rows = self._without(rows, self.read(searched), self.table.key)
+            self.append(rows)
 
     def overwrite_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the days that occur in `rows`, and empty those of `days` that do not.
+        """Replace the days that occur in `rows`, and empty those of `days` that do not. A table without days is one.
 
         A stop at the wrong moment can lose a day. Use this where running again rebuilds it, else `replace_days`.
         """
-        stored = self._day_folders()
-        emptied = set(days) & set(stored)
-        if emptied:
-            emptied -= set(days_of(rows, self.table.day))
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for day in emptied:
-            no_rows(self.spark, self.table).drop(self.table.day).write.mode("overwrite").parquet(stored[day])
-        self._changed()
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, such that `recover` can finish the work after any stop."""
-        with self._journal().change() as entry:
+        with self.lease():
+            stored = self._day_folders()
+            emptied = set(days) & set(stored)
+            if emptied:
+                emptied -= set(days_of(rows, self.table.day))
+            self._save(rows, "overwrite")
+            self._changed()
+            for day in emptied:
+                self._empty_day(day, stored[day])
+
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Like `overwrite_days`, but `recover` can finish the work after any stop, and `rows` may read the table."""
+        with self.lease(), self._journal().change() as entry:
             rows.select(*self.table.columns).write.parquet(f"{entry}/rows")
+            files.write_text(self.spark, f"{entry}/days", " ".join(day.isoformat() for day in days))
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace every row, as safely as `replace_days`."""
+        with self.lease():
+            self.replace_days(rows, self._day_folders())
+
+    def remove(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Take out the stored rows that equal any of `rows`. If these lie on `days`, no other day is rewritten."""
+        with self.lease():
+            remaining = self._without(self.read(days), rows, self.table.columns)
+            self.replace_days(remaining, self._day_folders() if days is None else days)
 
     def recover(self) -> None:
-        """Finish whatever an earlier writer left half done."""
-        self._journal().complete()
+        """Finish whatever an earlier writer left half done, and take note of what others have written."""
+        if self._journal().unfinished():
+            with self.lease():
+                self._journal().complete()
         self._changed()
 
     def _changed(self) -> None:
@@ -82,11 +114,28 @@ class StoredTable:
     def _day_folders(self) -> dict[date, str]:
         return files.day_folders(self.spark, self.path, self.table.day)
 
+    def _without(self, rows: DataFrame, others: DataFrame, columns: Collection[str]) -> DataFrame:
+        def same(name: str) -> Column:
+            own, other = F.col(name), F.col(f"other_{name}")
+            return own.eqNullSafe(other) if name in self.table.optional else own == other
+
+        renamed = others.select(*(F.col(name).alias(f"other_{name}") for name in columns))
+        return rows.join(renamed, [same(name) for name in columns], "left_anti")
+
     def _journal(self) -> Journal:
         def swap_in(entry: str) -> None:
-            self.overwrite_days(self.spark.read.schema(self.table.ddl).parquet(f"{entry}/rows"))
+            days = map(date.fromisoformat, files.read_text(self.spark, f"{entry}/days").split())
+            self.overwrite_days(self.spark.read.schema(self.table.ddl).parquet(f"{entry}/rows"), days)
+
+        # Overwriting a table without days clears its whole folder.
+        path = f"{self.path}/_journal" if self.table.day else f"{self.folder}/_journals/{self.table.name}"
+        return Journal(self.spark, path, swap_in)
 
-        return Journal(self.spark, f"{self.path}/_journal", swap_in)
+    def _empty_day(self, day: date, folder: str) -> None:
+        no_rows(self.spark, self.table).drop(self.table.day).write.mode("overwrite").parquet(folder)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).options(**write_options()).mode(mode).parquet(self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = [self.table.day] if self.table.day else []
@@ -97,6 +146,11 @@ class StoredTable:
             .hint("rebalance", self.table.day or self.table.key[-1])
             .sortWithinPartitions(*partitions, *self.table.key)
         )
-        # Under the default attempt number, Hadoop would also commit the task output that a killed run left behind.
-        attempt = 1 + secrets.randbelow(2**30)
-        return laid_out.write.partitionBy(*partitions).option("mapreduce.job.application.attempt.id", attempt)
+        return laid_out.write.partitionBy(*partitions)
+
+
+def write_options() -> dict[str, str]:
+    """The options of one write to a stored table."""
+    # Under the default attempt number, Hadoop would also commit the task output that a killed run left behind.
+    attempt = 1 + secrets.randbelow(2**30)
+    return {"partitionOverwriteMode": "dynamic", "mapreduce.job.application.attempt.id": str(attempt)}

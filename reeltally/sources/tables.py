@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally import schemas
 from reeltally.schemas import Table
 from reeltally.sources import files
+from reeltally.sources.buckets import bucketed_database
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `NAME.parquet` or else `NAME` in a folder, so that exports and a live warehouse are read alike."""
-    exported = f"{folder}/{table.name}.parquet"
-    path = exported if files.exists(spark, exported) else f"{folder}/{table.name}"
+    """Read `NAME.parquet` or else `NAME` in a folder, so that exports and a live warehouse are read alike.
+
+    A bucketed warehouse that is open is read through the catalog, which lets Spark use its buckets.
+    """
+    path = f"{folder}/{table.name}"
+    if files.exists(spark, f"{path}.parquet"):
+        path = f"{path}.parquet"
+    elif table in schemas.WAREHOUSE_TABLES and (database := bucketed_database(spark, folder)):
+        return spark.table(f"`{database}`.{table.name}").select(*table.columns)
     return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
 
 

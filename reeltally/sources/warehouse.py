@@ -1,20 +1,29 @@
-"""The warehouse: a catalog database of four Parquet tables, with the facts partitioned by day."""
+"""The warehouse: a catalog database of four Parquet tables, with the facts partitioned by day.
+
+A warehouse may also keep its rows in buckets by channel or video. Facts then meet what describes them, and each series
+is put in order, without any shuffle.
+"""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.operators.days import on_days
 from reeltally.schemas import WAREHOUSE_TABLES, Table
+from reeltally.session import run_together
 from reeltally.sources import files
-from reeltally.sources.stored import StoredTable
+from reeltally.sources.buckets import bucket_count, database_location, record_bucket_count
+from reeltally.sources.stored import StoredTable, write_options
 
 _CONSTRAINTS = "reeltally.constraints"
 
@@ -32,17 +41,10 @@ class WarehouseTable(StoredTable):
     def create(self) -> None:
         """Register the table unless the catalog has it, and take over the rows that its folder already holds."""
         table = self.table
-        columns = ", ".join(
-            f"{name} varchar({table.limits[name]})" if name in table.limits else f"{name} {data_type}"
-            for name, data_type in table.columns.items()
-        )
-        partitioning = f"PARTITIONED BY ({table.day})" if table.day else ""
         constraints = json.dumps({"key": table.key, "required": table.required, "limits": table.limits})
         files.make_folder(self.spark, self.path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning} "
-            f"TBLPROPERTIES ('{_CONSTRAINTS}' = {_quoted(constraints)})"
-        )
+        properties = f"TBLPROPERTIES ('{_CONSTRAINTS}' = {_quoted(constraints)})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self._definition()} {properties}")
         # Only managed tables can be truncated, but Spark will not create one over existing files. Setting the
         # location afterwards keeps the table managed and lets a new catalog open an old warehouse.
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(files.absolute(self.spark, self.path))}")
@@ -62,11 +64,45 @@ class WarehouseTable(StoredTable):
             raise ValueError(f"{self.table.name} is not kept by day")
         partitions = self._partitions(days)
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
+            with self.lease():
+                self.recover()
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
     def truncate(self) -> None:
         """Remove all rows and keep the definition."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name}")
+        with self.lease():
+            self.recover()
+            self.spark.sql(f"TRUNCATE TABLE {self.name}")
+
+    def _definition(self) -> str:
+        table, buckets = self.table, bucket_count(self.spark, self.folder)
+        columns = ", ".join(
+            f"{name} varchar({table.limits[name]})" if name in table.limits else f"{name} {data_type}"
+            for name, data_type in table.columns.items()
+        )
+        by_day = f"PARTITIONED BY ({table.day})" if table.day else ""
+        by_entity = f"CLUSTERED BY ({table.entity}) SORTED BY ({table.entity}) INTO {buckets} BUCKETS"
+        return f"({columns}) USING parquet {by_day} {by_entity if buckets else ''}"
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        buckets = bucket_count(self.spark, self.folder)
+        if buckets is None:
+            return super()._save(rows, mode)
+        # Spark writes buckets only into a catalog table, and takes the options from that table. So each write goes
+        # through an external table of its own over the same files, which dropping leaves alone.
+        entry = f"`{self.database}`.writing_{uuid4().hex}"
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in write_options().items())
+        location = _quoted(files.absolute(self.spark, self.path))
+        self.spark.sql(f"CREATE EXTERNAL TABLE {entry} {self._definition()} OPTIONS ({options}) LOCATION {location}")
+        try:
+            placed = rows.withColumn("bucket", F.pmod(F.hash(self.table.entity), F.lit(buckets)))
+            grouped = placed.hint("rebalance", *filter(None, [self.table.day, "bucket"]))
+            grouped.select(*self.spark.table(self.name).columns).write.mode(mode).insertInto(entry)
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")
+
+    def _empty_day(self, day: date, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} DROP {self._partitions([day])[0]}")
 
     def _changed(self) -> None:
         partitions = self._partitions(self._day_folders()) if self.table.day else []
@@ -93,23 +129,32 @@ class Warehouse:
     def __getitem__(self, table: Table) -> WarehouseTable:
         return WarehouseTable(self.spark, self.path, table, self.name)
 
-    def create(self, drop: bool = False) -> Warehouse:
-        """Create whatever is missing and keep every stored row. With `drop`, start again from empty tables."""
-        location = files.absolute(self.spark, f"{self.path}/_database")
+    def create(self, drop: bool = False, buckets: int | None = None) -> Warehouse:
+        """Create whatever is missing and keep every stored row. With `drop`, start again from empty tables.
+
+        A new warehouse can be given a number of `buckets`, which it keeps for good. One task reads all days of a
+        bucket, and every day has a file for each, so choose a few for each core of the cluster.
+        """
+        location = database_location(self.spark, self.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(location)}")
         registered = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         if files.absolute(self.spark, registered) != location:
             raise ValueError(f"the database {self.name} already exists elsewhere, at {registered}")
+        if buckets is not None and buckets != bucket_count(self.spark, self.path):
+            if buckets < 1 or self._exists():
+                raise ValueError("only a new warehouse takes a positive number of buckets; move the history into one")
+            record_bucket_count(self.spark, self.path, buckets)
         for table in WAREHOUSE_TABLES:
             self[table].create()
             if drop:
-                self.spark.sql(f"DROP TABLE {self[table].name}")
-                self[table].create()
+                with self[table].lease():
+                    self.spark.sql(f"DROP TABLE {self[table].name}")
+                    self[table].create()
         return self
 
     def open(self) -> Warehouse:
         """Make an existing warehouse ready for use, also in a catalog that has not seen it before."""
-        if not all(files.exists(self.spark, self[table].path) for table in WAREHOUSE_TABLES):
+        if not self._exists():
             raise FileNotFoundError(f"there is no warehouse in {self.path}; create it first")
         return self.create()
 
@@ -117,6 +162,24 @@ class Warehouse:
         """All four tables."""
         return {table: self[table].read() for table in WAREHOUSE_TABLES}
 
+    def versions(self) -> dict[str, dict[str, str]]:
+        """The versions of all four tables, by name."""
+        return {table.name: self[table].versions() for table in WAREHOUSE_TABLES}
+
+    @contextmanager
+    def writing(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> Iterator[None]:
+        """Keep other writers away from `tables` while the block runs, which sees all that they have written."""
+        # Everyone takes the leases in the same order, so no two jobs wait for each other.
+        stored = [self[table] for table in sorted(tables, key=WAREHOUSE_TABLES.index)]
+        with ExitStack() as leases:
+            for table in stored:
+                leases.enter_context(table.lease())
+            run_together(self.spark, (table.recover for table in stored))
+            yield
+
+    def _exists(self) -> bool:
+        return any(files.exists(self.spark, self[table].path) for table in WAREHOUSE_TABLES)
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

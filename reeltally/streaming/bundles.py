@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.days import days_of, on_days
 from reeltally.operators.picks import first_by
 from reeltally.operators.reshape import stack
-from reeltally.operators.series import days_affected_by, delta_of, history_since, with_deltas
+from reeltally.operators.series import delta_of, with_deltas
 from reeltally.plans.loading.bulk import Load
 from reeltally.plans.loading.rules import BY_ARRIVAL, first_versions, new_rows, valid_lines
 from reeltally.plans.marts.directories import channel_directory
@@ -34,7 +34,7 @@ from reeltally.sources import files
 from reeltally.sources.bundles import split_lines
 from reeltally.sources.day_index import DayIndex
 from reeltally.sources.quarantine import Quarantine
-from reeltally.sources.scratch import cached
+from reeltally.sources.scratch import workbench
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_table
 from reeltally.sources.warehouse import Warehouse
@@ -116,10 +116,11 @@ class ChannelDeltas(StreamJob):
         if not days:
             return
         self.history.append_unseen(first_versions(batch, CHANNEL_EVOLUTION, by_arrival=True), days)
-        history = self.history.read()
-        self.index.update(history, days)
-        with cached(_channel_deltas(history_since(history, self.index, days[0]))) as deltas:
-            self.deltas.overwrite_days(deltas.where(on_days(days_affected_by(deltas, days))))
+        self.index.update(self.history.read(days), days)
+        affected = sorted({*days, *self.index.days_after(days)})
+        with workbench(self.history.spark):
+            deltas = _channel_deltas(self.index.history_of(self.history, affected))
+            self.deltas.overwrite_days(deltas.where(on_days(affected)))
 
 
 class ChannelTotals(StreamJob):

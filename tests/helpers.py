@@ -55,6 +55,12 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
 
+def fill(warehouse, rows_by_table):
+    """Append rows to the tables of a warehouse."""
+    for table, rows in rows_by_table.items():
+        warehouse[table].append(frame(warehouse.spark, table, rows))
+
+
 def write_tables(folder, rows_by_table):
     """Write all input tables into a folder. Those that are not given are empty."""
     for table in INPUT_TABLES:
@@ -114,6 +120,12 @@ def data_files(path):
     return {str(file): file.stat().st_mtime_ns for file in Path(path.removeprefix("file:")).rglob("part-*")}
 
 
+def make_unreadable(paths):
+    for path in paths:
+        with open(path, "w") as unreadable:
+            unreadable.write("made up for the test: reading this would fail")
+
+
 def final_plan(result):
     """The physical plan after running, with the choices that adaptive execution made."""
     result.collect()

@@ -10,6 +10,7 @@ from reeltally.plain_sql import load_sql
 from reeltally.plans.extraction.job import Landing
 from reeltally.plans.marts.channels import channel_mart, channel_steps
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
+from reeltally.plans.marts.long_marts import LONG_MARTS
 from reeltally.plans.marts.pseudonyms import PREFIXES, Pseudonyms, PseudonymStore
 from reeltally.plans.marts.publish import publish_marts
 from reeltally.plans.marts.videos import video_mart, video_steps
@@ -78,8 +79,10 @@ def test_pseudonymized_marts_reveal_nothing_and_still_join(spark, sandbox, awkwa
     publish_marts(tables, sandbox.marts)
     all_marts = (CHANNEL_DIRECTORY, VIDEO_DIRECTORY, CHANNEL_MART, VIDEO_MART)
     published = {mart: sandbox.marts.read(mart) for mart in all_marts}
-    assert {Path(file).parent.name for file in data_files(sandbox.marts.path)} == {mart.name for mart in published}
-    for rows in published.values():
+    indexes = {mart.index: sandbox.marts.read(mart.index) for mart in LONG_MARTS}
+    written = {re.search(r"release-\d+/([\w/]+)/", file)[1] for file in data_files(sandbox.marts.path)}
+    assert written == {table.name for table in published | indexes}
+    for rows in (published | indexes).values():
         for column in PREFIXES.keys() & rows.columns:
             values = rows.select(column).dropna().collect()
             assert all(re.fullmatch(rf"{PREFIXES[column]}\d+", value) for (value,) in values)
@@ -127,7 +130,7 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_changed_days(spark, sandbox)
     assert rows_of(corrected, "video_id", "old_value", "metric_value") == [("late", None, 61), ("steady", 120, 61)]
     after = data_files(sandbox.marts.path)
     rewritten = {Path(file).parent.name for file in after.keys() - before.keys()}
-    assert rewritten == {*(f"day={day(n)}" for n in (30, 31, 40)), "period=2022-12-15"}
+    assert rewritten == {*(f"day={day(n)}" for n in (30, 31, 40)), "since=2022-12-15"}
 
     assert refresh_video_mart(facts, statics, [day(30)], sandbox.marts).isEmpty()
     assert data_files(sandbox.marts.path) == after
@@ -154,7 +157,7 @@ def test_refresh_takes_a_deleted_day_out_of_what_publish_wrote(spark, sandbox, e
     facts = facts_of(spark, old=[1, 103], young=[105])
     changes = refresh_video_mart(facts, statics, [day(100)], sandbox.marts)
     assert rows_of(sandbox.marts.read(VIDEO_MART)) == rows_of(video_mart(video_steps(facts, statics)))
-    assert sandbox.marts.days(VIDEO_MART) == [day(1), day(103), day(105)]
+    assert sandbox.marts.current().days(VIDEO_MART) == [day(1), day(103), day(105)]
     assert changes.where("metric_value IS NULL").count() == 8 + 4 + 4
     assert refresh_video_mart(facts, statics, [day(100)], sandbox.marts).isEmpty()
 

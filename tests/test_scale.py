@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -20,10 +21,12 @@ from reeltally.plans.inspection.lookups import video_point_lookup
 from reeltally.plans.loading.bulk import Load, bulk_load
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
 from reeltally.plans.marts.videos import video_mart, video_steps
-from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_VARIABLES
+from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_TABLES, VIDEO_VARIABLES
+from reeltally.session import run_together
+from reeltally.sources.bundles import split_lines
 from reeltally.sources.tables import Tables
 from reeltally.streaming.responses import LiveSnapshots
-from tests.helpers import data_files, day, final_plan, frame, moment, rows_of, settings, video_line
+from tests.helpers import data_files, day, final_plan, frame, make_unreadable, moment, rows_of, settings, video_line
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,10 +42,14 @@ def plan_at_scale(spark, build):
         return build()._jdf.queryExecution().executedPlan().toString()
 
 
-def make_unreadable(paths):
-    for path in paths:
-        with open(path, "w") as unreadable:
-            unreadable.write("made up for the test: reading this would fail")
+def rows_shuffled_by(spark, action):
+    """How many rows the Spark jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    run_together(spark, [lambda: (context.setJobGroup(group, group), action())])
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 @pytest.fixture
@@ -98,6 +105,20 @@ def test_a_daily_load_never_opens_other_days(spark, sandbox, warehouse):
     assert facts.read([day(2)]).count() == 1
 
 
+def test_a_small_batch_shuffles_in_proportion_to_itself(spark, sandbox, warehouse):
+    def lines(numbers):
+        alike = frame(spark, BUNDLE_VIDEOS, [video_line(0, "", 1)])
+        numbered = alike.withColumn("row_id", F.explode(F.sequence(F.lit(numbers.start), F.lit(numbers.stop - 1))))
+        return split_lines(numbered.withColumn("video_id", F.col("row_id").cast("string")), VIDEO_TABLES)
+
+    for table, rows in lines(range(50_000)).items():
+        warehouse[table].append(rows)
+    load = Load(lines(range(49_990, 50_010)), warehouse, by_arrival=True)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 40 <= rows_shuffled_by(spark, lambda: load.run(sandbox.quarantine)) < 500
+    assert [warehouse[table].read().count() for table in VIDEO_TABLES] == [50_010] * 2
+
+
 def test_setting_rejects_aside_never_opens_those_of_other_days(spark, sandbox, warehouse):
     quarantine = sandbox.quarantine
     job = LiveSnapshots(spark, sandbox.path, quarantine)

@@ -1,5 +1,6 @@
 """The stores: what comes back from them, and what a stop in the middle of a write leaves behind."""
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -8,7 +9,9 @@ import pytest
 from hypothesis import example, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from reeltally.plans.loading.external import export_tables, query_channel_history, query_video_history
 from reeltally.schemas import (
     BUNDLE_VIDEOS,
     CHANNEL_DETAILS,
@@ -26,7 +29,7 @@ from reeltally.sources.scratch import distill, materialize, scratch_folder
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import Tables
 from reeltally.sources.warehouse import Warehouse
-from tests.helpers import arrow_table, data_files, day, frame, rows_of, settings, stopping_at, video_line
+from tests.helpers import arrow_table, data_files, day, final_plan, frame, rows_of, settings, stopping_at, video_line
 
 FACTS = [("v", day(number), number, 0, 0) for number in (1, 2, 3)]
 TROUBLESOME_CHARACTERS = st.sampled_from(",\t\"'\\\r\n #\0\ufeff\x85\u2028a😀")
@@ -48,6 +51,17 @@ def test_published_text_comes_back_unchanged(spark, texts):
         assert rows_of(store.read(mart)) == rows_of(rows)
 
 
+def test_a_file_without_line_breaks_in_its_cells_is_read_by_many_tasks(spark, sandbox):
+    odd = [None, "", " ", '"', '""', '\\"', "\\", "#", "\0", "\t,", "\ufeff", "\x85\u2028", "channel_id", "null"]
+    rows = [(first or "", second) for first in odd for second in odd] * 20
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        for extra, is_split in (([], True), ([("id", "two\nlines")], False)):
+            directory = frame(spark, CHANNEL_DIRECTORY, rows + extra).coalesce(1)
+            read = sandbox.marts.publish({CHANNEL_DIRECTORY: directory}).read(CHANNEL_DIRECTORY)
+            assert (read.select(F.spark_partition_id()).distinct().count() > 5) == is_split
+            assert rows_of(read) == rows_of(directory)
+
+
 def test_marts_are_replaced_together_or_not_at_all(spark, sandbox):
     def release(name):
         return {mart: frame(spark, mart, [{"channel_id": name}]) for mart in (CHANNEL_DIRECTORY, VIDEO_DIRECTORY)}
@@ -63,7 +77,7 @@ def test_marts_are_replaced_together_or_not_at_all(spark, sandbox):
     sandbox.marts.publish(release("new"))
     assert in_force() == ["new", "new"]
     assert sandbox.marts.read(CHANNEL_DIRECTORY).count() == 1
-    assert [Path(path).parent.name for path in sandbox.marts.releases.superseded()] == ["release-000001"] * 2
+    assert [Path(path).parent.name for path in sandbox.marts.superseded()] == ["release-000001"] * 2
 
 
 def test_files_have_headers_and_their_separators(spark, sandbox):
@@ -142,6 +156,15 @@ def test_a_day_lost_in_the_middle_of_its_replacement_comes_back(spark, warehouse
     assert rows_of(warehouse.open()[VIDEO_VARIABLES].read()) == [FACTS[0], FACTS[2]]
 
 
+def test_a_table_lost_in_the_middle_of_its_replacement_comes_back(spark, warehouse):
+    details, rows = warehouse[CHANNEL_DETAILS], [("a", None, day(0), None), ("b", None, day(0), None)]
+    details.append(frame(spark, CHANNEL_DETAILS, rows))
+    with stopping_at(StoredTable, "overwrite_days"):
+        details.remove(frame(spark, CHANNEL_DETAILS, rows[:1]))
+    spark.sql(f"TRUNCATE TABLE {details.name}")
+    assert rows_of(warehouse.open()[CHANNEL_DETAILS].read()) == rows[1:]
+
+
 def test_writing_a_bundle_again_replaces_only_its_day(spark, sandbox):
     def write(lines, days=()):
         sandbox.bundles.write(split_lines(frame(spark, BUNDLE_VIDEOS, lines), VIDEO_TABLES), days)
@@ -193,6 +216,34 @@ def test_facts_move_in_by_ranges_and_come_back_through_a_query(spark):
     assert rows_of(database.query("SELECT count(*) AS facts FROM channel_evolution", split_by=None)) == [(40,)]
 
 
+@pytest.mark.parametrize("checksum", [F.crc32, lambda column: F.length(column).cast("bigint") % 2])
+def test_the_database_joins_exactly_and_counts_calendar_days(spark, checksum):
+    # Under the second checksum different ids collide, so that only comparing the ids themselves keeps them apart.
+    published = {"v": date(2000, 2, 29), "V": day(9), "v ": date(1900, 2, 28)}
+    tables = {
+        CHANNEL_DETAILS: [("c", None, day(0), None)],
+        CHANNEL_EVOLUTION: [("c", day(1), 1, 2, 3), ("C", day(1), 4, 5, 6)],
+        VIDEO_STATICS: [(owner, video, on, "", "", 1) for video, on in published.items() for owner in ("c", "c ")],
+        VIDEO_VARIABLES: [(video, day(1), 2**62, 0, 0) for video in ("v", "V", "v   ", "orphan")],
+    }
+    database = jdbc.Database.in_process(spark)
+    with mock.patch.object(F, "crc32", checksum):
+        export_tables({table: frame(spark, table, rows) for table, rows in tables.items()}, database)
+
+    assert rows_of(query_channel_history(database)) == [("C", day(1), None, 4, 5, 6), ("c", day(1), day(0), 1, 2, 3)]
+    history = query_video_history(database)
+    assert "Join" not in final_plan(history)
+    assert rows_of(history, "video_id", "channel_id", "video_age", "view_count") == [
+        *(("V", owner, -8, 2**62) for owner in ("c", "c ")),
+        ("orphan", None, None, 2**62),
+        *(("v", owner, (day(1) - published["v"]).days, 2**62) for owner in ("c", "c ")),
+        ("v   ", None, None, 2**62),
+    ]
+    with pytest.raises(Exception, match="(?i)syntax"):
+        database.query("DELETE FROM video_variables", split_by=None)
+    assert database.read(VIDEO_VARIABLES).count() == 4
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     with mock.patch.object(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get):
         assert Path(scratch_folder(spark, "test")).parent == tmp_path
