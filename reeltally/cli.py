@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.plans.dashboard.choices import Selection
 from reeltally.plans.dashboard.published import Dashboard
 from reeltally.plans.extraction.job import Landing, extract
+from reeltally.plans.extraction.landed_files import export_files, import_files
+from reeltally.plans.loading.archive import Archive, archive_unwatched, restore_channels
 from reeltally.plans.loading.bulk import load_folder
-from reeltally.plans.loading.external import export_tables
+from reeltally.plans.loading.external import HISTORIES, export_tables
 from reeltally.plans.loading.strict import load_strictly
 from reeltally.plans.loading.upkeep import reload_table, repair_days
-from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
+from reeltally.plans.marts.exposure import audit_exposure
+from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart, update_marts
+from reeltally.plans.marts.long_marts import changes_between
 from reeltally.plans.marts.pseudonyms import PseudonymStore
-from reeltally.plans.marts.publish import publish_marts
+from reeltally.plans.marts.publish import publish_warehouse
 from reeltally.plans.refresh import refresh
 from reeltally.queries import all_queries
 from reeltally.schemas import (
@@ -27,19 +31,25 @@ from reeltally.schemas import (
     BUNDLE_CHANNELS,
     BUNDLE_VIDEOS,
     CHANNEL_EVOLUTION,
+    CHANNEL_MART,
+    DASHBOARD_SELECTIONS,
     EVOLUTION,
     FACT_TABLES,
+    LANDED_TABLES,
     STOP_WORDS,
+    VIDEO_MART,
     VIDEO_STATICS,
     VIDEO_VARIABLES,
     WAREHOUSE_TABLES,
+    WATCHLISTS,
 )
 from reeltally.session import build_session
 from reeltally.sources import jdbc
+from reeltally.sources.buckets import bucket_count, bucketed_database
 from reeltally.sources.bundles import BundleFolder, read_bundles
 from reeltally.sources.marts import MartStore
 from reeltally.sources.quarantine import Quarantine
-from reeltally.sources.tables import no_rows, read_table, read_tables
+from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.warehouse import Warehouse
 from reeltally.streaming.bundles import ChannelDeltas, ChannelTotals, Ingest, NewVideos
 from reeltally.streaming.job import StreamJob
@@ -58,6 +68,8 @@ _FOLDERS = {
     "quarantine": "the folder in which rejects are set aside",
     "tables": "the folder of Parquet tables to read, such as a warehouse",
     "output": "the folder for the job's tables and checkpoint",
+    "files": "the folder of plain JSON files; to import, also a single watchlist file",
+    "archive": "the folder of archived channels",
 }
 # The choices that charts and queries can take, by the names of their parameters.
 _CHOICES = {
@@ -67,7 +79,11 @@ _CHOICES = {
     "analysis_type": {"choices": [ACTUALS, EVOLUTION], "help": "whether to show levels or changes"},
 }
 _QUERY_CHOICES = _CHOICES | {"video_id": {"help": "the video to look up"}}
-_CHARTS = ("channel-lines", "channel-bubbles", "video-bubbles", "word-clouds")
+_CHOICE_LISTS = ("channel-names", "days")
+_CHARTS_WITH_WORDS = ("word-clouds", "all-charts")
+_CHARTS = ("channel-lines", "channel-bubbles", "video-bubbles", *_CHARTS_WITH_WORDS)
+_LONG_MARTS = {"channel": CHANNEL_MART, "video": VIDEO_MART}
+_DICTIONARIES = {"metavar": "PATH", "help": "a private folder that keeps pseudonyms stable"}
 # The streaming jobs whose tables hold changes, which reading their result combines.
 _MERGING_JOBS = ("live-snapshots", "fetch-health", "listing-matches")
 # Each streaming job with its purpose, and the folders that it needs besides `landing` and `output`.
@@ -97,12 +113,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _create(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse, keeping whatever it already holds."""
-    warehouse = Warehouse(spark, args.database, args.warehouse).create(drop=args.drop)
+    warehouse = Warehouse(spark, args.database, args.warehouse).create(args.drop, args.buckets)
     if args.history:
         for table, rows in read_tables(spark, args.history, WAREHOUSE_TABLES).items():
             warehouse[table].append_unseen(rows)
 
 
+def _import_files(spark: SparkSession, args: Namespace) -> None:
+    """Import watchlists and responses from plain JSON files."""
+    import_files(spark, args.files, args.landing, _quarantine(spark, args), args.day)
+
+
+def _export_files(spark: SparkSession, args: Namespace) -> None:
+    """Write the watchlists and responses as plain JSON files."""
+    export_files(read_tables(spark, args.landing, LANDED_TABLES), args.files)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Turn watchlists and landed responses into one bundle per run day."""
     landing = Landing(spark, args.landing, args.day)
@@ -122,12 +148,28 @@ def _load_strict(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the four marts."""
-    tables = _warehouse(spark, args).read()
-    publish_marts(tables, MartStore(spark, args.marts), args.pseudonyms, _dictionaries(spark, args))
+    marts = MartStore(spark, args.marts)
+    publish_warehouse(_warehouse(spark, args), marts, args.pseudonyms, _dictionaries(spark, args))
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Carry the warehouse's changes into the four marts, rewriting only the days that differ."""
+    update_marts(_warehouse(spark, args), MartStore(spark, args.marts), _dictionaries(spark, args))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """List how a long mart has changed since an earlier release."""
+    marts = MartStore(spark, args.marts)
+    _deliver(changes_between(marts.release(args.since), marts.current(), _LONG_MARTS[args.mart]), args)
+
+
+def _audit_exposure(spark: SparkSession, args: Namespace) -> None:
+    """Show which channels the published dates and video lengths give away."""
+    _deliver(audit_exposure(MartStore(spark, args.marts)), args)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Extract, load and publish in one run."""
+    """Extract, load and bring the marts up to date in one run."""
     refresh(
         Landing(spark, args.landing, args.day),
         BundleFolder(spark, args.bundles),
@@ -168,12 +210,30 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     reload_table(lines, table, _warehouse(spark, args), _quarantine(spark, args))
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the channels that no watchlist names out of the warehouse."""
+    watchlists, archive = read_table(spark, args.landing, WATCHLISTS), Archive(spark, args.archive)
+    archive_unwatched(watchlists, _warehouse(spark, args), archive, _quarantine(spark, args), args.strict)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Move archived channels back into the warehouse."""
+    restore_channels(args.channel_ids, _warehouse(spark, args), Archive(spark, args.archive))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Insert the warehouse into the relational database that the session's settings name."""
-    database = jdbc.Database.configured(spark)
-    if database is None:
-        raise SystemExit(f"set {jdbc.SETTINGS}.url to the database to export to")
-    export_tables(_warehouse(spark, args).read(), database)
+    export_tables(_warehouse(spark, args).read(), _external_database(spark))
+
+
+def _query_database(spark: SparkSession, args: Namespace) -> None:
+    """Let that database answer a history query or a statement of your own."""
+    database = _external_database(spark)
+    if args.history:
+        _deliver(HISTORIES[args.history](database), args)
+    else:
+        spread = {"spread": range(*args.between)} if args.between else {}
+        _deliver(database.query(args.sql, args.split_by, **spread), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -214,18 +274,23 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     query, choices = all_queries()[args.query], _given(args, _QUERY_CHOICES)
     if unknown := choices.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.query} takes no {' or '.join(sorted(unknown))}")
+    if bucket_count(spark, args.tables) and not bucketed_database(spark, args.tables):
+        Warehouse(spark, args.database, args.tables).open()
     _deliver(query(spark, args.tables, **choices), args)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Answer one of the dashboard's charts from published marts alone."""
-    chart = getattr(Dashboard(MartStore(spark, args.marts)), args.chart.replace("-", "_"))
-    selection = Selection(**_given(args, _CHOICES))
-    if args.chart == "word-clouds":
-        stop_words = read_table(spark, args.stop_words, STOP_WORDS) if args.stop_words else no_rows(spark, STOP_WORDS)
-        _deliver(chart(selection, stop_words), args)
-    else:
-        _deliver(chart(selection), args)
+    """Answer the dashboard's charts, or list its choices, from published marts alone."""
+    answer = getattr(Dashboard(MartStore(spark, args.marts)), args.chart.replace("-", "_"))
+    choices, arguments = _given(args, _CHOICES), {}
+    if args.selections and choices:
+        raise SystemExit("give either saved selections or choices")
+    if args.chart in _CHARTS:
+        saved = args.selections and read_table(spark, args.selections, DASHBOARD_SELECTIONS)
+        arguments["requests"] = saved or Selection(**choices)
+    if args.chart in _CHARTS_WITH_WORDS and args.stop_words:
+        arguments["stop_words"] = read_table(spark, args.stop_words, STOP_WORDS)
+    _deliver(answer(**arguments), args)
 
 
 def _given(args: Namespace, names: Iterable[str]) -> dict[str, object]:
@@ -243,6 +308,13 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse).open()
 
 
+def _external_database(spark: SparkSession) -> jdbc.Database:
+    database = jdbc.Database.configured(spark)
+    if database is None:
+        raise SystemExit(f"set {jdbc.SETTINGS}.url to the database")
+    return database
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> Quarantine:
     return Quarantine(spark, args.quarantine)
 
@@ -261,13 +333,16 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_daily_commands(commands)
     _add_upkeep_commands(commands)
+    _add_mart_commands(commands)
+    _add_exchange_commands(commands)
     _add_stream_commands(commands)
 
     commands.add_parser("queries", help="List the queries that `report` can run.").set_defaults(run=None)
     report = _add_command(commands, "report", _report, "tables")
     report.add_argument("query", choices=list(all_queries()), metavar="QUERY")
     dashboard = _add_command(commands, "dashboard", _dashboard, "marts")
-    dashboard.add_argument("chart", choices=_CHARTS)
+    dashboard.add_argument("chart", choices=[*_CHARTS, *_CHOICE_LISTS])
+    dashboard.add_argument("--selections", metavar="PATH", help="the folder with saved selections, to answer them all")
     dashboard.add_argument("--stop-words", metavar="PATH", help="the folder with the stop_words table, for word clouds")
     for command, choices in ((report, _QUERY_CHOICES), (dashboard, _CHOICES)):
         command.add_argument("--save", **_SAVE)
@@ -293,7 +368,17 @@ def _add_daily_commands(commands) -> None:
     for command in (chain, _add_command(commands, "publish", _publish, "warehouse", "marts")):
         privacy = command.add_mutually_exclusive_group()
         privacy.add_argument("--no-pseudonyms", dest="pseudonyms", action="store_false", help="publish real values")
-        privacy.add_argument("--dictionaries", metavar="PATH", help="a private folder that keeps pseudonyms stable")
+        privacy.add_argument("--dictionaries", **_DICTIONARIES)
+
+
+def _add_mart_commands(commands) -> None:
+    _add_command(commands, "update", _update, "warehouse", "marts").add_argument("--dictionaries", **_DICTIONARIES)
+
+    changes = _add_command(commands, "changes", _changes, "marts")
+    changes.add_argument("mart", choices=list(_LONG_MARTS))
+    changes.add_argument("--since", required=True, type=int, metavar="N", help="the number of the earlier release")
+    for command in (changes, _add_command(commands, "audit-exposure", _audit_exposure, "marts")):
+        command.add_argument("--save", **_SAVE)
 
     video_mart = _add_command(commands, "video-mart", _video_mart, "warehouse", "marts")
     video_mart.add_argument("--days", nargs="+", **_DAY, help="the days loaded or deleted since the mart was current")
@@ -303,6 +388,7 @@ def _add_upkeep_commands(commands) -> None:
     create = _add_command(commands, "create", _create, "warehouse")
     create.add_argument("--drop", action="store_true", help="first drop all four tables with their rows")
     create.add_argument("--history", metavar="PATH", help="a folder with the four tables to move in")
+    create.add_argument("--buckets", type=int, metavar="N", help="keep a new warehouse in buckets by channel and video")
 
     delete = _add_command(commands, "delete-days", _delete_days, "warehouse")
     delete.add_argument("--days", nargs="+", required=True, **_DAY, help="the days to remove")
@@ -310,8 +396,26 @@ def _add_upkeep_commands(commands) -> None:
     for command in (delete, repair, _add_command(commands, "reload", _reload, "bundles", "warehouse", "quarantine")):
         command.add_argument("--table", required=True, choices=[table.name for table in FACT_TABLES])
 
+    archive = _add_command(commands, "archive", _archive, "landing", "warehouse", "archive", "quarantine")
+    archive.add_argument("--strict", action="store_true", help="move nothing if a watchlist is unreadable")
+    restore = _add_command(commands, "restore", _restore, "warehouse", "archive")
+    restore.add_argument("channel_ids", nargs="+", metavar="CHANNEL_ID")
+
+
+def _add_exchange_commands(commands) -> None:
+    imports = _add_command(commands, "import-files", _import_files, "files", "landing", "quarantine")
+    imports.add_argument("--day", **_DAY, help="the run day of responses that name none; by default that of their time")
+    _add_command(commands, "export-files", _export_files, "landing", "files")
     _add_command(commands, "export", _export, "warehouse")
 
+    query = _add_command(commands, "query-database", _query_database)
+    statement = query.add_mutually_exclusive_group(required=True)
+    statement.add_argument("--history", choices=list(HISTORIES), help="the snapshots with what describes them")
+    statement.add_argument("--sql", help="a SELECT statement in the database's dialect")
+    query.add_argument("--split-by", metavar="COLUMN", help="an integer column by which to read the result in parallel")
+    query.add_argument("--between", nargs=2, type=int, metavar="N", help="its usual range, unless it is a checksum")
+    query.add_argument("--save", **_SAVE)
+
 
 def _add_stream_commands(commands) -> None:
     jobs = commands.add_parser("stream", help=_stream.__doc__).add_subparsers(dest="job", required=True, metavar="JOB")
@@ -333,6 +437,6 @@ def _add_command(
     command.set_defaults(run=run)
     for folder in folders:
         command.add_argument(f"--{folder}", required=True, metavar="PATH", help=_FOLDERS[folder])
-    if "warehouse" in folders:
+    if {"warehouse", "tables"} & {*folders}:
         command.add_argument("--database", default="reeltally", help="the warehouse's name in the catalog")
     return command

@@ -8,6 +8,7 @@ from reeltally.schemas import (
     BUNDLE_CHANNELS,
     BUNDLE_VIDEOS,
     CHANNEL_DIRECTORY,
+    CHANNEL_EVOLUTION,
     VIDEO_MART,
     VIDEO_RESPONSES,
     VIDEO_STATICS,
@@ -84,6 +85,31 @@ def test_batch_commands(spark, run, tmp_path):
     assert rows_of(database.read(VIDEO_STATICS)) == [("c", "v", day(0), "Cancion ", "", 60)]
 
 
+def test_from_plain_files_to_an_audited_update(spark, run, tmp_path):
+    def saved(command, folders):
+        target = tmp_path / command.split()[0]
+        run(command, folders, f"--save={target}")
+        return pq.read_table(target)
+
+    (tmp_path / "tables").mkdir()
+    tables = write_tables(tmp_path / "tables", LANDED | {CHANNEL_EVOLUTION: [("unwatched", day(0), 1, 1, 1)]})
+    run("export-files", "files", f"--landing={tables}")
+    run("import-files", "files landing quarantine")
+    run("create --buckets 2", "warehouse", f"--history={tables}")
+    run("refresh --day 2023-01-01", "landing bundles warehouse marts quarantine dictionaries")
+    assert saved("dashboard days", "marts")["extraction_day"].to_pylist() == [day(1)]
+
+    run("archive", "landing warehouse archive quarantine")
+    run("update", "warehouse marts dictionaries")
+    assert saved("changes channel --since 1", "marts")["metric_value"].to_pylist() == [None] * 3
+    assert saved("audit-exposure", "marts")["exposed"].to_pylist() == [True]
+
+    run("restore unwatched", "warehouse archive")
+    with settings(spark, {f"{jdbc.SETTINGS}.url": jdbc.Database.in_process(spark).url}):
+        run("export", "warehouse")
+        assert sorted(saved("query-database --history channel", "")["channel_id"].to_pylist()) == ["c", "unwatched"]
+
+
 def test_stream_commands(spark, run, tmp_path):
     run("create", "warehouse")
     for table, line in ((BUNDLE_CHANNELS, channel_line(1, "c", 1)), (BUNDLE_VIDEOS, video_line(1, "v", 1, views=5))):
