@@ -1,14 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-A line is normalised to its lower-case words. Two lines link if the normalised lines reach an edit similarity. Of each
-connected group, only the first occurrence stays. Everything runs in the JVM.
+A line is normalised to its lower-case words. Two lines link if their SimHash fingerprints agree on a block and the
+normalised lines reach an edit similarity. Of each connected group, only the first occurrence stays. Everything runs in
+the JVM, and only the texts of lines that share a block are ever shuffled.
 
-The closest copies are connected first, by the 64-bit SimHash of their distinct words. Equal lines collapse into one
-before any join, and so do equal fingerprints, whose close pairs a join on pigeonhole blocks then finds. Each line is
-verified against one likely partner, and then against the candidates that are still in other groups.
-
-Similar lines can have fingerprints any distance apart, so an exact search then finds the links between those groups.
-Its time grows with the square of the number of distinct lines.
+Equal lines collapse into one before any pair is formed. Each line is then verified against one likely partner, which
+connects a crowd of near copies in as many steps as it has lines. After that, only the lines of a block that are still
+in different groups are paired, and a crowded block is split over many tasks to do so.
 """
 
 from __future__ import annotations
@@ -19,54 +17,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import merge_linked
-from reeltally.llm.edit_candidates import allowed_edits, candidate_batches
 from reeltally.llm.expressions import indexes, let, matches
-from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, lookup_table, named
-from reeltally.llm.simhash import close_fingerprints, with_simhash
+from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, join_in_slices, lookup_table, named
+from reeltally.llm.simhash import simhash_blocks
+from reeltally.operators.bloom import might_be_among
 from reeltally.operators.reshape import with_costly_columns
 from reeltally.sources.scratch import distill, materialize
 
 MIN_SIMILARITY_PERCENT = 80
 
-# How close the fingerprints are that go ahead of the exact search. This changes the work, not the result.
-_FIRST_PASS_BITS = 3
+# A line with at least ENOUGH_WORDS distinct words of so many bytes gets blocks in which those vote.
+TELLING_BYTES, ENOUGH_WORDS, WORD_BLOCKS = 4, 12, 8
+# One with at most FEW_WORDS gets blocks in which its runs of so many bytes vote. Lines in between get both kinds.
+GRAM_BYTES, FEW_WORDS, GRAM_BLOCKS = 4, 18, 12
+
+# A block whose lines fall into more groups than this is split.
+_GROUPS_PER_SLICE = 128
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_bits: int | None = None, min_percent: int = MIN_SIMILARITY_PERCENT
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """Every row of `docs` with the repeats cut out of `text`, and their numbers from 0 as `removed_lines`.
 
     Lines end at line feeds. Edit similarity is one minus the Levenshtein distance over the longer length, and a pair
     exactly at `min_percent` links. Normalised lines count as equal by a 64-bit hash. The first occurrence is that
     with the smallest `doc_id`, null first, and then the earliest line.
 
-    Every similar pair links, unless `max_bits` is given: then only lines whose fingerprints differ in at most so many
-    bits are compared. That is far faster on a large corpus, but misses most near copies.
+    Equal lines are always found, and every pair that shares a block is verified. A near copy shares one with a
+    probability that falls as its edits touch more of its words.
 
     Lines without a letter or digit always stay. A null text stays null, and a document that loses every line stays
-    with an empty text. Repeated rows are one document and get the same result. No rows give no rows.
+    with an empty text. Texts and lines of any length are compared whole. Repeated rows are one document and get the
+    same result, other columns pass through, and no rows give no rows.
     """
-    if not 0 <= (max_bits or 0) <= 6 or not 0 <= min_percent <= 100:
-        raise ValueError("max_bits must be from 0 to 6, and min_percent from 0 to 100")
-    removals = distill(docs.sparkSession, lambda: _removals(docs, max_bits, min_percent))
+    if not 0 <= min_percent <= 100:
+        raise ValueError("min_percent must be from 0 to 100")
+    removals = distill(docs.sparkSession, lambda: _removals(docs, min_percent))
     return _cut_lines(docs, broadcast_if_small(removals, 4 * F.size("removed")))
 
 
-def _removals(docs: DataFrame, max_bits: int | None, min_percent: int) -> DataFrame:
+def _removals(docs: DataFrame, min_percent: int) -> DataFrame:
     """The key of each document that loses lines, with their numbers as `removed`."""
     key = document_key()
     keyed = docs.select(*named(key), "text")
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     occurrences = materialize(_fingerprinted(keyed if ids_are_unique else keyed.dropDuplicates(list(key))))
     place = F.struct(*key, "line_nr")
-    lines = materialize(
-        occurrences.groupBy("line", "simhash").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    )
-    labels = _label_similar(keyed, lines, _FIRST_PASS_BITS if max_bits is None else max_bits, min_percent)
-    if max_bits is None:
-        labels = _label_all(keyed, lines, labels, min_percent)
+    lines = materialize(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("occurrences")))
+    labels = _label_similar(keyed, lines, materialize(_sharing_blocks(occurrences)), min_percent)
 
     labelled = attach(lines, labels, by("line")).where("occurrences > 1 OR label IS NOT NULL")
     labelled = labelled.select("line", "first", F.coalesce("label", "line").alias("label"))
@@ -81,61 +79,62 @@ def _words(line: Column) -> Column:
 
 
 def _fingerprinted(keyed: DataFrame) -> DataFrame:
-    """Every line with words of distinct documents: their key, its `line_nr`, its hash as `line`, and its `simhash`."""
-    words = F.col("words")
+    """Every line with words of distinct documents: their key, its `line_nr`, its hash as `line`, and its `blocks`."""
+    words, telling = F.col("words"), F.col("telling")
     lines = keyed.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_nr", "words"))
     worded = with_costly_columns(lines, words=_words(words)).where(F.size(words) > 0)
-    return with_simhash(with_costly_columns(worded, line=F.xxhash64(words), words=F.array_distinct(words)), "words")
-
-
-def _label_similar(keyed: DataFrame, lines: DataFrame, max_bits: int, min_percent: int) -> DataFrame:
-    """A `label` for each `line` that has candidates, equal where links connect them."""
-    prints = materialize(lines.groupBy("simhash").agg(F.min("line").alias("leader"), F.count("*").alias("lines")))
-    close = materialize(close_fingerprints(prints, max_bits))
-    close = close.union(prints.where(F.col("lines") > 1).select("simhash", "simhash"))
-    neighbours = close.toDF("simhash", "other").union(close.select("high", "low"))
-    offers = attach(neighbours, prints, {"simhash": F.col("other")})
-    # The most popular fingerprint nearby tends to be that of the line which the others vary.
-    partner = F.max(F.struct("lines", "leader"))["leader"].alias("partner")
-    involved = materialize(attach(lines, lookup_table(offers.groupBy("simhash").agg(partner)), by("simhash"), "inner"))
-    texts = materialize(_normalised_texts(keyed, involved))
-
-    likely = involved.select(F.least("line", "partner").alias("a"), F.greatest("line", "partner").alias("b"))
-    likely = likely.where("a != b").distinct()
-    labels = involved.select("line", "simhash", F.col("line").alias("label"))
+    long_words = F.filter(words, lambda word: F.octet_length(word) >= TELLING_BYTES)
+    hashed = worded.withColumn("telling", F.array_distinct(F.transform(long_words, lambda word: F.xxhash64(word))))
+
+    def gram_hashes(spaced: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(spaced) - (GRAM_BYTES - 1), F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(spaced, start, GRAM_BYTES)))
+
+    grams = let(F.concat_ws(" ", F.lit(""), words, F.lit("")).cast("binary"), gram_hashes)
+    by_words = F.when(F.size(telling) >= ENOUGH_WORDS, simhash_blocks(telling, WORD_BLOCKS)).otherwise(F.array())
+    by_grams = F.when(F.size(telling) <= FEW_WORDS, simhash_blocks(grams, GRAM_BLOCKS)).otherwise(F.array())
+    blocks = F.array_union(by_words, by_grams)
+    return hashed.select(*document_key(), "line_nr", F.xxhash64(words).alias("line"), blocks.alias("blocks"))
+
+
+def _sharing_blocks(occurrences: DataFrame) -> DataFrame:
+    """Each `block` that different lines have, with each such `line` and the `count` of its occurrences."""
+    holders = occurrences.select(F.explode("blocks").alias("block"), "line")
+    contested = holders.groupBy("block").agg((F.min("line") != F.max("line")).alias("is_shared"))
+    shared = materialize(contested.where("is_shared").select("block"))
+    thinned = might_be_among(holders, shared, ["block"], shared.count()).groupBy("block", "line").count()
+    return thinned.join(shared, "block", "left_semi")
+
+
+def _label_similar(keyed: DataFrame, lines: DataFrame, sharing: DataFrame, min_percent: int) -> DataFrame:
+    """A `label` for each `line` that shares a block, equal where links connect them."""
+    # The commonest line nearby tends to be the one that the others vary.
+    leaders = sharing.groupBy("block").agg(F.max(F.struct("count", "line")).alias("leader"))
+    offers = attach(sharing, leaders, by("block"))
+    partners = materialize(offers.groupBy("line").agg(F.max("leader")["line"].alias("partner")))
+    texts = materialize(_normalised_texts(keyed, lines.join(partners, "line", "left_semi")))
+
+    likely = partners.select(F.least("line", "partner").alias("a"), F.greatest("line", "partner").alias("b"))
+    likely = likely.where("a != b")
+    labels = partners.select("line", F.col("line").alias("label"))
     labels = materialize(merge_linked(labels, "label", _similar(likely, texts, min_percent)))
 
-    rest = _unsettled(close, labels).join(likely, ["a", "b"], "left_anti")
+    members = materialize(sharing.select("block", "line").join(labels, "line"))
+    rest = _unsettled(members).join(likely, ["a", "b"], "left_anti")
     bridges = _similar(rest, texts, min_percent).select(F.col("low_label").alias("a"), F.col("high_label").alias("b"))
-    return lookup_table(merge_linked(labels.select("line", "label"), "label", bridges))
-
-
-def _label_all(keyed: DataFrame, lines: DataFrame, known: DataFrame, min_percent: int) -> DataFrame:
-    """A `label` for each `line`, equal where links connect them. Lines of one `known` label are not compared."""
-    if min_percent == 0:
-        return lines.select("line", F.lit(0).cast("bigint").alias("label"))
-    labelled = attach(_normalised_texts(keyed, lines), known, by("line"))
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "line")))
-    spelled = labelled.select("line", "label", F.array_join("words", " ").alias("text"))
-    texts, labels = labelled.select("line", "words"), labelled.select("line", "label")
-    links = [
-        materialize(_similar(pairs, texts, min_percent).selectExpr("label_a AS a", "label_b AS b"))
-        for pairs in candidate_batches(spelled, min_percent)
-    ]
-    return lookup_table(merge_linked(labels, "label", reduce(DataFrame.union, links)) if links else labels)
-
-
-def _unsettled(close: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs of lines `a` and `b` with close fingerprints and different labels. Groups are paired before lines."""
-    groups, pairs = labels.select("simhash", "label").distinct(), close
-    for side in ("low", "high"):
-        pairs = attach(pairs, groups.withColumnRenamed("label", f"{side}_label"), {"simhash": F.col(side)}, "inner")
-    pairs = pairs.where("IF(low = high, low_label < high_label, low_label != high_label)")
+    return lookup_table(merge_linked(labels, "label", bridges))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The pairs of lines `a` and `b` that share a block and have different labels. Groups are paired before lines."""
+    groups = members.select("block", "label").distinct()
+    low, high = (groups.toDF("block", f"{side}_label") for side in ("low", "high"))
+    pairs = join_in_slices(low, high, "block", F.col("low_label"), _GROUPS_PER_SLICE).where("low_label < high_label")
     for side in ("low", "high"):
-        group = {"simhash": F.col(side), "label": F.col(f"{side}_label")}
-        pairs = attach(pairs, labels.withColumnRenamed("line", f"{side}_line"), group, "inner")
+        group = {"block": F.col("block"), "label": F.col(f"{side}_label")}
+        pairs = attach(pairs, members.withColumnRenamed("line", f"{side}_line"), group, "inner")
     ends = ("low_line", "high_line")
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "low_label", "high_label")
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "low_label", "high_label").distinct()
 
 
 def _normalised_texts(keyed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     for end in ("a", "b"):
         pairs = attach(pairs, texts.withColumnRenamed("words", f"words_{end}"), {"line": F.col(end)}, "inner")
     longer = F.greatest(*(F.length(F.array_join(f"words_{end}", " ")) for end in ("a", "b")))
-    allowed = allowed_edits(longer, min_percent)
+    allowed = F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
 
     def within(middles: Column) -> Column:
         # Editing word by word is one way to edit, so it bounds the distance in linear time.

@@ -1,52 +1,47 @@
-"""64-bit SimHash fingerprints, and the pairs of them that differ in few bits, with DataFrame operations only.
+"""SimHash fingerprints and their pigeonhole blocks, with DataFrame operations only.
 
-Cut into blocks, two close fingerprints agree on all blocks but a few, so joining on each choice of blocks finds them
-all (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007).
+In a SimHash the hashes of a text's features vote on every bit. Cut into blocks, the fingerprints of two close texts
+agree on some block, so a join on blocks finds them (Manku, Jain and Das Sarma, "Detecting near-duplicates for web
+crawling", 2007).
+
+If all features vote on all bits, changing one word in twenty flips a tenth of the bits, and only blocks too narrow to
+tell a corpus apart stay whole. That suits documents, whose copies differ far less, but not lines. For those, each
+block has a few voters of its own, so that an edit disturbs only the blocks in which the edited features vote.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reeltally.functions.literals import array_literal
 from reeltally.llm.expressions import let
-from reeltally.llm.lookups import named
+
+VOTERS = 5
 
 _BITS = 64
-# The bits in which the votes for one bit of a fingerprint are counted, for few features and for many.
-_NARROW, _WIDE = 8, 32
 
 
-def with_simhash(rows: DataFrame, features: str) -> DataFrame:
-    """Replace the non-empty array `features` by its `simhash`. The other columns must identify a row.
+def simhash_blocks(hashes: Column, blocks: int) -> Column:
+    """The fingerprint of a non-empty array of feature hashes, as so many `blocks` of 64 bits.
 
-    Votes are summed by an aggregation, eight bits to a sum. A long array would overflow those, and is folded inside
-    its row, which is slower.
+    The blocks stand evenly around the circle of hash values, and the next five distinct features vote in each. So a
+    feature votes in the same blocks wherever it stands in a text. With fewer than five, some vote more than once.
     """
-    others = [name for name in rows.columns if name != features]
-    is_long = F.size(features) >= 2**_NARROW - 1
-    folded = let(F.transform(features, lambda feature: F.xxhash64(feature)), _fold)
-    split = rows.withColumns({"simhash": F.when(is_long, folded), features: F.when(~is_long, F.col(features))})
-    ballots = split.withColumn(features, F.explode_outer(features)).withColumn("hash", F.xxhash64(features))
-    sums = {f"votes_{shift}": F.sum(_votes(F.col("hash"), shift, _NARROW)) for shift in range(_NARROW)}
-    counted = ballots.groupBy(*others, "simhash").agg(F.count("*").alias("voters"), *named(sums))
-    summed = _majorities([F.col(name) for name in sums], F.col("voters"))
-    return counted.select(*others, F.coalesce("simhash", summed).alias("simhash"))
-
-
-def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """From rows of distinct `simhash`: each pair within `max_bits`, once, as `low` and `high`."""
-    masks = block_masks(max_bits, prints.count())
-    keyed = prints.select("simhash", F.explode(F.array(*(F.lit(mask).cast("bigint") for mask in masks))).alias("mask"))
-    low, high, mask = F.col("low"), F.col("high"), F.col("mask")
-    difference = low.bitwiseXOR(high)
-    first_agreement = F.coalesce(*(F.when(difference.bitwiseAND(each) == 0, F.lit(each)) for each in masks))
-    agree = (low.bitwiseAND(mask) == high.bitwiseAND(F.col("other_mask"))) & (mask == F.col("other_mask"))
-    wanted = (low < high) & (F.bit_count(difference) <= max_bits) & (mask == first_agreement)
-    return keyed.toDF("low", "mask").join(keyed.toDF("high", "other_mask"), agree & wanted).select("low", "high")
+    seats = array_literal((nr * 2**_BITS // blocks - 2 ** (_BITS - 1) for nr in range(blocks)), "bigint")
+
+    def vote(circle: Column) -> Column:
+        def block(with_seats: Column, seat: Column, seats_before: Column) -> Column:
+            first = (F.array_position(with_seats, seat) - 1 - seats_before).cast("int")
+            voters = let(first, lambda at: F.array(*(circle[(at + nr) % F.size(circle)] for nr in range(VOTERS))))
+            return let(voters, _majority)
+
+        merged = F.sort_array(F.concat(circle, seats))
+        return let(merged, lambda with_seats: F.transform(seats, lambda seat, nr: block(with_seats, seat, nr)))
+
+    return let(F.sort_array(F.array_distinct(hashes)), vote)
 
 
 def block_masks(max_bits: int, fingerprints: int) -> list[int]:
@@ -62,34 +57,9 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
     return [mask - (mask >> (_BITS - 1) << _BITS) for mask in unsigned]
 
 
-def _fold(hashes: Column) -> Column:
-    def total(shift: int) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda done, each: done + _votes(each, shift, _WIDE))
-
-    return _majorities([total(shift) for shift in range(_WIDE)], F.size(hashes))
-
-
-def _lanes(width: int) -> int:
-    return sum(1 << bit for bit in range(0, _BITS, width))
-
-
-def _half_top_vote(width: int) -> int:
-    return 2 ** (_BITS - width - 1)
-
-
-def _votes(feature_hash: Column, shift: int, width: int) -> Column:
-    """Every `width`-th bit from `shift` on, each at the bottom of a lane in which a sum can count it.
-
-    The top lane votes plus or minus a half, so that a signed sum does not overflow.
-    """
-    return F.shiftright(feature_hash, shift).bitwiseAND(_lanes(width)) - _half_top_vote(width)
-
-
-def _majorities(totals: list[Column], voters: Column) -> Column:
-    """The bits that more than half of the voters set, from the total of `_votes` for each shift."""
-    width, sign, voters = len(totals), F.lit(-(2 ** (_BITS - 1))), voters.cast("bigint")
-    # Added to a lane, this sets its top bit just if it holds a majority. The sign is flipped while adding.
-    bias = ((2 ** (width - 1) - 1 - F.shiftright(voters, 1)) * _lanes(width)).bitwiseXOR(sign)
-    biased = ((total + (bias + voters * _half_top_vote(width))).bitwiseXOR(sign) for total in totals)
-    won = (F.shiftright(lanes, width - 1).bitwiseAND(_lanes(width)) for lanes in biased)
-    return reduce(lambda some, more: some.bitwiseOR(more), (F.shiftleft(bits, at) for at, bits in enumerate(won)))
+def _majority(voters: Column) -> Column:
+    """The bits that at least three of five voters set."""
+    a, b, c, d, e = (voters[nr] for nr in range(VOTERS))
+    one, three = c.bitwiseOR(d).bitwiseOR(e), c.bitwiseAND(d).bitwiseAND(e)
+    two = c.bitwiseAND(d).bitwiseOR(c.bitwiseOR(d).bitwiseAND(e))
+    return three.bitwiseOR(two.bitwiseAND(a.bitwiseOR(b))).bitwiseOR(one.bitwiseAND(a).bitwiseAND(b))

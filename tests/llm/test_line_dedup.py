@@ -1,18 +1,20 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reeltally.llm import edit_candidates
+from reeltally.llm import line_dedup
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
-from reeltally.llm.simhash import block_masks, with_simhash
+from reeltally.llm.simhash import block_masks, simhash_blocks
 from tests.helpers import rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, components, documents, in_order, passed_through, prose, sample_rows, table
 
@@ -21,10 +23,34 @@ def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(line):
-    hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in set(line.split())], np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
-    return np.packbits(2 * votes > len(hashes)).view(np.uint64)[0]
+def signed_hashes(features):
+    return np.array([xxh64_intdigest(feature, 42) for feature in features], np.uint64).view(np.int64)
+
+
+def simhash(hashes, blocks):
+    circle = np.unique(hashes)
+    firsts = [bisect_left(circle, nr * 2**64 // blocks - 2**63) for nr in range(blocks)]
+    voters = circle[(np.array(firsts)[:, None] + np.arange(5)) % len(circle)]
+    votes = np.unpackbits(voters.view(np.uint8)).reshape(blocks, 5, 64).sum(axis=1)
+    return np.packbits(votes >= 3).view(np.int64).tolist()
+
+
+def blocks_of(line):
+    words = {word for word in line.encode().split(b" ") if len(word) >= line_dedup.TELLING_BYTES}
+    if len(words) >= line_dedup.ENOUGH_WORDS:
+        yield from simhash(signed_hashes(words), line_dedup.WORD_BLOCKS)
+    if len(words) <= line_dedup.FEW_WORDS:
+        spaced, width = f" {line} ".encode(), line_dedup.GRAM_BYTES
+        grams = (spaced[at : at + width] for at in range(max(len(spaced) - width + 1, 1)))
+        yield from simhash(signed_hashes(grams), line_dedup.GRAM_BLOCKS)
+
+
+def pairs_sharing_a_block(lines):
+    holders = defaultdict(set)
+    for at, line in enumerate(lines):
+        for block in blocks_of(line):
+            holders[block].add(at)
+    return {pair for some in holders.values() for pair in combinations(sorted(some), 2)}
 
 
 def edit_distance(one, other):
@@ -36,13 +62,7 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def close_pairs(lines, max_bits):
-    prints = np.array(list(map(simhash, lines)))
-    distances = (np.bitwise_count(prints[:j] ^ prints[j]) for j in range(len(lines)))
-    return ((i, j) for j, row in enumerate(distances) for i in np.flatnonzero(row <= max_bits))
-
-
-def possible_pairs(lines, min_percent):
+def possible_pairs(lines, min_percent=80):
     """All pairs of lines, which come in order of length, but those that a lower bound on the distance rules out.
 
     An edit spoils at most four runs of four letters, and one letter of the longest common subsequence.
@@ -70,9 +90,9 @@ def possible_pairs(lines, min_percent):
                 yield i, j
 
 
-def dedup_by_hand(rows, max_bits=None, min_percent=80):
+def dedup_by_hand(rows, search=pairs_sharing_a_block, min_percent=80):
     lines = sorted({normalised(line) for _, text in rows for line in text.split("\n")} - {""}, key=len)
-    pairs = possible_pairs(lines, min_percent) if max_bits is None else close_pairs(lines, max_bits)
+    pairs = search(lines)
     links = [(i, j) for i, j in pairs if 100 * edit_distance(lines[i], lines[j]) <= (100 - min_percent) * len(lines[j])]
     group, seen = dict(zip(lines, components(len(lines), links))), set()
     for doc_id, text in sorted(rows):
@@ -91,14 +111,15 @@ def test_close_fingerprints_agree_under_some_mask(max_bits, fingerprints):
     assert all(any(not difference & mask for mask in masks) for difference in differences)
 
 
-def test_fingerprints_on_both_sides_of_the_narrow_sums(spark):
-    unanimous = [[word] * count for word in prose(0, 200) for count in (254, 255, 256)]
-    features = [*(sorted(set(prose(1, 2 * count)))[:count] for count in (1, 2, 127, 128, 254, 255, 70_000)), *unanimous]
-    found = with_simhash(table(spark, "id int, words array<string>", enumerate(features)), "words")
-    assert rows_of(found) == [(at, simhash(" ".join(words)).view(np.int64)) for at, words in enumerate(features)]
+def test_every_bit_of_a_block_is_the_majority_of_its_voters(spark):
+    features = [signed_hashes(map(str.encode, prose(count, count) * 2)) for count in (1, 2, 4, 5, 6, 40, 70_000)]
+    features.append(np.array([-(2**63), 0, 2**63 - 1]))
+    rows = table(spark, "id int, hashes array<bigint>", enumerate(features))
+    found = rows.select("id", simhash_blocks(F.col("hashes"), 8).alias("blocks"))
+    assert rows_of(found) == [(at, simhash(hashes, 8)) for at, hashes in enumerate(features)]
 
 
-def test_clouds_and_reorderings_of_lines(spark):
+def test_clouds_and_reorderings_of_lines(spark, monkeypatch):
     pick, lines = random.Random(0), []
     for seed in range(4):
         words = prose(seed, 30)
@@ -111,15 +132,16 @@ def test_clouds_and_reorderings_of_lines(spark):
     lines += ["ho " * count for count in (4, 5, 8, 10, 40)]
     pick.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[doc_id::20])) for doc_id in range(20)]
-    expected = list(dedup_by_hand(rows, max_bits=4))
-    assert 20 < sum(len(removed) for _, _, removed in expected) < len(lines) - 20
+    expected = list(dedup_by_hand(rows, possible_pairs))
+    assert sum(len(removed) for _, _, removed in expected) == len(lines) - 18
+    monkeypatch.setattr(line_dedup, "_GROUPS_PER_SLICE", 1)
     with settings(spark, NO_BROADCASTS):
-        found = drop_repeated_lines(documents(spark, rows), max_bits=4)
+        found = drop_repeated_lines(documents(spark, rows))
         assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
 
 @pytest.mark.parametrize("min_percent, session", [(80, {}), (60, NO_BROADCASTS)])
-def test_similar_lines_link_whatever_their_fingerprints(spark, monkeypatch, min_percent, session):
+def test_lines_that_share_a_block_link_just_up_to_the_limit(spark, min_percent, session):
     # The misspelt lines are made up for the test: edits spread evenly or at one end, at the limit and one beyond.
     lines = []
     for length in (4, 5, 7, 10, 11, 15, 24, 40, 79, 80, 150, 400):
@@ -131,8 +153,7 @@ def test_similar_lines_link_whatever_their_fingerprints(spark, monkeypatch, min_
             lines += [line, "".join(letters)]
     rows = list(enumerate(lines))
     expected = list(dedup_by_hand(rows, min_percent=min_percent))
-    assert all(removed for _, _, removed in expected[1::4])
-    monkeypatch.setattr(edit_candidates, "_PIECES_PER_BATCH", 2500)
+    assert sum(bool(removed) for _, _, removed in expected[1::4]) >= 10
     with settings(spark, session):
         found = drop_repeated_lines(documents(spark, rows), min_percent=min_percent)
         assert rows_of(found, "doc_id", "text", "removed_lines") == expected
@@ -157,7 +178,13 @@ def test_no_documents(spark):
     assert passed_through(drop_repeated_lines(documents(spark, [])), "removed_lines") == []
 
 
-def test_sample_lines(spark, sample_folder):
-    expected = dedup_by_hand(sample_rows(sample_folder, "documents", "doc_id", "text"))
+def test_sample_lines_and_their_recall_against_all_pairs(spark, sample_folder):
+    rows = sample_rows(sample_folder, "documents", "doc_id", "text")
+    expected = list(dedup_by_hand(rows))
     found = rows_of(deduplicated_lines(spark, sample_folder))
     assert found == in_order((doc_id, text, len(removed)) for doc_id, text, removed in expected)
+
+    results = (expected, dedup_by_hand(rows, possible_pairs), dedup_by_hand(rows, lambda lines: []))
+    caught, similar, equal = ({(row[0], number) for row in result for number in row[2]} for result in results)
+    print(f"{len(caught - equal)} of {len(similar - equal)} near copies were removed")
+    assert equal <= caught <= similar and len(caught - equal) >= 0.9 * len(similar - equal)
