@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ from reeltally.sources.scratch import materialize
 SYMBOLS = "[#*$%&|<>]+"
 REPEAT_WINDOW = 3
 
-# The prior counts as at least this many documents, and as at most so many where hosts do not differ at all.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e6
+# The prior counts as so many documents at least and at most. A host with many more is judged by its own record.
+WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 50.0
+# Of a larger host, the fit takes the rate to one part in so many. The prior is far too weak to tell the difference.
+_RESOLUTION = 2000
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
     `base_failed` marks texts that are too short or mostly repetition, and `failed` those that break any rule. A
     document is kept if it has not failed and its host is not rejected; a value exactly at a limit passes. `host`
     may be an expression such as `host_of(F.col("url"))`. Documents without a host are judged by their text alone.
-    A null or empty text has no words and fails. Repeated rows each count, and no rows give no rows.
+    A null or empty text has no words and fails, and a very long one is counted whole. Repeated rows each count, and
+    no rows give no rows.
     """
     signals = _apply_rules(materialize(_count(docs, _key(host))), rules)
     verdicts = lookup_table(host_verdicts(signals, rules), F.octet_length("host"))
@@ -73,19 +77,37 @@ def host_verdicts(signals: DataFrame, rules: QualityRules = QualityRules()) -> D
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta distribution of true failure rates that explains the `failures` among the `documents` of each host.
 
-    It is fitted by moments, with every host counting once, so that a huge host does not set the prior for all. The
-    variance that sampling alone would cause is taken out first.
+    It has the greatest beta-binomial likelihood among those of a strength within the two bounds. That likelihood
+    depends only on how many hosts have each number of failures, passes and documents, so three histograms of bounded
+    size are all that is collected. Without hosts the prior is uniform.
     """
-    rate = F.col("failures") / F.col("documents")
-    moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
-    # Rounding hides the order in which the tasks' sums were added.
-    mean, variance, sampling_share = (round(value or 0.0, 12) for value in moments)
-    strength = _STRONGEST_PRIOR
-    if 0 < mean < 1 and sampling_share < 1:
-        correlation = (variance / (mean * (1 - mean)) - sampling_share) / (1 - sampling_share)
-        if correlation > 0:
-            strength = min(max(1 / correlation - 1, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
-    return mean * strength, (1 - mean) * strength
+    documents = F.least("documents", F.lit(_RESOLUTION))
+    failures = F.round(F.col("failures") / F.col("documents") * documents).cast("bigint")
+    numbers = hosts.select(F.posexplode(F.array(failures, documents - failures, documents)).alias("kind", "number"))
+    histograms = np.zeros((3, _RESOLUTION + 1))
+    for kind, number, count in numbers.groupBy("kind", "number").count().collect():
+        histograms[kind, number] = count
+    if not histograms.any():
+        return 1.0, 1.0
+    beyond = histograms.sum(axis=1, keepdims=True) - histograms.cumsum(axis=1)
+
+    def likelihood(mean: float, strength: float) -> float:
+        shapes = np.array([[mean], [1 - mean], [1]]) * strength
+        return (beyond * np.log(shapes + np.arange(_RESOLUTION + 1))).sum(axis=1) @ (1, 1, -1)
+
+    def best_mean(strength: float) -> float:
+        return _peak(lambda mean: likelihood(mean, strength), 0, 1)
+
+    strength = _peak(lambda strength: likelihood(best_mean(strength), strength), WEAKEST_PRIOR, STRONGEST_PRIOR)
+    return best_mean(strength) * strength, (1 - best_mean(strength)) * strength
+
+
+def _peak(function: Callable[[float], float], low: float, high: float) -> float:
+    """Where between the bounds a function with one peak is highest."""
+    for _ in range(40):
+        left, right = (2 * low + high) / 3, (low + 2 * high) / 3
+        low, high = (left, high) if function(left) < function(right) else (low, right)
+    return (low + high) / 2
 
 
 def _key(host: Column | str) -> dict[str, Column]:

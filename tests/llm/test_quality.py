@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from math import lgamma
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm.expressions import host_of
-from reeltally.llm.quality import drop_low_quality, fit_beta_prior, judge_documents
+from reeltally.llm.quality import drop_low_quality, fit_beta_prior, host_verdicts, judge_documents
 from reeltally.llm.queries import quality_verdicts
 from tests.helpers import rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, documents, in_order, passed_through, prose, sample_rows, table, words_of
@@ -54,6 +55,31 @@ def test_the_prior_recovers_the_distribution_of_rates(spark):
     assert fit_beta_prior(table(spark, "documents bigint, failures bigint", hosts)) == pytest.approx((2, 8), rel=0.1)
 
 
+def rates_by_hand(hosts):
+    """Posterior means under the likeliest prior on a grid."""
+
+    def log_beta(a, b):
+        return lgamma(a) + lgamma(b) - lgamma(a + b)
+
+    def likelihood(prior):
+        return sum(count * (log_beta(prior[0] + f, prior[1] + n - f) - log_beta(*prior)) for (n, f), count in alike)
+
+    alike, means = Counter(hosts).items(), np.arange(0.005, 1, 0.005)
+    a, b = max(((m * s, (1 - m) * s) for m in means for s in np.geomspace(2, 50, 80)), key=likelihood)
+    return [(a + f) / (a + b + n) for n, f in hosts]
+
+
+@pytest.mark.parametrize("seed", range(4))
+@pytest.mark.parametrize("small, large", [((1000, 3, 0.15), (2000, 1900)), ((100, 10, 0.6), (500, 0))])
+def test_a_large_host_is_judged_by_its_own_record(spark, seed, small, large):
+    count, pages, rate = small
+    hosts = [large, *((pages, int(f)) for f in np.random.default_rng(seed).binomial(pages, rate, count))]
+    signals = [(f"{nr:04}", page < f) for nr, (n, f) in enumerate(hosts) for page in range(n)]
+    _, rates, rejected = zip(*rows_of(host_verdicts(table(spark, "host string, failed boolean", signals))))
+    assert rates == pytest.approx(rates_by_hand(hosts), abs=0.01)
+    assert rates[0] == pytest.approx(large[1] / large[0], abs=0.06) and rejected[0] == (large[1] > 0)
+
+
 def test_hosts_come_from_urls(spark):
     hosts = {"https://Me@WWW.A.example:80/x?y": "www.a.example", "b.example/c": "b.example", "/x": None, None: None}
     urls = table(spark, "url string", zip(hosts))
