@@ -1,22 +1,23 @@
 """Finding passages of benchmark items in training documents, and removing the passages or the documents.
 
 The hashes of the items' word windows are counted and broadcast as a set. Every window of every document is looked up
-in it where the text is read, and only the hits are shuffled, to be verified word for word. A benchmark too large to
-broadcast is joined by shuffle instead, with the same result.
+in it where the text is read, and only the hits are shuffled, to be verified word for word. A set too large to
+broadcast travels as a Bloom filter instead, and one too large for that in shards, each of which takes a scan.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.expressions import indexes, let, matches, or_empty
+from reeltally.llm.expressions import ascii_lower, indexes, let, matches, or_empty
 from reeltally.llm.lookups import attach, by, document_key, lookup_table, named
+from reeltally.operators import bloom
 from reeltally.operators.joins import prefilter
+from reeltally.operators.reshape import stack
 from reeltally.sources.scratch import materialize
 
 WINDOW = 13
 MIN_HIT_PERCENT = 5
+WINDOWS_PER_SHARD = bloom.CAPACITY
 
 # Every ASCII character but letters and digits separates words. Java tests a list of them faster than ranges.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -33,8 +34,9 @@ def contamination(
     a window is hit, and `hit_words` lists those words' positions from 0. A document is `contaminated` if it has a
     hit and at least `min_hit_percent` of its words are hit.
 
-    Null texts have no words. An item with a null id hits but is not listed, and a repeated id is listed once.
-    Repeated documents get equal rows. An empty benchmark hits nothing, and no documents give no rows.
+    Null texts have no words, and very long ones are scanned whole. An item with a null id hits but is not listed, and
+    a repeated id is listed once. Repeated documents get equal rows. An empty benchmark hits nothing, and no documents
+    give no rows.
     """
     count = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("bigint")
     counted = docs.select(*named(document_key()), count.alias("n_words"))
@@ -81,7 +83,7 @@ def _is_contaminated(min_hit_percent: int) -> Column:
 
 
 def _words() -> Column:
-    return matches(F.translate(or_empty("text"), ascii_uppercase, ascii_lowercase), _WORD).alias("words")
+    return matches(ascii_lower(or_empty("text")), _WORD).alias("words")
 
 
 def _windows(rows: DataFrame) -> DataFrame:
@@ -90,6 +92,18 @@ def _windows(rows: DataFrame) -> DataFrame:
     return started.withColumn("window", F.slice("words", F.col("start") + 1, F.col("length"))).drop("words")
 
 
+def _verified(scanned: DataFrame, tests: DataFrame) -> DataFrame:
+    """The scanned windows that are among the `tests`. Shards take turns, so only one set is in memory at a time."""
+
+    def among(some: DataFrame) -> DataFrame:
+        return prefilter(scanned, some, "window").join(some, "window")
+
+    shards = tests.count() // WINDOWS_PER_SHARD + 1
+    if shards == 1:
+        return among(tests)
+    return stack(materialize(among(tests.where(F.pmod(F.hash("window"), F.lit(shards)) == nr))) for nr in range(shards))
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The documents in which a window occurs: their key, `n_words`, `hit_words` and `item_ids`."""
     if window < 1:
@@ -101,8 +115,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
     texts = docs.select(*named(document_key()), _words()).withColumn("n_words", F.size("words").cast("bigint"))
     scanned = _windows(texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
-    verified = prefilter(scanned, tests, "window").join(tests, "window")
-    occurrences = verified.groupBy(*document_key(), "n_words").agg(
+    occurrences = _verified(scanned, tests).groupBy(*document_key(), "n_words").agg(
         F.collect_set(F.struct("start", "length")).alias("runs"), F.collect_set("item_ids").alias("item_ids")
     )
     positions = F.transform("runs", lambda run: F.sequence(run["start"], run["start"] + run["length"] - 1))

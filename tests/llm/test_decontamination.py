@@ -70,6 +70,7 @@ def test_hits_with_and_without_a_broadcast(spark, monkeypatch):
     assert [row[0] for row in expected if row[-1]] == [None, 3, 3, 4, 6]
     assert rows_of(contamination(documents(spark, ROWS), benchmark(spark))) == expected
     monkeypatch.setattr(decontamination, "prefilter", partial(prefilter, limit=0))
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_SHARD", 4)
     with settings(spark, NO_BROADCASTS):
         assert rows_of(contamination(documents(spark, ROWS), benchmark(spark))) == expected
 
