@@ -82,6 +82,16 @@ ALLOWED_VALUES = (
 # What announces a checksum or embedded data.
 ALLOWED_CONTEXTS = (r"(?i)\b(commit|checksum|md5|sha-?\d+|integrity)\W{1,4}$", r";base64,$")
 
+# A name or path falls into segments, and a segment into parts at digits and changes of case.
+_SEGMENT = re.compile("[A-Za-z0-9+]+")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+|\+")
+_VERSION_MARK = re.compile(r"(?<=[a-z])V(?=\d$)")
+# Segments such as 2024, v2, utf8 or html, and parts that can be spoken or are too short to tell.
+_PLAIN_SEGMENT = re.compile(r"\d{1,10}|([A-Z]?[a-z]{1,5}|[A-Z]{1,5})\d{0,4}")
+_SPEAKABLE = re.compile(
+    r"(?i)as|at|by|id|if|in|is|of|on|or|to|(?=...)(?!.*q(?!u))[^aeiouy]{0,3}([aeiouy]{1,3}[^aeiouy]{1,4})*[aeiouy]{0,3}"
+)
+
 
 @dataclass(frozen=True)
 class SecretRules:
@@ -91,6 +101,7 @@ class SecretRules:
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allowed_values: tuple[str, ...] = ALLOWED_VALUES
     allowed_contexts: tuple[str, ...] = ALLOWED_CONTEXTS
+    allow_names: bool = True
 
     def spans(self, text: str) -> list[Span]:
         """All findings by start, then in the order of the rules. A run that is reported already is not added again."""
@@ -117,10 +128,13 @@ class SecretRules:
                     continue
                 if any(bits >= alphabet.min_bits for bits in window_entropies(run[0], alphabet.window)):
                     judged[start:end] = b"\1" * (end - start)
-                    if not self._allowed(run[0], text[max(start - _CONTEXT, 0) : start]):
+                    if not self.allows(run[0], text[max(start - _CONTEXT, 0) : start]):
                         yield alphabet.kind, start, end
 
-    def _allowed(self, value: str, before: str) -> bool:
+    def allows(self, value: str, before: str = "") -> bool:
+        """Whether an allow-list covers a run that looks random, given the text just before it."""
+        if self.allow_names and is_made_of_words(value):
+            return True
         return any(re.search(pattern, value) for pattern in self.allowed_values) or any(
             re.search(pattern, before) for pattern in self.allowed_contexts
         )
@@ -130,8 +144,8 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     """One row for each row of `docs`: `doc_id` and its `spans` of `kind`, `start` and `end`.
 
     Positions count code points from 0, and the end is exclusive. A shape's span is its whole match, and spans of
-    different kinds may overlap. Null and empty texts have no spans, repeated rows get equal ones, and no rows give
-    no rows.
+    different kinds may overlap. Null and empty texts have no spans, very long ones are scanned whole, repeated rows
+    get equal spans, and no rows give no rows.
     """
     spans = "spans array<struct<kind: string, start: bigint, end: bigint>>"
     return map_rows(docs.select("doc_id", "text"), lambda text: (rules.spans(text or ""),), ["text"], spans)
@@ -153,6 +167,21 @@ def redact_secrets(docs: DataFrame, rules: SecretRules = SecretRules(), mask: st
     return redacted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def is_made_of_words(run: str) -> bool:
+    """Whether a run reads like a name or a path: words and short numbers, but for a few characters in any segment."""
+
+    def odd_characters(segment: str) -> int:
+        if _PLAIN_SEGMENT.fullmatch(segment):
+            return 0
+        # Random text changes between letters and digits all the time, so even a short number counts.
+        parts = _PART.findall(_VERSION_MARK.sub("", segment))
+        odd = (part for part in parts if not (part.isalpha() and _SPEAKABLE.fullmatch(part)))
+        return sum(max(len(part), 2) for part in odd)
+
+    odd = list(map(odd_characters, _SEGMENT.findall(run)))
+    return max(odd, default=0) <= 8 and 6 * sum(odd) <= len(run) + 4 * (len(odd) - 1)
+
+
 def window_entropies(run: str, window: int) -> Iterator[float]:
     """The entropy in bits per character of each window of `run`, at constant cost per step."""
     weight = _count_weights(window)

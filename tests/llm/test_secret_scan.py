@@ -13,7 +13,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from reeltally.llm.queries import secret_findings
-from reeltally.llm.secret_scan import SecretRules, find_secrets, redact_secrets, window_entropies
+from reeltally.llm.secret_scan import CHARACTER_CLASSES, SecretRules, find_secrets, redact_secrets, window_entropies
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, in_order, passed_through, sample_rows
 
@@ -69,6 +69,35 @@ def test_random_keys_are_found_whole_in_each_alphabet_and_length(alphabet, lengt
     assert sum(any(span[1:] == (0, length) for span in SecretRules().spans(key)) for key in keys) >= 1920
 
 
+def test_urls_paths_and_identifiers_are_left_alone():
+    pick = random.Random(0)
+    words = "user profile licenses docs api get by id world news market schema batch quickly fox jumps string".split()
+    extras = "v2 2024 03 utf8 html LICENSE 2 s3 1189245 x86".split()
+
+    def harmless():
+        some = pick.sample(words, 5)
+        camel = some[0] + "".join(map(str.capitalize, some[1:])) + pick.choice(["", "2", "64", "V2"])
+        path = "".join(part + pick.choice("//-_") for part in pick.sample(some[:3] + pick.sample(extras, 3), 6))
+        return pick.choice([camel, path, f"https://site.org/{path}{camel}"])
+
+    assert sum(bool(kinds(harmless())) for _ in range(3000)) < 30
+    assert kinds("http://www.apache.org/licenses/LICENSE-2.0 docs/api/v2/getUserProfileById") == []
+    assert kinds(f"https://site.org/{'/'.join(words * 3)}/{RANDOM}") == ["entropy_base64"]
+
+
+def entropy_spans_by_hand(text, taken):
+    judged = set()
+    for each in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{each.characters}]{{{each.window},}}", text):
+            windows = (Counter(run[0][at : at + each.window]) for at in range(len(run[0]) - each.window + 1))
+            bits = max(-sum(n / each.window * log2(n / each.window) for n in window.values()) for window in windows)
+            if bits >= each.min_bits and not (each.fallback and judged.issuperset(range(*run.span()))):
+                judged.update(range(*run.span()))
+                if run.span() not in taken and not SecretRules().allows(run[0], text[: run.start()][-40:]):
+                    taken.add(run.span())
+                    yield each.kind, *run.span()
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     long, assigned = "😀 " * 300_000, f"x token={HEX} y"
     docs = documents(spark, [(None, RANDOM), (0, None), (1, ""), (2, long + RANDOM), (3, assigned), (3, assigned)])
@@ -91,8 +120,12 @@ def test_sample_findings(spark, sample_folder):
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
         ]
-        listed = ",".join(":".join(map(str, span)) for span in sorted(found, key=lambda span: span[1]))
-        return doc_id, *(sum(span[0] == kind for span in found) for kind in shapes), sha256(listed.encode()).hexdigest()
+        counts = (sum(span[0] == kind for span in found) for kind in shapes)
+        everything = [*found, *entropy_spans_by_hand(text, {span[1:] for span in found})]
+        return doc_id, *counts, sha256(listed(found).encode()).hexdigest(), listed(everything)
+
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
 
     expected = in_order(by_hand(*row) for row in sample_rows(sample_folder, "documents", "doc_id", "text"))
-    assert rows_of(secret_findings(spark, sample_folder).drop("spans")) == expected
+    assert rows_of(secret_findings(spark, sample_folder)) == expected
