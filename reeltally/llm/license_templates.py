@@ -2,6 +2,17 @@
 
 RESERVED = "All-Rights-Reserved"
 
+# The kinds of Creative Commons licence, and the territory that each version names.
+_CC_KINDS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # By SPDX identifier, the names under which a notice cites the licence.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -9,17 +20,21 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    **{
+        f"CC-{kind}-{version}": [f"CC {kind} {version}", f"a Creative Commons {name} {version} {territory} License"]
+        for kind, name in _CC_KINDS.items()
+        for version, territory in _CC_VERSIONS.items()
+    },
     "Unlicense": ["the Unlicense"],
 }
 _NOTICES = ("Licensed under {}.", "This work is licensed under {}.", "Released under {}.", "Distributed under {}.")
@@ -32,8 +47,10 @@ _GNU_HEADER = (
     "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
 )
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
@@ -81,6 +98,16 @@ _PASSAGES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
     ),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    (
+        "MPL-1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. Software distributed under the License is distributed on "
+        'an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either express or implied. See the License for the specific '
+        "language governing rights and limitations under the License.",
+    ),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     (RESERVED, "All rights reserved."),
 )
@@ -92,3 +119,10 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((spdx, f"{name} Version {version}, {day}") for spdx, (name, version, day) in _GNU_LICENSES.items()),
     *_PASSAGES,
 )
+
+# Names and conditions that tell licences apart. A passage with one of them cannot be a licence that never uses it.
+DECIDING_TERMS = (
+    *"nc nd sa noncommercial noderivatives noderivs sharealike".split(),
+    *"affero apache artistic eclipse gnu lesser mozilla".split(),
+    *("commons clause", "free documentation", "library general", "non commercial", "share alike"),
+)

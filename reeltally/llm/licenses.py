@@ -7,6 +7,7 @@ directory to its ancestors, so a huge directory costs one row. Everything runs i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from math import log
@@ -17,21 +18,25 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.literals import array_literal
 from reeltally.llm.expressions import indexes, let, matches, or_empty
-from reeltally.llm.license_templates import RESERVED, TEMPLATES
-from reeltally.llm.lookups import attach, by, lookup_table
+from reeltally.llm.license_templates import DECIDING_TERMS, RESERVED, TEMPLATES
+from reeltally.llm.lookups import attach, by, lookup_table, named
 from reeltally.sources.scratch import materialize
 
 MIN_COSINE = 0.6
 UNRECOGNISED = "Unrecognised"
 
 # A passage is worth scoring if it holds one of these, in any case.
-CUES = ("licens", "licenc", "rights", "permission", "distribut", "released", "public domain")
+CUES = ("licens", "licenc", "rights", "permission", "distribut", "released", "public domain", "creative commons")
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}[\p{L}\p{N}]*|\d+(?:\.\d+)?"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;).*\R?)++"
 _PARAGRAPH_END = r"\n[ \t\r#/*;-]*\n"
 _SENTENCE_END = r"\n|(?<=\.)\s+"
+_FIRST_TWO_LINES = r"\A\s*+(.*+\s*+.*+)"
+_DECIDING = rf"\b(?:{'|'.join(DECIDING_TERMS)})\b"
+# Version 2.0 counts as version 2.
+_VERSION = r"(?<!\d)(?<!\d\.)\d(?:\.[1-9])?(?!\d)"
 
 
 def scan_licenses(
@@ -43,11 +48,15 @@ def scan_licenses(
     """For each row of `doc_id`, `path` and `text`: its `license`, the `cosine`, the `origin` and the `license_path`.
 
     `templates` are pairs of a licence and a wording. Passages are the sentences, paragraphs and comment blocks with
-    a cue anywhere in the text, and the whole of a licence file. Of those that reach `min_cosine`, the one with the
-    most matching weight decides, but any grant outweighs "All rights reserved". Ties go to the last name.
+    a cue anywhere in a text of any length, and the title and the whole of a licence file. Of those that reach
+    `min_cosine`, a title decides, as a full text cites other licences too, and otherwise the one with the most matching
+    weight. Any grant outweighs "All rights reserved". Ties go to the last name.
 
-    `origin` is "own", "inherited" or "none". A licence file that matches nothing is "Unrecognised", and passes that
-    down instead of a licence from further up. A null text is empty. A file without a path inherits nothing. Repeated
+    A passage never matches a licence that lacks one of its deciding terms, such as "non-commercial", or whose version
+    is none of those that it names. If it resembles only such licences it is "Unrecognised", and so is a licence file
+    that matches nothing. That verdict stands, and is passed down, instead of a licence from further up.
+
+    `origin` is "own", "inherited" or "none". A null text is empty. A file without a path inherits nothing. Repeated
     rows get equal results, and no rows give no rows.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
@@ -58,17 +67,20 @@ def scan_licenses(
             "path",
             _directory(F.col("path")).alias("directory"),
             is_license_file.alias("is_license_file"),
+            F.when(is_license_file, _title(or_empty("text"))).alias("title"),
             _passages(or_empty("text"), is_license_file, cues).alias("passages"),
         )
     )
-    passages = rows.select("file", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
-    recognised = _best_templates(passages.drop("file").dropDuplicates(["passage"]), templates, min_cosine)
+    passages = rows.select("file", "title", F.explode("passages").alias("text"))
+    passages = passages.selectExpr("file", "text", "unhex(md5(text)) AS passage", "text <=> title AS is_title")
+    recognised = _best_templates(passages.select("passage", "text").dropDuplicates(["passage"]), templates, min_cosine)
     notices = attach(passages.drop("text"), recognised, by("passage"), "inner")
-    own = lookup_table(notices.groupBy("file").agg(F.max("match").alias("match")), F.octet_length("match.license"))
+    best = F.max(F.col("match").withField("is_title", F.col("is_title"))).alias("match")
+    own = lookup_table(notices.groupBy("file").agg(best), F.octet_length("match.license"))
 
-    unmatched = F.when(F.col("is_license_file"), _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None).cast("double")))
+    unmatched = F.when(F.col("is_license_file"), _unrecognised())
     verdict = F.coalesce("match", unmatched).withField("path", F.col("path"))
-    judged = attach(rows.drop("passages"), own, by("file")).withColumn("own", verdict)
+    judged = attach(rows.drop("title", "passages"), own, by("file")).withColumn("own", verdict)
     inherited = lookup_table(_inheritance(judged), F.octet_length("directory") + F.octet_length("inherited.path"))
     found = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").otherwise("none")
@@ -88,13 +100,17 @@ def _directory(path: Column) -> Column:
     return F.array_join(names, "")
 
 
+def _title(text: Column) -> Column:
+    return F.regexp_extract(text, _FIRST_TWO_LINES, 1)
+
+
 def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
     def has_cue(passage: Column) -> Column:
         return let(F.lower(passage), lambda lower: reduce(or_, (lower.contains(cue.lower()) for cue in cues)))
 
     pieces = F.concat(F.split(text, _SENTENCE_END), F.split(text, _PARAGRAPH_END), matches(text, _COMMENT_BLOCK))
     notices = F.when(has_cue(text), F.filter(pieces, has_cue)).otherwise(F.array())
-    return F.array_distinct(F.when(is_license_file, F.array_append(notices, text)).otherwise(notices))
+    return F.array_distinct(F.when(is_license_file, F.concat(notices, F.array(_title(text), text))).otherwise(notices))
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
@@ -133,13 +149,38 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], m
     )
     # Rounding hides the order in which the products were added.
     match = _match(F.round("dot", 9), F.col("license"), F.round(F.col("dot") / F.col("norm"), 9))
-    return dots.where(match["cosine"] >= min_cosine).groupBy("passage").agg(F.max(match).alias("match"))
+    alike = dots.where(match["cosine"] >= min_cosine / 2).groupBy("passage").agg(F.collect_list(match).alias("matches"))
+    close = F.filter("matches", lambda each: each["cosine"] >= min_cosine)
+
+    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")
+    claims = F.struct(matches(words, _DECIDING).alias("terms"), matches(F.col("text"), _VERSION).alias("versions"))
+    fitting = let(claims, lambda own: F.filter(close, lambda each: _fits(own, each["license"], templates)))
+    # An unknown name weighs so much that a notice with one is only half as close to those that it resembles.
+    is_notice = (F.size(close) > 0) | (F.size(claims["terms"]) > 0)
+    best = F.coalesce(F.array_max(fitting), F.when(is_notice, _unrecognised()))
+    return alike.join(passages, "passage").select("passage", best.alias("match"))
+
+
+def _fits(claims: Column, name: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """Whether a licence uses all deciding `terms` of a passage, and has no version or one of its `versions`, if any."""
+    used: dict[str, list[str]] = {}
+    for owner, wording in templates:
+        used[owner] = sorted({*used.get(owner, ()), *re.findall(_DECIDING, re.sub(r"[\W_]+", " ", wording.lower()))})
+    foreign = F.array_except(claims["terms"], array_literal([used], "map<string, array<string>>")[0][name])
+    version = F.regexp_extract(F.regexp_extract(name, r"-(\d\.\d)\z", 1), _VERSION, 0)
+    in_version = (version == "") | (F.size(claims["versions"]) == 0) | F.array_contains(claims["versions"], version)
+    return (F.size(foreign) == 0) & in_version
 
 
 def _match(evidence: Column, name: Column, cosine: Column) -> Column:
     """A verdict, with its fields in the order in which verdicts compete."""
     grants = ~name.isin(RESERVED, UNRECOGNISED)
-    return F.struct(grants.alias("grants"), evidence.alias("evidence"), name.alias("license"), cosine.alias("cosine"))
+    fields = {"grants": grants, "is_title": F.lit(False), "evidence": evidence, "license": name, "cosine": cosine}
+    return F.struct(*named(fields))
+
+
+def _unrecognised() -> Column:
+    return _match(F.lit(0.0), F.lit(UNRECOGNISED), F.lit(None).cast("double"))
 
 
 def _inheritance(judged: DataFrame) -> DataFrame:
