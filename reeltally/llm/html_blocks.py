@@ -10,6 +10,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -47,15 +48,24 @@ _FRAME_WORDS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that add nothing to those, as in "share-buttons". Any other may make the name a subject, as in "market-share".
+_FILLER_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form icons inline item
+    items left link links list main media news page panel post posts reader right section site slot stories text thread
+    title tools top unit user wrap wrapper""".split()
+)
+_DISCUSSION_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 
 
 class _Traits(NamedTuple):
-    """What an element's attributes say about it."""
+    """What an element's attributes say. `suspect` is a word of the frame in a name, `framing` a whole name."""
 
     label: str = ""
     hidden: bool = False
+    suspect: bool = False
     framing: bool = False
+    discussion: bool = False
     header: bool = False
     main: bool = False
 
@@ -71,6 +81,8 @@ class Element:
     framing: bool
     main: bool
     start: int
+    in_story: bool = False
+    in_discussion: bool = False
     stop: int = 0
     digest: int = 0
 
@@ -111,9 +123,23 @@ class Page:
         self._end("")
 
     def subtrees(self) -> list[tuple[int, int, int]]:
-        """The digest and the range of blocks of every subtree with text, down to the blocks themselves."""
+        """The digest and the range of blocks of every subtree with text, down to the blocks themselves.
+
+        A named box that is largely links gets a second digest, of its place and name alone. Teasers for other pages
+        recur by that, although their text changes from page to page.
+        """
         elements = [(each.digest, each.start, each.stop) for each in self.elements if each.stop - each.start > 1]
-        return elements + [(block.digest, at, at + 1) for at, block in enumerate(self.blocks)]
+        surplus = list(accumulate((2 * block.link_length - len(block.text) for block in self.blocks), initial=0))
+        boxes = [
+            (xxh3_64_intdigest(f"<{each.label}".encode(), each.path) >> 1, each.start, each.stop)
+            for each in self.elements
+            if each.label and surplus[each.stop] > surplus[each.start] and self._is_box(each)
+        ]
+        return elements + boxes + [(block.digest, at, at + 1) for at, block in enumerate(self.blocks)]
+
+    def _is_box(self, element: Element) -> bool:
+        is_story = element.in_story and not element.parent.in_story
+        return element.tag in ("div", "section") and not is_story and self.blocks[element.start].owner.tag != "h1"
 
     def _tag(self, tag: str, closing: str, attributes: str) -> None:
         if (tag in _BLOCKS or tag in _BREAKS) and not self._open[-1][1]:
@@ -126,22 +152,25 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if _holds_nothing(tag, attributes):
             return
-        label, hidden, framing, header, main = _describe(attributes, tag in HEADINGS)
+        label, hidden, suspect, framing, discussion, header, main = _describe(attributes, tag in HEADINGS)
         # Highlighted source code names its own parts "comment" and the like.
         framing = framing and not (self._open_tags.get("pre") or self._open_tags.get("code"))
         if tag in _BLOCKS:
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._end(self._current.tag)
-            in_article = self._open_tags.get("article") or self._open_tags.get("main")
+            parent, main = self._current, main or tag == "main"
+            framing = framing or (suspect and not parent.in_story)
+            in_discussion = parent.in_discussion or (framing and discussion and tag != "body")
             if tag == "header" or header:
-                names = label if self._current.tag == "body" else f"{label} {self._current.label}"
+                in_article = self._open_tags.get("article") or self._open_tags.get("main")
+                names = label if parent.tag == "body" else f"{label} {parent.label}"
                 framing = framing or not (in_article or ARTICLE_WORDS.intersection(names.split()))
-            elif tag in FRAME or tag == "form" or (tag == "article" and self._open_tags.get("article")):
+            elif tag in FRAME or tag == "form":
                 framing = True
-            path = xxh3_64_intdigest(tag.encode(), self._current.path)
-            main = main or tag == "main"
             framing, hidden = framing and not main and tag != "body", hidden and tag != "body"
-            self._current = Element(tag, label, self._current, path, framing, main, len(self.blocks))
+            in_story = parent.in_story or tag == "article" or (tag != "body" and _names_story(label))
+            path = xxh3_64_intdigest(tag.encode(), parent.path)
+            self._current = Element(tag, label, parent, path, framing, main, len(self.blocks), in_story, in_discussion)
             self.elements.append(self._current)
         else:
             hidden = hidden or framing or tag in _UNREAD
@@ -189,6 +218,10 @@ def _holds_nothing(tag: str, attributes: str) -> bool:
     return tag in _VOID or tag in _BREAKS or attributes == "/" or attributes.endswith(('"/', "'/", " /"))
 
 
+def _names_story(label: str) -> bool:
+    return bool(label) and not ARTICLE_WORDS.isdisjoint(label.split())
+
+
 @lru_cache(maxsize=4096)
 def _describe(attributes: str, is_heading: bool) -> _Traits:
     if not re.search("(?i)class|id|role|style|hidden|aria-label", attributes):
@@ -202,11 +235,15 @@ def _describe(attributes: str, is_heading: bool) -> _Traits:
     unseen = re.search(r"(?i)display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", values.get("style", ""))
     # Generated names such as "x7ad3" hold words only by chance, and "has-sidebar" does not name a sidebar.
     own_names = re.sub(r"\b(has|with|no|tag|category)[-_]\S*|\bcomments[-_](open|closed)\b", "", names)
-    spoken = re.findall(r"(?<![A-Za-z0-9])[a-z]+(?![a-z]|\d+[a-z])|[A-Z][a-z]+|\b[A-Z]+\b", own_names)
+    spoken = r"(?<![A-Za-z0-9])[a-z]+(?![a-z]|\d+[a-z])|[A-Z][a-z]+|\b[A-Z]+\b"
+    each_name = [set(map(str.lower, re.findall(spoken, name))) for name in own_names.split()]
+    marking = [name for name in [*each_name, {values.get("aria-label", "").lower()}] if name & _FRAME_WORDS]
     return _Traits(
         label=" ".join(words),
         hidden="hidden" in values or bool(unseen),
-        framing=not _FRAME_WORDS.isdisjoint(map(str.lower, [*spoken, values.get("aria-label", "")])),
+        suspect=bool(marking),
+        framing=any(name - _FRAME_WORDS <= _FILLER_WORDS for name in marking),
+        discussion=any(name & _DISCUSSION_WORDS for name in marking),
         header="header" in words,
         main=values.get("role") == "main",
     )

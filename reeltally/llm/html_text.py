@@ -3,8 +3,8 @@
 The first pass hashes every element subtree of every page, and Spark counts the hashes per host. The second deletes
 the subtrees that many pages of the host repeat. What changes from page to page, such as adverts and reader comments,
 and the template of a host with too few pages, is recognised by its markup and its place instead. Only hashes are
-shuffled to learn a template. The subtrees on a share of a host's pages are few, and travel as one row per host. Those
-of its sections grow in number with the host, so each page is given only the ones that it holds.
+shuffled to learn a template. Each page is then given just the part of it that the page holds, in one join, so the pages
+themselves are shuffled once at most, and never by host.
 """
 
 from __future__ import annotations
@@ -53,42 +53,36 @@ def extract_main_text(
     Character references are decoded and white space inside a block becomes one space. Blocks, which a line break
     also ends, are joined by a line feed. A null page, or one without an article, gives the empty text. A page
     without a host has no template. Copies of a page count once, so they do not turn its article into template, and
-    repeated rows get equal results. No rows give no rows.
+    repeated rows get equal results. Pages of any length and depth are read whole. No rows give no rows.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    templates, sections = site_templates(hosted, around_text, inside_text, section_pages)
+    templates = page_templates(hosted, around_text, inside_text, section_pages)
     known = lookup_table(templates, F.octet_length("host") + 8 * (F.size("recurring") + F.size("pervasive")))
-    sections = lookup_table(sections, F.octet_length("host") + 8 * F.size("sectional"))
-    prepared = attach(attach(hosted, sections, _page_key()), known, by("host"))
-    recurring = F.flatten(F.array_compact(F.array("recurring", "sectional")))
-    prepared = prepared.withColumn("recurring", recurring).drop("host", "sectional")
+    prepared = attach(hosted, known, _page_key()).drop("host")
     return map_rows(prepared, lambda *page: (main_text(*page),), ["html", "recurring", "pervasive"], "text string")
 
 
-def site_templates(
+def page_templates(
     pages: DataFrame, around_text: Recurrence, inside_text: Recurrence, section_pages: int = SECTION_PAGES
-) -> tuple[DataFrame, DataFrame]:
-    """From rows of `host` and `html`: the digests of each host's `recurring` and `pervasive` subtrees.
-
-    The second table has, for each `page` of a host, the `sectional` ones, which recur often but on too small a share.
-    """
+) -> DataFrame:
+    """From rows of `host` and `html`: for each `page` that has any, its `recurring` and its `pervasive` subtrees."""
     hosted = pages.where(F.col("host").isNotNull()).select(*named(_page_key()), "html")
     digests = materialize(map_rows(hosted, _digests, ["html"], "content bigint, subtrees array<bigint>"))
     distinct = materialize(digests.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees")))
     counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     repeated = counts.where(F.col("count") >= min(around_text.pages, inside_text.pages, section_pages))
     shares = materialize(attach(repeated, distinct.groupBy("host").agg(F.count("*").alias("pages")), by("host")))
-    reached = {
-        name: (F.col("count") >= needed.pages) & (F.col("count") / F.col("pages") >= needed.share)
-        for name, needed in (("recurring", around_text), ("pervasive", inside_text))
-    }
-    lists = (F.collect_list(F.when(enough, F.col("subtree"))).alias(name) for name, enough in reached.items())
-    templates = shares.where(reached["recurring"] | reached["pervasive"]).groupBy("host").agg(*lists)
-
-    sectional = shares.where((F.col("count") >= section_pages) & ~reached["recurring"]).select("host", "subtree")
+    around, inside = (
+        (F.col("count") >= needed.pages) & (F.col("count") / F.col("pages") >= needed.share)
+        for needed in (around_text, inside_text)
+    )
+    kinds = {"recurring": around | (F.col("count") >= section_pages), "pervasive": inside}
+    template = shares.select("host", "subtree", *named(kinds)).where("recurring OR pervasive")
+
     held = digests.select("host", "page", F.explode("subtrees").alias("subtree"))
-    held = attach(held, broadcast_if_small(sectional, F.octet_length("host")), by("host", "subtree"), "left_semi")
-    return templates, held.groupBy("host", "page").agg(F.collect_set("subtree").alias("sectional"))
+    held = attach(held, broadcast_if_small(template, F.octet_length("host")), by("host", "subtree"), "inner")
+    lists = (F.collect_set(F.when(F.col(kind), F.col("subtree"))).alias(kind) for kind in kinds)
+    return held.groupBy("host", "page").agg(*lists)
 
 
 def main_text(html: str | None, recurring: Iterable[int] | None = None, pervasive: Iterable[int] | None = None) -> str:
@@ -179,13 +173,30 @@ def _unframed(page: Page) -> list[int]:
         filled = (large and element in contents) or (element.tag == "form" and element in articles)
         return titled or element in mains or (layout and filled and element.tag not in FRAME)
 
-    frames = ((each.start, each.stop) for each in page.elements if each.framing and not wraps_page(each))
-    read = (
+    frames = {each for each in page.elements if each.framing and not wraps_page(each)}
+    read = [
         at
         for at, block in enumerate(page.blocks)
         if not block.mostly_links or at in listed or block.owner.tag == "p" or block.owner.tag in HEADINGS
-    )
-    return _outside(page, read, frames)
+    ]
+    kept = _outside(page, read, ((each.start, each.stop) for each in frames))
+    if misnamed := frames & articles and _around_article(page, kept, before):
+        return _outside(page, read, ((each.start, each.stop) for each in frames - misnamed))
+    return kept
+
+
+def _around_article(page: Page, kept: list[int], before: list[int]) -> set[Element]:
+    """The longest article and its ancestors, if names alone hide it although it outweighs all that was `kept`."""
+    aside = set()
+    for element in page.elements:
+        if element.tag in FRAME or element.in_discussion or element.parent in aside:
+            aside.add(element)
+    articles, visible = [each for each in page.elements if each.tag == "article"], _lengths(page, kept)
+    lengths = {each: before[each.stop] - before[each.start] for each in articles if each not in aside}
+    if max(lengths.values(), default=0) <= visible[-1] or any(visible[a.stop] > visible[a.start] for a in articles):
+        return set()
+    longest = max(lengths, key=lengths.get)
+    return _holders(page, lambda each: each is longest)
 
 
 def _marked_article(page: Page, blocks: list[int]) -> list[int] | None:

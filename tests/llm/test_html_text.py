@@ -1,6 +1,8 @@
 """Article extraction on made-up pages and sites."""
 
+import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -8,9 +10,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from reeltally.llm.html_text import extract_main_text, main_text
+from reeltally.llm.html_blocks import Page
+from reeltally.llm.html_text import Recurrence, extract_main_text, main_text, page_templates
 from reeltally.llm.queries import page_texts
-from tests.helpers import rows_of, settings
+from tests.helpers import final_plan, rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, in_order, prose, sample_rows, table, with_clashing_columns
 
 BODY = "The first paragraph is long enough to be the article."
@@ -52,6 +55,13 @@ PAGES = {
     f"<body style=display:none><p>{BODY}": BODY,
     f"<div><h1>T</h1><p>{BODY}</div><div id=disqus_thread><p>{BODY * 9}</div>": f"T\n{BODY}",
     f"<div id=top><h1><a href=/>Site</a></h1><p>Slogan</div><div class=x><h2>T</h2><p>{BODY}</div>": f"T\n{BODY}",
+    "<div class='layout right-sidebar'><article><h2>T</h2><p>a</article><div class=sidebar>side</div></div>": "T\na",
+    f"<p>Slogan</p><div class='page menu-open'><article><h2>T</h2><p>{BODY}</article></div>": f"T\n{BODY}",
+    "<article class='post social'><h2>T</h2><p>a<div class='x share-buttons'>Share</div></article>": "T\na",
+    "<article><p>a<section id=market-share><p>b</section><section id=related-work><p>c</section>": "a\nb\nc",
+    "<p>The <span class=share-price>12 dollars</span> price<span class=ad>Buy</span>": "The 12 dollars price",
+    "<article><h1>Live</h1><article>one</article><article>two</article><article class=comment>Hi": "Live\none\ntwo",
+    f"<div><h2>T</h2><p>short</div><div id=comments><article>{BODY}</article></div>": "T\nshort",
 }
 
 
@@ -127,6 +137,42 @@ def test_the_boxes_of_small_sections_of_a_large_host_go(spark, session):
     assert found == in_order((None, url, text) for url, _, text in cases)
 
 
+def test_an_unmarked_box_whose_text_varies_is_found_by_its_host(spark):
+    def page(number, host):
+        text, teaser = " ".join(prose(number, 30)), f"Read story {number + 1} next"
+        html = f"<article><h1>T{number}</h1><p>{text}</p><div class=k7><p><a href=x>{teaser}</a></div></article>"
+        return f"http://{host}.example/{number}", html, "\n".join([f"T{number}", text, *[teaser] * (host == "b")])
+
+    cases = [*(page(number, "a") for number in range(4)), page(0, "b")]
+    with settings(spark, NO_BROADCASTS):
+        found = extract_main_text(pages(spark, [(None, url, html) for url, html, _ in cases]))
+        assert final_plan(found).partition("Initial Plan")[0].count("Exchange") == 2
+        assert rows_of(found) == in_order((None, url, text) for url, _, text in cases)
+
+
+def test_templates_equal_a_plain_count_of_subtrees(spark):
+    pick = random.Random(0)
+
+    def html():
+        boxes = (f"<div><p>{pick.choice('aaab')}<p>{pick.randrange(size)}</div>" for size in (2, 6, 30))
+        return "".join(boxes)
+
+    rows = [(pick.choice("xxxy"), html()) for _ in range(150)]
+    held = {row: {digest for digest, _, _ in Page(row[1]).subtrees()} for row in rows}
+    counts = Counter((host, digest) for (host, _), own in held.items() for digest in own)
+    sizes = Counter(host for host, _ in held)
+
+    def reaching(host, own, least):
+        return sorted(digest for digest in own if counts[host, digest] >= least)
+
+    expected = (
+        (host, reaching(host, own, min(max(3, sizes[host] / 4), 20)), reaching(host, own, max(5, sizes[host] / 2)))
+        for (host, _), own in held.items()
+    )
+    found = page_templates(table(spark, "host string, html string", rows), Recurrence(3, 0.25), Recurrence(5, 0.5))
+    assert sorted((host, *map(sorted, lists)) for host, _, *lists in found.collect()) == sorted(expected)
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
