@@ -112,7 +112,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     `component_id` is the smallest `doc_id` that links lead to, the document's own included; it is null only if all
     of those are. A pair exactly at the threshold links. A null text or one without words has an empty set and links
-    with nothing. Repeated rows are copies of each other, and no rows give no rows.
+    with nothing, and a very long one counts whole. Repeated rows are copies of each other, and no rows give no rows.
     """
     rows = distill(docs.sparkSession, lambda: _labelled_rows(docs, similarity))
     groups = rows.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))

@@ -52,8 +52,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
 
     A source's taken words miss its target by at most half of one document. The null source is a source like any
     other. One without a positive weight or without words is not taken; several weights for one add up. If the caps
-    cannot hold the budget, every weighted source stops at its cap. Null and empty texts have size 0. Repeated rows
-    all count and are taken equally often, as if they were one document. No rows give no rows.
+    cannot hold the budget, every weighted source stops at its cap. Null and empty texts have size 0, and a very long
+    one is never cut. Repeated rows all count and are taken equally often, as if they were one document. No rows give
+    no rows.
     """
     if share < 0 or max_epochs <= 0:
         raise ValueError("share must not be negative, and max_epochs must be positive")
