@@ -21,27 +21,49 @@ from reeltally.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, and the sources whose documents mostly do."""
+    """Drop the documents that break a quality rule, and the sources whose documents mostly do.
+
+    Null and empty texts go, and very long ones are judged whole. A value exactly at a limit passes. A document without
+    a source is judged by its text alone, and a null id is no fault. Repeated rows each count, and stay or go together.
+    Other columns pass through whatever their names, and no rows give no rows.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80 percent of their five-word shingles."""
+    """Keep one of each group of documents that share 80 percent of their five-word shingles.
+
+    The smallest id stays, null last, and of repeated rows one. Null and empty texts are like no other and stay, and
+    very long ones are compared whole. Other columns pass through whatever their names, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Exactly a twentieth goes. Null and empty texts stay, very long ones are scanned whole, and repeated rows stay or go
+    together, with or without an id. Other columns pass through whatever their names, and no rows give no rows.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until the sources have their weights. A repeated document keeps its id."""
+    """Repeat and sample documents until the sources have their weights. A repeated document keeps its id.
+
+    A null source is one more source. Null and empty texts have no size, and a very long one is taken whole or not at
+    all. Repeated rows each count, and a seeded hash decides between documents, so reruns agree. Other columns pass
+    through whatever their names, and no rows give no rows.
+    """
     return standard_mix(docs).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Write the token files, and list where each document lies in them."""
+    """Write the token files, and list where each document lies in them.
+
+    Documents lie in the order of their ids, null first. A null or empty text is the end token alone, and a very long
+    one is encoded whole. Repeated rows are each written. Other columns are ignored, and no rows give no tokens.
+    """
     return token_checksums(store_tokens(docs, token_folder))
 
 
