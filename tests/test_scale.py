@@ -49,7 +49,8 @@ def rows_shuffled_by(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     status, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # Spark forgets the stages that it skipped first.
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if status.getStageInfo(stage))
 
 
 @pytest.fixture
