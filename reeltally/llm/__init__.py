@@ -7,7 +7,10 @@
 | `secret_scan` | Finds and redacts credentials, by pattern and by entropy |
 | `quality` | Judges documents by rules, and hosts by how often their documents fail them |
 | `jaccard` | Groups documents whose word shingles overlap, exactly |
+| `near_copies` | Groups documents whose SimHash fingerprints are close |
 | `line_dedup` | Keeps one of each group of equal or nearly equal lines |
+| `spelling` | Maps rare spellings to the common words that are one edit away |
+| `collocations` | Lists the phrases of each language whose words belong together |
 | `decontamination` | Finds and removes passages of benchmarks |
 | `mixing` | Repeats and samples sources to target weights |
 | `chat` | Renders conversations with a loss mask, so that they parse back unchanged |
