@@ -11,15 +11,15 @@ in different groups are paired, and a crowded block is split over many tasks to
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import merge_linked
+from reeltally.llm.edit_similarity import reach_similarity
 from reeltally.llm.expressions import indexes, let, matches
 from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, join_in_slices, lookup_table, named
-from reeltally.llm.simhash import simhash_blocks
+from reeltally.llm.simhash import seats, simhash_blocks
+from reeltally.llm.workers import spread
 from reeltally.operators.bloom import might_be_among
 from reeltally.operators.reshape import with_costly_columns
 from reeltally.sources.scratch import distill, materialize
@@ -27,12 +27,14 @@ from reeltally.sources.scratch import distill, materialize
 MIN_SIMILARITY_PERCENT = 80
 
 # A line with at least ENOUGH_WORDS distinct words of so many bytes gets blocks in which those vote.
-TELLING_BYTES, ENOUGH_WORDS, WORD_BLOCKS = 4, 12, 8
+TELLING_BYTES, ENOUGH_WORDS, WORD_BLOCKS = 6, 8, 8
 # One with at most FEW_WORDS gets blocks in which its runs of so many bytes vote. Lines in between get both kinds.
-GRAM_BYTES, FEW_WORDS, GRAM_BLOCKS = 4, 18, 12
+GRAM_BYTES, FEW_WORDS, GRAM_BLOCKS = 6, 12, 12
 
 # A block whose lines fall into more groups than this is split.
 _GROUPS_PER_SLICE = 128
+# The longest run of inserted words that the cheap bound on an edit distance gets past.
+_LOOKAHEAD = 3
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -61,10 +63,11 @@ def _removals(docs: DataFrame, min_percent: int) -> DataFrame:
     key = document_key()
     keyed = docs.select(*named(key), "text")
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    occurrences = materialize(_fingerprinted(keyed if ids_are_unique else keyed.dropDuplicates(list(key))))
+    blocks = materialize(_fingerprinted(keyed if ids_are_unique else keyed.dropDuplicates(list(key))))
+    occurrences = blocks.where(F.isnotnull("line_nr")).drop("block")
     place = F.struct(*key, "line_nr")
     lines = materialize(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("occurrences")))
-    labels = _label_similar(keyed, lines, materialize(_sharing_blocks(occurrences)), min_percent)
+    labels = _label_similar(keyed, lines, materialize(_sharing_blocks(blocks.select("block", "line"))), min_percent)
 
     labelled = attach(lines, labels, by("line")).where("occurrences > 1 OR label IS NOT NULL")
     labelled = labelled.select("line", "first", F.coalesce("label", "line").alias("label"))
@@ -79,7 +82,10 @@ def _words(line: Column) -> Column:
 
 
 def _fingerprinted(keyed: DataFrame) -> DataFrame:
-    """Every line with words of distinct documents: their key, its `line_nr`, its hash as `line`, and its `blocks`."""
+    """A row for each `block` of every line with words of distinct documents, with the line's hash as `line`.
+
+    The first row of an occurrence also has the document's key and the `line_nr`.
+    """
     words, telling = F.col("words"), F.col("telling")
     lines = keyed.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_nr", "words"))
     worded = with_costly_columns(lines, words=_words(words)).where(F.size(words) > 0)
@@ -91,15 +97,20 @@ def _fingerprinted(keyed: DataFrame) -> DataFrame:
         return F.transform(starts, lambda start: F.xxhash64(F.substring(spaced, start, GRAM_BYTES)))
 
     grams = let(F.concat_ws(" ", F.lit(""), words, F.lit("")).cast("binary"), gram_hashes)
-    by_words = F.when(F.size(telling) >= ENOUGH_WORDS, simhash_blocks(telling, WORD_BLOCKS)).otherwise(F.array())
-    by_grams = F.when(F.size(telling) <= FEW_WORDS, simhash_blocks(grams, GRAM_BLOCKS)).otherwise(F.array())
-    blocks = F.array_union(by_words, by_grams)
-    return hashed.select(*document_key(), "line_nr", F.xxhash64(words).alias("line"), blocks.alias("blocks"))
-
-
-def _sharing_blocks(occurrences: DataFrame) -> DataFrame:
-    """Each `block` that different lines have, with each such `line` and the `count` of its occurrences."""
-    holders = occurrences.select(F.explode("blocks").alias("block"), "line")
+    has_words = F.size(telling) >= ENOUGH_WORDS
+    kinds = (
+        (F.when(has_words, telling), seats(WORD_BLOCKS), has_words),
+        (F.when(F.size(telling) <= FEW_WORDS, grams), seats(GRAM_BLOCKS), ~has_words),
+    )
+    place = [*document_key(), "line_nr"]
+    ballots = F.inline(F.array(*(F.struct(*named(dict(zip(("hashes", "seats", "leads"), kind)))) for kind in kinds)))
+    voting = hashed.withColumn("line", F.xxhash64(words)).select(*place, "line", ballots).where(F.isnotnull("hashes"))
+    once = {name: F.when(F.col("leads") & (F.col("block_nr") == 0), F.col(name)) for name in place}
+    return simhash_blocks(voting).select("block", "line", *named(once))
+
+
+def _sharing_blocks(holders: DataFrame) -> DataFrame:
+    """Each `block` that different lines have, with each such `line` and the `count` of its rows."""
     contested = holders.groupBy("block").agg((F.min("line") != F.max("line")).alias("is_shared"))
     shared = materialize(contested.where("is_shared").select("block"))
     thinned = might_be_among(holders, shared, ["block"], shared.count()).groupBy("block", "line").count()
@@ -114,13 +125,18 @@ def _label_similar(keyed: DataFrame, lines: DataFrame, sharing: DataFrame, min_p
     partners = materialize(offers.groupBy("line").agg(F.max("leader")["line"].alias("partner")))
     texts = materialize(_normalised_texts(keyed, lines.join(partners, "line", "left_semi")))
 
-    likely = partners.select(F.least("line", "partner").alias("a"), F.greatest("line", "partner").alias("b"))
-    likely = likely.where("a != b")
-    labels = partners.select("line", F.col("line").alias("label"))
-    labels = materialize(merge_linked(labels, "label", _similar(likely, texts, min_percent)))
+    likely = partners.where("line != partner").toDF("a", "b")
+    joined = lookup_table(_similar(likely, texts, min_percent).select(F.col("a").alias("line"), F.col("b").alias("to")))
+
+    def followed(rows: DataFrame, line: str) -> DataFrame:
+        return attach(rows, joined, {"line": F.col(line)}).select(line, F.coalesce("to", line).alias("label"))
+
+    # A line takes its partner's name, so only partners that have joined another line are left to connect.
+    onward = followed(joined.select(F.col("to").alias("a")).distinct(), "a").toDF("a", "b")
+    labels = materialize(merge_linked(followed(partners, "line"), "label", onward))
 
     members = materialize(sharing.select("block", "line").join(labels, "line"))
-    rest = _unsettled(members).join(likely, ["a", "b"], "left_anti")
+    rest = _unsettled(members).join(likely.union(likely.select("b", "a")), ["a", "b"], "left_anti")
     bridges = _similar(rest, texts, min_percent).select(F.col("low_label").alias("a"), F.col("high_label").alias("b"))
     return lookup_table(merge_linked(labels, "label", bridges))
 
@@ -153,30 +169,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of lines `a` and `b` that reach the edit similarity."""
     for end in ("a", "b"):
         pairs = attach(pairs, texts.withColumnRenamed("words", f"words_{end}"), {"line": F.col(end)}, "inner")
-    longer = F.greatest(*(F.length(F.array_join(f"words_{end}", " ")) for end in ("a", "b")))
-    allowed = F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
-
-    def within(middles: Column) -> Column:
-        # Editing word by word is one way to edit, so it bounds the distance in linear time.
-        costs = F.zip_with(middles[0], middles[1], _word_cost)
-        bound = F.aggregate(costs, F.lit(0).cast("bigint"), lambda total, cost: total + cost)
-        spaced = (F.array_join(F.array_append(middles[side], ""), " ") for side in (0, 1))
-        return F.when(bound <= allowed, True).otherwise(F.call_function("levenshtein", *spaced, allowed) >= 0)
-
-    # A common start and end add nothing to the distance, and are most of a long line's near copy.
-    middles = reduce(let, (_reversed_after_common_start, _reversed_after_common_start), F.array("words_a", "words_b"))
-    return pairs.where(let(middles, within)).drop("words_a", "words_b")
-
-
-def _word_cost(one: Column, other: Column) -> Column:
-    missing_space = (one.isNull() | other.isNull()).cast("int")
-    return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + missing_space)
-
-
-def _reversed_after_common_start(pair: Column) -> Column:
-    first_difference = F.array_position(F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b)), False)
-    start = F.greatest(first_difference, F.lit(1)).cast("int")
-    return F.transform(pair, lambda words: F.reverse(F.slice(words, start, F.size(words))))
+    # Copies of one long line lie together, and would leave all their costly pairs to one task.
+    similar = reach_similarity(F.col("words_a"), F.col("words_b"), min_percent)
+    judged = with_costly_columns(spread(pairs, "a", "b"), is_similar=similar)
+    return judged.where("is_similar").drop("words_a", "words_b", "is_similar")
 
 
 def _cut_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

@@ -13,35 +13,35 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.literals import array_literal
-from reeltally.llm.expressions import let
+from reeltally.operators.reshape import with_costly_columns
 
 VOTERS = 5
 
 _BITS = 64
 
 
-def simhash_blocks(hashes: Column, blocks: int) -> Column:
-    """The fingerprint of a non-empty array of feature hashes, as so many `blocks` of 64 bits.
+def seats(blocks: int) -> Column:
+    """Places for so many blocks, spread evenly around the circle of hash values."""
+    return array_literal((nr * 2**_BITS // blocks - 2 ** (_BITS - 1) for nr in range(blocks)), "bigint")
 
-    The blocks stand evenly around the circle of hash values, and the next five distinct features vote in each. So a
-    feature votes in the same blocks wherever it stands in a text. With fewer than five, some vote more than once.
-    """
-    seats = array_literal((nr * 2**_BITS // blocks - 2 ** (_BITS - 1) for nr in range(blocks)), "bigint")
-
-    def vote(circle: Column) -> Column:
-        def block(with_seats: Column, seat: Column, seats_before: Column) -> Column:
-            first = (F.array_position(with_seats, seat) - 1 - seats_before).cast("int")
-            voters = let(first, lambda at: F.array(*(circle[(at + nr) % F.size(circle)] for nr in range(VOTERS))))
-            return let(voters, _majority)
 
-        merged = F.sort_array(F.concat(circle, seats))
-        return let(merged, lambda with_seats: F.transform(seats, lambda seat, nr: block(with_seats, seat, nr)))
+def simhash_blocks(rows: DataFrame) -> DataFrame:
+    """Replace each row's non-empty feature `hashes` and its `seats` by one `block` of 64 bits per seat, and `block_nr`.
 
-    return let(F.sort_array(F.array_distinct(hashes)), vote)
+    The five distinct features that follow a seat on the circle vote in its block. So a feature votes in the same
+    blocks wherever it stands in a text. With fewer than five, some vote more than once.
+    """
+    circle, others = F.col("hashes"), [name for name in rows.columns if name not in ("hashes", "seats")]
+    rows = with_costly_columns(rows, hashes=F.sort_array(F.array_distinct(circle)))
+    rows = with_costly_columns(rows, merged=F.sort_array(F.concat(circle, "seats")))
+    seated = rows.select("*", F.posexplode("seats").alias("block_nr", "seat"))
+    seated = seated.withColumn("first", F.array_position("merged", F.col("seat")) - 1 - F.col("block_nr"))
+    voters = {f"voter_{nr}": circle[(F.col("first") + nr) % F.size(circle)] for nr in range(VOTERS)}
+    return seated.withColumns(voters).select(*others, "block_nr", _majority(*map(F.col, voters)).alias("block"))
 
 
 def block_masks(max_bits: int, fingerprints: int) -> list[int]:
@@ -57,9 +57,8 @@ def block_masks(max_bits: int, fingerprints: int) -> list[int]:
     return [mask - (mask >> (_BITS - 1) << _BITS) for mask in unsigned]
 
 
-def _majority(voters: Column) -> Column:
+def _majority(a: Column, b: Column, c: Column, d: Column, e: Column) -> Column:
     """The bits that at least three of five voters set."""
-    a, b, c, d, e = (voters[nr] for nr in range(VOTERS))
     one, three = c.bitwiseOR(d).bitwiseOR(e), c.bitwiseAND(d).bitwiseAND(e)
     two = c.bitwiseAND(d).bitwiseOR(c.bitwiseOR(d).bitwiseAND(e))
     return three.bitwiseOR(two.bitwiseAND(a.bitwiseOR(b))).bitwiseOR(one.bitwiseAND(a).bitwiseAND(b))

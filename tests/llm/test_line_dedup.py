@@ -8,13 +8,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reeltally.llm import line_dedup
+from reeltally.llm.edit_similarity import reach_similarity
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
-from reeltally.llm.simhash import block_masks, simhash_blocks
+from reeltally.llm.simhash import block_masks, seats, simhash_blocks
 from tests.helpers import rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, components, documents, in_order, passed_through, prose, sample_rows, table
 
@@ -115,8 +115,20 @@ def test_every_bit_of_a_block_is_the_majority_of_its_voters(spark):
     features = [signed_hashes(map(str.encode, prose(count, count) * 2)) for count in (1, 2, 4, 5, 6, 40, 70_000)]
     features.append(np.array([-(2**63), 0, 2**63 - 1]))
     rows = table(spark, "id int, hashes array<bigint>", enumerate(features))
-    found = rows.select("id", simhash_blocks(F.col("hashes"), 8).alias("blocks"))
-    assert rows_of(found) == [(at, simhash(hashes, 8)) for at, hashes in enumerate(features)]
+    expected = [(at, *block) for at, hashes in enumerate(features) for block in enumerate(simhash(hashes, 8))]
+    assert rows_of(simhash_blocks(rows.withColumn("seats", seats(8)))) == expected
+
+
+def test_the_bounds_never_change_a_verdict_on_similarity(spark):
+    pick, pairs = random.Random(0), []
+    for seed in range(300):
+        words = pick.choices(prose(seed, pick.choice([2, 50])), k=pick.randint(1, 40))
+        edited = (pick.choices([[word], [], [word, "é"], [word[::-1]]], [12, 1, 1, 2])[0] for word in words)
+        pairs.append((seed, words, [word for some in edited for word in some] or ["x"]))
+    texts = [(" ".join(one), " ".join(other)) for _, one, other in pairs]
+    expected = [(nr, 5 * edit_distance(*pair) <= max(map(len, pair))) for nr, pair in enumerate(texts)]
+    rows = table(spark, "id int, one array<string>, other array<string>", pairs)
+    assert rows_of(rows.select("id", reach_similarity(rows.one, rows.other, 80).alias("similar"))) == expected
 
 
 def test_clouds_and_reorderings_of_lines(spark, monkeypatch):
@@ -153,7 +165,8 @@ def test_lines_that_share_a_block_link_just_up_to_the_limit(spark, min_percent,
             lines += [line, "".join(letters)]
     rows = list(enumerate(lines))
     expected = list(dedup_by_hand(rows, min_percent=min_percent))
-    assert sum(bool(removed) for _, _, removed in expected[1::4]) >= 10
+    at_the_limit = [b for a, b in pairs_sharing_a_block(lines) if a % 4 == 0 and b == a + 1]
+    assert at_the_limit and all(expected[nr][2] for nr in at_the_limit)
     with settings(spark, session):
         found = drop_repeated_lines(documents(spark, rows), min_percent=min_percent)
         assert rows_of(found, "doc_id", "text", "removed_lines") == expected
