@@ -15,52 +15,97 @@ from reeltally.llm.expressions import indexes, let
 
 # The longest run of inserted words that the greedy alignment gets past.
 _LOOKAHEAD = 3
+# The code points in a piece that is looked up in the other text, and the widest gap between two that is measured.
+_ANCHOR, _WIDEST_GAP = 16, 96
+# Up to so many code points, the exact distance costs less than any bound, and than all bounds but that by anchors.
+_SHORT_TEXT, _MEDIUM_TEXT = 80, 1500
 
 
 def reach_similarity(one: Column, other: Column, min_percent: int) -> Column:
-    """Whether two arrays of words, joined by spaces, have an edit similarity of at least `min_percent`."""
-    longer = F.greatest(*(F.length(F.array_join(words, " ")) for words in (one, other)))
-    allowed = F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
+    """Whether two texts of words and single spaces have an edit similarity of at least `min_percent`."""
     # A common start and end add nothing to the distance, and are most of a long line's near copy.
-    middles = reduce(let, (_reversed_after_common_start, _reversed_after_common_start), F.array(one, other))
-    return let(allowed, lambda edits: let(middles, lambda pair: _within(pair[0], pair[1], edits)))
+    words = F.array(F.split(one, " "), F.split(other, " "))
+    middles = reduce(let, (_reversed_after_common_start, _reversed_after_common_start), words)
+
+    def decide(lengths: Column) -> Column:
+        shorter, longer = F.array_min(lengths), F.array_max(lengths)
+        edits = F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
+        exactly = _exactly_within(one, other, edits)
+        return (
+            F.when(longer - shorter > edits, False)
+            .when(longer <= _SHORT_TEXT, exactly)
+            .when(longer > _MEDIUM_TEXT, let(middles, lambda pair: _words_within(pair[0], pair[1], edits)))
+            .when(_anchored_distance(one, other) <= edits, True)
+            .otherwise(exactly)
+        )
+
+    return let(F.array(F.length(one), F.length(other)), decide)
 
 
-def _within(one: Column, other: Column, edits: Column) -> Column:
+def _exactly_within(one: Column, other: Column, edits: Column) -> Column:
+    return F.call_function("levenshtein", one, other, edits) >= 0
+
+
+def _words_within(one: Column, other: Column, edits: Column) -> Column:
     texts = (_spaced(one), _spaced(other))
     return (
-        F.when(_total(F.zip_with(one, other, _word_cost)) <= edits, True)
-        .when(_greedy_distance(one, other) <= edits, True)
+        F.when(_greedy_distance(one, other) <= edits, True)
+        .when(_total(F.zip_with(one, other, _word_cost)) <= edits, True)
+        .when(let(F.array(*texts), lambda pair: _anchored_distance(pair[0], pair[1])) <= edits, True)
         .when(_surplus_letters(*texts) > edits, False)
         .when(_piecewise_distance(*texts) <= edits, True)
-        .otherwise(F.call_function("levenshtein", *texts, edits) >= 0)
+        .otherwise(_exactly_within(*texts, edits))
     )
 
 
+def _anchored_distance(one: Column, other: Column) -> Column:
+    """An upper bound that gets past insertions of any length.
+
+    Pieces of one text are looked up in the other, in order, and only the gaps between those found cost edits.
+    """
+
+    def cost_up_to(at: Column, i: Column, j: Column) -> Column:
+        widths = (i - at["i"], j - at["j"])
+        distance = F.levenshtein(F.substring(one, at["i"], widths[0]), F.substring(other, at["j"], widths[1]))
+        return at["cost"] + F.when(F.least(*widths).between(1, _WIDEST_GAP), distance).otherwise(F.greatest(*widths))
+
+    def step(at: Column, i: Column) -> Column:
+        def moved(j: Column) -> Column:
+            after = F.struct((i + _ANCHOR).alias("i"), (j + _ANCHOR).alias("j"), cost_up_to(at, i, j).alias("cost"))
+            return F.when(j > 0, after).otherwise(at)
+
+        return let(F.position(F.substring(one, i, _ANCHOR), other, at["j"]), moved)
+
+    pieces = F.transform(indexes((F.length(one) / _ANCHOR).cast("int")), lambda nr: nr * _ANCHOR + 1)
+    start = F.struct(F.lit(1).alias("i"), F.lit(1).alias("j"), F.lit(0).alias("cost"))
+    return F.aggregate(pieces, start, step, lambda at: cost_up_to(at, F.length(one) + 1, F.length(other) + 1))
+
+
 def _greedy_distance(one: Column, other: Column) -> Column:
-    """An upper bound that allows for inserted words: where two differ, skip one if that gets the lines back in step."""
+    """An upper bound that allows for inserted words: where two differ, skip what gets the lines back in step."""
 
-    def step(at: Column, _: Column) -> Column:
-        i, j = at["i"], at["j"]
-        a, b = F.get(one, i), F.get(other, j)
+    def skipping(start: Column, count: Column | int) -> Column:
+        return F.length(_spaced(F.slice(other, start + 1, count)))
 
-        def moved(by_i: int, by_j: int, cost: Column | int) -> Column:
-            return F.struct((i + by_i).alias("i"), (j + by_j).alias("j"), (at["cost"] + cost).alias("cost"))
+    def step(at: Column, i: Column) -> Column:
+        j = at["j"]
+        a, b = F.get(one, i), F.get(other, j)
 
-        def comes_soon(word: Column, words: Column, position: Column) -> Column:
-            return word.isin(*(F.get(words, position + ahead) for ahead in range(1, _LOOKAHEAD + 1)))
+        def moved(words: int, cost: Column | int) -> Column:
+            return F.struct((j + words).alias("j"), (at["cost"] + cost).alias("cost"))
 
-        replaced = moved(1, 1, _word_cost(a, b))
-        return (
-            F.when(a.eqNullSafe(b), moved(1, 1, 0))
+        replaced, soon = moved(1, _word_cost(a, b)), range(1, _LOOKAHEAD + 1)
+        move = (
+            F.when(a == b, moved(1, 0))
             .when(F.get(one, i + 1) == F.get(other, j + 1), replaced)
-            .when(comes_soon(b, one, i), moved(1, 0, F.length(a) + 1))
-            .when(comes_soon(a, other, j), moved(0, 1, F.length(b) + 1))
-            .otherwise(replaced)
+            .when(b.isin(*(F.get(one, i + ahead) for ahead in soon)), moved(0, F.length(a) + 1))
         )
+        for ahead in soon:
+            move = move.when(a == F.get(other, j + ahead), moved(ahead + 1, skipping(j, ahead)))
+        return move.otherwise(replaced)
 
-    start = F.struct(*(F.lit(0).alias(name) for name in ("i", "j", "cost")))
-    return F.aggregate(F.concat(one, other), start, step)["cost"]
+    start = F.struct(F.lit(0).alias("j"), F.lit(0).alias("cost"))
+    return F.aggregate(indexes(F.size(one)), start, step, lambda at: at["cost"] + skipping(at["j"], F.size(other)))
 
 
 def _surplus_letters(one: Column, other: Column) -> Column:

@@ -4,14 +4,15 @@ A line is normalised to its lower-case words. Two lines link if their SimHash fi
 normalised lines reach an edit similarity. Of each connected group, only the first occurrence stays. Everything runs in
 the JVM, and only the texts of lines that share a block are ever shuffled.
 
-Equal lines collapse into one before any pair is formed. Each line is then verified against one likely partner, which
-connects a crowd of near copies in as many steps as it has lines. After that, only the lines of a block that are still
-in different groups are paired, and a crowded block is split over many tasks to do so.
+Equal lines collapse into one before any pair is formed. Each line is then verified against one likely partner, and
+those that this leaves out against their neighbours in length. So a crowd of near copies, shortened ones included, is
+connected in about as many steps as it has lines. After that, only the lines of a block that are still in different
+groups and close enough in length are paired, and a crowded block is split over many tasks to do so.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.components import merge_linked
@@ -33,8 +34,6 @@ GRAM_BYTES, FEW_WORDS, GRAM_BLOCKS = 6, 12, 12
 
 # A block whose lines fall into more groups than this is split.
 _GROUPS_PER_SLICE = 128
-# The longest run of inserted words that the cheap bound on an edit distance gets past.
-_LOOKAHEAD = 3
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -62,8 +61,9 @@ def _removals(docs: DataFrame, min_percent: int) -> DataFrame:
     """The key of each document that loses lines, with their numbers as `removed`."""
     key = document_key()
     keyed = docs.select(*named(key), "text")
-    ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    blocks = materialize(_fingerprinted(keyed if ids_are_unique else keyed.dropDuplicates(list(key))))
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        keyed = keyed.dropDuplicates(list(key))
+    blocks = materialize(_fingerprinted(keyed))
     occurrences = blocks.where(F.isnotnull("line_nr")).drop("block")
     place = F.struct(*key, "line_nr")
     lines = materialize(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("occurrences")))
@@ -133,42 +133,94 @@ def _label_similar(keyed: DataFrame, lines: DataFrame, sharing: DataFrame, min_p
 
     # A line takes its partner's name, so only partners that have joined another line are left to connect.
     onward = followed(joined.select(F.col("to").alias("a")).distinct(), "a").toDF("a", "b")
-    labels = materialize(merge_linked(followed(partners, "line"), "label", onward))
+    labels = lookup_table(merge_linked(followed(partners, "line"), "label", onward))
 
-    members = materialize(sharing.select("block", "line").join(labels, "line"))
-    rest = _unsettled(members).join(likely.union(likely.select("b", "a")), ["a", "b"], "left_anti")
-    bridges = _similar(rest, texts, min_percent).select(F.col("low_label").alias("a"), F.col("high_label").alias("b"))
-    return lookup_table(merge_linked(labels, "label", bridges))
+    lengths = broadcast_if_small(texts.select("line", "length"))
+    members, tried = sharing, likely.select(*_ordered("a", "b"))
+    for candidates in (_neighbours_in_length, _unsettled):
+        mixed = _in_mixed_blocks(attach(members.select("block", "line"), labels, by("line")))
+        members = materialize(attach(mixed, lengths, by("line")))
+        pairs = materialize(candidates(members, min_percent).join(tried, ["a", "b"], "left_anti"))
+        if pairs.isEmpty():
+            continue
+        bridges = _similar(pairs, texts, min_percent).select("low_label", "high_label").toDF("a", "b")
+        labels, tried = lookup_table(merge_linked(labels, "label", bridges)), tried.union(pairs.select("a", "b"))
+    return labels
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The pairs of lines `a` and `b` that share a block and have different labels. Groups are paired before lines."""
-    groups = members.select("block", "label").distinct()
-    low, high = (groups.toDF("block", f"{side}_label") for side in ("low", "high"))
-    pairs = join_in_slices(low, high, "block", F.col("low_label"), _GROUPS_PER_SLICE).where("low_label < high_label")
+def _in_mixed_blocks(members: DataFrame) -> DataFrame:
+    """The members of the blocks that still hold more than one `label`."""
+    mixed = members.groupBy("block").agg((F.min("label") != F.max("label")).alias("is_mixed")).where("is_mixed")
+    return attach(members, mixed, by("block"), "left_semi")
+
+
+def _neighbours_in_length(members: DataFrame, min_percent: int) -> DataFrame:
+    """For each length that a group has in a block, pairs with one line of that length and one of the next.
+
+    A window holds one row per length, however many lines the block has.
+    """
+    samples = members.groupBy("block", "length", "label").agg(F.min("line").alias("line")).withColumn("low", _member())
+    steps = samples.groupBy("block", "length").agg(F.min("low").alias("same"))
+    steps = steps.withColumn("next", F.lead("same").over(Window.partitionBy("block").orderBy("length")))
+    offered = attach(samples, steps, by("block", "length")).withColumn("high", F.explode(F.array("same", "next")))
+    return _worth_verifying(offered, min_percent)
+
+
+def _unsettled(members: DataFrame, min_percent: int) -> DataFrame:
+    """All pairs of lines that share a block and could still link two groups. Groups are paired before lines."""
+    span = F.struct("label", F.min("length").alias("shortest"), F.max("length").alias("longest"))
+    groups = materialize(members.groupBy("block", "label").agg(span.alias("span")).drop("label"))
+    low, high = (groups.toDF("block", f"{side}_span") for side in ("low", "high"))
+    pairs = join_in_slices(low, high, "block", F.col("low_span.label"), _GROUPS_PER_SLICE)
+    pairs = pairs.where("low_span.label < high_span.label")
+    for side, other in (("low", "high"), ("high", "low")):
+        pairs = pairs.where(_long_enough(F.col(f"{side}_span.longest"), F.col(f"{other}_span.shortest"), min_percent))
     for side in ("low", "high"):
-        group = {"block": F.col("block"), "label": F.col(f"{side}_label")}
-        pairs = attach(pairs, members.withColumnRenamed("line", f"{side}_line"), group, "inner")
-    ends = ("low_line", "high_line")
-    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), "low_label", "high_label").distinct()
+        group = {"block": F.col("block"), "label": F.col(f"{side}_span.label")}
+        pairs = attach(pairs, members.select("block", "label", _member().alias(side)), group, "inner")
+    return _worth_verifying(pairs, min_percent)
+
+
+def _worth_verifying(pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Of members `low` and `high` in different groups, the distinct lines `a` and `b` whose lengths allow a link."""
+    shorter, longer = F.least("low.length", "high.length"), F.greatest("low.length", "high.length")
+    possible = pairs.where((F.col("low.label") != F.col("high.label")) & _long_enough(shorter, longer, min_percent))
+    ends = possible.select(*_ordered("low.line", "high.line"), *_ordered("low.label", "high.label"))
+    return ends.toDF("a", "b", "low_label", "high_label").distinct()
+
+
+def _member() -> Column:
+    return F.struct("label", "line", "length")
+
+
+def _ordered(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
+def _long_enough(length: Column, other_length: Column, min_percent: int) -> Column:
+    """Every code point that a line lacks to the length of another takes an edit."""
+    return 100 * length >= min_percent * other_length
 
 
 def _normalised_texts(keyed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `words` of each of `lines`, read again from where it first occurs."""
+    """The `words` of each of `lines`, read again from where it first occurs, as one text with its `length`."""
     key = document_key()
     wanted = lines.select("first.*", "line").groupBy(*key).agg(F.collect_list(F.struct("line_nr", "line")).alias("own"))
     found = attach(keyed, lookup_table(wanted, 32 * F.size("own")), by(*key), "inner")
 
     def pick(raw: Column) -> Column:
-        return F.transform("own", lambda own: F.struct(own["line"], _words(raw[own["line_nr"]])))
+        return F.transform("own", lambda own: F.struct(own["line"], raw[own["line_nr"]]))
 
-    return found.select(F.inline(let(F.split("text", "\n"), pick)).alias("line", "words")).dropDuplicates(["line"])
+    texts = found.select(F.inline(let(F.split("text", "\n"), pick)).alias("line", "words"))
+    texts = with_costly_columns(texts, words=F.concat_ws(" ", _words(F.col("words"))))
+    return texts.withColumn("length", F.length("words").cast("bigint"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of lines `a` and `b` that reach the edit similarity."""
     for end in ("a", "b"):
-        pairs = attach(pairs, texts.withColumnRenamed("words", f"words_{end}"), {"line": F.col(end)}, "inner")
+        words = texts.select("line", F.col("words").alias(f"words_{end}"))
+        pairs = attach(pairs, words, {"line": F.col(end)}, "inner")
     # Copies of one long line lie together, and would leave all their costly pairs to one task.
     similar = reach_similarity(F.col("words_a"), F.col("words_b"), min_percent)
     judged = with_costly_columns(spread(pairs, "a", "b"), is_similar=similar)

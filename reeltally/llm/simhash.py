@@ -16,7 +16,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.literals import array_literal
 from reeltally.operators.reshape import with_costly_columns
 
 VOTERS = 5
@@ -26,7 +25,8 @@ _BITS = 64
 
 def seats(blocks: int) -> Column:
     """Places for so many blocks, spread evenly around the circle of hash values."""
-    return array_literal((nr * 2**_BITS // blocks - 2 ** (_BITS - 1) for nr in range(blocks)), "bigint")
+    # Spark sorts an array without boxing its numbers only if it knows that none is null.
+    return F.array(*(F.lit(nr * 2**_BITS // blocks - 2 ** (_BITS - 1)) for nr in range(blocks)))
 
 
 def simhash_blocks(rows: DataFrame) -> DataFrame:

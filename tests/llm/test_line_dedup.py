@@ -10,7 +10,7 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from reeltally.llm import line_dedup
+from reeltally.llm import edit_similarity, line_dedup
 from reeltally.llm.edit_similarity import reach_similarity
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
@@ -119,15 +119,19 @@ def test_every_bit_of_a_block_is_the_majority_of_its_voters(spark):
     assert rows_of(simhash_blocks(rows.withColumn("seats", seats(8)))) == expected
 
 
-def test_the_bounds_never_change_a_verdict_on_similarity(spark):
+@pytest.mark.parametrize("limits", [{}, {"_SHORT_TEXT": 0}, {"_SHORT_TEXT": 0, "_MEDIUM_TEXT": 0}])
+def test_the_bounds_never_change_a_verdict_on_similarity(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(edit_similarity, name, limit)
     pick, pairs = random.Random(0), []
     for seed in range(300):
         words = pick.choices(prose(seed, pick.choice([2, 50])), k=pick.randint(1, 40))
         edited = (pick.choices([[word], [], [word, "é"], [word[::-1]]], [12, 1, 1, 2])[0] for word in words)
-        pairs.append((seed, words, [word for some in edited for word in some] or ["x"]))
-    texts = [(" ".join(one), " ".join(other)) for _, one, other in pairs]
+        other, cut = [word for some in edited for word in some] or ["x"], pick.randrange(len(words))
+        pairs += [(words, other), ([*words[:cut], *words[cut + len(words) // 5 :]], [*words, "𐐨"])]
+    texts = [(" ".join(one), " ".join(other)) for pair in pairs for one, other in (pair, pair[::-1])]
     expected = [(nr, 5 * edit_distance(*pair) <= max(map(len, pair))) for nr, pair in enumerate(texts)]
-    rows = table(spark, "id int, one array<string>, other array<string>", pairs)
+    rows = table(spark, "id int, one string, other string", [(nr, *pair) for nr, pair in enumerate(texts)])
     assert rows_of(rows.select("id", reach_similarity(rows.one, rows.other, 80).alias("similar"))) == expected
 
 
@@ -152,6 +156,22 @@ def test_clouds_and_reorderings_of_lines(spark, monkeypatch):
         assert rows_of(found, "doc_id", "text", "removed_lines") == expected
 
 
+def test_a_crowd_with_shortened_copies_takes_few_pairs_per_line(spark, monkeypatch):
+    words = prose(3, 100)
+    lines = [[*words[: nr % 100], f"change{nr}", *words[nr % 100 + 1 :]] for nr in range(600)]
+    lines += [words] * 5 + [words[:length] for length in range(50, 100)]
+    verified, similar = [], line_dedup._similar
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_similar", counting)
+    found = drop_repeated_lines(documents(spark, list(enumerate(map(" ".join, lines)))))
+    assert rows_of(found.where("text != ''"), "doc_id") == [(0,)]
+    assert sum(verified) < 2 * len(lines)
+
+
 @pytest.mark.parametrize("min_percent, session", [(80, {}), (60, NO_BROADCASTS)])
 def test_lines_that_share_a_block_link_just_up_to_the_limit(spark, min_percent, session):
     # The misspelt lines are made up for the test: edits spread evenly or at one end, at the limit and one beyond.
