@@ -17,6 +17,11 @@ def days_of(rows: DataFrame, day: str = DAY) -> list[date]:
     return sorted(value for (value,) in rows.select(day).dropna().distinct().collect())
 
 
+def rows_per_day(rows: DataFrame, day: str = DAY) -> dict[date, int]:
+    """The number of rows on each non-null day, oldest first."""
+    return dict(sorted(rows.select(day).dropna().groupBy(day).count().collect()))
+
+
 def latest_day(rows: DataFrame, day: str = DAY) -> Column:
     """The latest day as a constant, which scans can use to skip other days; null if there are no rows."""
     return F.lit(rows.agg(F.max(day)).first()[0]).cast("date")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.operators.bloom import might_be_among
 from reeltally.operators.days import on_days
 from reeltally.schemas import DAY
+from reeltally.session import run_together
 
 # A broadcast table of this many 64-bit hashes takes a few hundred megabytes at most.
 MAX_BROADCAST_HASHES = 5_000_000
@@ -42,10 +43,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, limit: int = MAX_BRO
     return rows.join(hashes, F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
 
 
-def thinned_for(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least the stored rows whose `key` is in `batch`. Of a table larger than the batch, hardly any others."""
-    offered = batch.count()
-    return might_be_among(stored, batch, key, offered) if offered < stored.count() else stored
+def thinned_for(stored: DataFrame, batch: DataFrame, key: Sequence[str], offered: int | None = None) -> DataFrame:
+    """At least the stored rows whose `key` is in `batch`. Of a table larger than the batch, hardly any others.
+
+    Give the number of rows in the batch as `offered` where it is known, which saves counting them.
+    """
+    if offered is None:
+        offered, kept = run_together(batch.sparkSession, (batch.count, stored.count))
+    else:
+        kept = stored.count()
+    return might_be_among(stored, batch, key, offered) if offered < kept else stored
 
 
 def join_by_day(

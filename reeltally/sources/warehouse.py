@@ -105,11 +105,16 @@ class WarehouseTable(StoredTable):
         self.spark.sql(f"ALTER TABLE {self.name} DROP {self._partitions([day])[0]}")
 
     def _changed(self) -> None:
-        partitions = self._partitions(self._day_folders()) if self.table.day else []
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        # Only the days that the catalog lacks are sent to it, rather than all of history after every write.
+        stored = self._day_folders().keys() if self.table.day else set()
+        if stored and (unlisted := self._partitions(stored - self._listed_days())):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(unlisted)}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _listed_days(self) -> set[date]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {date.fromisoformat(partition.removeprefix(f"{self.table.day}=")) for (partition,) in listed}
+
     def _partitions(self, days: Iterable[date]) -> list[str]:
         return [f"PARTITION ({self.table.day} = '{day.isoformat()}')" for day in sorted(set(days))]
 
@@ -144,9 +149,9 @@ class Warehouse:
             if buckets < 1 or self._exists():
                 raise ValueError("only a new warehouse takes a positive number of buckets; move the history into one")
             record_bucket_count(self.spark, self.path, buckets)
-        for table in WAREHOUSE_TABLES:
-            self[table].create()
-            if drop:
+        run_together(self.spark, (self[table].create for table in WAREHOUSE_TABLES))
+        if drop:
+            for table in WAREHOUSE_TABLES:
                 with self[table].lease():
                     self.spark.sql(f"DROP TABLE {self[table].name}")
                     self[table].create()
