@@ -16,6 +16,7 @@ from reeltally.plans.extraction.job import Landing, extract
 from reeltally.plans.extraction.landed_files import export_files, import_files
 from reeltally.plans.loading.archive import Archive, archive_unwatched, restore_channels
 from reeltally.plans.loading.bulk import load_folder
+from reeltally.plans.loading.compaction import SMALL_FILE_BYTES, compact_warehouse
 from reeltally.plans.loading.external import HISTORIES, export_tables
 from reeltally.plans.loading.strict import load_strictly
 from reeltally.plans.loading.upkeep import reload_table, repair_days
@@ -163,6 +164,17 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
     _deliver(changes_between(marts.release(args.since), marts.current(), _LONG_MARTS[args.mart]), args)
 
 
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Put an earlier release of the marts back in force, without copying it."""
+    MartStore(spark, args.marts).roll_back(args.to)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of the marts that no kept release uses, and that may be removed."""
+    for folder in MartStore(spark, args.marts).superseded(args.keep):
+        print(folder)
+
+
 def _audit_exposure(spark: SparkSession, args: Namespace) -> None:
     """Show which channels the published dates and video lengths give away."""
     _deliver(audit_exposure(MartStore(spark, args.marts)), args)
@@ -210,6 +222,11 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     reload_table(lines, table, _warehouse(spark, args), _quarantine(spark, args))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many loads have left in the warehouse."""
+    compact_warehouse(_warehouse(spark, args), small_bytes=args.small_bytes)
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Move the channels that no watchlist names out of the warehouse."""
     watchlists, archive = read_table(spark, args.landing, WATCHLISTS), Archive(spark, args.archive)
@@ -380,6 +397,11 @@ def _add_mart_commands(commands) -> None:
     for command in (changes, _add_command(commands, "audit-exposure", _audit_exposure, "marts")):
         command.add_argument("--save", **_SAVE)
 
+    roll_back = _add_command(commands, "roll-back", _roll_back, "marts")
+    roll_back.add_argument("--to", required=True, type=int, metavar="N", help="the number of the release to restore")
+    superseded = _add_command(commands, "superseded", _superseded, "marts")
+    superseded.add_argument("--keep", type=int, default=1, metavar="N", help="how many of the newest releases to keep")
+
     video_mart = _add_command(commands, "video-mart", _video_mart, "warehouse", "marts")
     video_mart.add_argument("--days", nargs="+", **_DAY, help="the days loaded or deleted since the mart was current")
 
@@ -396,6 +418,9 @@ def _add_upkeep_commands(commands) -> None:
     for command in (delete, repair, _add_command(commands, "reload", _reload, "bundles", "warehouse", "quarantine")):
         command.add_argument("--table", required=True, choices=[table.name for table in FACT_TABLES])
 
+    compact = _add_command(commands, "compact", _compact, "warehouse")
+    compact.add_argument("--small-bytes", type=int, default=SMALL_FILE_BYTES, help="merge files below this mean size")
+
     archive = _add_command(commands, "archive", _archive, "landing", "warehouse", "archive", "quarantine")
     archive.add_argument("--strict", action="store_true", help="move nothing if a watchlist is unreadable")
     restore = _add_command(commands, "restore", _restore, "warehouse", "archive")

@@ -50,9 +50,20 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in file_system.listStatus(located)}
 
 
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without the hidden ones that Spark does not read."""
+    return [name for name in names(spark, folder) if name[0] not in "._"]
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything under a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def version(spark: SparkSession, folder: str) -> str:
     """A digest of the names of a folder's data files. Spark names every file anew, so any write changes it."""
-    return sha256("/".join(name for name in names(spark, folder) if name[0] not in "._").encode()).hexdigest()[:32]
+    return sha256("/".join(data_names(spark, folder)).encode()).hexdigest()[:32]
 
 
 def day_folders(spark: SparkSession, folder: str, column: str) -> dict[date, str]:

@@ -39,6 +39,10 @@ class Manifest:
     pseudonymized: bool = False
     origin: Origin = field(default_factory=Origin)
 
+    def folders(self) -> set[str]:
+        """The folders of all parts."""
+        return {part.folder for parts in self.parts.values() for part in parts.values()}
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=1, sort_keys=True)
 

@@ -148,12 +148,28 @@ class MartStore:
                 files.write_text(self.spark, f"{folder}/{_MANIFEST}", manifest.to_json())
         return Release(self.spark, self.path, manifest)
 
+    def roll_back(self, number: int) -> Release:
+        """Put an earlier release back in force, as a new one with the same manifest. No row is read or written.
+
+        The next update starts from what that release was made of. A release is refused if retention has removed any
+        of its folders, or if it would show real values to the readers of pseudonyms.
+        """
+        with self.lease():
+            earlier = self.release(number)
+            if self.current().manifest.pseudonymized and not earlier.manifest.pseudonymized:
+                raise ValueError(f"release {number} would put real values in place of pseudonyms")
+            gone = [name for name in earlier.manifest.folders() if not files.exists(self.spark, f"{self.path}/{name}")]
+            if gone:
+                raise FileNotFoundError(f"release {number} has lost {len(gone)} of its folders, such as {min(gone)}")
+            with self._releases.publish() as folder:
+                files.write_text(self.spark, f"{folder}/{_MANIFEST}", earlier.manifest.to_json())
+        return earlier
+
     def superseded(self, keep: int = 1) -> list[str]:
         """The folders that only releases before the newest `keep` use, and that a retention policy may remove."""
         if keep < 1:
             raise ValueError("the release in force must be kept")
-        manifests = (self._release(path).manifest for path in self._releases.versions(_MANIFEST))
-        used = [{part.folder for parts in each.parts.values() for part in parts.values()} for each in manifests]
+        used = [self._release(path).manifest.folders() for path in self._releases.versions(_MANIFEST)]
         return [f"{self.path}/{folder}" for folder in sorted(set().union(*used[keep:]).difference(*used[:keep]))]
 
     @property

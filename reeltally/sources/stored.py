@@ -44,11 +44,15 @@ class StoredTable:
         reader = self.spark.read.schema(self.table.ddl).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.table.columns)
 
+    def folders(self) -> dict[str, str]:
+        """The folder of each ISO day, or that of the `WHOLE` table."""
+        if self.table.day is None:
+            return {WHOLE: self.path}
+        return {day.isoformat(): folder for day, folder in self._day_folders().items()}
+
     def versions(self) -> dict[str, str]:
         """A value for each ISO day, or for the `WHOLE` table, that changes with every write to it. No row is read."""
-        days = self._day_folders().items()
-        folders = {day.isoformat(): folder for day, folder in days} if self.table.day else {WHOLE: self.path}
-        return {day: files.version(self.spark, folder) for day, folder in folders.items()}
+        return {day: files.version(self.spark, folder) for day, folder in self.folders().items()}
 
     def lease(self) -> AbstractContextManager[None]:
         """Keep other writers out. Every write does so itself; hold it also from a read to a write that rests on it."""
