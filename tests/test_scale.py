@@ -20,8 +20,9 @@ from reeltally.plans.extraction.videos import flatten_videos, judge_videos
 from reeltally.plans.inspection.lookups import video_point_lookup
 from reeltally.plans.loading.bulk import Load, bulk_load
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
+from reeltally.plans.marts.long_marts import changes_between
 from reeltally.plans.marts.videos import video_mart, video_steps
-from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_TABLES, VIDEO_VARIABLES
+from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_MART, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_TABLES, VIDEO_VARIABLES
 from reeltally.session import run_together
 from reeltally.sources.bundles import split_lines
 from reeltally.sources.tables import Tables
@@ -161,3 +162,17 @@ def test_extraction_reads_each_body_once_and_a_load_each_bundle_thrice(spark, aw
 def test_ordinary_listings_are_ordered_without_python(spark, awkward_folder, written_plans):
     playlist_page_chain(spark, awkward_folder)
     assert written_plans and not re.search("InArrow|InPandas|EvalPython", "".join(written_plans))
+
+
+def test_comparing_releases_shuffles_snapshots_rather_than_cells(spark, sandbox):
+    videos = [str(number) for number in range(300)]
+    statics = frame(spark, VIDEO_STATICS, [("c", video, day(0), "", "", 1) for video in videos])
+
+    def release(views):
+        facts = [(video, day(n), views.get((video, n), 0), 0, 0) for video in videos for n in (1, 2)]
+        publish_video_mart_by_day(frame(spark, VIDEO_VARIABLES, facts), statics, sandbox.marts)
+        return sandbox.marts.current()
+
+    changes = changes_between(release({}), release({("7", 2): 5}), VIDEO_MART)
+    assert rows_shuffled_by(spark, changes.collect) <= 2 * 2 * len(videos)
+    assert rows_of(changes) == [("c", "7", day(2), "viewCount", kind, 0, 5) for kind in ("Actuals", "Evolution")]
