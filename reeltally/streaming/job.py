@@ -76,7 +76,7 @@ class StreamJob(ABC):
         parts = run_together(spark, (partial(_by_arrival, spark, folder, table, deliveries) for table in self.inputs))
         for delivery in zip(*parts):
             writes = (
-                partial(rows.write.mode("append").parquet, f"{landing}/{table.name}")
+                partial(rows.write.mode("append").parquet, f"{landing}/{table.name}", compression="zstd")
                 for table, rows in zip(self.inputs, delivery)
             )
             run_together(spark, writes)

@@ -176,3 +176,13 @@ def test_comparing_releases_shuffles_snapshots_rather_than_cells(spark, sandbox)
     changes = changes_between(release({}), release({("7", 2): 5}), VIDEO_MART)
     assert rows_shuffled_by(spark, changes.collect) <= 2 * 2 * len(videos)
     assert rows_of(changes) == [("c", "7", day(2), "viewCount", kind, 0, 5) for kind in ("Actuals", "Evolution")]
+
+
+def test_a_load_shuffles_a_video_once_however_many_bundles_repeat_it(spark, sandbox, warehouse):
+    repeated = [video_line(100 * n + nr, str(nr), n, title=f"day {n}") for n in range(1, 41) for nr in range(50)]
+    # This line has no video, and its row id reads like the id of one.
+    lines = frame(spark, BUNDLE_VIDEOS, [*repeated, video_line(7, None, 1)]).coalesce(1)
+    load = Load({VIDEO_STATICS: lines}, warehouse, by_arrival=True)
+    assert rows_shuffled_by(spark, lambda: load.run(sandbox.quarantine)) < len(repeated) / 4
+    assert rows_of(warehouse[VIDEO_STATICS].read(), "title") == [("day 1",)] * 50
+    assert rows_of(sandbox.quarantine.lines(VIDEO_STATICS).read(), "row_id", "video_id") == [(7, None)]
