@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.operators.constraints import Check, all_violations, missing, too_long
@@ -43,22 +43,29 @@ def profile(offers: Offers) -> DataFrame:
 
     def of_table(table: Table, lines: DataFrame) -> DataFrame:
         nulls = sum(F.isnull(name).cast("int") for name in table.columns)
-        # Descriptions are most of the bytes, and a digest tells them apart just as well.
-        cells = (F.unhex(F.sha2(name, 256)).alias(name) if name == "descr" else name for name in table.columns)
+        # Texts are most of the bytes, and a digest of the line tells them apart just as well.
+        cells = [_digest(table).alias("digest")] if "descr" in table.columns else table.columns
         return (
-            lines.groupBy("snapshot_day", *cells)
+            lines.groupBy("snapshot_day", *cells, nulls.alias("nulls"))
             .count()
             .groupBy(F.lit(table.name).alias("table_name"), "snapshot_day")
             .agg(
                 F.sum("count").alias("row_count"),
                 F.count("*").alias("distinct_rows"),
-                F.sum(F.col("count") * nulls).alias("null_cells"),
+                F.sum(F.col("count") * F.col("nulls")).alias("null_cells"),
             )
         )
 
     return stack(of_table(table, lines) for table, lines in offers.items())
 
 
+def _digest(table: Table) -> Column:
+    """The SHA-256 of a line. Each cell follows its length, so neither nulls nor shifted borders look alike."""
+    texts = (F.col(name).cast("string") for name in table.columns)
+    cells = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+    return F.unhex(F.sha2(F.concat(*cells), 256))
+
+
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every way in which the waiting bundle rows break the warehouse's keys, required columns and limits."""
 

@@ -19,6 +19,7 @@ from reeltally.plans.extraction.responses import parse_responses
 from reeltally.plans.extraction.videos import flatten_videos, judge_videos
 from reeltally.plans.inspection.lookups import video_point_lookup
 from reeltally.plans.loading.bulk import Load, bulk_load
+from reeltally.plans.loading.bundle_checks import profile
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
 from reeltally.plans.marts.long_marts import changes_between
 from reeltally.plans.marts.videos import video_mart, video_steps
@@ -186,3 +187,17 @@ def test_a_load_shuffles_a_video_once_however_many_bundles_repeat_it(spark, sand
     assert rows_shuffled_by(spark, lambda: load.run(sandbox.quarantine)) < len(repeated) / 4
     assert rows_of(warehouse[VIDEO_STATICS].read(), "title") == [("day 1",)] * 50
     assert rows_of(sandbox.quarantine.lines(VIDEO_STATICS).read(), "row_id", "video_id") == [(7, None)]
+
+
+def test_bundles_of_any_number_of_days_are_filed_without_a_shuffle(spark, sandbox):
+    mixed = frame(spark, BUNDLE_VIDEOS, [video_line(number, "v", number % 70) for number in range(210)]).coalesce(1)
+    offers, before = split_lines(mixed, [VIDEO_STATICS]), spark.conf.getAll
+    assert rows_shuffled_by(spark, lambda: sandbox.bundles.write(offers)) == 0
+    assert rows_of(sandbox.bundles[VIDEO_STATICS].read()) == rows_of(offers[VIDEO_STATICS])
+    assert spark.conf.getAll == before
+
+
+def test_a_profile_tells_lines_apart_whose_texts_run_together_alike(spark):
+    texts = [("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None), (None, "abc"), ("-", "abc"), (None, "abc")]
+    lines = [video_line(number, "v", 1, title=title, descr=descr) for number, (title, descr) in enumerate(texts)]
+    assert rows_of(profile({VIDEO_STATICS: frame(spark, BUNDLE_VIDEOS, lines)})) == [("video_statics", day(1), 7, 6, 3)]
