@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from unittest import mock
 from uuid import uuid4
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import join_skewed
+from reeltally.operators.picks import first_by
 from reeltally.plans.analytics.estimates import video_scatter_sample
 from reeltally.plans.analytics.keywords import channel_keywords
 from reeltally.plans.analytics.video_growth import top_videos_per_channel
@@ -20,6 +22,7 @@ from reeltally.plans.extraction.videos import flatten_videos, judge_videos
 from reeltally.plans.inspection.lookups import video_point_lookup
 from reeltally.plans.loading.bulk import Load, bulk_load
 from reeltally.plans.loading.bundle_checks import profile
+from reeltally.plans.loading.rules import first_versions
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
 from reeltally.plans.marts.long_marts import changes_between
 from reeltally.plans.marts.videos import video_mart, video_steps
@@ -201,3 +204,12 @@ def test_a_profile_tells_lines_apart_whose_texts_run_together_alike(spark):
     texts = [("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None), (None, "abc"), ("-", "abc"), (None, "abc")]
     lines = [video_line(number, "v", 1, title=title, descr=descr) for number, (title, descr) in enumerate(texts)]
     assert rows_of(profile({VIDEO_STATICS: frame(spark, BUNDLE_VIDEOS, lines)})) == [("video_statics", day(1), 7, 6, 3)]
+
+
+def test_only_the_earliest_lines_of_a_video_have_their_texts_sorted(spark):
+    repeated = [video_line(100 * n + nr, str(nr), n, title=f"day {n}") for n in range(2, 42) for nr in range(50)]
+    odd = [video_line(1, "0", 1, title=None), video_line(2, "1", 9, title="undated", snapshot_day=None)]
+    with mock.patch("reeltally.plans.loading.rules.first_by", wraps=first_by) as pick:
+        firsts = first_versions(frame(spark, BUNDLE_VIDEOS, repeated + odd), VIDEO_STATICS)
+    assert pick.call_args.args[0].count() < len(repeated) / 10
+    assert rows_of(firsts, "title") == [("day 2",)] * 49 + [("undated",)]
