@@ -12,6 +12,7 @@ seven days, and counts for more the further that is. So a short history trains t
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -45,6 +46,9 @@ _ASSUMED_AGE_DAYS = 365
 # No gain exceeds a 64-bit counter, whose logarithm is below this.
 _MAX_LOG_GAIN = 44.0
 
+# Snapshots compress so well that a partition sized by its shuffled bytes would have millions of them to sort.
+_SNAPSHOTS_PER_TASK = 250_000
+
 
 def examples(facts: DataFrame, statics: DataFrame) -> DataFrame:
     """Every snapshot with the `FEATURES` known on its day, its `baseline_gain`, and a first `guess` of the log gain.
@@ -52,7 +56,9 @@ def examples(facts: DataFrame, statics: DataFrame) -> DataFrame:
     `label` is by how much the guess fell short, where that is known, and `weight` how much the example counts.
     """
     published = statics.groupBy("video_id").agg(F.min("created_on").alias("created_on"))
-    steps = with_deltas(facts.join(published, "video_id", "left"), ["video_id"], ["view_count"])
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(facts.count() / _SNAPSHOTS_PER_TASK))
+    series = facts.repartition(tasks, "video_id").join(published.repartition(tasks, "video_id"), "video_id", "left")
+    steps = with_deltas(series, ["video_id"], ["view_count"])
     window, views, pace = in_day_order("video_id"), F.col("view_count"), F.col("pace")
     is_first, is_orphan = F.isnull("days_delta"), F.isnull("created_on")
     age = F.when(is_orphan, _ASSUMED_AGE_DAYS).otherwise(F.greatest(age_days(), F.lit(0)))

@@ -26,6 +26,7 @@ from reeltally.plans.loading.rules import first_versions
 from reeltally.plans.marts.incremental import publish_video_mart_by_day, refresh_video_mart
 from reeltally.plans.marts.long_marts import changes_between
 from reeltally.plans.marts.videos import video_mart, video_steps
+from reeltally.plans.models import forecast
 from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_MART, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_TABLES, VIDEO_VARIABLES
 from reeltally.session import run_together
 from reeltally.sources.bundles import split_lines
@@ -213,3 +214,11 @@ def test_only_the_earliest_lines_of_a_video_have_their_texts_sorted(spark):
         firsts = first_versions(frame(spark, BUNDLE_VIDEOS, repeated + odd), VIDEO_STATICS)
     assert pick.call_args.args[0].count() < len(repeated) / 10
     assert rows_of(firsts, "title") == [("day 2",)] * 49 + [("undated",)]
+
+
+def test_forecast_examples_take_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "_SNAPSHOTS_PER_TASK", 200)
+    facts = frame(spark, VIDEO_VARIABLES, [(str(nr), day(n), n, 0, 0) for nr in range(2000) for n in (1, 2)])
+    examples = forecast.examples(facts, frame(spark, VIDEO_STATICS, [("c", "0", day(0), "", "", 1)]))
+    sizes = Counter(row.task for row in examples.withColumn("task", F.spark_partition_id()).collect())
+    assert sizes.total() == 4000 and max(sizes.values()) < 300
