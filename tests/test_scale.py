@@ -222,3 +222,13 @@ def test_forecast_examples_take_more_tasks_rather_than_larger_ones(spark, monkey
     examples = forecast.examples(facts, frame(spark, VIDEO_STATICS, [("c", "0", day(0), "", "", 1)]))
     sizes = Counter(row.task for row in examples.withColumn("task", F.spark_partition_id()).collect())
     assert sizes.total() == 4000 and max(sizes.values()) < 300
+
+
+def test_forecast_errors_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    rows = [(str(nr), day(n), nr * n * (60 - n) + n % 3, 0, 0) for nr in range(100) for n in range(1, 21)]
+    tables = frame(spark, VIDEO_VARIABLES, rows), frame(spark, VIDEO_STATICS, [("c", "0", day(0), "", "", 1)])
+    in_few = forecast.forecast_errors(forecast.backtest(*tables)).first()
+    monkeypatch.setattr(forecast, "_SNAPSHOTS_PER_TASK", 100)
+    in_many = forecast.forecast_errors(forecast.backtest(*tables)).first()
+    assert tuple(in_many) == pytest.approx(tuple(in_few), rel=1e-6)
+    assert in_few.videos == 100
