@@ -6,6 +6,7 @@ cheap come first, and it only decides the pairs that they leave open. The answer
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +20,9 @@ _LOOKAHEAD = 3
 _ANCHOR, _WIDEST_GAP = 16, 96
 # Up to so many code points, the exact distance costs less than any bound, and than all bounds but that by anchors.
 _SHORT_TEXT, _MEDIUM_TEXT = 80, 1500
+# The code points that show whether two texts end alike. Unrelated text takes about three edits in four code points, so
+# an end of so many code points per allowed edit is enough to use them all up.
+_GLANCE, _END_PER_EDIT = 16, 1.75
 
 
 def reach_similarity(one: Column, other: Column, min_percent: int) -> Column:
@@ -35,8 +39,9 @@ def reach_similarity(one: Column, other: Column, min_percent: int) -> Column:
             F.when(longer - shorter > edits, False)
             .when(longer <= _SHORT_TEXT, exactly)
             .when(longer > _MEDIUM_TEXT, let(middles, lambda pair: _words_within(pair[0], pair[1], edits)))
+            .when(_an_end_exceeds(one, other, edits), False)
             .when(_anchored_distance(one, other) <= edits, True)
-            .otherwise(exactly)
+            .otherwise(let(middles, lambda pair: _exactly_within(_spaced(pair[0]), _spaced(pair[1]), edits)))
         )
 
     return let(F.array(F.length(one), F.length(other)), decide)
@@ -54,10 +59,26 @@ def _words_within(one: Column, other: Column, edits: Column) -> Column:
         .when(let(F.array(*texts), lambda pair: _anchored_distance(pair[0], pair[1])) <= edits, True)
         .when(_surplus_letters(*texts) > edits, False)
         .when(_piecewise_distance(*texts) <= edits, True)
+        .when(let(F.array(*texts), lambda pair: _an_end_exceeds(pair[0], pair[1], edits)), False)
         .otherwise(_exactly_within(*texts, edits))
     )
 
 
+def _an_end_exceeds(one: Column, other: Column, edits: Column) -> Column:
+    """A lower bound that rules out texts which share a passage, but begin or end with too much else.
+
+    Cutting equally many code points off the same end of two texts never adds to their distance.
+    """
+    longer = F.greatest(F.length(one), F.length(other))
+    cut = longer - (edits * _END_PER_EDIT).cast("int")
+
+    def exceeds(end: Callable[[Column, Column], Column]) -> Column:
+        differs = F.levenshtein(end(one, F.lit(_GLANCE)), end(other, F.lit(_GLANCE))) > _GLANCE // 2
+        return differs & (F.levenshtein(end(one, F.length(one) - cut), end(other, F.length(other) - cut)) > edits)
+
+    return (cut > longer / 2) & (exceeds(F.left) | exceeds(F.right))
+
+
 def _anchored_distance(one: Column, other: Column) -> Column:
     """An upper bound that gets past insertions of any length.
 
@@ -66,17 +87,26 @@ def _anchored_distance(one: Column, other: Column) -> Column:
 
     def cost_up_to(at: Column, i: Column, j: Column) -> Column:
         widths = (i - at["i"], j - at["j"])
-        distance = F.levenshtein(F.substring(one, at["i"], widths[0]), F.substring(other, at["j"], widths[1]))
-        return at["cost"] + F.when(F.least(*widths).between(1, _WIDEST_GAP), distance).otherwise(F.greatest(*widths))
+        gaps = (F.substring(one, at["i"], widths[0]), F.substring(other, at["j"], widths[1]))
+        measured = F.when(gaps[0] == gaps[1], 0).when(F.least(*widths).between(1, _WIDEST_GAP), F.levenshtein(*gaps))
+        return at["cost"] + measured.otherwise(F.greatest(*widths))
 
     def step(at: Column, i: Column) -> Column:
-        def moved(j: Column) -> Column:
-            after = F.struct((i + _ANCHOR).alias("i"), (j + _ANCHOR).alias("j"), cost_up_to(at, i, j).alias("cost"))
-            return F.when(j > 0, after).otherwise(at)
+        def past(j: Column, cost: Column) -> Column:
+            return F.struct((i + _ANCHOR).alias("i"), (j + _ANCHOR).alias("j"), cost.alias("cost"))
+
+        def agree_through(pieces: int) -> Column:
+            width = i + pieces * _ANCHOR - at["i"]
+            return F.substring(one, at["i"], width) == F.substring(other, at["j"], width)
 
-        return let(F.position(F.substring(one, i, _ANCHOR), other, at["j"]), moved)
+        found = F.position(F.substring(one, i, _ANCHOR), other, at["j"])
+        moved = let(found, lambda j: F.when(j > 0, past(j, cost_up_to(at, i, j))).otherwise(at))
+        moved = F.when(agree_through(1), past(at["j"] + i - at["i"], at["cost"])).otherwise(moved)
+        # Most pieces lie within a stretch in which the texts agree, and only its last one has to be noted.
+        return F.call_function("if", agree_through(2), at, moved)
 
-    pieces = F.transform(indexes((F.length(one) / _ANCHOR).cast("int")), lambda nr: nr * _ANCHOR + 1)
+    count = (F.length(one) / _ANCHOR).cast("int")
+    pieces = F.slice(F.sequence(F.lit(1), count * _ANCHOR + 1, F.lit(_ANCHOR)), 1, count)
     start = F.struct(F.lit(1).alias("i"), F.lit(1).alias("j"), F.lit(0).alias("cost"))
     return F.aggregate(pieces, start, step, lambda at: cost_up_to(at, F.length(one) + 1, F.length(other) + 1))
 

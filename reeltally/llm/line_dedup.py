@@ -7,7 +7,8 @@ the JVM, and only the texts of lines that share a block are ever shuffled.
 Equal lines collapse into one before any pair is formed. Each line is then verified against one likely partner, and
 those that this leaves out against their neighbours in length. So a crowd of near copies, shortened ones included, is
 connected in about as many steps as it has lines. After that, only the lines of a block that are still in different
-groups and close enough in length are paired, and a crowded block is split over many tasks to do so.
+groups and close enough in length are compared. Near misses can only be told from links pair by pair, so a crowded block
+is split over many tasks, and its lines are compared where they meet: no such pair is stored or shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from reeltally.llm.components import merge_linked
 from reeltally.llm.edit_similarity import reach_similarity
 from reeltally.llm.expressions import indexes, let, matches
 from reeltally.llm.lookups import attach, broadcast_if_small, by, document_key, join_in_slices, lookup_table, named
-from reeltally.llm.simhash import seats, simhash_blocks
+from reeltally.llm.simhash import packed_blocks, seats, unpacked
 from reeltally.llm.workers import spread
 from reeltally.operators.bloom import might_be_among
 from reeltally.operators.reshape import with_costly_columns
@@ -32,7 +33,7 @@ TELLING_BYTES, ENOUGH_WORDS, WORD_BLOCKS = 6, 8, 8
 # One with at most FEW_WORDS gets blocks in which its runs of so many bytes vote. Lines in between get both kinds.
 GRAM_BYTES, FEW_WORDS, GRAM_BLOCKS = 6, 12, 12
 
-# A block whose lines fall into more groups than this is split.
+# A crowded block is split into slices of about so many lines, and thus of no more groups.
 _GROUPS_PER_SLICE = 128
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -63,8 +64,8 @@ def _removals(docs: DataFrame, min_percent: int) -> DataFrame:
     keyed = docs.select(*named(key), "text")
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         keyed = keyed.dropDuplicates(list(key))
-    blocks = materialize(_fingerprinted(keyed))
-    occurrences = blocks.where(F.isnotnull("line_nr")).drop("block")
+    packs = materialize(_fingerprinted(keyed))
+    blocks, occurrences = unpacked(packs), packs.where(F.isnotnull("line_nr")).drop("pack")
     place = F.struct(*key, "line_nr")
     lines = materialize(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("occurrences")))
     labels = _label_similar(keyed, lines, materialize(_sharing_blocks(blocks.select("block", "line"))), min_percent)
@@ -82,7 +83,7 @@ def _words(line: Column) -> Column:
 
 
 def _fingerprinted(keyed: DataFrame) -> DataFrame:
-    """A row for each `block` of every line with words of distinct documents, with the line's hash as `line`.
+    """A row for each `pack` of blocks of every line with words of distinct documents, with the line's hash as `line`.
 
     The first row of an occurrence also has the document's key and the `line_nr`.
     """
@@ -105,8 +106,8 @@ def _fingerprinted(keyed: DataFrame) -> DataFrame:
     place = [*document_key(), "line_nr"]
     ballots = F.inline(F.array(*(F.struct(*named(dict(zip(("hashes", "seats", "leads"), kind)))) for kind in kinds)))
     voting = hashed.withColumn("line", F.xxhash64(words)).select(*place, "line", ballots).where(F.isnotnull("hashes"))
-    once = {name: F.when(F.col("leads") & (F.col("block_nr") == 0), F.col(name)) for name in place}
-    return simhash_blocks(voting).select("block", "line", *named(once))
+    once = {name: F.when(F.col("leads") & (F.col("pack_nr") == 0), F.col(name)) for name in place}
+    return packed_blocks(voting).select("pack", "line", *named(once))
 
 
 def _sharing_blocks(holders: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def _label_similar(keyed: DataFrame, lines: DataFrame, sharing: DataFrame, min_p
     texts = materialize(_normalised_texts(keyed, lines.join(partners, "line", "left_semi")))
 
     likely = partners.where("line != partner").toDF("a", "b")
-    joined = lookup_table(_similar(likely, texts, min_percent).select(F.col("a").alias("line"), F.col("b").alias("to")))
+    joined = lookup_table(_similar(_with_texts(likely, texts), min_percent).toDF("line", "to"))
 
     def followed(rows: DataFrame, line: str) -> DataFrame:
         return attach(rows, joined, {"line": F.col(line)}).select(line, F.coalesce("to", line).alias("label"))
@@ -136,16 +137,21 @@ def _label_similar(keyed: DataFrame, lines: DataFrame, sharing: DataFrame, min_p
     labels = lookup_table(merge_linked(followed(partners, "line"), "label", onward))
 
     lengths = broadcast_if_small(texts.select("line", "length"))
-    members, tried = sharing, likely.select(*_ordered("a", "b"))
-    for candidates in (_neighbours_in_length, _unsettled):
-        mixed = _in_mixed_blocks(attach(members.select("block", "line"), labels, by("line")))
-        members = materialize(attach(mixed, lengths, by("line")))
-        pairs = materialize(candidates(members, min_percent).join(tried, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            continue
-        bridges = _similar(pairs, texts, min_percent).select("low_label", "high_label").toDF("a", "b")
-        labels, tried = lookup_table(merge_linked(labels, "label", bridges)), tried.union(pairs.select("a", "b"))
-    return labels
+    members = _in_mixed_blocks(attach(sharing.select("block", "line"), labels, by("line")))
+    members = materialize(attach(members, lengths, by("line")))
+    tried = likely.select(*_unordered())
+    nearby = materialize(_neighbours_in_length(members, min_percent).join(tried, tried.columns, "left_anti"))
+    labels = _merged(labels, _similar(_with_texts(nearby, texts), min_percent))
+
+    members = materialize(_in_mixed_blocks(attach(members, labels, by("line"))))
+    if members.isEmpty():
+        return labels
+    pairs = _unsettled(members, texts, likely.union(nearby.select("a", "b")), min_percent)
+    return _merged(labels, _similar(pairs, min_percent))
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    return lookup_table(merge_linked(labels, "label", links.select("label_a", "label_b").toDF("a", "b")))
 
 
 def _in_mixed_blocks(members: DataFrame) -> DataFrame:
@@ -163,38 +169,59 @@ def _neighbours_in_length(members: DataFrame, min_percent: int) -> DataFrame:
     steps = samples.groupBy("block", "length").agg(F.min("low").alias("same"))
     steps = steps.withColumn("next", F.lead("same").over(Window.partitionBy("block").orderBy("length")))
     offered = attach(samples, steps, by("block", "length")).withColumn("high", F.explode(F.array("same", "next")))
-    return _worth_verifying(offered, min_percent)
+    length = F.col("high.length")
+    possible = offered.where("low.label != high.label").where(_in_reach("low.length", length, length, min_percent))
+    pairs = possible.select("low.line", "high.line", "low.label", "high.label").toDF("a", "b", "label_a", "label_b")
+    return pairs.select("*", *_unordered()).dropDuplicates(["lesser", "greater"])
 
 
-def _unsettled(members: DataFrame, min_percent: int) -> DataFrame:
-    """All pairs of lines that share a block and could still link two groups. Groups are paired before lines."""
-    span = F.struct("label", F.min("length").alias("shortest"), F.max("length").alias("longest"))
-    groups = materialize(members.groupBy("block", "label").agg(span.alias("span")).drop("label"))
-    low, high = (groups.toDF("block", f"{side}_span") for side in ("low", "high"))
-    pairs = join_in_slices(low, high, "block", F.col("low_span.label"), _GROUPS_PER_SLICE)
-    pairs = pairs.where("low_span.label < high_span.label")
-    for side, other in (("low", "high"), ("high", "low")):
-        pairs = pairs.where(_long_enough(F.col(f"{side}_span.longest"), F.col(f"{other}_span.shortest"), min_percent))
-    for side in ("low", "high"):
-        group = {"block": F.col("block"), "label": F.col(f"{side}_span.label")}
-        pairs = attach(pairs, members.select("block", "label", _member().alias(side)), group, "inner")
-    return _worth_verifying(pairs, min_percent)
+def _unsettled(members: DataFrame, texts: DataFrame, tried: DataFrame, min_percent: int) -> DataFrame:
+    """The labels and texts of all pairs of lines that share a block and could still link two groups, once each.
 
-
-def _worth_verifying(pairs: DataFrame, min_percent: int) -> DataFrame:
-    """Of members `low` and `high` in different groups, the distinct lines `a` and `b` whose lengths allow a link."""
-    shorter, longer = F.least("low.length", "high.length"), F.greatest("low.length", "high.length")
-    possible = pairs.where((F.col("low.label") != F.col("high.label")) & _long_enough(shorter, longer, min_percent))
-    ends = possible.select(*_ordered("low.line", "high.line"), *_ordered("low.label", "high.label"))
-    return ends.toDF("a", "b", "low_label", "high_label").distinct()
+    They come straight out of a join, so a condition on them is tested in it. A line is `a` in few of the `tried` pairs.
+    """
+    groups = members.groupBy("block", "label").agg(F.struct(F.count("*"), "label", *_span()).alias("group"))
+    blocks = groups.groupBy("block").agg(F.max("group").alias("largest"), F.count("*").alias("groups"))
+    # Of any such pair, one line lies outside the block's largest group. Only those lines search the block.
+    placed = attach(members, blocks, by("block")).withColumn("searches", F.col("label") != F.col("largest.label"))
+    near_largest = _in_reach("length", F.col("largest.shortest"), F.col("largest.longest"), min_percent)
+    placed = placed.where(near_largest | (F.col("groups") > 2)).drop("largest", "groups")
+    spans = placed.where("searches").groupBy("block").agg(*_span())
+    sought = _in_reach("length", F.col("shortest"), F.col("longest"), min_percent)
+    placed = attach(placed, spans, by("block"), "inner").where(sought)
+
+    lines = placed.groupBy("line", "label").agg(F.collect_list(F.struct("block", "searches")).alias("places"))
+    lines = attach(lines, tried.groupBy("a").agg(F.collect_list("b").alias("tried")), {"a": F.col("line")})
+    lines = lookup_table(lines.withColumn("tried", F.coalesce("tried", F.array())), 64 * F.size("places"))
+    lines = materialize(attach(texts, lines, by("line"), "inner"))
+    entries = lines.select("*", F.col("places.block").alias("blocks"), F.inline("places")).drop("places")
+    own = [name for name in entries.columns if name != "block"]
+    probes, lists = (entries.withColumnsRenamed({name: f"{name}_{end}" for name in own}) for end in "ab")
+    return (
+        join_in_slices(lists, probes.where("searches_a"), "block", F.col("line_b"), _GROUPS_PER_SLICE)
+        .where("label_a < label_b OR NOT searches_b")
+        .where(_in_reach("length_a", F.col("length_b"), F.col("length_b"), min_percent))
+        .where("NOT array_contains(tried_a, line_b) AND NOT array_contains(tried_b, line_a)")
+        .where("block = array_min(array_intersect(blocks_a, blocks_b))")
+        .select("label_a", "label_b", "words_a", "words_b")
+    )
 
 
 def _member() -> Column:
     return F.struct("label", "line", "length")
 
 
-def _ordered(one: str, other: str) -> tuple[Column, Column]:
-    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+def _span() -> tuple[Column, Column]:
+    return F.min("length").alias("shortest"), F.max("length").alias("longest")
+
+
+def _unordered() -> tuple[Column, Column]:
+    return F.least("a", "b").alias("lesser"), F.greatest("a", "b").alias("greater")
+
+
+def _in_reach(length: str, shortest: Column, longest: Column, min_percent: int) -> Column:
+    """Whether a line of this `length` could link to one of a length from `shortest` to `longest`."""
+    return _long_enough(F.col(length), shortest, min_percent) & _long_enough(longest, F.col(length), min_percent)
 
 
 def _long_enough(length: Column, other_length: Column, min_percent: int) -> Column:
@@ -216,15 +243,19 @@ def _normalised_texts(keyed: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.withColumn("length", F.length("words").cast("bigint"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of lines `a` and `b` that reach the edit similarity."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of lines `a` and `b`, with their texts as `words_a` and `words_b`."""
     for end in ("a", "b"):
         words = texts.select("line", F.col("words").alias(f"words_{end}"))
         pairs = attach(pairs, words, {"line": F.col(end)}, "inner")
-    # Copies of one long line lie together, and would leave all their costly pairs to one task.
-    similar = reach_similarity(F.col("words_a"), F.col("words_b"), min_percent)
-    judged = with_costly_columns(spread(pairs, "a", "b"), is_similar=similar)
-    return judged.where("is_similar").drop("words_a", "words_b", "is_similar")
+    # Copies of one long line lie together, and would leave all their costly pairs to one task. The generator keeps
+    # Spark from moving a condition on the texts back before this shuffle.
+    return with_costly_columns(spread(pairs, "a", "b"), words_a=F.col("words_a"))
+
+
+def _similar(pairs: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs whose texts `words_a` and `words_b` reach the edit similarity, without those."""
+    return pairs.where(reach_similarity(F.col("words_a"), F.col("words_b"), min_percent)).drop("words_a", "words_b")
 
 
 def _cut_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:

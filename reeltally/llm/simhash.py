@@ -21,6 +21,7 @@ from reeltally.operators.reshape import with_costly_columns
 VOTERS = 5
 
 _BITS = 64
+_BLOCKS_PER_PACK = 4
 
 
 def seats(blocks: int) -> Column:
@@ -35,13 +36,32 @@ def simhash_blocks(rows: DataFrame) -> DataFrame:
     The five distinct features that follow a seat on the circle vote in its block. So a feature votes in the same
     blocks wherever it stands in a text. With fewer than five, some vote more than once.
     """
+    blocks = unpacked(packed_blocks(rows))
+    return blocks.withColumn("block_nr", F.col("pack_nr") * _BLOCKS_PER_PACK + F.col("block_nr")).drop("pack_nr")
+
+
+def packed_blocks(rows: DataFrame) -> DataFrame:
+    """`simhash_blocks` with several blocks to a row, as `pack_nr` and `pack`. So few rows are cheaper to store."""
     circle, others = F.col("hashes"), [name for name in rows.columns if name not in ("hashes", "seats")]
     rows = with_costly_columns(rows, hashes=F.sort_array(F.array_distinct(circle)))
     rows = with_costly_columns(rows, merged=F.sort_array(F.concat(circle, "seats")))
-    seated = rows.select("*", F.posexplode("seats").alias("block_nr", "seat"))
-    seated = seated.withColumn("first", F.array_position("merged", F.col("seat")) - 1 - F.col("block_nr"))
-    voters = {f"voter_{nr}": circle[(F.col("first") + nr) % F.size(circle)] for nr in range(VOTERS)}
-    return seated.withColumns(voters).select(*others, "block_nr", _majority(*map(F.col, voters)).alias("block"))
+    rows = rows.withColumn("pack_nr", F.expr(f"explode(sequence(0, int((size(seats) - 1) DIV {_BLOCKS_PER_PACK})))"))
+    numbers = {f"block_{place}": F.col("pack_nr") * _BLOCKS_PER_PACK + place for place in range(_BLOCKS_PER_PACK)}
+    firsts = {name: F.array_position("merged", F.get("seats", nr)).cast("int") - 1 - nr for name, nr in numbers.items()}
+    voters = {
+        f"{name}_voter_{nr}": F.get(circle, (F.col(name) + nr) % F.col("size"))
+        for name in numbers
+        for nr in range(VOTERS)
+    }
+    seated = with_costly_columns(rows, size=F.size(circle), **firsts).withColumns(voters)
+    blocks = (_majority(*(F.col(f"{name}_voter_{nr}") for nr in range(VOTERS))).alias(name) for name in numbers)
+    return seated.select(*others, "pack_nr", F.struct(*blocks).alias("pack"))
+
+
+def unpacked(packs: DataFrame) -> DataFrame:
+    """A row for each `block` of a `pack`, with its `block_nr` there."""
+    blocks = F.array(*(f"pack.block_{place}" for place in range(_BLOCKS_PER_PACK)))
+    return packs.select("*", F.posexplode(blocks).alias("block_nr", "block")).drop("pack").dropna(subset="block")
 
 
 def block_masks(max_bits: int, fingerprints: int) -> list[int]:

@@ -172,6 +172,36 @@ def test_a_crowd_with_shortened_copies_takes_few_pairs_per_line(spark, monkeypat
     assert sum(verified) < 2 * len(lines)
 
 
+def test_near_misses_around_one_passage_are_compared_without_storing_their_pairs(spark, monkeypatch):
+    # The lines are made up for the test. Their own words are too short to vote, so all of them share every block.
+    pick, passage = random.Random(0), [f"passage{nr}" for nr in range(14)]
+    heads = [["".join(pick.choices("abcdefghijklm", k=4)) for _ in range(pick.randint(8, 17))] for _ in range(90)]
+    rows = [(doc_id, " ".join(head + passage)) for doc_id, head in enumerate(heads)]
+    stored, materialize = [], line_dedup.materialize
+
+    def counting(frame):
+        written = materialize(frame)
+        stored.append(written.count())
+        return written
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    monkeypatch.setattr(line_dedup, "_GROUPS_PER_SLICE", 16)
+    expected = list(dedup_by_hand(rows, possible_pairs))
+    assert 0 < sum(len(removed) for _, _, removed in expected) < len(rows) / 2
+    assert rows_of(drop_repeated_lines(documents(spark, rows)), "doc_id", "text", "removed_lines") == expected
+    assert max(stored) <= line_dedup.WORD_BLOCKS * len(rows)
+
+
+def test_texts_that_differ_at_one_end_are_judged_exactly(spark):
+    pick, texts = random.Random(1), []
+    for seed in range(150):
+        shared, turn = prose(seed, pick.randint(20, 60)), pick.choice([1, -1])
+        texts.append([" ".join((prose(pick.random(), pick.randint(0, 25)) + shared)[::turn]) for _ in range(2)])
+    expected = [(nr, 5 * edit_distance(*pair) <= max(map(len, pair))) for nr, pair in enumerate(texts)]
+    rows = table(spark, "id int, one string, other string", [(nr, *pair) for nr, pair in enumerate(texts)])
+    assert rows_of(rows.select("id", reach_similarity(rows.one, rows.other, 80).alias("similar"))) == expected
+
+
 @pytest.mark.parametrize("min_percent, session", [(80, {}), (60, NO_BROADCASTS)])
 def test_lines_that_share_a_block_link_just_up_to_the_limit(spark, min_percent, session):
     # The misspelt lines are made up for the test: edits spread evenly or at one end, at the limit and one beyond.
