@@ -40,11 +40,14 @@ def video_bubbles(levels: DataFrame, shown: DataFrame) -> DataFrame:
     """The mean counters and the age per day and caption. `levels` are wide facts, with or without `channel_id`.
 
     Facts are grouped by a digest of the caption, so its long texts are shuffled once per video, not once per fact.
+    One shuffle by that digest serves both the means and the join to the texts, and keeps a video's facts side by side,
+    where they compress well. A caption is shared only by uploads of one day under one channel name.
     """
     captioned = shown.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*_CAPTION)), 256)))
     ids = [name for name in VIDEO_SERIES if name in levels.columns]
     means = (
         levels.join(captioned.select(*ids, "digest"), ids)
+        .repartition("digest")
         .groupBy("digest", DAY)
         .agg(*(F.avg(counter).alias(counter) for counter in VIDEO_COUNTERS))
     )
@@ -77,7 +80,9 @@ def video_metrics_pivot(spark: SparkSession, folder: str, labels: bool = False)
     tables, marts = Tables(spark, folder), Sandbox(spark).marts
     long_mart = video_mart(video_steps(tables.video_variables, tables.video_statics))
     marts.publish({VIDEO_MART: long_mart} | directories(tables.channel_details, tables.video_statics))
-    levels = to_wide(actuals_only(marts.read(VIDEO_MART)), [*VIDEO_SERIES, DAY], VIDEO_COUNTERS)
+    # Dealt by video rather than by snapshot, the levels need no second shuffle to meet their captions.
+    cells = actuals_only(marts.read(VIDEO_MART)).repartition(*VIDEO_SERIES)
+    levels = to_wide(cells, [*VIDEO_SERIES, DAY], VIDEO_COUNTERS)
     bubbles = video_bubbles(levels, shown_videos(marts.read(VIDEO_DIRECTORY), marts.read(CHANNEL_DIRECTORY)))
     return with_display_labels(bubbles) if labels else bubbles
 
