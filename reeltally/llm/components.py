@@ -18,16 +18,24 @@ from reeltally.sources.scratch import materialize
 def merge_linked(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Give one value of `column` to all rows whose values are connected by `links`, rows of integers `a` and `b`.
 
-    The common value is one of those in the component. Values without links stay as they are.
+    The common value is one of those in the component. Values without links stay as they are. Only linked values go
+    through the passes, so `rows` are joined once however many it takes.
     """
+    links = _stored_without_loops(links)
+    if links.isEmpty():
+        return rows
+    nodes = links.select(F.explode(F.array("a", "b")).alias("value")).distinct().withColumn("name", F.col("value"))
     for pass_nr in count():
-        ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = materialize(ends.where(F.col("a") != F.col("b")).distinct())
-        if links.isEmpty():
-            return rows
         names = lookup_table(_first_neighbours(links, pass_nr))
-        rows = _rename(rows, column, names)
-        links = _rename(_rename(links, "a", names), "b", names)
+        nodes = _rename(nodes, "name", names)
+        links = _stored_without_loops(_rename(_rename(links, "a", names), "b", names))
+        if links.isEmpty():
+            return _rename(rows, column, lookup_table(nodes.where("value != name").toDF("node", "new_name")))
+
+
+def _stored_without_loops(links: DataFrame) -> DataFrame:
+    ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ends.where(F.col("a") != F.col("b")).distinct())
 
 
 def _first_neighbours(links: DataFrame, pass_nr: int) -> DataFrame:

@@ -18,7 +18,7 @@ from reeltally.llm.expressions import indexes, let
 _LOOKAHEAD = 3
 # The code points in a piece that is looked up in the other text, and the widest gap between two that is measured.
 _ANCHOR, _WIDEST_GAP = 16, 96
-# Up to so many code points, the exact distance costs less than any bound, and than all bounds but that by anchors.
+# Up to so many code points, the exact distance costs less than any bound, and than the bounds kept for long texts.
 _SHORT_TEXT, _MEDIUM_TEXT = 80, 1500
 # The code points that show whether two texts end alike. Unrelated text takes about three edits in four code points, so
 # an end of so many code points per allowed edit is enough to use them all up.
@@ -27,21 +27,16 @@ _GLANCE, _END_PER_EDIT = 16, 1.75
 
 def reach_similarity(one: Column, other: Column, min_percent: int) -> Column:
     """Whether two texts of words and single spaces have an edit similarity of at least `min_percent`."""
-    # A common start and end add nothing to the distance, and are most of a long line's near copy.
-    words = F.array(F.split(one, " "), F.split(other, " "))
-    middles = reduce(let, (_reversed_after_common_start, _reversed_after_common_start), words)
 
     def decide(lengths: Column) -> Column:
         shorter, longer = F.array_min(lengths), F.array_max(lengths)
         edits = F.floor(longer.cast("bigint") * (100 - min_percent) / 100).cast("int")
-        exactly = _exactly_within(one, other, edits)
+        words = F.array(F.split(one, " "), F.split(other, " "))
         return (
             F.when(longer - shorter > edits, False)
-            .when(longer <= _SHORT_TEXT, exactly)
-            .when(longer > _MEDIUM_TEXT, let(middles, lambda pair: _words_within(pair[0], pair[1], edits)))
-            .when(_an_end_exceeds(one, other, edits), False)
-            .when(_anchored_distance(one, other) <= edits, True)
-            .otherwise(let(middles, lambda pair: _exactly_within(_spaced(pair[0]), _spaced(pair[1]), edits)))
+            .when(longer <= _SHORT_TEXT, _exactly_within(one, other, edits))
+            .when(_an_end_exceeds(one, other, lengths, edits), False)
+            .otherwise(let(words, lambda pair: _words_within(pair, edits, longer > _MEDIUM_TEXT)))
         )
 
     return let(F.array(F.length(one), F.length(other)), decide)
@@ -51,30 +46,35 @@ def _exactly_within(one: Column, other: Column, edits: Column) -> Column:
     return F.call_function("levenshtein", one, other, edits) >= 0
 
 
-def _words_within(one: Column, other: Column, edits: Column) -> Column:
-    texts = (_spaced(one), _spaced(other))
+def _words_within(pair: Column, edits: Column, is_long: Column) -> Column:
+    def within(one: Column, other: Column) -> Column:
+        return (
+            F.when(_anchored_distance(one, other) <= edits, True)
+            .when(is_long & (_surplus_letters(one, other) > edits), False)
+            .when(is_long & (_piecewise_distance(one, other) <= edits), True)
+            .otherwise(_exactly_within(one, other, edits))
+        )
+
+    # A common start and end add nothing to the distance, and are most of a long line's near copy.
+    middles = F.transform(reduce(let, (_reversed_after_common_start, _reversed_after_common_start), pair), _spaced)
     return (
-        F.when(_greedy_distance(one, other) <= edits, True)
-        .when(_total(F.zip_with(one, other, _word_cost)) <= edits, True)
-        .when(let(F.array(*texts), lambda pair: _anchored_distance(pair[0], pair[1])) <= edits, True)
-        .when(_surplus_letters(*texts) > edits, False)
-        .when(_piecewise_distance(*texts) <= edits, True)
-        .when(let(F.array(*texts), lambda pair: _an_end_exceeds(pair[0], pair[1], edits)), False)
-        .otherwise(_exactly_within(*texts, edits))
+        F.when(let(pair[0], lambda one: let(pair[1], lambda other: _greedy_distance(one, other))) <= edits, True)
+        .when(is_long & (_total(F.zip_with(pair[0], pair[1], _word_cost)) <= edits), True)
+        .otherwise(let(middles, lambda texts: within(texts[0], texts[1])))
     )
 
 
-def _an_end_exceeds(one: Column, other: Column, edits: Column) -> Column:
+def _an_end_exceeds(one: Column, other: Column, lengths: Column, edits: Column) -> Column:
     """A lower bound that rules out texts which share a passage, but begin or end with too much else.
 
     Cutting equally many code points off the same end of two texts never adds to their distance.
     """
-    longer = F.greatest(F.length(one), F.length(other))
+    longer = F.array_max(lengths)
     cut = longer - (edits * _END_PER_EDIT).cast("int")
 
     def exceeds(end: Callable[[Column, Column], Column]) -> Column:
         differs = F.levenshtein(end(one, F.lit(_GLANCE)), end(other, F.lit(_GLANCE))) > _GLANCE // 2
-        return differs & (F.levenshtein(end(one, F.length(one) - cut), end(other, F.length(other) - cut)) > edits)
+        return differs & (F.levenshtein(end(one, lengths[0] - cut), end(other, lengths[1] - cut)) > edits)
 
     return (cut > longer / 2) & (exceeds(F.left) | exceeds(F.right))
 
@@ -117,25 +117,29 @@ def _greedy_distance(one: Column, other: Column) -> Column:
     def skipping(start: Column, count: Column | int) -> Column:
         return F.length(_spaced(F.slice(other, start + 1, count)))
 
-    def step(at: Column, i: Column) -> Column:
-        j = at["j"]
+    def realigned(at: Column, i: Column) -> Column:
+        j = i + at["shift"]
         a, b = F.get(one, i), F.get(other, j)
 
-        def moved(words: int, cost: Column | int) -> Column:
-            return F.struct((j + words).alias("j"), (at["cost"] + cost).alias("cost"))
+        def moved(shift: int, cost: Column) -> Column:
+            return F.struct((at["shift"] + shift).alias("shift"), (at["cost"] + cost).alias("cost"))
 
-        replaced, soon = moved(1, _word_cost(a, b)), range(1, _LOOKAHEAD + 1)
-        move = (
-            F.when(a == b, moved(1, 0))
-            .when(F.get(one, i + 1) == F.get(other, j + 1), replaced)
-            .when(b.isin(*(F.get(one, i + ahead) for ahead in soon)), moved(0, F.length(a) + 1))
-        )
+        replaced, soon = moved(0, _word_cost(a, b)), range(1, _LOOKAHEAD + 1)
+        move = F.when(F.get(one, i + 1) == F.get(other, j + 1), replaced)
+        move = move.when(b.isin(*(F.get(one, i + ahead) for ahead in soon)), moved(-1, F.length(a) + 1))
         for ahead in soon:
-            move = move.when(a == F.get(other, j + ahead), moved(ahead + 1, skipping(j, ahead)))
+            move = move.when(a == F.get(other, j + ahead), moved(ahead, skipping(j, ahead)))
         return move.otherwise(replaced)
 
-    start = F.struct(F.lit(0).alias("j"), F.lit(0).alias("cost"))
-    return F.aggregate(indexes(F.size(one)), start, step, lambda at: at["cost"] + skipping(at["j"], F.size(other)))
+    def step(at: Column, i: Column) -> Column:
+        # Most words agree. They leave the state as it is, since it holds only how far one line is ahead of the other.
+        return F.call_function("if", F.get(one, i) == F.get(other, i + at["shift"]), at, realigned(at, i))
+
+    def with_rest(at: Column) -> Column:
+        return at["cost"] + skipping(F.size(one) + at["shift"], F.size(other))
+
+    start = F.struct(F.lit(0).alias("shift"), F.lit(0).alias("cost"))
+    return F.aggregate(indexes(F.size(one)), start, step, with_rest)
 
 
 def _surplus_letters(one: Column, other: Column) -> Column:

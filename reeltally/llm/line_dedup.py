@@ -36,6 +36,8 @@ GRAM_BYTES, FEW_WORDS, GRAM_BLOCKS = 6, 12, 12
 # A crowded block is split into slices of about so many lines, and thus of no more groups.
 _GROUPS_PER_SLICE = 128
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# Words that single spaces already join make one match. The loop is possessive, so that it needs no stack.
+_PHRASE = f"{_WORD}(?: {_WORD})*+"
 
 
 def drop_repeated_lines(docs: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
@@ -78,8 +80,9 @@ def _removals(docs: DataFrame, min_percent: int) -> DataFrame:
     return repeats.where(place != F.col("keeper")).groupBy(*key).agg(numbers)
 
 
-def _words(line: Column) -> Column:
-    return matches(F.lower(line), _WORD)
+def _normalised(line: Column) -> Column:
+    """The lower-case words of a line, joined by single spaces."""
+    return F.concat_ws(" ", matches(F.lower(line), _PHRASE))
 
 
 def _fingerprinted(keyed: DataFrame) -> DataFrame:
@@ -87,29 +90,37 @@ def _fingerprinted(keyed: DataFrame) -> DataFrame:
 
     The first row of an occurrence also has the document's key and the `line_nr`.
     """
-    words, telling = F.col("words"), F.col("telling")
-    lines = keyed.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_nr", "words"))
-    worded = with_costly_columns(lines, words=_words(words)).where(F.size(words) > 0)
-    long_words = F.filter(words, lambda word: F.octet_length(word) >= TELLING_BYTES)
-    hashed = worded.withColumn("telling", F.array_distinct(F.transform(long_words, lambda word: F.xxhash64(word))))
+    words, telling, place = F.col("words"), F.col("telling"), [*document_key(), "line_nr"]
+    # Without a generator of its own, the whole text would be hashed again for each of its lines.
+    hashed_once = with_costly_columns(keyed, text_hash=F.col("text_hash"))
+    lines = hashed_once.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("line_nr", "words"))
+    worded = with_costly_columns(lines, words=_normalised(words)).where(words != "")
+    hashed = worded.withColumns({"line": F.xxhash64(words), "telling": _telling_hashes(words)})
+    hashed = hashed.withColumn("grams", F.when(F.size(telling) <= FEW_WORDS, _gram_hashes(words)))
 
-    def gram_hashes(spaced: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(spaced) - (GRAM_BYTES - 1), F.lit(1)))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(spaced, start, GRAM_BYTES)))
-
-    grams = let(F.concat_ws(" ", F.lit(""), words, F.lit("")).cast("binary"), gram_hashes)
     has_words = F.size(telling) >= ENOUGH_WORDS
     kinds = (
         (F.when(has_words, telling), seats(WORD_BLOCKS), has_words),
-        (F.when(F.size(telling) <= FEW_WORDS, grams), seats(GRAM_BLOCKS), ~has_words),
+        (F.col("grams"), seats(GRAM_BLOCKS), ~has_words),
     )
-    place = [*document_key(), "line_nr"]
     ballots = F.inline(F.array(*(F.struct(*named(dict(zip(("hashes", "seats", "leads"), kind)))) for kind in kinds)))
-    voting = hashed.withColumn("line", F.xxhash64(words)).select(*place, "line", ballots).where(F.isnotnull("hashes"))
+    voting = hashed.select(*place, "line", ballots).where(F.isnotnull("hashes"))
     once = {name: F.when(F.col("leads") & (F.col("pack_nr") == 0), F.col(name)) for name in place}
     return packed_blocks(voting).select("pack", "line", *named(once))
 
 
+def _telling_hashes(words: Column) -> Column:
+    long_words = F.filter(F.split(words, " "), lambda word: F.octet_length(word) >= TELLING_BYTES)
+    return F.array_distinct(F.transform(long_words, lambda word: F.xxhash64(word)))
+
+
+def _gram_hashes(words: Column) -> Column:
+    spaced = F.concat(F.lit(" "), words, F.lit(" ")).cast("binary")
+    # Positions 0 and 1 both name the first byte, so there is one more position than there are runs.
+    positions = F.array_repeat(spaced, F.greatest(F.octet_length(spaced) - (GRAM_BYTES - 2), F.lit(1)))
+    return F.array_distinct(F.transform(positions, lambda text, at: F.xxhash64(F.substring(text, at, GRAM_BYTES))))
+
+
 def _sharing_blocks(holders: DataFrame) -> DataFrame:
     """Each `block` that different lines have, with each such `line` and the `count` of its rows."""
     contested = holders.groupBy("block").agg((F.min("line") != F.max("line")).alias("is_shared"))
@@ -239,7 +250,7 @@ def _normalised_texts(keyed: DataFrame, lines: DataFrame) -> DataFrame:
         return F.transform("own", lambda own: F.struct(own["line"], raw[own["line_nr"]]))
 
     texts = found.select(F.inline(let(F.split("text", "\n"), pick)).alias("line", "words"))
-    texts = with_costly_columns(texts, words=F.concat_ws(" ", _words(F.col("words"))))
+    texts = with_costly_columns(texts, words=_normalised(F.col("words")))
     return texts.withColumn("length", F.length("words").cast("bigint"))
 
 

@@ -36,14 +36,17 @@ def simhash_blocks(rows: DataFrame) -> DataFrame:
     The five distinct features that follow a seat on the circle vote in its block. So a feature votes in the same
     blocks wherever it stands in a text. With fewer than five, some vote more than once.
     """
-    blocks = unpacked(packed_blocks(rows))
+    blocks = unpacked(packed_blocks(rows.withColumn("hashes", F.array_distinct("hashes"))))
     return blocks.withColumn("block_nr", F.col("pack_nr") * _BLOCKS_PER_PACK + F.col("block_nr")).drop("pack_nr")
 
 
 def packed_blocks(rows: DataFrame) -> DataFrame:
-    """`simhash_blocks` with several blocks to a row, as `pack_nr` and `pack`. So few rows are cheaper to store."""
+    """`simhash_blocks` for distinct `hashes`, with several blocks to a row, as `pack_nr` and `pack`.
+
+    So few rows are cheaper to store.
+    """
     circle, others = F.col("hashes"), [name for name in rows.columns if name not in ("hashes", "seats")]
-    rows = with_costly_columns(rows, hashes=F.sort_array(F.array_distinct(circle)))
+    rows = with_costly_columns(rows, hashes=F.sort_array(circle))
     rows = with_costly_columns(rows, merged=F.sort_array(F.concat(circle, "seats")))
     rows = rows.withColumn("pack_nr", F.expr(f"explode(sequence(0, int((size(seats) - 1) DIV {_BLOCKS_PER_PACK})))"))
     numbers = {f"block_{place}": F.col("pack_nr") * _BLOCKS_PER_PACK + place for place in range(_BLOCKS_PER_PACK)}

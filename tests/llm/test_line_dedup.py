@@ -8,13 +8,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reeltally.llm import edit_similarity, line_dedup
+from reeltally.llm.components import merge_linked
 from reeltally.llm.edit_similarity import reach_similarity
 from reeltally.llm.line_dedup import drop_repeated_lines
 from reeltally.llm.queries import deduplicated_lines
-from reeltally.llm.simhash import block_masks, seats, simhash_blocks
+from reeltally.llm.simhash import block_masks, seats, simhash_blocks, unpacked
 from tests.helpers import rows_of, settings
 from tests.llm.corpus import NO_BROADCASTS, components, documents, in_order, passed_through, prose, sample_rows, table
 
@@ -202,6 +204,38 @@ def test_texts_that_differ_at_one_end_are_judged_exactly(spark):
     assert rows_of(rows.select("id", reach_similarity(rows.one, rows.other, 80).alias("similar"))) == expected
 
 
+def test_scattered_word_edits_and_unlike_ends_need_no_costly_bound(spark, monkeypatch):
+    for name in ("_anchored_distance", "_surplus_letters", "_piecewise_distance"):
+        monkeypatch.setattr(edit_similarity, name, lambda *_: F.raise_error("a costly bound was used").cast("int"))
+    pairs = []
+    for length in (40, 100, 400):
+        words, third = prose(length, length), length // 3
+        edited = ["new", *words[:third], *words[third + 1 : 2 * third], "changed", *words[2 * third + 1 :], "end"]
+        pairs += [(words, edited), (words, prose("head", length // 2) + words[length // 2 :])]
+    texts = [(nr, " ".join(one), " ".join(other)) for nr, (one, other) in enumerate(pairs)]
+    rows = table(spark, "id int, one string, other string", texts)
+    found = rows_of(rows.select("id", reach_similarity(rows.one, rows.other, 80).alias("similar")))
+    assert found == [(nr, nr % 2 == 0) for nr in range(len(pairs))]
+
+
+def test_lines_get_the_blocks_of_their_words_whatever_parts_those(spark):
+    lines = ["a", "ab", "abcd", "abcde", " Ab,  cd |\tÉÉ𐐀 7\r", "ho ho ho ho", "--", ""]
+    lines += [gap.join(prose(count, count)) for count in (3, 14, 20, 30, 20_000) for gap in (" ", " | ", "  ")]
+    keyed = documents(spark, list(enumerate(lines))).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    packs = line_dedup._fingerprinted(keyed)
+    found = unpacked(packs.drop("doc_id")).join(packs.select("line", "doc_id").dropna(), "line")
+    worded = [(nr, words) for nr, words in enumerate(map(normalised, lines)) if words]
+    assert set(rows_of(found, "doc_id", "block")) == {(nr, block) for nr, words in worded for block in blocks_of(words)}
+
+
+def test_labels_are_joined_once_however_long_a_chain_of_links_is(spark):
+    chain = spark.range(10, 30).selectExpr("id AS a", "id + 1 AS b")
+    merged = merge_linked(spark.range(40).withColumn("label", F.col("id")), "label", chain)
+    labels = dict(rows_of(merged, "id", "label"))
+    assert 10 <= labels[10] <= 30 and labels == {nr: labels[10] if 10 <= nr <= 30 else nr for nr in range(40)}
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 @pytest.mark.parametrize("min_percent, session", [(80, {}), (60, NO_BROADCASTS)])
 def test_lines_that_share_a_block_link_just_up_to_the_limit(spark, min_percent, session):
     # The misspelt lines are made up for the test: edits spread evenly or at one end, at the limit and one beyond.
