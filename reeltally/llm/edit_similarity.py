@@ -23,6 +23,8 @@ _SHORT_TEXT, _MEDIUM_TEXT = 80, 1500
 # The code points that show whether two texts end alike. Unrelated text takes about three edits in four code points, so
 # an end of so many code points per allowed edit is enough to use them all up.
 _GLANCE, _END_PER_EDIT = 16, 1.75
+# A word or two may differ at the end of any near copy, so a long end is first tried at this fraction of its length.
+_SECOND_GLANCE = 1 / 5
 
 
 def reach_similarity(one: Column, other: Column, min_percent: int) -> Column:
@@ -73,7 +75,11 @@ def _an_end_exceeds(one: Column, other: Column, lengths: Column, edits: Column)
     cut = longer - (edits * _END_PER_EDIT).cast("int")
 
     def exceeds(end: Callable[[Column, Column], Column]) -> Column:
-        differs = F.levenshtein(end(one, F.lit(_GLANCE)), end(other, F.lit(_GLANCE))) > _GLANCE // 2
+        def differs_within(width: Column) -> Column:
+            return 2 * F.levenshtein(end(one, width), end(other, width)) > width
+
+        second = ((longer - cut) * _SECOND_GLANCE).cast("int")
+        differs = differs_within(F.lit(_GLANCE)) & ((second <= _GLANCE) | differs_within(second))
         return differs & (F.levenshtein(end(one, lengths[0] - cut), end(other, lengths[1] - cut)) > edits)
 
     return (cut > longer / 2) & (exceeds(F.left) | exceeds(F.right))

@@ -67,10 +67,11 @@ def _removals(docs: DataFrame, min_percent: int) -> DataFrame:
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         keyed = keyed.dropDuplicates(list(key))
     packs = materialize(_fingerprinted(keyed))
-    blocks, occurrences = unpacked(packs), packs.where(F.isnotnull("line_nr")).drop("pack")
+    sharing = materialize(_sharing_blocks(unpacked(packs).select("block", "line")))
+    occurrences = materialize(_possible_repeats(packs.where(F.isnotnull("line_nr")).drop("pack"), sharing))
     place = F.struct(*key, "line_nr")
     lines = materialize(occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("occurrences")))
-    labels = _label_similar(keyed, lines, materialize(_sharing_blocks(blocks.select("block", "line"))), min_percent)
+    labels = _label_similar(keyed, lines, sharing, min_percent)
 
     labelled = attach(lines, labels, by("line")).where("occurrences > 1 OR label IS NOT NULL")
     labelled = labelled.select("line", "first", F.coalesce("label", "line").alias("label"))
@@ -129,12 +130,21 @@ def _sharing_blocks(holders: DataFrame) -> DataFrame:
     return thinned.join(shared, "block", "left_semi")
 
 
+def _possible_repeats(occurrences: DataFrame, sharing: DataFrame) -> DataFrame:
+    """All occurrences of the lines that occur again or share a block, and of a few other lines."""
+    repeated = occurrences.groupBy("line").count().where("count > 1")
+    suspects = materialize(repeated.select("line").union(sharing.select("line")).distinct())
+    return might_be_among(occurrences, suspects, ["line"], suspects.count())
+
+
 def _label_similar(keyed: DataFrame, lines: DataFrame, sharing: DataFrame, min_percent: int) -> DataFrame:
     """A `label` for each `line` that shares a block, equal where links connect them."""
     # The commonest line nearby tends to be the one that the others vary.
-    leaders = sharing.groupBy("block").agg(F.max(F.struct("count", "line")).alias("leader"))
+    # Ranked by one number, with the hash as its fraction, lines are grouped without being sorted.
+    rank = F.col("count") + F.col("line") / 2.0**64
+    leaders = sharing.groupBy("block").agg(F.max_by("line", rank).alias("leader"), F.max(rank).alias("rank"))
     offers = attach(sharing, leaders, by("block"))
-    partners = materialize(offers.groupBy("line").agg(F.max("leader")["line"].alias("partner")))
+    partners = materialize(offers.groupBy("line").agg(F.max_by("leader", "rank").alias("partner")))
     texts = materialize(_normalised_texts(keyed, lines.join(partners, "line", "left_semi")))
 
     likely = partners.where("line != partner").toDF("a", "b")

@@ -228,6 +228,36 @@ def test_lines_get_the_blocks_of_their_words_whatever_parts_those(spark):
     assert set(rows_of(found, "doc_id", "block")) == {(nr, block) for nr, words in worded for block in blocks_of(words)}
 
 
+def test_lines_that_resemble_no_other_are_not_traced_to_their_first_place(spark, monkeypatch):
+    # The lines are made up for the test, and no two of them share a word.
+    lines = [" ".join(f"word{nr}x{place}" for place in range(20)) for nr in range(300)]
+    traced, materialize = [], line_dedup.materialize
+
+    def counting(frame):
+        written = materialize(frame)
+        if "first" in written.columns:
+            traced.append(written.count())
+        return written
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    found = drop_repeated_lines(documents(spark, list(enumerate([*lines, lines[0], f"{lines[1]} too"]))))
+    assert rows_of(found.where("text = ''"), "doc_id") == [(300,), (301,)]
+    assert 3 <= max(traced) < 10
+
+
+def test_a_long_near_copy_with_other_words_at_its_ends_is_not_measured_at_length(spark, monkeypatch):
+    words, levenshtein = prose(4, 1000), F.levenshtein
+    one, other = " ".join(words), " ".join(["7" * 16, *words[1:-1], "7" * 16])
+
+    def limited(left, right):
+        refusal = F.raise_error("a long distance was measured").cast("int")
+        return F.when(F.length(left) > len(one) // 10, refusal).otherwise(levenshtein(left, right))
+
+    monkeypatch.setattr(F, "levenshtein", limited)
+    rows = table(spark, "one string, other string", [(one, other)])
+    assert rows_of(rows.select(reach_similarity(rows.one, rows.other, 80).alias("similar"))) == [(True,)]
+
+
 def test_labels_are_joined_once_however_long_a_chain_of_links_is(spark):
     chain = spark.range(10, 30).selectExpr("id AS a", "id + 1 AS b")
     merged = merge_linked(spark.range(40).withColumn("label", F.col("id")), "label", chain)
