@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from reeltally.operators.day_sets import day_sets, with_neighbours
 from reeltally.operators.joins import join_skewed
 from reeltally.operators.picks import first_by
 from reeltally.plans.analytics.estimates import video_scatter_sample
@@ -30,6 +31,7 @@ from reeltally.plans.models import forecast
 from reeltally.schemas import BUNDLE_VIDEOS, VIDEO_MART, VIDEO_RESPONSES, VIDEO_STATICS, VIDEO_TABLES, VIDEO_VARIABLES
 from reeltally.session import run_together
 from reeltally.sources.bundles import split_lines
+from reeltally.sources.marts import ByDay
 from reeltally.sources.tables import Tables
 from reeltally.streaming.responses import LiveSnapshots
 from tests.helpers import data_files, day, final_plan, frame, make_unreadable, moment, rows_of, settings, video_line
@@ -48,15 +50,20 @@ def plan_at_scale(spark, build):
         return build()._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_shuffled_by(spark, action):
-    """How many rows the Spark jobs of an action write to shuffles."""
+def stages_of(spark, action):
+    """The figures of the stages that the Spark jobs of an action run."""
     context, group = spark.sparkContext, uuid4().hex
     run_together(spark, [lambda: (context.setJobGroup(group, group), action())])
     context._jsc.sc().listenerBus().waitUntilEmpty()
     status, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
     # Spark forgets the stages that it skipped first.
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if status.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if status.getStageInfo(stage)]
+
+
+def rows_shuffled_by(spark, action):
+    """How many rows the Spark jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 @pytest.fixture
@@ -156,6 +163,29 @@ def test_a_refresh_opens_only_the_old_days_that_hold_a_predecessor(spark, sandbo
     assert rows_of(changes.where("attribute = 'viewCount' AND analysis_type = 'Evolution'"), "metric_value") == [(3,)]
 
 
+def test_long_rows_go_to_their_days_without_being_held_for_a_sort(spark, sandbox):
+    cells = [("c", day(n), video, "viewCount", "Actuals", 1.0) for n in (1, 2, 3) for video in ("v", "two\nlines")]
+    rows = frame(spark, VIDEO_MART, cells).coalesce(1)
+    stages = stages_of(spark, lambda: sandbox.marts.publish({VIDEO_MART: ByDay(rows)}))
+    assert stages and not any(stage.peakExecutionMemory() for stage in stages)
+    assert rows_of(sandbox.marts.read(VIDEO_MART)) == rows_of(rows)
+
+
+def test_a_task_with_more_days_than_open_files_publishes_every_row(spark, sandbox):
+    cells = [(None, day(n % 70), ("v", None)[n // 70 % 2], "viewCount", "Actuals", 1.0) for n in range(210)]
+    rows = frame(spark, VIDEO_MART, cells).coalesce(1)
+    assert len(sandbox.marts.publish({VIDEO_MART: ByDay(rows)}).days(VIDEO_MART)) == 70
+    assert rows_of(sandbox.marts.read(VIDEO_MART)) == rows_of(rows)
+
+
+def test_finding_neighbours_shuffles_periods_rather_than_snapshots(spark):
+    facts = frame(spark, VIDEO_VARIABLES, [(str(nr), day(n), 0, 0, 0) for nr in range(20) for n in range(200)])
+    neighbours = with_neighbours(facts, day_sets(facts, "video_id"), "video_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled_by(spark, neighbours.collect) < 400
+    assert neighbours.where("datediff(next_day, previous_day) = 2").count() == 20 * 198
+
+
 def test_extraction_reads_each_body_once_and_a_load_each_bundle_thrice(spark, awkward_folder, written_plans):
     daily_extract(spark, awkward_folder)
     bulk_load(spark, awkward_folder)
