@@ -16,9 +16,10 @@ from reeltally.schemas import (
     CHANNEL_EVOLUTION,
     FACT_TABLES,
     VIDEO_STATICS,
+    VIDEO_TABLES,
     VIDEO_VARIABLES,
 )
-from reeltally.sources.bundles import read_bundles
+from reeltally.sources.bundles import read_bundles, split_lines
 from reeltally.sources.quarantine import Quarantine
 from reeltally.sources.releases import Releases
 from reeltally.sources.stored import StoredTable
@@ -57,6 +58,30 @@ def contents(warehouse):
     return {table: rows_of(rows) for table, rows in warehouse.read().items()}
 
 
+def test_a_load_counts_the_bundle_rows_once_for_both_of_their_tables(spark, sandbox, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = frame(spark, BUNDLE_VIDEOS, [video_line(1, "new", 2)])
+    watched = spark.createDataFrame(rows.rdd.map(counted), rows.schema)
+    Load(split_lines(watched, VIDEO_TABLES), warehouse).run(sandbox.quarantine)
+    assert [warehouse[table].read().count() for table in VIDEO_TABLES] == [1, 1]
+    # One count, one judgement for each table, and the texts of new videos.
+    assert reads.value <= 4
+
+
+def test_videos_are_loaded_once_from_rows_that_hold_no_valid_facts(spark, sandbox, waiting):
+    warehouse = sandbox.copy_warehouse(waiting, [VIDEO_STATICS])
+    ids = ["known", "new", "new", None]
+    lines = [video_line(nr, video_id, 3, extraction_day=None) for nr, video_id in enumerate(ids)]
+    Load(split_lines(frame(spark, BUNDLE_VIDEOS, lines * 2), VIDEO_TABLES), warehouse).run(sandbox.quarantine)
+    assert rows_of(warehouse[VIDEO_STATICS].read(), "channel_id", "video_id") == [("c", "new"), ("elsewhere", "known")]
+    assert warehouse[VIDEO_VARIABLES].read().isEmpty()
+
+
 def test_a_load_only_appends_and_a_second_adds_nothing(sandbox, waiting):
     warehouse = sandbox.copy_warehouse(waiting)
     stored_files = data_files(warehouse.path)
